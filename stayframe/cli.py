@@ -1,0 +1,230 @@
+"""Load, maintain and analyse short-term rental listings and reviews with Spark."""
+
+from __future__ import annotations
+
+import argparse
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stayframe.ingest import archives, folders
+from stayframe.ingest.json_tables import ResumableLoad
+from stayframe.plans import maintenance, timings
+from stayframe.plans.questions import CITY
+from stayframe.plans.suite import EmptyTargetError, run_suite
+from stayframe.registry import named_queries
+from stayframe.schemas import FIELDS
+from stayframe.session import build_session
+from stayframe.sources.tables import read_table, stored_table
+from stayframe.storage.exports import latest_export
+from stayframe.storage.tables import EmptyLoadError, StoredTable
+from stayframe.streaming.imports import FolderImport, LinkQueue
+from stayframe.streaming.job import StreamJob
+from stayframe.streaming.monitors import LatencyWindows, PolicyShares
+from stayframe.streaming.reviews import CurrentReviews, DailyReviews, LatestReviews
+from stayframe.streaming.travellers import Leaderboard, Trips
+
+STREAM_JOBS = {
+    "current-reviews": CurrentReviews,
+    "latest-reviews": LatestReviews,
+    "daily-reviews": DailyReviews,
+    "leaderboard": Leaderboard,
+    "trips": Trips,
+    "policy-shares": PolicyShares,
+    "latency-windows": LatencyWindows,
+    "link-queue": LinkQueue,
+}
+
+_ROWS_SHOWN = 50
+_CELL_WIDTH = 60
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. Problems with the input end it with a message and a non-zero status."""
+    args = _parser().parse_args(argv)
+    try:
+        args.run(args)
+    except (FileNotFoundError, EmptyLoadError, EmptyTargetError) as error:
+        raise SystemExit(f"stayframe: {error}") from error
+
+
+def _spark() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _show(result: DataFrame) -> None:
+    result.show(_ROWS_SHOWN, truncate=_CELL_WIDTH)
+
+
+def _list(args: Namespace) -> None:
+    """List the named queries."""
+    for name, function in named_queries().items():
+        print(f"{name:30} {function.__doc__}")
+
+
+def _query(args: Namespace) -> None:
+    """Run a named query, and show its first rows or store them all."""
+    result = named_queries()[args.name](_spark(), args.data)
+    if args.output:
+        StoredTable(_spark(), args.output).replace(result)
+    else:
+        _show(result)
+
+
+def _import_folder(args: Namespace) -> None:
+    """Append a folder of CSV and JSON files to the listings or the reviews."""
+    table = stored_table(_spark(), args.data, args.kind)
+    folders.import_folder(args.folder, table, FIELDS[args.kind], recursive=args.recursive)
+    print(f"{args.kind}: {table.read().count()} rows stored")
+
+
+def _check_folder(args: Namespace) -> None:
+    """Show what an import would make of a folder: the total, then the files with the fewest records."""
+    report = folders.folder_report(_spark(), args.folder, recursive=args.recursive)
+    _show(report.orderBy(report.path.isNotNull(), "n_records", "path"))
+
+
+def _load_json(args: Namespace) -> None:
+    """Load those of a folder's numbered JSON tables that aren't loaded yet."""
+    load = ResumableLoad(stored_table(_spark(), args.data, args.kind), args.kind)
+    print(f"{args.kind}: {load.run(args.folder, args.numbers)} new files loaded")
+
+
+def _download(args: Namespace) -> None:
+    """Fetch catalogue pages and each city's newest archives into the data folder."""
+    archives.download_catalogue(_spark(), args.urls, args.data, connections=args.connections)
+
+
+def _harvest(args: Namespace) -> None:
+    """Save the downloaded archives as a folder tree, and count the links found and missing."""
+    pages, files = (read_table(_spark(), args.data, name) for name in ("catalogue_pages", "archive_files"))
+    _show(archives.harvest(pages, files, args.output).groupBy("kind", "status").count())
+
+
+def _load_archives(args: Namespace) -> None:
+    """Append the downloaded archives to the listings and reviews, and show the links that failed."""
+    pages, files = (read_table(_spark(), args.data, name) for name in ("catalogue_pages", "archive_files"))
+    archives.load_catalogue(pages, files, args.data)
+    _show(read_table(_spark(), args.data, "failed_links"))
+
+
+def _require_verification(args: Namespace) -> None:
+    """Update the imported listings so that a city's large homes require phone verification."""
+    maintenance.require_verification(stored_table(_spark(), args.data, "listings"), args.city)
+
+
+def _suite(args: Namespace) -> None:
+    """Store the tables on each target, then time the standard questions there."""
+    tables = {name: read_table(_spark(), args.data, name) for name in FIELDS}
+    options = {"repetitions": args.repetitions, "with_layouts": args.with_layouts, "drop_tables": args.drop_tables}
+    _show(run_suite(_spark(), dict(args.targets), args.output, tables, **options).orderBy("query", "target"))
+
+
+def _compare(args: Namespace) -> None:
+    """Show a suite's result file as mean seconds per query and platform."""
+    results = timings.read_result_file(_spark(), latest_export(_spark(), f"{args.output}/results"))
+    _show(timings.compare_platforms(results, args.platforms).orderBy("query"))
+
+
+def _watch(args: Namespace) -> None:
+    """Keep importing the CSV files that arrive in a folder."""
+    table = stored_table(_spark(), args.data, args.kind)
+    job = FolderImport(_spark(), args.home, args.inbox, FIELDS[args.kind], table)
+    _keep_running(job, job.arrivals(), args.every)
+
+
+def _stream(args: Namespace) -> None:
+    """Run a streaming job on the Parquet files that arrive in a folder, which must hold one already."""
+    spark, needs_listings = _spark(), STREAM_JOBS[args.job] is LatestReviews
+    if needs_listings and not args.data:
+        raise SystemExit(f"stayframe: {args.job} needs --data for the listings")
+    fixed_tables = [read_table(spark, args.data, "listings")] if needs_listings else []
+    stream = spark.readStream.schema(spark.read.parquet(args.inbox).schema).parquet(args.inbox)
+    _keep_running(STREAM_JOBS[args.job](spark, args.home, *fixed_tables), stream, args.every)
+
+
+def _keep_running(job: StreamJob, stream: DataFrame, every: str | None) -> None:
+    if every:
+        job.start(stream, processingTime=every)
+        job.spark.streams.awaitAnyTermination()
+    else:
+        job.catch_up(stream)
+        _show(job.result())
+
+
+def _target(text: str) -> tuple[str, str]:
+    name, _, location = text.partition("=")
+    if not (name and location):
+        raise argparse.ArgumentTypeError(f"expected NAME=LOCATION, not {text!r}")
+    return name, location
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="stayframe", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, run: Callable[[Namespace], None], *, needs_data: bool = True) -> Callable:
+        arguments = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        arguments.set_defaults(run=run)
+        if needs_data:
+            arguments.add_argument("--data", required=True, help="the folder of tables, each named <table>.parquet")
+        return arguments.add_argument
+
+    def streaming(add: Callable) -> None:
+        add("inbox")
+        add("--home", required=True, help="the job's own folder, for its progress and its tables")
+        add("--every", help="keep running at this interval, such as '1 minute'; by default catch up and stop")
+
+    command("list", _list, needs_data=False)
+
+    add = command("query", _query)
+    add("name", choices=named_queries(), metavar="name")
+    add("--output", help="store the result as a table here")
+
+    add = command("import-folder", _import_folder)
+    add("kind", choices=FIELDS)
+    add("folder")
+    add("--recursive", action="store_true", help="take subfolders too")
+
+    add = command("check-folder", _check_folder, needs_data=False)
+    add("folder")
+    add("--recursive", action="store_true", help="take subfolders too")
+
+    add = command("load-json", _load_json)
+    add("kind", choices=FIELDS)
+    add("folder")
+    add("--numbers", type=int, nargs="+", help="only the files with these numbers")
+
+    add = command("download", _download)
+    add("urls", nargs="+")
+    add("--connections", type=int, default=8, help="how many downloads may run at once")
+
+    add = command("harvest", _harvest)
+    add("output")
+
+    command("load-archives", _load_archives)
+
+    add = command("require-verification", _require_verification)
+    add("--city", default=CITY)
+
+    add = command("suite", _suite)
+    add("targets", type=_target, nargs="+", metavar="NAME=LOCATION")
+    add("--output", required=True, help="the folder for reports, results and timing samples")
+    add("--repetitions", type=int, default=1)
+    add("--with-layouts", action="store_true", help="also time the joins on bucketed copies")
+    add("--drop-tables", action="store_true", help="drop the targets' tables afterwards")
+
+    add = command("compare", _compare, needs_data=False)
+    add("output", help="the suite's output folder")
+    add("--platforms", nargs="+", default=timings.PLATFORMS)
+
+    add = command("watch", _watch)
+    add("kind", choices=FIELDS)
+    streaming(add)
+
+    add = command("stream", _stream, needs_data=False)
+    add("job", choices=STREAM_JOBS)
+    add("--data", help="the folder of tables, for a job that looks up listings")
+    streaming(add)
+    return parser

@@ -52,12 +52,12 @@ def as_percent(cell: Column) -> Column:
 def as_whole(cell: Column, data_type: str = "bigint") -> Column:
     """The whole number in a cell such as '1,200', '2.0' or '1e3', if it fits. No digit is lost."""
     numeral = _numeral(cell)
-    nearest = numeral.try_cast("decimal(38,0)").try_cast(data_type)
-    # The nearest whole number is the value itself only if both have the same significant digits.
+    candidate = F.zeroifnull(numeral.try_cast("decimal(38,0)").try_cast(data_type))
+    # The cast rounds. It kept the value only if both have the same significant digits.
     digits = F.regexp_replace(numeral, r"[eE].*|\.", "")
-    is_exact = F.btrim(digits, F.lit("+-0")) == F.btrim(nearest.cast("string"), F.lit("-0"))
+    is_exact = F.btrim(digits, F.lit("+-0")) == F.btrim(candidate.cast("string"), F.lit("-0"))
     return F.when(_holds(cell, _WHOLE), F.substring_index(numeral, ".", 1).try_cast(data_type)).when(
-        _holds(cell, f"(?:{_SCIENTIFIC}|{_MANTISSA})"), F.when(is_exact, nearest)
+        _holds(cell, f"(?:{_SCIENTIFIC}|{_MANTISSA})"), F.when(is_exact, candidate)
     )
 
 

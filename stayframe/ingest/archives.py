@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,9 @@ from stayframe.registry import query
 from stayframe.schemas import FIELDS
 from stayframe.sources.archives import unpack_archives
 from stayframe.sources.catalogue import page_links
-from stayframe.sources.tables import read_table, spread, table_location
+from stayframe.sources.downloads import download
+from stayframe.sources.tables import read_table, spread, stored_table
 from stayframe.storage.files import write_files
-from stayframe.storage.tables import StoredTable
 from stayframe.workspace import materialize, scratch_folder
 
 DOWNLOAD_FOLDER = "./csv_files"
@@ -36,6 +38,22 @@ def archive_links(pages: DataFrame) -> DataFrame:
     )
 
 
+def download_catalogue(spark: SparkSession, urls: Sequence[str], data_dir: str, **options) -> None:
+    """Fetch catalogue pages, and the archives that they link to, into a data folder.
+
+    Pages are added to `catalogue_pages`. Only links that `archive_files` lacks are downloaded, so
+    a second run retries the dead ones and repeats nothing. `options` are those of `download`.
+    """
+    pages = stored_table(spark, data_dir, "catalogue_pages")
+    archives = stored_table(spark, data_dir, "archive_files")
+    fetched = download(spark.createDataFrame([(url,) for url in urls], "url string"), **options)
+    now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+    html = F.make_valid_utf8(F.col("body").cast("string"))
+    pages.insert(fetched.select("url", now.alias("fetched_at"), html.alias("html")), id_column="page_id")
+    links = archive_links(pages.read()).select("url").distinct()
+    archives.append(download(links.join(archives.read(), "url", "left_anti") if archives.exists() else links, **options))
+
+
 def harvest(pages: DataFrame, archives: DataFrame, output_folder: str) -> DataFrame:
     """Save each linked archive unchanged under a folder, and report every distinct link.
 
@@ -60,7 +78,7 @@ def archive_kind(url: Column) -> Column:
     return F.coalesce(*(F.when(name.endswith(f"/{kind}.csv.gz"), kind) for kind in FIELDS))
 
 
-def load_archives(archives: DataFrame, data_dir: str) -> DataFrame:
+def load_archives(archives: DataFrame, data_dir: str, tables: Mapping[str, Mapping[str, str]] = FIELDS) -> DataFrame:
     """Append archives (`url`, `kind`, `body`) to a data folder's tables, and report on each.
 
     The `status` is 'imported', 'empty', 'skipped' without a kind, or 'corrupt'. Corrupt archives
@@ -68,11 +86,11 @@ def load_archives(archives: DataFrame, data_dir: str) -> DataFrame:
     """
     spark, key = archives.sparkSession, ["url", "kind"]
     unpacked = materialize(unpack_archives(archives.where(F.col("kind").isNotNull())))
-    for kind, fields in FIELDS.items():
+    for kind, fields in tables.items():
         records = unpacked.where((F.col("kind") == kind) & F.col("cells").isNotNull()).drop("kind")
-        StoredTable(spark, table_location(data_dir, kind)).insert(type_records(records, fields))
+        stored_table(spark, data_dir, kind).insert(type_records(records, fields))
     corrupt = archives.join(unpacked.where(F.col("cells").isNull()), key, "left_semi")
-    StoredTable(spark, table_location(data_dir, "corrupt_archives")).append(corrupt)
+    stored_table(spark, data_dir, "corrupt_archives").append(corrupt)
 
     counts = unpacked.groupBy(*key).agg(F.count("cells").alias("n_records"))
     status = (
@@ -85,19 +103,21 @@ def load_archives(archives: DataFrame, data_dir: str) -> DataFrame:
     return outcomes.select(*key, status.alias("status"), F.zeroifnull("n_records").alias("n_records"))
 
 
-def load_catalogue(pages: DataFrame, archives: DataFrame, data_dir: str) -> None:
+def load_catalogue(
+    pages: DataFrame, archives: DataFrame, data_dir: str, tables: Mapping[str, Mapping[str, str]] = FIELDS
+) -> None:
     """Load every archive that the pages link to, once, into a data folder's tables.
 
     The folder also gets the `manifest` of links, and the `failed_links` that were missing or corrupt.
     """
     spark = pages.sparkSession
-    stored_manifest = StoredTable(spark, table_location(data_dir, "manifest"))
+    stored_manifest = stored_table(spark, data_dir, "manifest")
     stored_manifest.replace(archive_links(pages).select("url", "kind", "path").distinct())
     manifest = stored_manifest.read()
-    outcomes = load_archives(archives.join(manifest, "url").select("url", "kind", "body"), data_dir)
+    outcomes = load_archives(archives.join(manifest, "url").select("url", "kind", "body"), data_dir, tables)
     links = manifest.join(outcomes, ["url", "kind"], "left").fillna({"status": "missing"})
     failed = links.where(F.col("status").isin("missing", "corrupt")).select("url", "kind", "status")
-    StoredTable(spark, table_location(data_dir, "failed_links")).replace(failed)
+    stored_table(spark, data_dir, "failed_links").replace(failed)
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +151,7 @@ def import_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalogue_to_latest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """All the way from catalogue pages to the latest review of each large Portland house."""
     loaded = scratch_folder(spark, "catalogue")
-    load_catalogue(_pages(spark, data_dir), _archives(spark, data_dir), loaded)
+    tables = {**FIELDS, "listings": {**FIELDS["listings"], "bedrooms": "bigint"}}
+    load_catalogue(_pages(spark, data_dir), _archives(spark, data_dir), loaded, tables)
     latest = latest_reviews(read_table(spark, loaded, "listings"), read_table(spark, loaded, "reviews"), details=())
     return latest.select("id", "review_id", "review_date")

@@ -4,20 +4,17 @@ from __future__ import annotations
 
 import math
 import re
-import uuid
 from collections.abc import Iterable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayframe.ingest.ledger import FileLedger
 from stayframe.operators.records import type_records
 from stayframe.schemas import FIELDS
 from stayframe.sources.folders import Files, list_files, read_texts
 from stayframe.sources.json_files import json_table_records
-from stayframe.storage.folders import VersionedFolder
 from stayframe.storage.tables import StoredTable
-from stayframe.workspace import materialize
 
 
 def numbered_files(spark: SparkSession, folder: str, kind: str, numbers: Iterable[int] | None = None) -> Files:
@@ -42,40 +39,29 @@ def load_json_tables(folder: str, table: StoredTable, kind: str, numbers: Iterab
 class ResumableLoad:
     """Loads each numbered file into a table exactly once, however often it is stopped and rerun.
 
-    Files are loaded in steps. A step first records its files in a ledger and then publishes their
-    rows, both under one label. A file is finished once the table holds that label, so there is no
-    moment at which its rows are visible and it could still be loaded again.
+    Files are loaded in steps of about `files_per_step`, so a stop loses the work of one step at most.
     """
 
     def __init__(self, table: StoredTable, kind: str, files_per_step: int = 100_000):
         self.table = table
         self.kind = kind
         self.files_per_step = files_per_step
-        self.ledger = VersionedFolder(table.spark, f"{table.folder.root}/ledger")
+        self.ledger = FileLedger(table, f"{table.folder.root}/ledger")
 
-    def finished_files(self) -> DataFrame:
-        """The `file_name` of every file that has been loaded, with or without rows."""
-        stored = {part.label for part in self.table.folder.published()}
-        paths = [part.path for part in self.ledger.published() if part.label in stored]
-        return self.table.spark.read.schema("file_name string").parquet(*paths)
-
-    def run(self, folder: str) -> int:
+    def run(self, folder: str, numbers: Iterable[int] | None = None) -> int:
         """Load the folder's unfinished files, and return their number."""
-        files = numbered_files(self.table.spark, folder, self.kind)
-        pending = materialize(files.listing.join(self.finished_files().toDF("path"), "path", "left_anti"))
-        count = pending.count()
+        pending = self.ledger.pending(numbered_files(self.table.spark, folder, self.kind, numbers))
+        count = pending.listing.count()
         steps = math.ceil(count / self.files_per_step)
         for step in range(steps):
-            share, label = pending.where(F.pmod(F.xxhash64("path"), steps) == step), uuid.uuid4().hex
-            with self.ledger.publish(full=False, label=label) as path:
-                share.select(F.col("path").alias("file_name")).write.parquet(path)
-            self.table.insert(read_json_tables(replace(files, listing=share), self.kind), label)
+            files = pending.where(F.pmod(F.xxhash64("path"), steps) == step)
+            self.ledger.load(files, read_json_tables(files, self.kind))
         return count
 
     def report(self) -> DataFrame:
-        """Each finished file's `kind` and the `n_rows` that the table holds from it."""
-        files = self.finished_files().withColumns({"kind": F.lit(self.kind), "n_rows": F.lit(0).cast("bigint")})
+        """Each finished file's `file_name`, its `kind`, and the `n_rows` that the table holds from it."""
+        files = self.ledger.finished().toDF("file_name").withColumn("kind", F.lit(self.kind))
         if not self.table.exists():
-            return files
-        counts = self.table.read().groupBy("file_name").count()
-        return files.join(counts, "file_name", "left").withColumn("n_rows", F.zeroifnull("count")).drop("count")
+            return files.withColumn("n_rows", F.lit(0).cast("bigint"))
+        counts = self.table.read().groupBy("file_name").agg(F.count("*").alias("n_rows"))
+        return files.join(counts, "file_name", "left").fillna({"n_rows": 0})

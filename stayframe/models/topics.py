@@ -14,11 +14,11 @@ from stayframe.sources.tables import spread
 from stayframe.workspace import materialize
 
 MIX_SCHEMA = "listing_id bigint, topic int, top_words string, n_reviews bigint, share double"
+# Words that guests use whatever they write about, on top of the usual English stop words.
+FILLER_WORDS = ("absolutely", "also", "came", "definitely", "felt", "honestly", "quite", "rather", "really", "stayed")
 
 _WORD = r"\p{L}{3,}"
 _VOCABULARY = 50_000
-# A word in more than this share of the reviews says nothing about any one of them.
-_COMMONEST_SHARE = 0.15
 _TOP_WORDS = 8
 _ITERATIONS = 30
 _REVIEWS_PER_ITERATION = 4_000
@@ -32,15 +32,14 @@ def topic_mix(reviews: DataFrame, k: int = 8) -> DataFrame:
     """
     texts = current_reviews(reviews, "listing_id", "comments").dropna()
     words = texts.select("listing_id", F.regexp_extract_all(F.lower("comments"), F.lit(_WORD), 0).alias("all_words"))
-    words = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True).transform(words)
-    documents = spread(materialize(words.drop("all_words")))
+    ignored = [*StopWordsRemover.loadDefaultStopWords("english"), *FILLER_WORDS]
+    remover = StopWordsRemover(inputCol="all_words", outputCol="words", stopWords=ignored, caseSensitive=True)
+    documents = spread(materialize(remover.transform(words).drop("all_words")))
     n_documents = documents.count()
     nothing = reviews.sparkSession.createDataFrame([], MIX_SCHEMA)
     if not n_documents:
         return nothing
-    most_documents = max(k * k, _COMMONEST_SHARE * n_documents)
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY, maxDF=most_documents)
-    counter = counter.fit(documents)
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY).fit(documents)
     vocabulary = counter.vocabulary
     if not vocabulary:
         return nothing

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayframe.operators.joins import balanced_join, fits_broadcast, join_on
+from stayframe.session import shuffle_partitions
 from stayframe.workspace import materialize
 
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
@@ -58,7 +59,8 @@ def in_sequence(
     rows = Window.partitionBy(*group).orderBy(*order)
     so_far = rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = rows.rowsBetween(Window.unboundedPreceding, -1)
-    within = sliced.select(
+    # One slice per task; hashing the slices would give some tasks several and others none.
+    within = sliced.repartitionById(shuffle_partitions(df.sparkSession), "_slice").select(
         "*",
         *(F.sum(value).over(so_far).alias(name) for name, value in totals.items()),
         *(F.last(value, ignorenulls=True).over(before).alias(name) for name, value in previous.items()),

@@ -12,9 +12,9 @@ from stayframe.functions.numbers import is_finite
 from stayframe.operators.joins import balanced_join
 from stayframe.plans.views import current_listings, read_listings, read_reviews
 from stayframe.registry import query
-from stayframe.sources.tables import table_location
+from stayframe.sources.tables import stored_table
 from stayframe.storage.tables import StoredTable
-from stayframe.workspace import scratch_folder
+from stayframe.workspace import materialize, scratch_folder
 
 # 2^14 HyperLogLog registers: 16 KB per summary at most, and a standard error under 1%.
 _REGISTER_BITS = 14
@@ -60,17 +60,17 @@ def frequent_guests(reviews: DataFrame, share: float = 0.002) -> DataFrame:
     """All guests with at least `share` of the signed reviews, and none with under half of that.
 
     One pass fills frequent-items sketches, whose counts are off by less than a quarter of `share`.
-    No row is shuffled, only a sketch per task, and those are merged in two levels.
+    No row is shuffled, only one sketch per task, and a few dozen tasks share the merging.
     """
-    tracked, most = math.ceil(16 / share), math.ceil(2 / share)
+    tracked = math.ceil(16 / share)
     signed = reviews.where(F.col("reviewer_id").isNotNull())
     sketches = signed.groupBy(F.pmod(F.spark_partition_id(), _SKETCH_MERGERS)).agg(
-        F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(reviewer_id, {tracked})").alias("sketch")
+        F.count("*").alias("n_rows"), F.expr(f"approx_top_k(reviewer_id, {tracked}, {tracked})").alias("counts")
     )
-    merged = sketches.agg(F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
-    estimates = merged.where(F.col("n") > 0).select("n", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")))
-    frequent = estimates.where(F.col("count") >= F.col("n") * share * 0.75)
-    return frequent.select(F.col("item").alias("reviewer_id"), F.col("count").alias("n_reviews"))
+    sketches = materialize(sketches)
+    guests = sketches.select(F.inline("counts")).groupBy(F.col("item").alias("reviewer_id"))
+    threshold = sketches.agg(F.sum("n_rows")).scalar() * share * 0.75
+    return guests.agg(F.sum("count").alias("n_reviews")).where(F.col("n_reviews") >= threshold)
 
 
 def is_sampled(listing_id: str, fraction: float, seed: int = 0) -> Column:
@@ -83,11 +83,11 @@ def store_sample(listings: DataFrame, reviews: DataFrame, data_dir: str, fractio
     """Fill a data folder with a share of the listings, each with all its rows and all its reviews."""
     spark = listings.sparkSession
     chosen = listings.where(is_sampled("id", fraction, seed))
-    StoredTable(spark, table_location(data_dir, "listings")).replace(chosen)
+    stored_table(spark, data_dir, "listings").replace(chosen)
     # The test on the id drops most reviews at the scan; the join only removes those of unknown listings.
     candidates = reviews.where(is_sampled("listing_id", fraction, seed))
     known = balanced_join(candidates, chosen.select(F.col("id").alias("listing_id")).distinct(), ["listing_id"])
-    StoredTable(spark, table_location(data_dir, "reviews")).replace(known.select(*reviews.columns))
+    stored_table(spark, data_dir, "reviews").replace(known.select(*reviews.columns))
 
 
 @query

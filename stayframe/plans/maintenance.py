@@ -34,6 +34,11 @@ def with_verification(listings: DataFrame, city: str = CITY) -> DataFrame:
     return update_where(listings, is_large_home(city), {VERIFICATION: F.lit(True)})
 
 
+def require_verification(table: StoredTable, city: str = CITY) -> None:
+    """Apply `with_verification` to a stored table. Readers see the old rows until all new ones are written."""
+    table.replace(with_verification(table.read(), city))
+
+
 def pair_counts(listings: Sequence[DataFrame], reviews: Sequence[DataFrame]) -> DataFrame:
     """Per listing id, the number of (listings row, reviews row) pairs and their latest review date.
 

@@ -20,10 +20,9 @@ from stayframe.plans import questions
 from stayframe.plans.timings import INDEXED_SUFFIX, PLATFORMS, summarise_runs
 from stayframe.registry import query
 from stayframe.session import in_parallel
-from stayframe.sources.tables import read_table, table_location
+from stayframe.sources.tables import read_table, stored_table
 from stayframe.storage.exports import Reports, export_csv
 from stayframe.storage.layouts import Layouts
-from stayframe.storage.tables import StoredTable
 from stayframe.storage.warehouse import Warehouse
 from stayframe.workspace import materialize, scratch_folder
 
@@ -185,7 +184,7 @@ def _timed(question: Question, tables: list[DataFrame], repetitions: int) -> tup
 
 def _record(measured: DataFrame, output: str) -> DataFrame:
     """Store the run's repetitions and its result file."""
-    history = StoredTable(measured.sparkSession, table_location(output, "timing_samples"))
+    history = stored_table(measured.sparkSession, output, "timing_samples")
     run_id = F.lit(len(history.folder.published()) + 1).cast("bigint")
     timings = measured.select(run_id.alias("run_id"), "*", F.col("answer").try_cast("bigint").alias("result_count"))
     history.append(timings.drop("answer"))

@@ -1,0 +1,55 @@
+"""A stream that lists a folder whenever its files change.
+
+Spark's own file stream passes over names that start with '_' or '.', drops files that look old,
+and holds every name that it has seen in memory. With this one, a ledger table tells what is new.
+"""
+
+from __future__ import annotations
+
+import hashlib
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+
+from stayframe.storage.files import Folder
+from stayframe.storage.folders import qualify
+
+
+def watch_folder(spark: SparkSession, folder: str, ending: str) -> DataFrame:
+    """A stream whose every batch has the `path` and `size` of all files with that ending directly in a folder."""
+    spark.dataSource.register(_FolderListing)
+    return spark.readStream.load(format=_FolderListing.name(), root=qualify(spark, folder), ending=ending)
+
+
+class _FolderListing(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "stayframe_folder_listing"
+
+    def schema(self) -> str:
+        return "path string, size bigint"
+
+    def streamReader(self, schema) -> DataSourceStreamReader:
+        return _ListingReader(self.options["root"], self.options["ending"])
+
+
+class _ListingReader(DataSourceStreamReader):
+    def __init__(self, root: str, ending: str):
+        self.root = root
+        self.ending = ending
+
+    def initialOffset(self) -> dict:
+        return {"names": ""}
+
+    def latestOffset(self) -> dict:
+        names = "/".join(sorted(name for name, _ in self.read(None)))
+        return {"names": hashlib.sha256(names.encode()).hexdigest()}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return [InputPartition(0)]
+
+    def read(self, partition: InputPartition | None) -> Iterator[tuple[str, int]]:
+        for entry in Folder(self.root).entries(""):
+            if entry.is_file and entry.base_name.endswith(self.ending):
+                yield entry.base_name, entry.size

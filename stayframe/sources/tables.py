@@ -7,16 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from stayframe.storage.tables import StoredTable
 
 
-def table_location(data_dir: str, name: str) -> str:
-    """Where a data folder keeps a table."""
-    return f"{data_dir}/{name}.parquet"
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> StoredTable:
+    """A table of a data folder, to write to."""
+    return StoredTable(spark, f"{data_dir}/{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table that is plain Parquet, or that this library's imports have stored."""
-    location = table_location(data_dir, name)
-    stored = StoredTable(spark, location)
-    return stored.read() if stored.exists() else spark.read.parquet(location)
+    """A table of a data folder, whether it is plain Parquet or was stored by this library."""
+    stored = stored_table(spark, data_dir, name)
+    return stored.read() if stored.exists() else spark.read.parquet(stored.folder.root)
 
 
 def spread(scan: DataFrame) -> DataFrame:

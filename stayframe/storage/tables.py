@@ -40,15 +40,14 @@ class StoredTable:
         """Swap the content for `rows`, which may be computed from the table itself."""
         self._write(rows, full=True, label=label)
 
-    def insert(self, rows: DataFrame, label: str = "", *, require_rows: bool = False) -> None:
-        """Append rows, giving each a `row_id` that is unique and greater than all earlier ones."""
+    def insert(self, rows: DataFrame, label: str = "", *, id_column: str = "row_id", require_rows: bool = False) -> None:
+        """Append rows, giving each an id that is unique and greater than all earlier ones."""
         if label and self.folder.holds(label):
             return
-        row_id = F.monotonically_increasing_id() + self._last_row_id() + 1
-        numbered = rows.select(row_id.alias("row_id"), "*")
+        new_id = F.monotonically_increasing_id() + self._last_id(id_column) + 1
         with self.folder.publish(full=False, label=label) as path:
-            numbered.write.parquet(path)
-            if require_rows and self.spark.read.schema("row_id bigint").parquet(path).isEmpty():
+            rows.select(new_id.alias(id_column), "*").write.parquet(path)
+            if require_rows and self._ids(path, id_column).isEmpty():
                 raise EmptyLoadError(f"No records to load into {self.folder.root}")
 
     def _write(self, rows: DataFrame, *, full: bool, label: str) -> None:
@@ -56,9 +55,12 @@ class StoredTable:
             with self.folder.publish(full=full, label=label) as path:
                 rows.write.parquet(path)
 
-    def _last_row_id(self) -> int:
+    def _ids(self, path: str, id_column: str) -> DataFrame:
+        return self.spark.read.schema(f"{id_column} bigint").parquet(path)
+
+    def _last_id(self, id_column: str) -> int:
         for part in reversed(self.folder.current()):
-            last = self.spark.read.schema("row_id bigint").parquet(part.path).agg(F.max("row_id")).first()[0]
+            last = self._ids(part.path, id_column).agg(F.max(id_column)).first()[0]
             if last is not None:
                 return last
         return 0

@@ -9,46 +9,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stayframe.ingest.archives import storage_path
+from stayframe.ingest.ledger import FileLedger
 from stayframe.operators.records import type_records
 from stayframe.sources.catalogue import page_links
 from stayframe.sources.csv_files import read_csv_files
+from stayframe.sources.folder_stream import watch_folder
 from stayframe.sources.folders import Files
 from stayframe.storage.folders import qualify
 from stayframe.storage.tables import StoredTable
-from stayframe.streaming.job import LiveAggregate, StreamJob, each_batch
-from stayframe.workspace import materialize
-
-_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+from stayframe.streaming.job import LiveAggregate, StreamJob
 
 
 class FolderImport(StreamJob):
     """Appends the records of each CSV file that arrives directly in `inbox` to a table, exactly once.
 
-    `fields` gives the columns and their types. As in every Spark file stream, a name that starts
-    with '_' or '.' marks an upload in progress, and the file is taken once it is renamed.
+    `fields` gives the columns and their types. A file must be complete when it gets its '.csv' name.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, inbox: str, fields: Mapping[str, str]):
+    def __init__(self, spark: SparkSession, folder: str, inbox: str, fields: Mapping[str, str], table: StoredTable):
         super().__init__(spark, folder)
         self.inbox = qualify(spark, inbox)
         self.fields = fields
-        self.table = StoredTable(spark, f"{folder}/table")
+        self.ledger = FileLedger(table, f"{folder}/ledger")
 
-    def arrivals(self, **options) -> DataFrame:
-        """The stream of new files, without their content. `options` such as maxBytesPerTrigger size the batches."""
-        files = self.spark.readStream.load(self.inbox, "binaryFile", _FILE, pathGlobFilter="*.csv", **options)
-        name = F.substr("path", F.lit(len(self.inbox) + 2))
-        return files.where(~name.contains("/")).select(name.alias("path"), F.col("length").alias("size"))
+    def arrivals(self) -> DataFrame:
+        """The stream to start this job on."""
+        return watch_folder(self.spark, self.inbox, ".csv")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"import": each_batch(stream, self._import)}
+        return {"import": stream.writeStream.foreachBatch(self._import)}
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.ledger.table.read()
 
-    def _import(self, listing: DataFrame, batch: str) -> None:
-        records = read_csv_files(Files(self.inbox, materialize(listing)))
-        self.table.insert(type_records(records, self.fields), batch)
+    def _import(self, listing: DataFrame, _batch: int) -> None:
+        new = self.ledger.pending(Files(self.inbox, listing))
+        self.ledger.load(new, type_records(read_csv_files(new), self.fields))
 
 
 class LinkQueue(StreamJob):

@@ -1,12 +1,15 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from stayframe.operators import joins
 from stayframe.session import build_session, default_settings
+from stayframe.storage.folders import VersionedFolder
 from tests import awkward_tables
 
 
@@ -60,3 +63,25 @@ def data_dir(request):
     if request.param == "awkward":
         request.getfixturevalue("as_if_large")
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def crash_before_publishing(monkeypatch):
+    """A block in which the nth write dies with its files written but not published. The block must fail."""
+
+    @contextmanager
+    def crashing(fatal_write):
+        publish, writes = VersionedFolder.publish, count(1)
+
+        @contextmanager
+        def publish_or_die(folder, **options):
+            with publish(folder, **options) as path:
+                yield path
+                if next(writes) == fatal_write:
+                    raise RuntimeError("made-up crash")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
+            patch.setattr(VersionedFolder, "publish", publish_or_die)
+            yield
+
+    return crashing
