@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayframe.functions.text import parent_folder, url_path, without_query
+from stayframe.operators.documents import with_computed_once
 from stayframe.operators.groups import latest_per_key
 from stayframe.operators.records import type_records
 from stayframe.plans.questions import latest_reviews
@@ -18,7 +19,7 @@ from stayframe.sources.catalogue import page_links
 from stayframe.sources.downloads import download
 from stayframe.sources.tables import read_table, spread, stored_table
 from stayframe.storage.files import write_files
-from stayframe.workspace import materialize, scratch_folder
+from stayframe.workspace import materialize_as_table, scratch_folder
 
 DOWNLOAD_FOLDER = "./csv_files"
 
@@ -30,12 +31,10 @@ def storage_path(url: Column) -> Column:
 
 def archive_links(pages: DataFrame) -> DataFrame:
     """One row per page, city section and link, with the page's number of cities that gave a link."""
-    found = pages.select("page_id", page_links(F.col("html")).alias("links"))
-    n_cities = F.size(F.array_distinct("links.section")).alias("n_cities")
-    links = found.select("*", n_cities).select("page_id", F.inline_outer("links"), "n_cities")
-    return links.where(F.col("url").isNotNull()).select(
-        "page_id", "section", "kind", "url", storage_path(F.col("url")).alias("path"), "n_cities"
-    )
+    found = with_computed_once(pages, "links", page_links(F.col("html")))
+    counted = with_computed_once(found, "n_cities", F.size(F.array_distinct("links.section")))
+    links = counted.select("page_id", F.inline("links"), "n_cities")
+    return links.select("page_id", "section", "kind", "url", storage_path(F.col("url")).alias("path"), "n_cities")
 
 
 def download_catalogue(spark: SparkSession, urls: Sequence[str], data_dir: str, **options) -> None:
@@ -51,7 +50,9 @@ def download_catalogue(spark: SparkSession, urls: Sequence[str], data_dir: str,
     html = F.make_valid_utf8(F.col("body").cast("string"))
     pages.insert(fetched.select("url", now.alias("fetched_at"), html.alias("html")), id_column="page_id")
     links = archive_links(pages.read()).select("url").distinct()
-    archives.append(download(links.join(archives.read(), "url", "left_anti") if archives.exists() else links, **options))
+    if archives.exists():
+        links = links.join(archives.read(), "url", "left_anti")
+    archives.append(download(links, **options))
 
 
 def harvest(pages: DataFrame, archives: DataFrame, output_folder: str) -> DataFrame:
@@ -61,7 +62,7 @@ def harvest(pages: DataFrame, archives: DataFrame, output_folder: str) -> DataFr
     Of links that share a path the greatest is saved, so a second run leaves the same files.
     """
     links = archive_links(pages).groupBy("url", "path").agg(F.min("kind").alias("kind"))
-    report = materialize(
+    report = materialize_as_table(
         links.join(archives.select("url", F.length("body").cast("bigint").alias("n_bytes")), "url", "left")
     )
     chosen = latest_per_key(report.dropna(subset=["path", "n_bytes"]).select("path", "url"), ["path"], ["url"])
@@ -85,7 +86,7 @@ def load_archives(archives: DataFrame, data_dir: str, tables: Mapping[str, Mappi
     load nothing and are kept whole in the table `corrupt_archives`.
     """
     spark, key = archives.sparkSession, ["url", "kind"]
-    unpacked = materialize(unpack_archives(archives.where(F.col("kind").isNotNull())))
+    unpacked = materialize_as_table(unpack_archives(archives.where(F.col("kind").isNotNull())))
     for kind, fields in tables.items():
         records = unpacked.where((F.col("kind") == kind) & F.col("cells").isNotNull()).drop("kind")
         stored_table(spark, data_dir, kind).insert(type_records(records, fields))

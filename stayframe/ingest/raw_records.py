@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayframe.functions.cells import PARSERS, as_double, infer_cell
+from stayframe.operators.documents import with_computed_once
 from stayframe.operators.records import explode_cells, type_records, with_entries, with_fields
 from stayframe.registry import query
 from stayframe.schemas import LISTING_FIELDS
@@ -87,7 +88,8 @@ def with_problems(
         cell = F.col(name)
         is_expected = cell.isNotNull() | F.lit(name in required)
         problems.append(problem(name, is_expected & PARSERS[fields[name]](cell).isNull(), cell))
-    return with_fields(records, checked).select(*records.columns, F.array_compact(F.array(*problems)).alias("problems"))
+    found = with_computed_once(with_fields(records, checked), "problems", F.array_compact(F.array(*problems)))
+    return found.select(*records.columns, "problems")
 
 
 def validate_listings(records: DataFrame, clean: StoredTable, quarantine: StoredTable) -> None:

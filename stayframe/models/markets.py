@@ -15,6 +15,7 @@ from stayframe.workspace import materialize
 
 _POSITION = ["latitude", "longitude"]
 _SPOTS_PER_TASK = 1_000_000
+_FEWEST_TASKS = 8
 _CENTRE = "struct<centre_latitude: double, centre_longitude: double>"
 
 
@@ -25,7 +26,8 @@ def find_centres(homes: DataFrame, k: int) -> list[tuple[float, float]]:
     if n_spots <= k:
         return sorted(map(tuple, spots.select(*_POSITION).take(k)))
     # K-means draws its first centres per partition, so the data alone has to decide the partitions.
-    arranged = spots.repartition(math.ceil(n_spots / _SPOTS_PER_TASK), *_POSITION).sortWithinPartitions(*_POSITION)
+    tasks = max(_FEWEST_TASKS, math.ceil(n_spots / _SPOTS_PER_TASK))
+    arranged = spots.repartition(tasks, *_POSITION).sortWithinPartitions(*_POSITION)
     points = arranged.select(array_to_vector(F.array(*_POSITION)).alias("features"), "count")
     model = KMeans(k=k, weightCol="count", seed=0, initSteps=4, maxIter=50, tol=1e-6).fit(points)
     # The last digits depend on the order in which partial sums arrive.
@@ -35,9 +37,10 @@ def find_centres(homes: DataFrame, k: int) -> list[tuple[float, float]]:
 def assign_markets(listings: DataFrame, k: int = 20) -> DataFrame:
     """Each current listing with a position, its nearest market `cluster`, and that market's centre."""
     homes = materialize(current_listings(listings, *_POSITION).where(has_position()))
-    centres = F.array(*(F.struct(F.lit(lat), F.lit(lon)) for lat, lon in find_centres(homes, k))).cast(f"array<{_CENTRE}>")
+    found = [F.struct(F.lit(latitude), F.lit(longitude)) for latitude, longitude in find_centres(homes, k)]
+    centres = F.array(*found).cast(f"array<{_CENTRE}>")
 
-    def distance_and_label(centre, label):
+    def distance_and_label(centre: Column, label: Column) -> Column:
         north, east = centre.centre_latitude - F.col("latitude"), centre.centre_longitude - F.col("longitude")
         return F.struct((north * north + east * east).alias("distance"), label.alias("cluster"), centre.alias("centre"))
 

@@ -18,7 +18,7 @@ from stayframe.operators.joins import balanced_join, hot_keys
 from stayframe.operators.ordering import in_sequence
 from stayframe.plans.views import read_reviews
 from stayframe.registry import query
-from stayframe.workspace import materialize
+from stayframe.workspace import materialize_as_table
 
 HISTORY_ENDS = date(2019, 7, 1)
 
@@ -32,10 +32,12 @@ class Circles:
     """The circles of the listings in a history of distinct (`reviewer_id`, `listing_id`) pairs."""
 
     def __init__(self, pairs: DataFrame):
-        pairs = materialize(pairs)
+        pairs = materialize_as_table(pairs)
         self._total = max(1, pairs.count())
         self._hot_guests, self._hot_listings = hot_keys(pairs, _GUEST), hot_keys(pairs, _LISTING)
-        self.history = materialize(self._by_guest(pairs, pairs.groupBy(*_GUEST).agg(F.count("*").alias("n_stays"))))
+        self.history = materialize_as_table(
+            self._by_guest(pairs, pairs.groupBy(*_GUEST).agg(F.count("*").alias("n_stays")))
+        )
         visits = pairs.groupBy(*_LISTING).agg(F.count("*").alias("n_visits"))
         self.listings = visits.withColumns({"circle": F.col("listing_id"), "volume": F.col("n_visits")})
 
@@ -45,7 +47,7 @@ class Circles:
         At the start two listings with a guest in common would just trade places; `only_to_larger`
         breaks that symmetry.
         """
-        stays = materialize(self._stays().where(F.col("n_stays") > 1))
+        stays = materialize_as_table(self._stays().where(F.col("n_stays") > 1))
         ballots = self._by_guest(stays, self._favourites(stays)).withColumn("vote", _vote())
         votes = ballots.groupBy(*_LISTING, "n_visits", "vote.circle", "vote.volume").agg(
             F.sum((F.col("vote.n_others") / F.col("n_stays")).cast("decimal(18,12)")).alias("support")
@@ -56,14 +58,16 @@ class Circles:
 
         moves = F.col("winner") > F.struct("volume", "circle") if only_to_larger else F.col("winner").isNotNull()
         circle = F.when(moves, F.col("winner.circle")).otherwise(F.col("circle")).alias("circle")
-        moved = materialize(self.listings.join(winners, _LISTING, "left").select(*_LISTING, "n_visits", circle))
+        moved = materialize_as_table(
+            self.listings.join(winners, _LISTING, "left").select(*_LISTING, "n_visits", circle)
+        )
         self.listings = balanced_join(moved, moved.groupBy("circle").agg(F.sum("n_visits").alias("volume")), ["circle"])
 
     def guests(self) -> DataFrame:
         """Each guest's `n_stays` and `circle`. A stay at a little-known listing tells the most."""
         weight = F.sum(F.pow("n_visits", -0.5).cast("decimal(18,12)")).alias("weight")
         weights = self._stays().groupBy(*_GUEST, "n_stays", "circle").agg(weight)
-        return materialize(latest_per_key(weights, _GUEST, ["weight", "circle"]).drop("weight"))
+        return materialize_as_table(latest_per_key(weights, _GUEST, ["weight", "circle"]).drop("weight"))
 
     def charts(self, guests: DataFrame) -> DataFrame:
         """The `place` of each listing among a circle's guests and, for a null circle, among all."""

@@ -50,7 +50,9 @@ def score_reviews(reviews: DataFrame, model: TermClassifier) -> DataFrame:
 
 def mean_score_per_host(listings: DataFrame, scores: DataFrame) -> DataFrame:
     """The number and mean score of the reviews of each host's current listings."""
-    per_listing = scores.groupBy(F.col("listing_id").alias("id")).agg(F.count("*").alias("n"), F.sum("score").alias("sum"))
+    per_listing = scores.groupBy(F.col("listing_id").alias("id")).agg(
+        F.count("*").alias("n"), F.sum("score").alias("sum")
+    )
     per_host = per_listing.join(current_listings(listings, "host_id").dropna(), "id").groupBy("host_id")
     return per_host.agg(F.sum("n").alias("n_reviews"), (F.sum("sum") / F.sum("n")).alias("mean_score"))
 

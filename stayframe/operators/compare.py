@@ -17,7 +17,9 @@ def reconcile(a: DataFrame, b: DataFrame, key: str, content: Sequence[str]) -> D
     """
     digest = F.unhex(F.sha2(F.to_json(F.struct(*content)), 256)).alias("_digest")
     rows = a.select(key, digest, F.lit(True).alias("_in_a")).union(b.select(key, digest, F.lit(False)))
-    contents = rows.groupBy(key, "_digest").agg(F.count_if("_in_a").alias("_a"), F.count_if(~F.col("_in_a")).alias("_b"))
+    contents = rows.groupBy(key, "_digest").agg(
+        F.count_if("_in_a").alias("_a"), F.count_if(~F.col("_in_a")).alias("_b")
+    )
     keys = contents.groupBy(key).agg(
         F.sum("_a").alias("n_a"),
         F.sum("_b").alias("n_b"),

@@ -23,6 +23,11 @@ def project(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     return df.select(*(field(name).alias(name) for name in fields))
 
 
+def with_computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that Spark won't copy into each later filter and expression that uses it."""
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by column name, with null where a frame lacks a column."""
     return reduce(lambda done, frame: done.unionByName(frame, allowMissingColumns=True), frames)

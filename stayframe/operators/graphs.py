@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stayframe.operators.joins import balanced_join, deal, hot_keys, repeat_per_piece
 from stayframe.session import shuffle_partitions
-from stayframe.workspace import materialize
+from stayframe.workspace import materialize_as_table
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -19,16 +19,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     even a long chain takes a logarithmic number of ever cheaper iterations.
     """
     contractions = []
-    links = materialize(_both_ways(edges.toDF("node", "other")))
+    links = materialize_as_table(_both_ways(edges.toDF("node", "other")))
     while not links.isEmpty():
         seed = len(contractions)
         lowest = F.least(F.min(_by_hash("other", seed)), _by_hash("node", seed))
-        leaders = materialize(links.groupBy("node").agg(lowest.id.alias("leader")))
+        leaders = materialize_as_table(links.groupBy("node").agg(lowest.id.alias("leader")))
         contractions.append(leaders)
-        hot, links = hot_keys(links, ["node"]), links.where(F.col("node") < F.col("other"))
-        for _ in ("one end", "the other end"):
-            links = balanced_join(links, leaders, ["node"], hot_left=hot).select("other", "leader").toDF("node", "other")
-        links = materialize(_both_ways(links))
+        hot, one_way = hot_keys(links, ["node"]), links.where(F.col("node") < F.col("other"))
+        one_end = balanced_join(one_way, leaders, ["node"], hot_left=hot).select("other", "leader")
+        both_ends = balanced_join(one_end.toDF("node", "other"), leaders, ["node"], hot_left=hot)
+        links = materialize_as_table(_both_ways(both_ends.select(F.col("leader").alias("node"), "other")))
 
     labelled = _follow([nodes.select("node", F.col("node").alias("leader")), *contractions])
     components = labelled.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
@@ -50,7 +50,7 @@ def _follow(steps: list[DataFrame]) -> DataFrame:
     final = steps[-1]
     for step in reversed(steps[:-1]):
         joined = balanced_join(step, final.toDF("leader", "final"), ["leader"], "left")
-        final = materialize(joined.select("node", F.coalesce("final", "leader").alias("leader")))
+        final = materialize_as_table(joined.select("node", F.coalesce("final", "leader").alias("leader")))
     return final
 
 
@@ -60,8 +60,8 @@ def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> D
     Every node needs an edge to itself, of weight 0 unless it really links there. A node without
     outgoing weight passes its score to all nodes alike, so the scores always sum to 1.
     """
-    edges = materialize(edges.select(F.col("source").alias("node"), "target", "weight"))
-    totals = materialize(edges.groupBy("node").agg(F.sum("weight").alias("outgoing")))
+    edges = materialize_as_table(edges.select(F.col("source").alias("node"), "target", "weight"))
+    totals = materialize_as_table(edges.groupBy("node").agg(F.sum("weight").alias("outgoing")))
     n_nodes = max(1, totals.count())
     hot = hot_keys(edges, ["node"])
     shares = balanced_join(edges, totals, ["node"], hot_left=hot).select(
@@ -75,7 +75,7 @@ def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> D
         for _ in range(iterations):
             flows = shares.join(repeat_per_piece(scores, ["node"], hot, "_piece").hint("shuffle_hash"), key)
             passed_on = F.sum(F.col("score") * F.col("share") * damping).alias("inflow")
-            inflows = materialize(flows.groupBy(F.col("target").alias("node")).agg(passed_on))
+            inflows = materialize_as_table(flows.groupBy(F.col("target").alias("node")).agg(passed_on))
             left_over = 1 - inflows.agg(F.sum("inflow")).scalar()
             scores = inflows.select("node", (F.col("inflow") + left_over / n_nodes).alias("score"))
         return scores

@@ -16,16 +16,24 @@ HotKeys = dict[tuple, int]
 
 ROWS_PER_PIECE = 25_000
 BROADCAST_ROWS = 2_000_000
+TINY_BYTES = 1 << 20
 _SAMPLED_PER_PIECE = 250
 _MOST_HOT_KEYS = 1_000
 
 
+def _is_tiny(df: DataFrame) -> bool:
+    """Whether file sizes already show that a job to count or sample the rows would be wasted."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < TINY_BYTES
+
+
 def hot_keys(df: DataFrame, keys: Sequence[str], rows_per_piece: int | None = None) -> HotKeys:
     """Estimate from a sample which keys hold more rows than one task should get.
 
     The answer steers how work is divided, never what is returned. It names the thousand heaviest
     keys at most; any other key holds under a thousandth of the rows.
     """
+    if rows_per_piece is None and _is_tiny(df.select(*keys)):
+        return {}
     rows_per_piece = rows_per_piece or ROWS_PER_PIECE
     fraction = min(1.0, _SAMPLED_PER_PIECE / rows_per_piece)
     piece = rows_per_piece * fraction
@@ -102,8 +110,8 @@ def balanced_join(
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Count a table of a few fixed-width columns to tell whether every executor can hold it."""
-    return df.count() <= BROADCAST_ROWS
+    """Whether every executor can hold a table of a few fixed-width columns. It is counted if in doubt."""
+    return _is_tiny(df) or df.count() <= BROADCAST_ROWS
 
 
 def prefilter(df: DataFrame, wanted: DataFrame) -> DataFrame:

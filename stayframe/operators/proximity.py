@@ -16,14 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayframe.operators.documents import union_by_name
-from stayframe.operators.joins import balanced_join
-from stayframe.workspace import materialize
+from stayframe.operators.joins import balanced_join, deal, hot_keys, repeat_per_piece
+from stayframe.session import shuffle_partitions
+from stayframe.workspace import materialize_as_table
 
 EARTH_RADIUS_METRES = 6_371_000
 
 _UNITS_PER_METRE = 10_000_000
 _CROWDED_ABOVE = 64
 _SUBCELL_BITS = 2
+_PROBES_PER_SHARE = 1_000
 _AXES = ("x", "y", "z")
 _CELL = [f"cell_{axis}" for axis in _AXES]
 
@@ -36,8 +38,8 @@ def totals_within(points: DataFrame, group: str, value: str, metres: float) -> D
     reach = 2 * EARTH_RADIUS_METRES * math.sin(metres / (2 * EARTH_RADIUS_METRES)) * _UNITS_PER_METRE
     bits = math.ceil(math.log2(2 * reach + 1))
     spot = [group, *_AXES]
-    placed = materialize(points.withColumns(_position()))
-    members = materialize(placed.groupBy(*spot).agg(F.count("*").alias("n"), F.sum(value).alias("total")))
+    placed = materialize_as_table(points.withColumns(_position()))
+    members = materialize_as_table(placed.groupBy(*spot).agg(F.count("*").alias("n"), F.sum(value).alias("total")))
 
     probes = members.select(*spot)
     for axis, cell in zip(_AXES, _CELL):
@@ -46,13 +48,13 @@ def totals_within(points: DataFrame, group: str, value: str, metres: float) -> D
 
     settled = []
     while True:
-        pieces, members = _pieces(members, group, bits)
-        met = materialize(_meet(probes, pieces, group, reach))
+        boxes, members = _boxes(members, group, bits)
+        met = materialize_as_table(_meet(probes, boxes, group, reach))
         settled.append(met.where(F.col("rim").isNull()))
         probes = met.where(F.col("rim").isNotNull()).select(*spot, "rim.*")
         if probes.isEmpty():
             break
-        members, bits = materialize(members), max(0, bits - _SUBCELL_BITS)
+        members, bits = materialize_as_table(members), max(0, bits - _SUBCELL_BITS)
 
     sums = union_by_name(settled).groupBy(*spot).agg(F.sum("n").alias("n_within"), F.sum("total").alias("sum_within"))
     return balanced_join(placed, sums, spot).select(*points.columns, "n_within", "sum_within")
@@ -69,23 +71,23 @@ def _cell(bits: int) -> list[Column]:
     return [F.shiftright(axis, bits).alias(name) for axis, name in zip(_AXES, _CELL)]
 
 
-def _pieces(members: DataFrame, group: str, bits: int) -> tuple[DataFrame, DataFrame]:
+def _boxes(members: DataFrame, group: str, bits: int) -> tuple[DataFrame, DataFrame]:
     """Each cell as at most 64 boxes with their totals, and the members of the crowded cells."""
     placed = members.select("*", *_cell(bits))
     crowded = placed.groupBy(group, *_CELL).count().where(F.col("count") > _CROWDED_ABOVE)
     marked = balanced_join(placed, crowded, [group, *_CELL], "left")
     is_crowded = F.col("count").isNotNull()
-    piece = F.when(is_crowded, F.struct(*_cell(max(0, bits - _SUBCELL_BITS)))).otherwise(F.struct(*_cell(0)))
-    pieces = marked.groupBy(group, *_CELL, piece.alias("piece")).agg(
+    box = F.when(is_crowded, F.struct(*_cell(max(0, bits - _SUBCELL_BITS)))).otherwise(F.struct(*_cell(0)))
+    boxes = marked.groupBy(group, *_CELL, box.alias("box")).agg(
         F.sum("n").alias("n"),
         F.sum("total").alias("total"),
         *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
         *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
     )
-    return pieces, marked.where(is_crowded).select(*members.columns)
+    return boxes, marked.where(is_crowded).select(*members.columns)
 
 
-def _meet(probes: DataFrame, pieces: DataFrame, group: str, reach: float) -> DataFrame:
+def _meet(probes: DataFrame, boxes: DataFrame, group: str, reach: float) -> DataFrame:
     """Per probe, one row with the totals of the boxes inside its ball, and one per box on its `rim`."""
 
     def in_reach(gap: Callable[[Column, Column], Column]) -> Column:
@@ -94,7 +96,11 @@ def _meet(probes: DataFrame, pieces: DataFrame, group: str, reach: float) -> Dat
 
     touches = in_reach(lambda before, beyond: F.greatest(before, beyond, F.lit(0)))
     is_inside = in_reach(F.least)
-    near = balanced_join(probes, pieces, [group, *_CELL]).where(touches)
-    return near.groupBy(group, *_AXES, F.when(~is_inside, F.col("piece")).alias("rim")).agg(
+    # A probe is few bytes but much work, so cells count as hot early and partitions aren't merged.
+    cell, share = [group, *_CELL], [group, *_CELL, "share"]
+    hot = hot_keys(probes, cell, _PROBES_PER_SHARE)
+    dealt = deal(probes, cell, hot, "share").repartition(shuffle_partitions(probes.sparkSession), *share)
+    near = dealt.join(repeat_per_piece(boxes, cell, hot, "share"), share).where(touches)
+    return near.groupBy(group, *_AXES, F.when(~is_inside, F.col("box")).alias("rim")).agg(
         F.sum("n").alias("n"), F.sum("total").alias("total")
     )

@@ -15,8 +15,11 @@ from stayframe.functions.cells import PARSERS
 
 
 def _with_filled_headers(records: DataFrame) -> DataFrame:
-    """Add `_filled`: the headers, with null wherever the cell is empty or absent."""
-    return records.withColumn("_filled", F.zip_with("headers", "cells", lambda name, cell: F.when(cell != "", name)))
+    """Add `_filled`: the headers, with null wherever the cell isn't its field's value."""
+    named = records.withColumn("_named", F.zip_with("headers", "cells", lambda name, cell: F.when(cell != "", name)))
+    firsts = F.transform("_named", lambda name, at: F.when(F.array_position("_named", name) == at + 1, name))
+    repeats_a_name = F.size(F.array_distinct("headers")) < F.size("headers")
+    return named.withColumn("_filled", F.when(repeats_a_name, firsts).otherwise(F.col("_named"))).drop("_named")
 
 
 def _value(name: str) -> Column:
@@ -25,9 +28,7 @@ def _value(name: str) -> Column:
 
 def _entries(except_for: Iterable[str] = ()) -> Column:
     pairs = F.arrays_zip(F.col("_filled").alias("field"), F.col("cells").alias("cell"))
-    return F.filter(
-        pairs, lambda pair, at: ~pair.field.isin(*except_for) & (F.array_position("_filled", pair.field) == at + 1)
-    )
+    return F.filter(pairs, lambda pair: pair.field.isNotNull() & ~pair.field.isin(*except_for))
 
 
 def with_fields(records: DataFrame, names: Iterable[str]) -> DataFrame:

@@ -42,7 +42,8 @@ def price_quantiles(listings: DataFrame) -> DataFrame:
 def guest_sketches(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     """A summary of bounded size of the guests of each place and year."""
     places = current_listings(listings, "smart_location").dropna().withColumnRenamed("id", "listing_id")
-    visits = balanced_join(reviews.select("row_id", "listing_id", "reviewer_id", "date").dropna(), places, ["listing_id"])
+    signed = reviews.select("row_id", "listing_id", "reviewer_id", "date").dropna()
+    visits = balanced_join(signed, places, ["listing_id"])
     return visits.groupBy("smart_location", F.year("date").alias("year")).agg(
         F.count("*").alias("n_rows"), F.hll_sketch_agg("reviewer_id", _REGISTER_BITS).alias("guests")
     )
@@ -115,6 +116,6 @@ def sample_listings_with_reviews(spark: SparkSession, data_dir: str) -> DataFram
     """Store a tenth of the listings with all their reviews, and count what each one brought."""
     sample = scratch_folder(spark, "sample")
     store_sample(read_listings(spark, data_dir), read_reviews(spark, data_dir), sample)
-    listings = read_listings(spark, sample).groupBy("id").agg(F.count("*").alias("n_listing_rows"))
-    reviews = read_reviews(spark, sample).groupBy(F.col("listing_id").alias("id")).agg(F.count("*").alias("n_review_rows"))
+    listings = read_listings(spark, sample).groupBy("id").count().toDF("id", "n_listing_rows")
+    reviews = read_reviews(spark, sample).groupBy("listing_id").count().toDF("id", "n_review_rows")
     return listings.join(reviews, "id", "left").fillna({"n_review_rows": 0})

@@ -85,9 +85,10 @@ def require_phone_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = read_listings(spark, data_dir)
     updated = StoredTable(spark, scratch_folder(spark, "listings"))
     updated.replace(with_verification(listings))
-    changed = listings.where(is_large_home() & ~F.col(VERIFICATION).eqNullSafe(True))
+    unverified = listings.where(is_large_home() & ~F.col(VERIFICATION).eqNullSafe(True))
+    changed = unverified.select("row_id", F.lit(True).alias("changed"))
     stored = updated.read().select("row_id", "id", "city", "bedrooms", VERIFICATION)
-    return stored.join(changed.select("row_id", F.lit(True).alias("changed")), "row_id", "left").fillna({"changed": False})
+    return stored.join(changed, "row_id", "left").fillna({"changed": False})
 
 
 @query

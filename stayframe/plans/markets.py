@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayframe.functions.numbers import percentage
+from stayframe.operators.documents import union_tagged
 from stayframe.operators.groups import top_rows_per_key
 from stayframe.plans import views
 from stayframe.plans.views import current_listings, current_reviews, read_listings, read_reviews
@@ -21,17 +22,22 @@ def summarise_markets(listings: DataFrame) -> DataFrame:
         "premium_rate": F.when(views.is_rated_premium(), F.col("host_response_rate")),
     }
     homes = current_listings(listings.withColumns(facts), "state", "city", *facts)
-    level = F.lit(["city", "state", None, "all"])[F.grouping_id().cast("int")]
-    summary = homes.rollup("state", "city").agg(
-        level.alias("level"),
+    cities = homes.groupBy("state", "city").agg(
         F.count("*").alias("n_listings"),
         F.count_if("is_large").alias("n_large"),
-        percentage(F.count_if(F.col("is_recent") & F.col("is_strict")), F.count_if("is_recent")).alias("pct_strict"),
-        F.avg("premium_rate").alias("premium_response_rate"),
+        F.count_if("is_recent").alias("n_recent"),
+        F.count_if(F.col("is_recent") & F.col("is_strict")).alias("n_strict"),
+        F.count("premium_rate").alias("n_rates"),
+        F.sum("premium_rate").alias("rates"),
     )
-    # A rollup of no rows has no overall row either.
-    overall = listings.sparkSession.range(1).select(F.lit("all").alias("level"))
-    return summary.join(overall, "level", "full").fillna(0, ["n_listings", "n_large"])
+    figures = [
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("n_listings", "n_large")),
+        percentage(F.sum("n_strict"), F.sum("n_recent")).alias("pct_strict"),
+        F.try_divide(F.sum("rates"), F.sum("n_rates")).alias("premium_response_rate"),
+    ]
+    # Unlike a rollup, this has its overall row even when there are no listings.
+    levels = {"city": ["state", "city"], "state": ["state"], "all": []}
+    return union_tagged({level: cities.groupBy(*keys).agg(*figures) for level, keys in levels.items()}, "level")
 
 
 def favourites_per_city(listings: DataFrame, reviews: DataFrame, k: int = 5) -> DataFrame:

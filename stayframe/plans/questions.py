@@ -39,7 +39,8 @@ def stays_within(listings: DataFrame, budgets: Mapping[int, int] = BUDGETS) -> D
 
 def cheapest_first(listings: DataFrame, budgets: Mapping[int, int] = BUDGETS) -> DataFrame:
     """The stays within each budget, with their `position` by price."""
-    numbered = in_sequence(stays_within(listings, budgets), ["price_limit"], ["price", "id", "row_id"], number="position")
+    stays = stays_within(listings, budgets)
+    numbered = in_sequence(stays, ["price_limit"], ["price", "id", "row_id"], number="position")
     return numbered.select("price_limit", "position", *STAY_COLUMNS)
 
 
@@ -74,7 +75,9 @@ def strict_share(listings: DataFrame) -> DataFrame:
 
 def mean_response_rate(listings: DataFrame, price_above: float = views.PREMIUM_PRICE) -> DataFrame:
     """The mean known host response rate over the rows that cost more than a price."""
-    return listings.where(views.is_rated_premium(price_above)).agg(F.avg("host_response_rate").alias("avg_response_rate"))
+    return listings.where(views.is_rated_premium(price_above)).agg(
+        F.avg("host_response_rate").alias("avg_response_rate")
+    )
 
 
 def latest_reviews(

@@ -128,7 +128,8 @@ def field_present(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def rows_of_top_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews of the listing that has the most."""
-    return groups.rows_of_most_frequent(read_reviews(spark, data_dir).select("row_id", "listing_id", "date"), "listing_id")
+    reviews = read_reviews(spark, data_dir).select("row_id", "listing_id", "date")
+    return groups.rows_of_most_frequent(reviews, "listing_id")
 
 
 # Aggregating

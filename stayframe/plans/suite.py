@@ -99,6 +99,9 @@ class Target:
 
     def __init__(self, spark: SparkSession, name: str, location: str):
         self.name = name
+        if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+            # This catalog forgets its tables with the session, and refuses to take over their files later.
+            location = f"{location}/{spark.sparkContext.applicationId}"
         digest = hashlib.sha256(str(location).encode()).hexdigest()[:12]
         self.warehouse = Warehouse(spark, re.sub(r"\W", "_", f"stays_{name}_{digest}", flags=re.ASCII), location)
 

@@ -59,27 +59,27 @@ def run_means(timings: DataFrame) -> DataFrame:
 def summarise_runs(timings: DataFrame, trimmed: Sequence[str] = TRIMMED_QUERIES) -> DataFrame:
     """The result file's lines: mean time and mean result count per run, query and platform."""
     milliseconds = F.when(F.col("query").isin(*trimmed), trimmed_mean(F.floor("ms"))).otherwise(_mean_ms())
+    whole_mean = F.expr("sum(cast(result_count AS decimal(20, 0))) div nullif(count(result_count), 0)")
     per_run = samples(timings).groupBy("run_id", "query", F.col("target").alias("cloud_platform"))
     return per_run.agg(
         F.count("*").alias("n_samples"),
         milliseconds.alias("benchmark_milliseconds"),
-        F.expr("sum(cast(result_count AS decimal(20, 0))) div nullif(count(result_count), 0)").alias("mean_result_count"),
+        whole_mean.alias("mean_result_count"),
     )
 
 
 def read_result_file(spark: SparkSession, path: str) -> DataFrame:
     """The `query`, `benchmark_milliseconds` and `cloud_platform` of a CSV file or folder, with or without a BOM."""
     lines = spark.read.csv(path, header=True, multiLine=True, escape='"')
-    lines = lines.toDF(*(name.lstrip("﻿") for name in lines.columns)).fillna("", ["query", "cloud_platform"])
+    lines = lines.toDF(*(name.lstrip("\ufeff") for name in lines.columns)).fillna("", ["query", "cloud_platform"])
     return lines.select("query", F.col("benchmark_milliseconds").try_cast("double"), "cloud_platform")
 
 
 def compare_platforms(results: DataFrame, platforms: Sequence[str] = PLATFORMS) -> DataFrame:
     """Mean seconds per query of a result file, with a column for each platform."""
     seconds = F.col("benchmark_milliseconds") / 1000
-    return results.groupBy("query").agg(
-        *(F.avg(F.when(F.col("cloud_platform") == name, seconds)).alias(f"{name.lower()}_seconds") for name in platforms)
-    )
+    means = {name.lower(): F.avg(F.when(F.col("cloud_platform") == name, seconds)) for name in platforms}
+    return results.groupBy("query").agg(*(mean.alias(f"{name}_seconds") for name, mean in means.items()))
 
 
 def rank_platforms(timings: DataFrame) -> DataFrame:

@@ -47,7 +47,9 @@ def place_flows(listings: DataFrame, reviews: DataFrame) -> DataFrame:
         )
     )
     leaving = flows.groupBy("from_place").agg(F.sum("n_moves").alias("leaving"))
-    return flows.join(leaving, "from_place").select(*flows.columns, (F.col("n_moves") / F.col("leaving")).alias("share"))
+    return flows.join(leaving, "from_place").select(
+        *flows.columns, (F.col("n_moves") / F.col("leaving")).alias("share")
+    )
 
 
 def shared_guest_groups(reviews: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # The JVM only interprets larger methods, which makes typing a wide table four times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

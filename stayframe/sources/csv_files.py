@@ -10,46 +10,53 @@ from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import islice
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayframe.sources.folders import BYTES_PER_TASK, Files, rows_of
+from stayframe.sources.folders import Files, rows_of
 from stayframe.storage.files import Folder
 
 TEXT_LIST = pa.list_(pa.string())
 
 _RECORDS_PER_BATCH = 2_048
 _LONGEST_CELL = 2**31 - 1
-_BLOCK = "path string, start bigint, end bigint, in_quotes boolean"
-_EARLIER_BLOCKS = (Window.unboundedPreceding, -1)
 
 
-def read_csv_files(files: Files, *, numbered: bool = False, block_bytes: int = BYTES_PER_TASK) -> DataFrame:
+class _Block(NamedTuple):
+    path: str
+    size: int
+    start: int
+    end: int
+    quotes_before: int
+    records_before: int
+
+
+_Measure = Callable[[BinaryIO, _Block], int]
+
+
+def read_csv_files(files: Files, *, numbered: bool = False, block_bytes: int | None = None) -> DataFrame:
     """The `path`, `headers` and `cells` of every record. A leading BOM and blank lines are ignored.
 
     With `numbered`, `record_no` counts each file's records from 1, which costs files larger than
-    a block one more pass.
+    a block one more pass. By default a block is one task's share of all the bytes.
     """
-    tasks, largest = files.workload()
-    starts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("size") - 1, F.lit(block_bytes)))
-    blocks = (
-        files.listing.where(F.col("size") > 0)
-        .withColumn("start", starts)
-        .select("path", "start", F.least(F.col("start") + block_bytes, "size").alias("end"))
-        .withColumns({"in_quotes": F.lit(False), "earlier": F.lit(0)})
+    step, zero = F.lit(block_bytes or files.workload.bytes_per_task), F.lit(0).cast("bigint")
+    starts = F.explode(F.sequence(zero, F.col("size") - 1, step)).alias("start")
+    blocks = files.listing.where(F.col("size") > 0).select("path", "size", starts)
+    blocks = blocks.withColumns(
+        {"end": F.least(F.col("start") + step, "size"), "quotes_before": zero, "records_before": zero}
     )
-    if largest > block_bytes:
-        blocks = _sum_over_earlier_blocks(blocks, tasks, files.root, _count_quotes)
-        blocks = blocks.withColumn("in_quotes", F.col("earlier") % 2 == 1)
+    if block_bytes or files.workload.has_large_files:
+        blocks = _sum_over_earlier_blocks(files, blocks, _count_quotes, "quotes_before")
         if numbered:
-            blocks = _sum_over_earlier_blocks(blocks, tasks, files.root, _count_records)
-    records = blocks.repartition(tasks).mapInArrow(
+            blocks = _sum_over_earlier_blocks(files, blocks, _count_records, "records_before")
+    records = blocks.repartition(files.workload.tasks).mapInArrow(
         partial(_read_blocks, files.root), "path string, record_no bigint, headers array<string>, cells array<string>"
     )
     return records if numbered else records.drop("record_no")
@@ -68,66 +75,72 @@ def in_arrow_batches(headers: list[str], records: Iterator[list[str]]) -> Iterat
         yield pa.repeat(pa.scalar(headers, TEXT_LIST), len(batch)), pa.array(batch, TEXT_LIST)
 
 
-def _sum_over_earlier_blocks(blocks: DataFrame, tasks: int, root: str, measure) -> DataFrame:
-    """Measure every block, and set `earlier` to the sum over the blocks before it in its file."""
-    bare = blocks.drop("earlier").repartition(tasks)
-    measured = bare.mapInArrow(partial(_measure_blocks, root, measure), f"{_BLOCK}, earlier bigint")
-    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(*_EARLIER_BLOCKS)
-    return measured.withColumn("earlier", F.zeroifnull(F.sum("earlier").over(earlier)))
+def _sum_over_earlier_blocks(files: Files, blocks: DataFrame, measure: _Measure, name: str) -> DataFrame:
+    """Set the column `name` to the sum of a measure over the earlier blocks of the same file."""
+    measured = blocks.repartition(files.workload.tasks).mapInArrow(
+        partial(_measure_blocks, files.root, measure), f"{blocks.schema.toDDL()}, measure bigint"
+    )
+    so_far = F.sum("measure").over(Window.partitionBy("path").orderBy("start"))
+    return measured.withColumn(name, so_far - F.col("measure")).drop("measure")
 
 
-def _measure_blocks(root: str, measure, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _measure_blocks(root: str, measure: _Measure, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     folder = Folder(root)
+
+    def unless_last(block: _Block) -> int:
+        if block.end == block.size:
+            return 0
+        with folder.open(block.path) as stream:
+            return measure(stream, block)
+
     for batch in batches:
-        counts = [measure(folder, *block) for block in rows_of([batch])]
-        yield batch.append_column("earlier", pa.array(counts, pa.int64()))
+        values = [unless_last(_Block(*row)) for row in rows_of([batch])]
+        yield batch.append_column("measure", pa.array(values, pa.int64()))
 
 
-def _count_quotes(folder: Folder, path: str, start: int, end: int, _in_quotes: bool) -> int:
-    with folder.open(path) as stream:
-        stream.seek(start)
-        return stream.read(end - start).count(b'"')
+def _count_quotes(stream: BinaryIO, block: _Block) -> int:
+    stream.seek(block.start)
+    return stream.read(block.end - block.start).count(b'"')
 
 
-def _count_records(folder: Folder, *block) -> int:
-    return sum(1 for _ in _open_block(folder, *block)[1])
+def _count_records(stream: BinaryIO, block: _Block) -> int:
+    _, records = _parse_block(stream, block)
+    return sum(1 for _ in records)
 
 
 def _read_blocks(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     folder = Folder(root)
-    for path, start, end, in_quotes, done in rows_of(batches):
-        for headers, cells in in_arrow_batches(*_open_block(folder, path, start, end, in_quotes)):
+    for block in map(_Block._make, rows_of(batches)):
+        with folder.open(block.path) as stream:
+            header, records = _parse_block(stream, block)
+        done = block.records_before
+        for headers, cells in in_arrow_batches(header, records):
             numbers = pa.array(range(done + 1, done + len(cells) + 1), pa.int64())
             done += len(cells)
             yield pa.record_batch(
-                {"path": pa.repeat(path, len(cells)), "record_no": numbers, "headers": headers, "cells": cells}
+                {"path": pa.repeat(block.path, len(cells)), "record_no": numbers, "headers": headers, "cells": cells}
             )
 
 
-def _open_block(folder: Folder, path: str, start: int, end: int, in_quotes: bool) -> tuple[list[str], Iterator]:
+def _parse_block(stream: BinaryIO, block: _Block) -> tuple[list[str], Iterator[list[str]]]:
     """The file's header and the block's records. The record at a cut belongs to the earlier block."""
-    with folder.open(path) as stream:
-        stream.seek(start)
-        data = stream.read(end - start)
-        block = io.BytesIO(data + _rest_of_record(stream, in_quotes ^ _has_odd_quotes(data)))
-        if start == 0:
-            records = parse_csv(block)
-            return next(records, []), records
-        _rest_of_record(block, in_quotes)
-        stream.seek(0)
-        return next(parse_csv(stream), []), parse_csv(block, from_start=False)
-
-
-def _rest_of_record(stream: BinaryIO, in_quotes: bool) -> bytes:
-    """Read through the next line break that is outside quotes."""
+    stream.seek(block.start)
+    data = stream.read(block.end - block.start)
+    text = io.BytesIO(data + _rest_of_record(stream, block.quotes_before + data.count(b'"')))
+    if block.start == 0:
+        records = parse_csv(text)
+        return next(records, []), records
+    _rest_of_record(text, block.quotes_before)
+    stream.seek(0)
+    return next(parse_csv(stream), []), parse_csv(text, from_start=False)
+
+
+def _rest_of_record(stream: BinaryIO, quotes: int) -> bytes:
+    """Read through the next line break outside quotes, given the number of quotes up to here."""
     lines = []
     for line in stream:
         lines.append(line)
-        in_quotes ^= _has_odd_quotes(line)
-        if not in_quotes:
+        quotes += line.count(b'"')
+        if quotes % 2 == 0:
             break
     return b"".join(lines)
-
-
-def _has_odd_quotes(data: bytes) -> bool:
-    return data.count(b'"') % 2 == 1

@@ -10,7 +10,8 @@ import math
 import posixpath
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -20,14 +21,23 @@ from pyspark.sql import functions as F
 from stayframe.operators.documents import union_by_name
 from stayframe.storage.files import Folder
 from stayframe.storage.folders import is_folder, qualify
-from stayframe.workspace import materialize
+from stayframe.workspace import materialize_as_table
 
-BYTES_PER_TASK = 64 << 20
-# Opening a file takes about as long as reading this many bytes.
-_OPEN_COST_BYTES = 128 << 10
+_MOST_BYTES_PER_TASK = 64 << 20
+_FEWEST_BYTES_PER_TASK = 1 << 20
+# Opening a file takes about as long as parsing this many bytes.
+_OPEN_COST_BYTES = 16 << 10
 _BATCH_BYTES = 8 << 20
 
 
+class Workload(NamedTuple):
+    """A number of tasks, the bytes that each should read, and whether some file is larger than that."""
+
+    tasks: int
+    bytes_per_task: int
+    has_large_files: bool
+
+
 @dataclass(frozen=True)
 class Files:
     """Files under `root`. The `listing` has each one's relative `path` and its `size` in bytes."""
@@ -43,13 +53,13 @@ class Files:
         """The files whose path ends with exactly this text."""
         return self.where(F.col("path").endswith(suffix))
 
-    def workload(self, bytes_per_task: int = BYTES_PER_TASK) -> tuple[int, int]:
-        """The number of tasks that reading the files calls for, and the size of the largest."""
-        count, total, largest = self.listing.agg(F.count("*"), F.sum("size"), F.max("size")).first()
-        if not count:
-            return 1, 0
-        cores = self.listing.sparkSession.sparkContext.defaultParallelism
-        return max(min(count, cores), math.ceil((total + count * _OPEN_COST_BYTES) / bytes_per_task)), largest
+    @cached_property
+    def workload(self) -> Workload:
+        """How to divide the reading of these files."""
+        count, total, largest = self.listing.agg(F.count("*"), F.sum("size"), F.max("size")).fillna(0).first()
+        cost, cores = total + count * _OPEN_COST_BYTES, self.listing.sparkSession.sparkContext.defaultParallelism
+        share = min(_MOST_BYTES_PER_TASK, max(_FEWEST_BYTES_PER_TASK, math.ceil(cost / cores)))
+        return Workload(max(1, math.ceil(cost / share)), share, largest > share)
 
 
 def list_files(spark: SparkSession, folder: str, *, recursive: bool = False) -> Files:
@@ -60,7 +70,7 @@ def list_files(spark: SparkSession, folder: str, *, recursive: bool = False) ->
     levels, subfolders = [], spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
     while True:
         listed = subfolders.mapInArrow(partial(_list_subfolders, root), "path string, size bigint, is_file boolean")
-        levels.append(materialize(listed))
+        levels.append(materialize_as_table(listed))
         subfolders = levels[-1].where(~F.col("is_file")).select("path")
         if not recursive or subfolders.isEmpty():
             return Files(root, union_by_name(levels).where("is_file").drop("is_file"))
@@ -69,8 +79,7 @@ def list_files(spark: SparkSession, folder: str, *, recursive: bool = False) ->
 
 def read_texts(files: Files) -> DataFrame:
     """The `path` and whole UTF-8 `content` of each file."""
-    tasks, _ = files.workload()
-    paths = files.listing.select("path").repartition(tasks)
+    paths = files.listing.select("path").repartition(files.workload.tasks)
     return paths.mapInArrow(partial(_read_texts, files.root), "path string, content string")
 
 

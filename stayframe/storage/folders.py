@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -49,6 +49,20 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small new text file."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, location: str) -> str:
+    """The content of a small text file."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 class Part(NamedTuple):
     """One published write. Its `label` lets a job recognise work that it has already stored."""
 
@@ -113,8 +127,7 @@ class VersionedFolder:
         number = parts[-1].number + 1 if parts else 1
         name = f"{number:06d}-{'full' if full else 'more'}-{uuid.uuid4().hex[:8]}" + (f"-{label}" if label else "")
         yield f"{self.root}/{name}"
-        file_system, marker = _locate(self.spark, f"{self.root}/{_MARKERS}/{name}")
-        file_system.create(marker, False).close()
+        write_note(self.spark, f"{self.root}/{_MARKERS}/{name}", "")
         self._own.add(f"{self.root}/{name}")
         if full:
             # The content that was current until now stays, for readers that are still on it.

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stayframe.storage.folders import VersionedFolder
+from stayframe.storage.folders import VersionedFolder, read_note, write_note
+
+_SCHEMA_FILE = "_schema.json"
 
 
 class EmptyLoadError(ValueError):
@@ -30,42 +34,56 @@ class StoredTable:
         paths = [part.path for part in self.folder.current()]
         if not paths:
             raise FileNotFoundError(f"There is no table at {self.folder.root}")
-        return self.spark.read.parquet(*paths, mergeSchema=len(paths) > 1)
+        return self.spark.read.schema(self._schema(paths[-1])).parquet(*paths)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows, aligned by column name. A write under a `label` already used is skipped."""
-        self._write(rows, full=False, label=label)
+        self._write(rows, label, full=False)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Swap the content for `rows`, which may be computed from the table itself."""
-        self._write(rows, full=True, label=label)
+        self._write(rows, label, full=True)
 
-    def insert(self, rows: DataFrame, label: str = "", *, id_column: str = "row_id", require_rows: bool = False) -> None:
+    def insert(
+        self, rows: DataFrame, label: str = "", *, id_column: str = "row_id", require_rows: bool = False
+    ) -> None:
         """Append rows, giving each an id that is unique and greater than all earlier ones."""
+        new_id = F.monotonically_increasing_id() + self._last_id(id_column) + 1
+        self._write(rows.select(new_id.alias(id_column), "*"), label, full=False, require_rows=require_rows)
+
+    def _write(self, rows: DataFrame, label: str, *, full: bool, require_rows: bool = False) -> None:
         if label and self.folder.holds(label):
             return
-        new_id = F.monotonically_increasing_id() + self._last_id(id_column) + 1
-        with self.folder.publish(full=False, label=label) as path:
-            rows.select(new_id.alias(id_column), "*").write.parquet(path)
-            if require_rows and self._ids(path, id_column).isEmpty():
+        adds_to_rows = not full and self.exists()
+        schema = _widened(self._schema(self.folder.latest()), rows.schema) if adds_to_rows else rows.schema
+        with self.folder.publish(full=full, label=label) as path:
+            rows.write.parquet(path)
+            if require_rows and self.spark.read.schema(schema).parquet(path).isEmpty():
                 raise EmptyLoadError(f"No records to load into {self.folder.root}")
+            # Each part notes the whole table's columns, which spares readers the footer of every file.
+            write_note(self.spark, f"{path}/{_SCHEMA_FILE}", schema.json())
 
-    def _write(self, rows: DataFrame, *, full: bool, label: str) -> None:
-        if not (label and self.folder.holds(label)):
-            with self.folder.publish(full=full, label=label) as path:
-                rows.write.parquet(path)
-
-    def _ids(self, path: str, id_column: str) -> DataFrame:
-        return self.spark.read.schema(f"{id_column} bigint").parquet(path)
+    def _schema(self, part: str) -> StructType:
+        return StructType.fromJson(json.loads(read_note(self.spark, f"{part}/{_SCHEMA_FILE}")))
 
     def _last_id(self, id_column: str) -> int:
         for part in reversed(self.folder.current()):
-            last = self._ids(part.path, id_column).agg(F.max(id_column)).first()[0]
+            last = self.spark.read.schema(f"{id_column} bigint").parquet(part.path).agg(F.max(id_column)).first()[0]
             if last is not None:
                 return last
         return 0
 
 
+def _widened(stored: StructType, new: StructType) -> StructType:
+    """The stored columns and then the new ones. A column can't change its type or the case of its name."""
+    columns = {field.name.lower(): field for field in stored}
+    for field in new:
+        known = columns.setdefault(field.name.lower(), field)
+        if known.simpleString() != field.simpleString():
+            raise ValueError(f"Can't append {field.simpleString()} to a table that has {known.simpleString()}")
+    return StructType(list(columns.values()))
+
+
 class MergedTable:
     """A table with one row per key, into which changes are merged at the cost of their own size.
 

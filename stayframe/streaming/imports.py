@@ -58,7 +58,9 @@ class LinkQueue(StreamJob):
         links = stream.select("fetched_at", F.explode(F.array_distinct(page_links(F.col("html")).url)).alias("url"))
         unseen = links.select("url").dropDuplicates().withColumn("path", storage_path(F.col("url")))
         sightings = links.groupBy("url").agg(
-            F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"), F.count("*").alias("n_pages")
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
+            F.count("*").alias("n_pages"),
         )
         return {
             "queue": unseen.writeStream.format("parquet").option("path", f"{self.folder}/queue"),

@@ -46,7 +46,9 @@ class LatestReviews(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, listings: DataFrame):
         super().__init__(spark, folder)
         self.listings = listings
-        self.table = MergedTable(spark, f"{folder}/table", lambda rows: latest_per_key(rows, ["listing_id"], REVIEW_ORDER))
+        self.table = MergedTable(
+            spark, f"{folder}/table", lambda rows: latest_per_key(rows, ["listing_id"], REVIEW_ORDER)
+        )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         rows = stream.where(F.col("listing_id").isNotNull()).select("listing_id", *REVIEW_ORDER, "reviewer_name")

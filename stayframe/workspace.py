@@ -30,3 +30,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder and cut its lineage."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def materialize_as_table(df: DataFrame) -> DataFrame:
+    """Like `materialize`, but through Parquet, so that the planner learns the real size.
+
+    A checkpoint inherits the estimate of its plan. In a loop of joins that number gains digits
+    exponentially, until planning takes minutes; after a step that multiplies rows it is too small,
+    and invites a broadcast.
+    """
+    location = scratch_folder(df.sparkSession, "step")
+    df.write.parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)

@@ -28,7 +28,27 @@ COMMENTS = [
     " ",
 ]
 CELLS = [
-    *["", "", " ", "1", "1", "1.0", " 7 ", "+5", "$85", "$ 85", " $85", "02134", "-1", "4", "5.", "2.5", ".5", "1e3", "15e-1"],
+    *[
+        "",
+        "",
+        " ",
+        "1",
+        "1",
+        "1.0",
+        " 7 ",
+        "+5",
+        "$85",
+        "$ 85",
+        " $85",
+        "02134",
+        "-1",
+        "4",
+        "5.",
+        "2.5",
+        ".5",
+        "1e3",
+        "15e-1",
+    ],
     *["$1,250.00", "1,200", "1,,2,", "3000000000", "9223372036854775807", "9223372036854775808", "1e999"],
     *["100000000300001043.0", "95%", "$$5", "$", "1d", "inf", "NaN", "N/A", "٣", "7\n", "t", "false", "T"],
     *["2019-09-14", "2019-02-30", "2019-9-4", "2019-09-14T10:00", "Portland", 'say "hi", twice', "a\r\nb", "back\\"],
@@ -45,15 +65,37 @@ FILE_HEADERS = {
         ["id", "host_name", "host_response_rate", "price", "bedrooms", "zipcode", "require_guest_phone_verification"],
         ["zipcode", "permit no.", "bathrooms", "City", "city", "id", "number_of_reviews", "path"],
     ],
-    "reviews": [["listing_id", "id", "date", "reviewer_id", "reviewer_name", "comments"], ["date", "language"], ["comments"]],
+    "reviews": [
+        ["listing_id", "id", "date", "reviewer_id", "reviewer_name", "comments"],
+        ["date", "language"],
+        ["comments"],
+    ],
 }
 # Values as JSON text, so that their spelling is part of the test.
 JSON_VALUES = [
     *["null", '""', '" "', "3", "3.0", '"3"', "2.50", "97205.0", "1e3", "-1", "true", '"t"', '"$85.00"', '"95%"'],
     *["100000000300001043", "100000000300001043.0", "99999999999999999999", "1546300800000", '"1546300800000"'],
-    *['"2019-09-14"', '"2019-09-14T23:59:59-08:00"', '"2019-02-30"', '"caf\\u00e9 \\"x\\": 1.0,\\n"', "[1, 2]", '{"a": 1.0}'],
+    *[
+        '"2019-09-14"',
+        '"2019-09-14T23:59:59-08:00"',
+        '"2019-02-30"',
+        '"caf\\u00e9 \\"x\\": 1.0,\\n"',
+        "[1, 2]",
+        '{"a": 1.0}',
+    ],
+]
+NOT_ONE_OBJECT = [
+    "",
+    " ",
+    "null",
+    "7",
+    '{"id": 1',
+    '{"id": 1} x',
+    '{"id": 1}{"id": 2}',
+    '{"id": 1}]',
+    "{'id': 1}",
+    '{"id": 1,}',
 ]
-NOT_ONE_OBJECT = ["", " ", "null", "7", '{"id": 1', '{"id": 1} x', '{"id": 1}{"id": 2}', '{"id": 1}]', "{'id': 1}", '{"id": 1,}']
 
 
 def write(folder, empty=False):
@@ -82,7 +124,9 @@ def listings(random, n=600):
     positions = [random.choice(centres) for _ in range(n)]
     scatter = [random.choice([0, 0.0011]) for _ in range(n)]
     latitudes = [lat + spread * random.uniform(-1, 0.3) for (lat, _), spread in zip(positions, scatter)]
-    longitudes = [(lon + spread * random.uniform(-1, 1) + 180) % 360 - 180 for (_, lon), spread in zip(positions, scatter)]
+    longitudes = [
+        (lon + spread * random.uniform(-1, 1) + 180) % 360 - 180 for (_, lon), spread in zip(positions, scatter)
+    ]
     return pa.table(
         {
             "row_id": random.sample(range(-50, 5_000), n),
@@ -97,7 +141,9 @@ def listings(random, n=600):
             "smart_location": pick("Portland, OR", "Portland, ME", "portland, OR", ""),
             "city": pick("Portland", "portland", "Portland ", "Salem", hot="Portland"),
             "state": pick("OR", "ME"),
-            "zipcode": pick("97200", "97201", "97210", "97211", " 97205 ", "$97,205.0", "97205-1234", "97205d", "9.7205e4"),
+            "zipcode": pick(
+                "97200", "97201", "97210", "97211", " 97205 ", "$97,205.0", "97205-1234", "97205d", "9.7205e4"
+            ),
             "latitude": [None, *latitudes[1:]],
             "longitude": [*longitudes[:-1], None],
             "property_type": pick("House", "house", "Houseboat", hot="House"),
@@ -137,18 +183,33 @@ def review_labels(random, n=900):
 
 def timing_samples(random):
     rows = []
-    queries = ["Query 1", "Query 6", "Query 6 Index", "Query 6 Index Index", ' odd, "one"\n', "instant", "instant Index"]
+    queries = [
+        "Query 1",
+        "Query 6",
+        "Query 6 Index",
+        "Query 6 Index Index",
+        ' odd, "one"\n',
+        "instant",
+        "instant Index",
+    ]
     for run_id in range(14):
         for query in queries:
             for target in random.sample(["GCP", "AWS", "Azure", "gcp"], 3):
                 for rep in range(1, random.choice([1, 2, 3, 6])):
-                    start = datetime(2019, 3, 9) + timedelta(hours=random.choice([6, 26, 600]), minutes=random.choice([0, 59]))
-                    micros = 0 if "instant" in query else random.choice([-1, 0, 999, 1_000, 4_500, 9_000, 7_200_000_001])
+                    start = datetime(2019, 3, 9) + timedelta(
+                        hours=random.choice([6, 26, 600]), minutes=random.choice([0, 59])
+                    )
+                    micros = 0 if "instant" in query else random.choice(
+                        [-1, 0, 999, 1_000, 4_500, 9_000, 7_200_000_001]
+                    )
                     end = None if random.random() < 0.1 else start + timedelta(microseconds=micros)
-                    rows += [(run_id, query, target, rep, start, end, random.choice([None, -1, -4, 3]))] * random.choice([1, 2])
+                    row = (run_id, query, target, rep, start, end, random.choice([None, -1, -4, 3]))
+                    rows += [row] * random.choice([1, 2])
     random.shuffle(rows)
     names = ["run_id", "query", "target", "rep", "started_at", "ended_at", "result_count"]
-    return pa.table({name: pa.array(values, pa.int32() if name == "rep" else None) for name, values in zip(names, zip(*rows))})
+    return pa.table(
+        {name: pa.array(values, pa.int32() if name == "rep" else None) for name, values in zip(names, zip(*rows))}
+    )
 
 
 def csv_records(random, n=500):
@@ -160,12 +221,14 @@ def csv_records(random, n=500):
         return values[: random.choice([0, 2, len(names), len(names), len(names), len(names) + 1])]
 
     files = [f"file {random.randrange(5)}.csv" for _ in range(n)]
-    return pa.table({"record_id": range(n), "source_file": files, "headers": headers, "cells": list(map(cells, headers))})
+    return pa.table(
+        {"record_id": range(n), "source_file": files, "headers": headers, "cells": list(map(cells, headers))}
+    )
 
 
 def _csv_text(random, header, records):
     text = io.StringIO()
-    text.write(random.choice(["", "", "﻿", "﻿\r\n"]))
+    text.write(random.choice(["", "", "\ufeff", "\ufeff\r\n"]))
     for record in [header, *records]:
         line = io.StringIO()
         csv.writer(line, quoting=random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(record)
@@ -181,14 +244,15 @@ def import_files(random):
     files = {}
     for kind, layouts in FILE_HEADERS.items():
         names = ["a b.csv", "_under.csv", ".dot.csv", "100%[1]{x}*.csv", "né.csv", "older/deep/x.csv", "x=1/y.csv"]
-        for name in [*names, "UPPER.CSV", "copy.csv.bak", "copy.7z", "_notes", *(f"{number}.csv" for number in range(8))]:
+        names += ["UPPER.CSV", "copy.csv.bak", "copy.7z", "_notes", *(f"{number}.csv" for number in range(8))]
+        for name in names:
             header = random.choice(layouts)
             lengths = random.choices([1, len(header), len(header), len(header) + 2], k=random.randrange(30))
             files[f"{kind}/{name}"] = _csv_text(random, header, [random.choices(CELLS, k=length) for length in lengths])
-        files |= {f"{kind}/empty.csv": "", f"{kind}/bom.csv": "﻿", f"{kind}/header.csv": "id,date\r\n\r\n"}
+        files |= {f"{kind}/empty.csv": "", f"{kind}/bom.csv": "\ufeff", f"{kind}/header.csv": "id,date\r\n\r\n"}
         documents = [_json_object((name, random.choice(JSON_VALUES)) for name in layouts[0]) for _ in range(25)]
         documents += [
-            '{"host": {"id": 5000000001, "name": "Ada"}, "geo": {"coordinates": [-122.5, 45]}, "amenities": [null, "x"]}',
+            '{"host": {"id": 5000000001, "name": "Ada"}, "geo": {"coordinates": [-122.5, 45]}, "amenities": [null, 1]}',
             '{"host": {"id": "5", "name": 5, "Name": "x"}, "geo": {"coordinates": ["1", null]}, "amenities": "[1]"}',
             '{"host": [{"id": 1}], "geo": {"coordinates": {"0": 1}}, "amenities": {}, "Host": {"id": 2}}',
             '{"host": {"id": 1.5}, "geo": {"coordinates": [1e1]}, "amenities": [], "id": 1, "id": 2}',
@@ -222,7 +286,7 @@ def _urls():
         for number, ending in enumerate(["", "", "", "?dl=1", "#top", ".bak", "", ""])
         for kind in ("listings", "calendar", "reviews")
     ]
-    hostile = ["https://example.com", "https://example.com?to=/x", "https://example.com/../../out.gz", "https://example.com/a/"]
+    hostile = [f"https://example.com{rest}" for rest in ("", "?to=/x", "/../../out.gz", "/a/")]
     return [*usual, *hostile, usual[0] + "?again", "", "https://example.com/100%/" + "long" * 99]
 
 
@@ -279,4 +343,6 @@ def neighbourhood_shapes(random):
     ]
     texts = [*map(json.dumps, geometries), None, '{"type": "Polygon", "coordinates": [[[0, 0']
     names = [random.choice(["Docks", None]) for _ in texts]
-    return pa.table({"shape_id": range(len(texts)), "city": ["Salem"] * len(texts), "neighbourhood": names, "geojson": texts})
+    return pa.table(
+        {"shape_id": range(len(texts)), "city": ["Salem"] * len(texts), "neighbourhood": names, "geojson": texts}
+    )

@@ -45,7 +45,7 @@ def typed(text, kind):
 
 def csv_table(text):
     """The header and the records of CSV text."""
-    text, at, lines, cells = text.removeprefix("﻿"), 0, [], []
+    text, at, lines, cells = text.removeprefix("\ufeff"), 0, [], []
     while at < len(text) or cells:
         match = CELL.match(text, at)
         quoted, bare, ending = match.groups()

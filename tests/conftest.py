@@ -52,6 +52,7 @@ def as_if_large(spark, monkeypatch):
     """Make small tables take the paths of huge ones: hot keys, many slices and no broadcasts."""
     monkeypatch.setattr(joins, "ROWS_PER_PIECE", 10)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(joins, "TINY_BYTES", 0)
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with default_settings(spark, settings):
         yield

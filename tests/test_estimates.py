@@ -30,7 +30,10 @@ def samples(data_dir):
 
 def test_price_quantiles(spark, data_dir):
     priced = [home for home in current_listings(data_dir).values() if home["price"] is not None]
-    groups = grouped([home for home in priced if 0 <= home["price"] < math.inf], lambda home: (home["smart_location"], home["property_type"]))
+    groups = grouped(
+        [home for home in priced if 0 <= home["price"] < math.inf],
+        lambda home: (home["smart_location"], home["property_type"]),
+    )
     rows = estimates.approx_price_quantiles(spark, data_dir).collect()
     assert_rows([row[:3] for row in rows], [(*key, len(homes)) for key, homes in groups.items()])
     for row in rows:
@@ -39,7 +42,9 @@ def test_price_quantiles(spark, data_dir):
 
 
 def test_latency_percentiles(spark, data_dir):
-    groups = grouped(samples(data_dir), lambda row: (row["query"], row["target"], row["started_at"].date().replace(day=1)))
+    groups = grouped(
+        samples(data_dir), lambda row: (row["query"], row["target"], row["started_at"].date().replace(day=1))
+    )
     rows = timings.approx_latency_percentiles(spark, data_dir).collect()
     assert_rows([row[:4] for row in rows], [(*key, len(found)) for key, found in groups.items()])
     for row in rows:
@@ -112,7 +117,9 @@ def test_confidence_intervals(spark, data_dir):
     runs = grouped(samples(data_dir), lambda row: (row["query"], row["target"], row["run_id"]))
     series = grouped([(key[:2], fmean(row["ms"] for row in rows)) for key, rows in runs.items()], lambda run: run[0])
     rows = timings.timing_confidence_intervals(spark, data_dir).collect()
-    assert_rows([row[:4] for row in rows], [(*key, len(run), fmean(ms for _, ms in run)) for key, run in series.items()])
+    assert_rows(
+        [row[:4] for row in rows], [(*key, len(run), fmean(ms for _, ms in run)) for key, run in series.items()]
+    )
     for row in rows:
         means = [ms for _, ms in series[row[:2]]]
         resampled = np.random.default_rng(1).choice(means, (40_000, len(means))).mean(axis=1)

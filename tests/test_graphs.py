@@ -27,7 +27,11 @@ def test_long_chains_are_followed_to_their_ends(spark):
 
 
 def test_pagerank_of_moves(spark, data_dir):
-    stays = [row for row in current_reviews(data_dir).values() if None not in (row["listing_id"], row["reviewer_id"], row["date"])]
+    stays = [
+        row
+        for row in current_reviews(data_dir).values()
+        if None not in (row["listing_id"], row["reviewer_id"], row["date"])
+    ]
     stays.sort(key=lambda row: (row["reviewer_id"], row["date"], row["id"]))
     moves = [
         (a["listing_id"], b["listing_id"])

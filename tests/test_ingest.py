@@ -40,7 +40,7 @@ def table(spark, tmp_path):
 @pytest.fixture
 def listings_folder(tmp_path):
     files = {
-        "a.csv": '﻿id,price,name\r\n100000000300001043,"$1,250.00","say ""hi"",\r\ntwice"\r\n\r\n2,N/A\r\n',
+        "a.csv": '\ufeffid,price,name\r\n100000000300001043,"$1,250.00","say ""hi"",\r\ntwice"\r\n\r\n2,N/A\r\n',
         "_b c.csv": "permit no.,host_response_rate,id\nP-7,95%,3.0,surplus\n",
         "d.json": '{"id": 4, "zipcode": 97205.0, "amenities": ["Wifi"], "host": {"id": 9}, "name": {"x": 1}}',
         "header.csv": "id\n",
@@ -54,7 +54,9 @@ def listings_folder(tmp_path):
 
 @settings(max_examples=12, deadline=None, database=None, derandomize=True)
 @given(
-    records=st.lists(st.lists(st.text('a é,"\r\n\\﻿', max_size=6), min_size=1, max_size=4), min_size=1, max_size=30),
+    records=st.lists(
+        st.lists(st.text('a é,"\r\n\\\ufeff', max_size=6), min_size=1, max_size=4), min_size=1, max_size=30
+    ),
     block_bytes=st.integers(1, 40),
 )
 def test_csv_records_survive_any_cut_into_blocks(spark, tmp_path_factory, records, block_bytes):
@@ -126,9 +128,11 @@ def test_documents_are_stored_with_their_nesting(table, tmp_path):
 
 
 def test_both_json_shapes_give_the_same_rows(table, tmp_path):
+    by_row = [{"id": 7.0, "date": 1546387199999, "mood": "calm"}, {"id": "8", "date": "2019-01-02T01:00"}]
+    by_column = {"id": {"a": 7, "b": 8}, "date": {"b": "2019-01-02", "a": "2019-01-01"}, "mood": {"a": "calm"}}
     files = {
-        "1reviews.json": '[{"id": 7.0, "date": 1546387199999, "mood": "calm"}, {"id": "8", "date": "2019-01-02T01:00"}]',
-        "02reviews.json": '{"id": {"a": 7, "b": 8}, "date": {"b": "2019-01-02", "a": "2019-01-01"}, "mood": {"a": "calm"}}',
+        "1reviews.json": json.dumps(by_row),
+        "02reviews.json": json.dumps(by_column),
         "3reviews.json": '[{"id": 9}]',
         "1listings.json": '[{"id": 9}]',
     }
@@ -163,7 +167,9 @@ def test_every_archive_is_reported(spark, data_dir):
         named = re.match(r"[^?#]*/(listings|reviews)\.csv\.gz([?#]|$)", row["url"])
         records = by_hand.archive_dicts(row["body"])
         status = "corrupt" if records is None else "imported" if records else "empty"
-        expected.append((row["url"], named[1], status, len(records or [])) if named else (row["url"], None, "skipped", 0))
+        expected.append(
+            (row["url"], named[1], status, len(records or [])) if named else (row["url"], None, "skipped", 0)
+        )
     assert_rows(archives.import_archives(spark, data_dir), expected)
 
 
@@ -181,7 +187,10 @@ def test_catalogue_to_latest_reviews(spark, data_dir):
         for home in records["listings"]
         if (home.get("city"), home.get("property_type")) == ("Portland", "House") and (whole(home, "bedrooms") or 0) > 3
     }
-    reviews = [(whole(row, "listing_id"), whole(row, "id"), by_hand.typed(row.get("date"), "date")) for row in records["reviews"]]
+    reviews = [
+        (whole(row, "listing_id"), whole(row, "id"), by_hand.typed(row.get("date"), "date"))
+        for row in records["reviews"]
+    ]
     reviews.sort(key=lambda review: (review[2] or date.min, review[1] is not None, review[1]))
     latest = {review[0]: review for review in reviews if review[0] in houses - {None}}
     assert_rows(archives.catalogue_to_latest_reviews(spark, data_dir), latest.values())
@@ -231,14 +240,19 @@ def test_links_to_local_files_are_not_opened(spark, tmp_path):
 def test_clean_and_quarantined_records_add_up(spark, awkward_dir, table, tmp_path):
     records, quarantine = read_table(spark, awkward_dir, "csv_records"), StoredTable(spark, str(tmp_path / "bad"))
     raw_records.validate_listings(records, table, quarantine)
-    assert_rows(table.read().select("record_id").union(quarantine.read().select("record_id")), records.select("record_id").collect())
+    assert_rows(
+        table.read().select("record_id").union(quarantine.read().select("record_id")),
+        records.select("record_id").collect(),
+    )
     assert table.read().where("id IS NULL").isEmpty() and not table.read().isEmpty()
 
 
 def test_appended_records_bring_new_columns_and_lose_no_field(spark, table):
     schema = "headers array<string>, cells array<string>"
     raw_records.append_records(spark.createDataFrame([(["id"], ["1"])], schema), table)
-    raw_records.append_records(spark.createDataFrame([(["city", "City", "row_id", "id"], ["a", "b", "c", "2"])], schema), table)
+    raw_records.append_records(
+        spark.createDataFrame([(["city", "City", "row_id", "id"], ["a", "b", "c", "2"])], schema), table
+    )
     stored = [tuple(row) for row in table.read().orderBy("row_id").select("id", "city", "extra").collect()]
     assert stored == [("1", None, {}), ("2", "a", {"City": "b", "row_id": "c"})]
 

@@ -98,7 +98,11 @@ def test_policies_of_held_out_homes_teach_nothing(spark, awkward_dir, tmp_path):
 
 def test_markets(spark, data_dir):
     positions = {id_: (home["latitude"], home["longitude"]) for id_, home in current_listings(data_dir).items()}
-    kept = {id_: at for id_, at in positions.items() if None not in at and abs(at[0]) <= 90 and abs(at[1]) <= 180 and any(at)}
+    kept = {
+        id_: at
+        for id_, at in positions.items()
+        if None not in at and abs(at[0]) <= 90 and abs(at[1]) <= 180 and any(at)
+    }
     rows = markets.listing_location_clusters(spark, data_dir).collect()
     assert sorted(row.id for row in rows) == sorted(kept)
     assert sorted(markets.assign_markets(read_listings(spark, data_dir).repartition(5)).collect()) == sorted(rows)
@@ -108,7 +112,9 @@ def test_markets(spark, data_dir):
     assert set(centres) <= set(range(20)) and all(centres[row.cluster] == row[2:] for row in rows)
     points, labels = np.array([kept[row.id] for row in rows]), np.array([row.cluster for row in rows])
     costs = ((points - np.array([row[2:] for row in rows])) ** 2).sum(axis=1)
-    assert np.allclose(costs, ((points[:, None] - np.array(list(centres.values()))) ** 2).sum(axis=2).min(axis=1), atol=0)
+    assert np.allclose(
+        costs, ((points[:, None] - np.array(list(centres.values()))) ** 2).sum(axis=2).min(axis=1), atol=0
+    )
     recentred = sum(points[labels == label].var(axis=0).sum() * (labels == label).sum() for label in centres)
     assert 0.95 * costs.sum() <= recentred
     assert costs.sum() <= 0.1 * points.var(axis=0).sum() * len(points)
@@ -121,24 +127,30 @@ def test_few_positions_are_their_own_centres(spark, awkward_dir):
 
 
 def test_recommendations(spark, data_dir, sample_dir):
-    visits = [row for row in rows_in(data_dir, "reviews") if None not in (row["reviewer_id"], row["listing_id"], row["date"])]
+    visits = [
+        row for row in rows_in(data_dir, "reviews") if None not in (row["reviewer_id"], row["listing_id"], row["date"])
+    ]
     history = {(row["reviewer_id"], row["listing_id"]) for row in visits if row["date"] < recommendations.HISTORY_ENDS}
     popularity, stays = Counter(listing for _, listing in history), Counter(guest for guest, _ in history)
     rows = recommendations.recommend_listings(spark, data_dir).collect()
     offered = {(row.reviewer_id, row.listing_id) for row in rows}
     ranks = [(guest, rank + 1) for guest, count in stays.items() for rank in range(min(5, len(popularity) - count))]
     assert_rows([row[:2] for row in rows], ranks)
-    assert len(offered) == len(rows) and not offered & history and {listing for _, listing in offered} <= set(popularity)
+    assert len(offered) == len(rows) and not offered & history
+    assert {listing for _, listing in offered} <= set(popularity)
     if data_dir == sample_dir:
         later = {(row["reviewer_id"], row["listing_id"]) for row in visits} - history
         charts = sorted(popularity, key=lambda listing: (-popularity[listing], listing))
-        popular = {pair for guest in stays for pair in [(guest, top) for top in charts if (guest, top) not in history][:5]}
+        popular = {
+            pair for guest in stays for pair in [(guest, top) for top in charts if (guest, top) not in history][:5]
+        }
         assert len(dict(offered & later)) >= 1.2 * len(dict(popular & later))
 
 
 def test_a_guest_who_has_seen_nearly_everything_gets_the_rest(spark):
     pairs = [(1, listing) for listing in range(7)] + [(2, listing) for listing in range(9)]
-    reviews = spark.createDataFrame(pairs, "reviewer_id bigint, listing_id bigint").withColumn("date", F.lit("2018-01-01").cast("date"))
+    stays = spark.createDataFrame(pairs, "reviewer_id bigint, listing_id bigint")
+    reviews = stays.withColumn("date", F.lit("2018-01-01").cast("date"))
     assert_rows(recommendations.recommend(reviews, iterations=1), [(1, 1, 7), (1, 2, 8)])
 
 

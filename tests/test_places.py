@@ -36,7 +36,10 @@ def test_listings_in_shapes(spark, data_dir):
         inside = [
             (id_, shape["shape_id"], shape["neighbourhood"])
             for shape, polygons in shapes
-            if any(winds_around(outer, point) and not any(winds_around(hole, point) for hole in holes) for outer, *holes in polygons)
+            if any(
+                winds_around(outer, point) and not any(winds_around(hole, point) for hole in holes)
+                for outer, *holes in polygons
+            )
         ]
         expected += inside or [(id_, None, None)]
     assert_rows(places.listings_in_shapes(spark, data_dir), expected)
@@ -55,7 +58,8 @@ def test_a_dense_crowd_is_counted_exactly(spark):
         }
     )
     lat, lon = np.radians(points[["latitude", "longitude"]].to_numpy().T)
-    haversine = np.sin((lat - lat[:, None]) / 2) ** 2 + np.cos(lat) * np.cos(lat[:, None]) * np.sin((lon - lon[:, None]) / 2) ** 2
+    north, east = lat - lat[:, None], lon - lon[:, None]
+    haversine = np.sin(north / 2) ** 2 + np.cos(lat) * np.cos(lat[:, None]) * np.sin(east / 2) ** 2
     near = 2 * EARTH_RADIUS_METRES * np.arcsin(np.sqrt(haversine)) <= 100
     totals = totals_within(spark.createDataFrame(points), "kind", "price", 100).select("id", "n_within", "sum_within")
     assert_rows(totals, zip(range(n), near.sum(axis=1).tolist(), (near @ points["price"]).tolist()))

@@ -42,6 +42,14 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert_rows(table.read(), [(0,), (1,), (2,)])
 
 
+def test_a_column_cannot_change_its_type(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.append(spark.range(1))
+    with pytest.raises(ValueError, match="id:string"):
+        table.append(spark.range(1).select(F.col("id").cast("string")))
+    assert_rows(table.read(), [(0,)])
+
+
 def test_a_labelled_write_happens_once(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     for label in ("monday", "tuesday", "monday"):
@@ -64,7 +72,9 @@ def test_only_a_writers_own_old_parts_are_cleared(spark, tmp_path):
 
 
 def test_compaction_keeps_the_rows_and_the_labels(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), compact_every=2)
+    table = MergedTable(
+        spark, str(tmp_path), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), compact_every=2
+    )
     for label in "abcda":
         table.merge(spark.range(2).withColumn("n", F.lit(1)), label)
     assert_rows(table.read(), [(0, 4), (1, 4)])
@@ -111,7 +121,8 @@ def test_layouts_are_full_copies_created_once_and_dropped_alone(spark, awkward_d
     listings = read_listings(spark, awkward_dir)
     warehouse.append("listings", listings)
     layouts = Layouts(warehouse, "listings")
-    assert [layouts.has(JOIN, "id"), layouts.create_for_join("id"), layouts.create_for_join("id")] == [False, True, False]
+    assert not layouts.has(JOIN, "id")
+    assert [layouts.create_for_join("id") for _ in range(2)] == [True, False]
     assert [layouts.create_for_ranking("number_of_reviews") for _ in range(2)] == [True, False]
     assert layouts.existing() == [(JOIN, "id"), (RANKING, "number_of_reviews")]
 
@@ -147,7 +158,9 @@ def test_numbered_json_is_valid_and_loads_back(spark, awkward_dir, tmp_path):
     assert [file.name for file in files] == ["1listings.json", "2listings.json", "3listings.json"]
 
     def as_json(value):
-        return None if isinstance(value, float) and not math.isfinite(value) else json.loads(json.dumps(value, default=str))
+        return None if isinstance(value, float) and not math.isfinite(value) else json.loads(
+            json.dumps(value, default=str)
+        )
 
     expected = sorted(rows_in(awkward_dir, "listings"), key=lambda row: row["row_id"])
     written = [row for file in files for row in json.loads(file.read_bytes())]
@@ -173,7 +186,12 @@ def test_reports_are_cheapest_first_and_replaced_one_by_one(spark, awkward_dir,
 
 def test_a_result_file_may_start_with_a_bom(spark, tmp_path):
     file = tmp_path / "result.csv"
-    lines = ["﻿query,benchmark_milliseconds,cloud_platform", "Query 1,1000,GCP", "Query 1,2000,GCP", "Query 2,5,local"]
+    lines = [
+        "\ufeffquery,benchmark_milliseconds,cloud_platform",
+        "Query 1,1000,GCP",
+        "Query 1,2000,GCP",
+        "Query 2,5,local",
+    ]
     file.write_bytes("\r\n".join(lines).encode())
     table = timings.compare_platforms(timings.read_result_file(spark, str(file)))
     assert_rows(table, [("Query 1", 1.5, None, None), ("Query 2", None, None, None)])

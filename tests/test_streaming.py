@@ -82,7 +82,9 @@ def test_the_last_loaded_row_wins_whole_even_if_it_came_first(feed):
 
 
 def test_an_older_review_never_replaces_a_newer_one(spark, feed):
-    listings = spark.createDataFrame([(1, 7, None, "Ada")], "row_id int, id bigint, last_scraped date, host_name string")
+    listings = spark.createDataFrame(
+        [(1, 7, None, "Ada")], "row_id int, id bigint, last_scraped date, host_name string"
+    )
     inbox = feed("reviews")
     inbox.step([{"row_id": 1, "id": 1, "listing_id": 7, "date": day(5)}], LatestReviews, listings)
     late = [{"row_id": 2, "id": 2, "listing_id": 7, "date": day(4)}, {"row_id": 3, "id": 3, "listing_id": 8}]
