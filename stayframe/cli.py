@@ -12,7 +12,7 @@ from stayframe.ingest import archives, folders
 from stayframe.ingest.json_tables import ResumableLoad
 from stayframe.plans import maintenance, timings
 from stayframe.plans.questions import CITY
-from stayframe.plans.suite import EmptyTargetError, run_suite
+from stayframe.plans.suite import EmptyTargetError, run_suite, suite_tables
 from stayframe.registry import named_queries
 from stayframe.schemas import FIELDS
 from stayframe.session import build_session
@@ -116,7 +116,7 @@ def _require_verification(args: Namespace) -> None:
 
 def _suite(args: Namespace) -> None:
     """Store the tables on each target, then time the standard questions there."""
-    tables = {name: read_table(_spark(), args.data, name) for name in FIELDS}
+    tables = suite_tables(_spark(), args.data)
     options = {"repetitions": args.repetitions, "with_layouts": args.with_layouts, "drop_tables": args.drop_tables}
     _show(run_suite(_spark(), dict(args.targets), args.output, tables, **options).orderBy("query", "target"))
 

@@ -35,7 +35,8 @@ def parse_strict(text: Column, data_type: str) -> Column:
 def keep_number_spelling(text: Column) -> Column:
     """Quote the members that parsing would respell, so that 97205.0 isn't read back as '97205'."""
     skipped = rf'(?:[^":]++|{_STRING}|:(?!\s*+{_RESPELT_NUMBER}))*+'
-    return F.regexp_replace(text, rf"\G({skipped}:\s*+)({_RESPELT_NUMBER})", '$1"$2"')
+    quoted = F.regexp_replace(text, rf"\G({skipped}:\s*+)({_RESPELT_NUMBER})", '$1"$2"')
+    return F.when(text.rlike(rf":\s*+{_RESPELT_NUMBER}"), quoted).otherwise(text)
 
 
 def members(parsed: Column) -> Column:
@@ -50,21 +51,23 @@ def field_count(parsed: Column) -> Column:
     return F.array_size(F.array_distinct(F.map_keys(parsed)))
 
 
-def is_nested(value: Column) -> Column:
-    """Whether a variant is an array or an object."""
-    return F.schema_of_variant(value).contains("<")
-
-
 def value_at(document: Column, path: str, data_type: str) -> Column:
     """The value at a path such as '$.host.id'; null if it is absent or of another JSON type."""
     value = F.try_variant_get(document, path, "variant")
     return F.when(F.schema_of_variant(value).rlike(_READABLE_AS[data_type]), value.try_cast(data_type))
 
 
-def day_text(value: Column) -> Column:
+# Every look into a variant is slow, so the next two go by its `text` and ask for its type only if in doubt.
+
+
+def is_nested(value: Column, text: Column) -> Column:
+    """Whether a variant is an array or an object."""
+    return (text.startswith("[") | text.startswith("{")) & (F.schema_of_variant(value) != "STRING")
+
+
+def day_text(value: Column, text: Column) -> Column:
     """The day part of a variant holding epoch milliseconds (UTC), a day or an ISO timestamp."""
-    kind, millis = F.schema_of_variant(value), value.try_cast("bigint")
-    day = F.date_from_unix_date(F.floor(millis / _DAY_MS).cast("int"))
-    return F.when(kind == "BIGINT", F.when(millis.between(_FIRST_MS, _LAST_MS), day.cast("string"))).when(
-        kind == "STRING", F.substring_index(value.try_cast("string"), "T", 1)
-    )
+    is_integer = text.rlike(r"^-?\d+\z") & (F.schema_of_variant(value) == "BIGINT")
+    millis = text.try_cast("bigint")
+    day = F.when(millis.between(_FIRST_MS, _LAST_MS), F.date_from_unix_date(F.floor(millis / _DAY_MS).cast("int")))
+    return F.when(is_integer, day.cast("string")).otherwise(F.substring_index(text, "T", 1))

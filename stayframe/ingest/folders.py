@@ -58,6 +58,13 @@ def folder_report(spark: SparkSession, folder: str, *, recursive: bool = False)
     return per_file.unionByName(verdict, allowMissingColumns=True)
 
 
+def file_volumes(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of records and of filled cells in each CSV and JSON file of a folder tree that has any record."""
+    records = folder_records(list_files(spark, folder, recursive=True), {})
+    filled = F.size(F.filter("cells", lambda cell: cell != ""))
+    return records.groupBy("path").agg(F.count("*").alias("n_records"), F.sum(filled).alias("n_cells"))
+
+
 def raw_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-empty cell of the CSV files in a folder tree, with its file, record and header."""
     records = read_csv_files(list_files(spark, folder, recursive=True).ending(".csv"), numbered=True)

@@ -27,10 +27,8 @@ def numbered_files(spark: SparkSession, folder: str, kind: str, numbers: Iterabl
 
 def read_json_tables(files: Files, kind: str) -> DataFrame:
     """All rows of the files, typed as 'listings' or 'reviews', each with its `file_name`."""
-    records = json_table_records(read_texts(files), FIELDS[kind])
-    if files.workload.has_large_files:
-        # One task has to parse a JSON text, but all of them can type and write its rows.
-        records = records.repartition(files.workload.tasks)
+    tasks = files.workload.tasks if files.workload.has_large_files else None
+    records = json_table_records(read_texts(files), FIELDS[kind], spread_over=tasks)
     return type_records(records.withColumnRenamed("path", "file_name"), FIELDS[kind])
 
 

@@ -5,6 +5,8 @@ Terms are hashed, so there is no vocabulary to gather, and an unseen term is no
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -18,28 +20,29 @@ from stayframe.workspace import materialize
 
 HOLD_OUT_EVERY = 5
 
+_HASH_SLOTS = 1 << 18
+
 
 def is_held_out(id_column: str = "id") -> Column:
     """Whether a row is kept from training, so that the model can be judged on it."""
     return (F.col(id_column) % HOLD_OUT_EVERY == 0).alias("is_held_out")
 
 
-class TermModel:
+class TermModel(ABC):
     """A model stored at `location` that scores an array of strings, `terms`.
 
     `penalty` is the weight of the L2 term against the summed loss, so it fades as examples add up.
     """
 
-    def __init__(self, spark: SparkSession, location: str, *, penalty: float, hash_bits: int = 18):
+    def __init__(self, spark: SparkSession, location: str, *, penalty: float):
         self.folder = VersionedFolder(spark, location)
         self.penalty = penalty
-        self.hash_bits = hash_bits
 
     def train(self, examples: DataFrame) -> None:
         """Learn from `terms` and a numeric `label`, and replace the stored model."""
         examples = materialize(examples.select("terms", F.col("label").cast("double")))
         count, lowest, highest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
-        stages = [HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << self.hash_bits, binary=True)]
+        stages = [HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASH_SLOTS, binary=True)]
         if count and self._can_learn(lowest, highest):
             stages.append(self._estimator(regParam=self.penalty / count, standardization=False, maxIter=40, tol=1e-4))
         with self.folder.publish() as path:
@@ -51,14 +54,17 @@ class TermModel:
         has_learned = len(model.stages) > 1
         return model.transform(rows).select(*rows.drop("terms").columns, self._score(has_learned).alias("score"))
 
+    @abstractmethod
     def _can_learn(self, lowest: float, highest: float) -> bool:
-        raise NotImplementedError
+        """Whether labels in this range teach anything."""
 
+    @abstractmethod
     def _estimator(self, **settings) -> Estimator:
-        raise NotImplementedError
+        """The MLlib learner."""
 
+    @abstractmethod
     def _score(self, has_learned: bool) -> Column:
-        raise NotImplementedError
+        """The score, from the columns that the learner's model adds."""
 
 
 class TermClassifier(TermModel):

@@ -1,4 +1,4 @@
-"""Connected components and PageRank as joins and groupings. Every iteration is checkpointed."""
+"""Connected components and PageRank as joins and groupings. Every iteration is written to the shared folder."""
 
 from __future__ import annotations
 
@@ -67,13 +67,14 @@ def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> D
     shares = balanced_join(edges, totals, ["node"], hot_left=hot).select(
         "node", "target", F.zeroifnull(F.try_divide("weight", "outgoing")).alias("share")
     )
-    # Partitioned once and cached, the edges stay where they are and only the scores move.
+    # Arranged once and cached, the edges stay where they are and only the scores move.
     key = ["node", "_piece"]
-    shares = deal(shares, ["node"], hot, "_piece").repartition(shuffle_partitions(edges.sparkSession), *key).persist()
+    shares = deal(shares, ["node"], hot, "_piece").repartition(shuffle_partitions(edges.sparkSession), *key)
+    shares = shares.sortWithinPartitions(*key).persist()
     try:
         scores = totals.select("node", F.lit(1 / n_nodes).alias("score"))
         for _ in range(iterations):
-            flows = shares.join(repeat_per_piece(scores, ["node"], hot, "_piece").hint("shuffle_hash"), key)
+            flows = shares.join(repeat_per_piece(scores, ["node"], hot, "_piece"), key)
             passed_on = F.sum(F.col("score") * F.col("share") * damping).alias("inflow")
             inflows = materialize_as_table(flows.groupBy(F.col("target").alias("node")).agg(passed_on))
             left_over = 1 - inflows.agg(F.sum("inflow")).scalar()

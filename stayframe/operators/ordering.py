@@ -29,6 +29,7 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> Data
         .sortWithinPartitions(*order)
         .withColumns({"_slice": F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
+    # This window has no partitions, but sees only one row per slice.
     earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sliced.groupBy("_slice").count().select("_slice", F.sum("count").over(earlier).alias("_offset"))
     number = F.zeroifnull("_offset") + F.col(name).bitwiseAND(_ROW_IN_PARTITION) + 1
@@ -108,12 +109,12 @@ def rank_descending(df: DataFrame, value: str, name: str) -> DataFrame:
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each group's count `n` of non-null values and their `median`, without gathering the group."""
-    histogram = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_rows"))
-    running = in_sequence(histogram, keys, [value], totals={"_reached": F.col("_rows")})
-    sizes = running.groupBy(*keys).agg(F.sum("_rows").alias("n"))
+    histogram = materialize(df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_rows")))
+    sizes = histogram.groupBy(*keys).agg(F.sum("_rows").alias("n"))
+    sized = balanced_join(histogram, sizes, keys, match_nulls=True)
+    running = in_sequence(sized, keys, [value], totals={"_reached": F.col("_rows")})
     is_middle = F.col("n").between(2 * (F.col("_reached") - F.col("_rows")), 2 * F.col("_reached"))
-    middle = balanced_join(running, sizes, keys, match_nulls=True).where(is_middle)
-    return middle.groupBy(*keys, "n").agg(F.avg(value).alias("median"))
+    return running.where(is_middle).groupBy(*keys, "n").agg(F.avg(value).alias("median"))
 
 
 def with_trailing(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, n: int, name: str) -> DataFrame:

@@ -46,7 +46,7 @@ def write_stay_reports(
 def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the reviews, free text included, as CSV, and read them back as the importer does."""
     fields = {"row_id": "bigint", **REVIEW_FIELDS}
-    folder = export_csv(spread(read_reviews(spark, data_dir).select(*fields)), scratch_folder(spark, "csv"))
+    folder = export_csv(spread(read_reviews(spark, data_dir)), scratch_folder(spark, "csv"))
     return type_records(read_csv_files(list_files(spark, folder).ending(".csv")), fields).select(*fields)
 
 

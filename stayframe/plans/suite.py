@@ -20,7 +20,7 @@ from stayframe.plans import questions
 from stayframe.plans.timings import INDEXED_SUFFIX, PLATFORMS, summarise_runs
 from stayframe.registry import query
 from stayframe.session import in_parallel
-from stayframe.sources.tables import read_table, stored_table
+from stayframe.sources.tables import has_table, read_table, stored_table
 from stayframe.storage.exports import Reports, export_csv
 from stayframe.storage.layouts import Layouts
 from stayframe.storage.warehouse import Warehouse
@@ -129,6 +129,11 @@ class Target:
             self.warehouse.drop(table)
 
 
+def suite_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Those of the listings and the reviews that a data folder has."""
+    return {name: read_table(spark, data_dir, name) for name in JOIN_KEYS if has_table(spark, data_dir, name)}
+
+
 def run_suite(
     spark: SparkSession,
     locations: Mapping[str, str],
@@ -201,5 +206,5 @@ def _record(measured: DataFrame, output: str) -> DataFrame:
 def run_query_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy both tables to three targets, ask each the standard questions, and time the answers."""
     folder = scratch_folder(spark, "suite")
-    tables = {name: read_table(spark, data_dir, name) for name in JOIN_KEYS}
-    return run_suite(spark, {name: f"{folder}/{name}" for name in PLATFORMS}, f"{folder}/output", tables)
+    locations = {name: f"{folder}/{name}" for name in PLATFORMS}
+    return run_suite(spark, locations, f"{folder}/output", suite_tables(spark, data_dir))

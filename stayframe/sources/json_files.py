@@ -31,19 +31,20 @@ def json_object_records(texts: DataFrame, fields: Mapping[str, str]) -> DataFram
     return _as_records(texts.select("path", F.explode(objects).alias("object")), fields, read_timestamps=False)
 
 
-def json_table_records(texts: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+def json_table_records(texts: DataFrame, fields: Mapping[str, str], *, spread_over: int | None = None) -> DataFrame:
     """One raw record for each row of each file that is a table; other files give none.
 
     A table is an array of objects, `[{"id": 1}]`, or is keyed by column and then by row label,
-    `{"id": {"0": 1}}`. Declared dates may also be ISO timestamps or epoch milliseconds.
+    `{"id": {"0": 1}}`. Declared dates may also be ISO timestamps or epoch milliseconds. One task
+    parses each text; if some are large, let all further work be `spread_over` a number of tasks.
     """
     is_array = F.col("content").rlike(r"^\s*+\[")
-    return _array_rows(texts.where(is_array), fields).unionByName(_labelled_rows(texts.where(~is_array), fields))
-
-
-def _array_rows(texts: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     tables = F.filter(F.array(_parsed(f"array<{OBJECT}>")), _holds_only_objects)
-    return _as_records(texts.select("path", F.explode(F.flatten(tables)).alias("object")), fields, read_timestamps=True)
+    objects = texts.where(is_array).select("path", F.explode(F.flatten(tables)).alias("object"))
+    if spread_over:
+        objects = objects.repartition(spread_over)
+    by_row = _as_records(objects, fields, read_timestamps=True)
+    return by_row.unionByName(_labelled_rows(texts.where(~is_array), fields))
 
 
 def _labelled_rows(texts: DataFrame, fields: Mapping[str, str]) -> DataFrame:
@@ -52,7 +53,9 @@ def _labelled_rows(texts: DataFrame, fields: Mapping[str, str]) -> DataFrame:
         texts.select("path", F.explode(tables).alias("table"))
         .select("path", F.inline(members(F.col("table"))).alias("field", "column"))
         .select("path", "field", F.inline(members(F.col("column"))).alias("label", "value"))
-        .withColumn("cell", _cell(F.col("field"), F.col("value"), fields, read_timestamps=True))
+        .repartition("path", "label")
+        .withColumn("text", F.col("value").try_cast("string"))
+        .withColumn("cell", _cell(F.col("field"), F.col("value"), F.col("text"), fields, read_timestamps=True))
     )
     rows = cells.groupBy("path", "label").agg(F.collect_list(F.struct("field", "cell")).alias("pairs"))
     return rows.select("path", F.col("pairs.field").alias("headers"), F.col("pairs.cell").alias("cells"))
@@ -68,13 +71,17 @@ def _holds_only_objects(values: Column) -> Column:
 
 def _as_records(objects: DataFrame, fields: Mapping[str, str], *, read_timestamps: bool) -> DataFrame:
     pairs = objects.select("path", members(F.col("object")).alias("pairs"))
-    cells = F.transform("pairs", lambda pair: _cell(pair.key, pair.value, fields, read_timestamps=read_timestamps))
+    cells = F.zip_with(
+        "pairs",
+        F.col("pairs.value").try_cast("array<string>"),
+        lambda pair, text: _cell(pair.key, pair.value, text, fields, read_timestamps=read_timestamps),
+    )
     return pairs.select("path", F.col("pairs.key").alias("headers"), cells.alias("cells"))
 
 
-def _cell(field: Column, value: Column, fields: Mapping[str, str], *, read_timestamps: bool) -> Column:
+def _cell(field: Column, value: Column, text: Column, fields: Mapping[str, str], *, read_timestamps: bool) -> Column:
     """A value's text. Arrays and objects stay JSON, but can't fill a field declared as a scalar."""
     scalars = [name for name, kind in fields.items() if kind != "list"]
     days = [name for name, kind in fields.items() if kind == "date" and read_timestamps]
-    misfit = field.isin(scalars) & is_nested(value)
-    return F.when(field.isin(days), day_text(value)).when(~misfit, value.try_cast("string"))
+    misfit = field.isin(scalars) & is_nested(value, text)
+    return F.when(field.isin(days), day_text(value, text)).when(~misfit, text)

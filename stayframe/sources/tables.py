@@ -2,20 +2,44 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from stayframe.storage.folders import exists, file_version, is_folder
 from stayframe.storage.tables import StoredTable
 
 
+def _location(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a data folder has such a table."""
+    return exists(spark, _location(data_dir, name))
+
+
 def stored_table(spark: SparkSession, data_dir: str, name: str) -> StoredTable:
     """A table of a data folder, to write to."""
-    return StoredTable(spark, f"{data_dir}/{name}.parquet")
+    return StoredTable(spark, _location(data_dir, name))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a data folder, whether it is plain Parquet or was stored by this library."""
-    stored = stored_table(spark, data_dir, name)
-    return stored.read() if stored.exists() else spark.read.parquet(stored.folder.root)
+    location = _location(data_dir, name)
+    if is_folder(spark, location):
+        stored = StoredTable(spark, location)
+        return stored.read() if stored.exists() else spark.read.parquet(location)
+    if not exists(spark, location):
+        raise FileNotFoundError(f"There is no table {name} in {data_dir}")
+    return spark.read.schema(_file_schema(spark, location, file_version(spark, location))).parquet(location)
+
+
+@lru_cache(maxsize=128)
+def _file_schema(spark: SparkSession, location: str, _version: tuple[int, int]) -> StructType:
+    """Spark runs a job to learn a schema, which takes as long as a small query. Once per file is enough."""
+    return spark.read.parquet(location).schema
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -20,6 +20,10 @@ from stayframe.storage.folders import VersionedFolder
 
 # Spark's defaults escape quotes with a backslash and trim cells; RFC 4180 does neither.
 _RFC_4180 = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_MICROSECONDS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 
 def latest_export(spark: SparkSession, location: str) -> str:
@@ -30,14 +34,14 @@ def latest_export(spark: SparkSession, location: str) -> str:
 def export_csv(rows: DataFrame, location: str) -> str:
     """Write UTF-8 CSV with a header in every file, dates as yyyy-MM-dd and nulls as empty cells."""
     with VersionedFolder(rows.sparkSession, location).publish() as folder:
-        rows.write.csv(folder, emptyValue="", **_RFC_4180)
+        rows.write.options(**_RFC_4180, **_MICROSECONDS).csv(folder, emptyValue="")
     return folder
 
 
 def export_json_lines(rows: DataFrame, location: str) -> str:
     """Write one JSON object per line, with nesting and nulls kept."""
     with VersionedFolder(rows.sparkSession, location).publish() as folder:
-        rows.write.json(folder, ignoreNullFields=False)
+        rows.write.options(**_MICROSECONDS).json(folder, ignoreNullFields=False)
     return folder
 
 

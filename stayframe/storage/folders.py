@@ -27,7 +27,7 @@ _MARKER = re.compile(rf"/{_MARKERS}/((\d+)-(full|more)-[0-9a-f]{{8}}-?({_LABEL})
 
 
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -43,6 +43,19 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return file_system.isDirectory(path)
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or folder exists at the location."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
+def file_version(spark: SparkSession, location: str) -> tuple[int, int]:
+    """A file's modification time and size, which change when it is rewritten."""
+    file_system, path = _locate(spark, location)
+    status = file_system.getFileStatus(path)
+    return status.getModificationTime(), status.getLen()
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create the folder, and its parents, unless it exists."""
     file_system, path = _locate(spark, location)

@@ -7,6 +7,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stayframe.storage.folders import qualify
+
 _NAME = re.compile(r"\w+", re.ASCII)
 
 
@@ -27,7 +29,7 @@ class Warehouse:
             raise ValueError(f"Not a valid namespace: {namespace!r}")
         self.spark = spark
         self.namespace = namespace
-        literal = str(location).replace("\\", "\\\\").replace("'", "\\'")
+        literal = qualify(spark, location).replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION '{literal}'")
 
     def full_name(self, name: str) -> str:
