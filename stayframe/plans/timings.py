@@ -97,7 +97,7 @@ def rank_platforms(timings: DataFrame) -> DataFrame:
 
 def speedups(timings: DataFrame) -> DataFrame:
     """Each query's mean time without and with an index, over the runs that measured both."""
-    means = run_means(timings).select("run_id", "target", "query", "mean_ms")
+    means = materialize(run_means(timings).select("run_id", "target", "query", "mean_ms"))
     plain = means.withColumnRenamed("mean_ms", "plain").withColumn("twin", F.concat("query", F.lit(INDEXED_SUFFIX)))
     pairs = plain.join(means.toDF("run_id", "target", "twin", "indexed"), ["run_id", "target", "twin"])
     summary = pairs.groupBy(*SERIES).agg(

@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM only interprets larger methods, which makes typing a wide table four times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Loops and streams repeat more generated code than the default cache of 100 classes holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
