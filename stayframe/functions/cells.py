@@ -35,7 +35,7 @@ def _holds(cell: Column, number: str) -> Column:
 
 
 def _numeral(cell: Column) -> Column:
-    return F.translate(cell, "$, ", "")
+    return F.replace(F.btrim(cell, F.lit("$ ")), F.lit(","))
 
 
 def as_double(cell: Column) -> Column:

@@ -77,7 +77,8 @@ class Circles:
         entries = local.unionByName(overall, allowMissingColumns=True).select(
             "circle", *_LISTING, (-F.col("count")).alias("by_circle"), (-F.col("n_visits")).alias("by_all")
         )
-        ranked = in_sequence(entries, ["circle"], ["by_circle", "by_all", *_LISTING], number="place")
+        order = ["by_circle", "by_all", *_LISTING]
+        ranked = in_sequence(materialize_as_table(entries), ["circle"], order, number="place")
         return ranked.select("circle", "place", *_LISTING)
 
     def _stays(self) -> DataFrame:

@@ -2,47 +2,84 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayframe.operators.joins import balanced_join, deal, hot_keys, repeat_per_piece
 from stayframe.session import shuffle_partitions
 from stayframe.workspace import materialize_as_table
 
+# A task holds this many edges at a time, in about 100 MB.
+EDGES_PER_CHUNK = 1_000_000
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """For each `node`, the smallest node that edges connect it to (`component`) and their number (`size`).
+    """For each bigint `node`, the smallest node that edges connect it to (`component`) and their number (`size`).
 
-    The graph is contracted until no edge is left: each node joins the one with the lowest hash
-    among itself and its neighbours (Boegeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). That removes a constant share of the nodes whatever the graph's shape, so
-    even a long chain takes a logarithmic number of ever cheaper iterations.
+    The graph is contracted until no edge is left. If each node joins the one with the lowest hash
+    among itself and its neighbours, a constant share of the nodes goes whatever the graph's shape
+    (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020). Here a node
+    looks further, along all the edges that a task holds, so a few iterations usually do.
     """
     contractions = []
-    links = materialize_as_table(_both_ways(edges.toDF("node", "other")))
+    links = _distinct_links(edges.toDF("node", "other"))
     while not links.isEmpty():
-        seed = len(contractions)
-        lowest = F.least(F.min(_by_hash("other", seed)), _by_hash("node", seed))
-        leaders = materialize_as_table(links.groupBy("node").agg(lowest.id.alias("leader")))
+        propose = partial(_propose_leaders, len(contractions), EDGES_PER_CHUNK)
+        proposals = links.mapInArrow(propose, "node bigint, leader bigint, hash bigint")
+        leaders = materialize_as_table(proposals.groupBy("node").agg(F.min_by("leader", "hash").alias("leader")))
         contractions.append(leaders)
-        hot, one_way = hot_keys(links, ["node"]), links.where(F.col("node") < F.col("other"))
-        one_end = balanced_join(one_way, leaders, ["node"], hot_left=hot).select("other", "leader")
-        both_ends = balanced_join(one_end.toDF("node", "other"), leaders, ["node"], hot_left=hot)
-        links = materialize_as_table(_both_ways(both_ends.select(F.col("leader").alias("node"), "other")))
+        one_end = balanced_join(links, leaders, ["node"]).select("other", F.col("leader").alias("node"))
+        hot = hot_keys(links, ["other"])
+        both_ends = balanced_join(one_end, leaders.toDF("other", "leader"), ["other"], hot_left=hot)
+        links = _distinct_links(both_ends.select("node", F.col("leader").alias("other")))
 
     labelled = _follow([nodes.select("node", F.col("node").alias("leader")), *contractions])
     components = labelled.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return balanced_join(labelled, components, ["leader"]).drop("leader")
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    reverse = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
-    proper = edges.where(F.col("node") != F.col("other"))
-    return proper.select(F.inline(F.array(F.struct("node", "other"), reverse))).distinct()
-
-
-def _by_hash(column: str, seed: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(seed), column).alias("hash"), F.col(column).alias("id"))
+def _distinct_links(edges: DataFrame) -> DataFrame:
+    ends = [F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")]
+    return materialize_as_table(edges.where(F.col("node") != F.col("other")).select(*ends).distinct())
+
+
+def _propose_leaders(seed: int, chunk_size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of each chunk of edges, the node with the lowest hash that the chunk connects it to."""
+    for chunk in _in_chunks(batches, chunk_size):
+        ends, nodes = pd.factorize(np.concatenate([column.to_numpy() for column in chunk.columns]))
+        hashes = pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)).view(np.int64)
+        by_hash = np.argsort(hashes)
+        leaders = by_hash[_lowest_connected(len(nodes), *np.argsort(by_hash)[ends].reshape(2, -1))]
+        yield pa.record_batch({"node": nodes[by_hash], "leader": nodes[leaders], "hash": hashes[leaders]})
+
+
+def _in_chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    held = []
+    for batch in batches:
+        table = pa.Table.from_batches([*held, batch])
+        while len(table) >= size:
+            yield table[:size]
+            table = table[size:]
+        held = table.to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _lowest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0, the lowest number that the edges between `a` and `b` connect each to."""
+    root = np.arange(n_nodes)
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
 
 
 def _follow(steps: list[DataFrame]) -> DataFrame:

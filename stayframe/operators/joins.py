@@ -1,73 +1,100 @@
-"""Equi-joins that spread hot keys over many tasks, and broadcasts behind a check of their size."""
+"""Equi-joins that spread hot keys over many tasks, and broadcasts behind a check of their size.
+
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which is
+not so when one side has just been grouped by the key. Most joins here are of that kind.
+"""
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from stayframe.session import shuffle_partitions
 
-# For each hot key, as a tuple of its values, the number of pieces to cut its rows into.
-HotKeys = dict[tuple, int]
+# For the hash of each hot key, the number of pieces to cut its rows into.
+HotKeys = dict[int, int]
 
-ROWS_PER_PIECE = 25_000
+# Up to this many rows, one task is faster than dividing the work.
+ROWS_FOR_ONE_TASK = 25_000
 BROADCAST_ROWS = 2_000_000
 TINY_BYTES = 1 << 20
-_SAMPLED_PER_PIECE = 250
-_MOST_HOT_KEYS = 1_000
+
+_SAMPLED_PER_HOT_KEY = 250
+# Pieces reach tasks by hash, which evens out only if they are well below a task's share.
+_PIECES_PER_HOT_KEY = 4
+# These can't be hashed, or may come out differently when a lost task sums or collects them again.
+_UNSTEADY_TYPE = re.compile(r"\b(map|variant|array|float|double)\b")
 
 
-def _is_tiny(df: DataFrame) -> bool:
+def is_tiny(df: DataFrame) -> bool:
     """Whether file sizes already show that a job to count or sample the rows would be wasted."""
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < TINY_BYTES
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], rows_per_piece: int | None = None) -> HotKeys:
-    """Estimate from a sample which keys hold more rows than one task should get.
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether every executor can hold a table of a few fixed-width columns. It is counted if in doubt."""
+    return is_tiny(df) or df.count() <= BROADCAST_ROWS
 
-    The answer steers how work is divided, never what is returned. It names the thousand heaviest
-    keys at most; any other key holds under a thousandth of the rows.
+
+def prefilter(df: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop, at the scan, the rows whose key isn't in `wanted`, if those keys can be broadcast.
+
+    With more keys than that, `df` comes back whole. A later join must do the real filtering.
     """
-    if rows_per_piece is None and _is_tiny(df.select(*keys)):
-        return {}
-    rows_per_piece = rows_per_piece or ROWS_PER_PIECE
-    fraction = min(1.0, _SAMPLED_PER_PIECE / rows_per_piece)
-    piece = rows_per_piece * fraction
-    counts = df.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    heaviest = counts.where(F.col("_rows") > piece).orderBy(F.desc("_rows")).take(_MOST_HOT_KEYS)
-    most_pieces = max(2, shuffle_partitions(df.sparkSession))
-    return {tuple(row[:-1]): min(math.ceil(row[-1] / piece), most_pieces) for row in heaviest}
+    return df.join(F.broadcast(wanted), wanted.columns, "left_semi") if fits_broadcast(wanted) else df
 
 
-def with_pieces(df: DataFrame, keys: Sequence[str], hot: HotKeys, name: str) -> DataFrame:
-    """Add a column with the number of pieces for each row's key: 1 unless the key is hot."""
-    if not hot:
-        return df.withColumn(name, F.lit(1))
-    fields = [StructField(key, df.schema[key].dataType) for key in keys] + [StructField(name, IntegerType())]
-    pieces = df.sparkSession.createDataFrame([(*key, count) for key, count in hot.items()], StructType(fields))
-    return join_on(df, F.broadcast(pieces), keys, "left", match_nulls=True).fillna({name: 1})
+def hot_keys(df: DataFrame, keys: Sequence[str], rows_above: int | None = None) -> HotKeys:
+    """Estimate from a sample which keys hold over `rows_above` rows and over half a task's even share.
+
+    So there are fewer than two hot keys per shuffle partition, however large the table is. The
+    answer steers how work is divided, never what is returned.
+    """
+    if rows_above is None and is_tiny(df.select(*keys)):
+        return {}
+    rows_above = rows_above or ROWS_FOR_ONE_TASK
+    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / rows_above)
+    half_shares = 2 * shuffle_partitions(df.sparkSession)
+
+    sample = df.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
+    frequent = sample.rollup("key").count().where(F.col("count") > rows_above * fraction)
+    counts = dict(frequent.orderBy(F.desc("count")).take(half_shares + 1))
+    limit = max(rows_above * fraction, counts.pop(None, 0) / half_shares)
+    return {
+        key: _PIECES_PER_HOT_KEY * 2 ** math.ceil(math.log2(count / limit))
+        for key, count in counts.items()
+        if count > limit
+    }
+
+
+def _pieces(keys: Sequence[str], hot: HotKeys) -> Column:
+    """The number of pieces for a row's key: 1 unless the key is hot. It takes one lookup per power of two."""
+    pieces = F.lit(1)
+    for count in sorted(set(hot.values())):
+        hashes = [key for key in hot if hot[key] == count]
+        pieces = F.when(F.xxhash64(*keys).isin(hashes), count).otherwise(pieces)
+    return pieces
 
 
 def deal(df: DataFrame, keys: Sequence[str], hot: HotKeys, name: str) -> DataFrame:
     """Add the piece of its key that each row belongs to. A retried task deals the same way."""
-    hashable = [column for column, data_type in df.dtypes if "map<" not in data_type and "variant" not in data_type]
-    piece = F.pmod(F.xxhash64(*hashable), F.col(name)).cast("int")
-    return with_pieces(df, keys, hot, name).withColumn(name, piece)
+    content = [column for column, data_type in df.drop(*keys).dtypes if not _UNSTEADY_TYPE.search(data_type)]
+    return df.withColumn(name, F.pmod(F.xxhash64(*keys, *content), _pieces(keys, hot)).cast("int"))
 
 
 def repeat_per_piece(df: DataFrame, keys: Sequence[str], hot: HotKeys, name: str) -> DataFrame:
-    """Repeat each row once for every piece of its key, so that it meets all the dealt rows."""
-    return with_pieces(df, keys, hot, name).withColumn(name, F.explode(F.sequence(F.lit(0), F.col(name) - 1)))
+    """Repeat each row once for every piece of its key, so that it meets all dealt rows with keys of its type."""
+    return df.withColumn(name, F.explode(F.sequence(F.lit(0), _pieces(keys, hot) - 1)))
 
 
 def split_hot(df: DataFrame, keys: Sequence[str], hot: HotKeys) -> tuple[DataFrame, DataFrame]:
     """The rows of ordinary keys, and the rows of hot keys."""
-    marked = with_pieces(df, keys, hot, "_pieces")
-    return marked.where("_pieces = 1").drop("_pieces"), marked.where("_pieces > 1").drop("_pieces")
+    is_hot = F.xxhash64(*keys).isin(list(hot))
+    return df.where(~is_hot), df.where(is_hot)
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, match_nulls: bool) -> DataFrame:
@@ -99,6 +126,9 @@ def balanced_join(
         raise ValueError("A balanced join is 'inner', or 'left' with hot keys on the left only.")
     if hot_left is None:
         hot_left = hot_keys(left, keys)
+    if hot_left or hot_right:
+        left, right = _with_common_types(left, right, keys)
+
     salts = []
     if hot_left:
         salts.append("_left_piece")
@@ -109,14 +139,8 @@ def balanced_join(
     return join_on(left, right, [*keys, *salts], how, match_nulls=match_nulls).drop(*salts)
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether every executor can hold a table of a few fixed-width columns. It is counted if in doubt."""
-    return _is_tiny(df) or df.count() <= BROADCAST_ROWS
-
-
-def prefilter(df: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop, at the scan, the rows whose key isn't in `wanted`, if those keys can be broadcast.
-
-    With more keys than that, `df` comes back whole. A later join must do the real filtering.
-    """
-    return df.join(F.broadcast(wanted), wanted.columns, "left_semi") if fits_broadcast(wanted) else df
+def _with_common_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Equal keys have to hash alike on both sides, which an int and a bigint don't."""
+    common = left.select(*keys).union(right.select(*keys)).schema
+    casts = {field.name: F.col(field.name).cast(field.dataType) for field in common}
+    return left.withColumns(casts), right.withColumns(casts)

@@ -1,29 +1,34 @@
 """Row numbers, running totals and look-backs for groups of any size.
 
-A plain window sorts each group in one task. Here rows are range-partitioned by group and order,
-so a large group is cut into consecutive slices. Windows run within a slice, and a summary of one
-row per slice carries their state over the cuts. The slices are checkpointed, because Spark picks
-the cuts by sampling and every later read has to see the same ones.
+A plain window sorts each group in one task. Here the rows, taken by group and order, are cut into
+one even slice per task, so a large group spans many slices. Windows run within a slice, and a
+summary of one row per slice carries their state over the cuts. Every row is shuffled once.
+
+Finding the cuts and the summaries takes extra passes over a few columns. Unless the input is a
+plain scan, `materialize` it first.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayframe.operators.joins import balanced_join, fits_broadcast, join_on
+from stayframe.operators import joins
 from stayframe.session import shuffle_partitions
-from stayframe.workspace import materialize
+from stayframe.workspace import materialize, materialize_as_table
 
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
+_SAMPLED_PER_SLICE = 100
 _TRAILING_BLOCK = 4_096
 
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 without gaps, with one shuffle. `order` must leave no ties."""
+    """Number all rows from 1 without gaps, by any mix of rising and falling columns that leaves no ties."""
+    # Spark picks the ranges by sampling, so they are stored for both reads to see the same ones.
     sliced = materialize(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
@@ -54,45 +59,87 @@ def in_sequence(
     """
     totals = {**({number: F.lit(1)} if number else {}), **(totals or {})}
     previous = previous or {}
-    group = ["_slice", *keys]
-    sliced = materialize(df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    n_rows = 0 if joins.is_tiny(df) else df.count()
+    n_slices = min(shuffle_partitions(df.sparkSession), math.ceil(n_rows / joins.ROWS_FOR_ONE_TASK))
+    if n_slices <= 1:
+        return _windowed(df, keys, order, totals, previous)
+
+    position = F.struct(*keys, *order)
+    cuts = _cuts(df.select(position.alias("position")), n_rows, n_slices)
+    sliced = df.withColumn("_slice", _cuts_passed(position, cuts, n_slices))
+    # One slice per task; hashing the slices would give some tasks several and others none.
+    within = _windowed(sliced.repartitionById(n_slices, "_slice"), ["_slice", *keys], order, totals, previous)
+
+    # Of a slice's groups, only the one that its closing cut falls into can go on in a later slice.
+    unfinished = sliced.where(F.col("_slice") < n_slices - 1)
+    for key in keys:
+        unfinished = unfinished.where(F.col(key).eqNullSafe(F.get(cuts, "_slice")[key]))
+    carried = _carried_into_slices(unfinished, keys, order, totals, previous)
+    return joins.join_on(within, F.broadcast(carried), ["_slice", *keys], "left", match_nulls=True).select(
+        *df.columns,
+        *((F.col(name) + F.zeroifnull(f"_carried.{name}")).alias(name) for name in totals),
+        *(F.coalesce(name, f"_carried.{name}").alias(name) for name in previous),
+    )
+
 
+def _windowed(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    totals: Mapping[str, Column],
+    previous: Mapping[str, Column],
+) -> DataFrame:
     rows = Window.partitionBy(*group).orderBy(*order)
     so_far = rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = rows.rowsBetween(Window.unboundedPreceding, -1)
-    # One slice per task; hashing the slices would give some tasks several and others none.
-    within = sliced.repartitionById(shuffle_partitions(df.sparkSession), "_slice").select(
+    return df.select(
         "*",
-        *(F.sum(value).over(so_far).alias(name) for name, value in totals.items()),
+        *(F.sum(F.zeroifnull(value)).over(so_far).alias(name) for name, value in totals.items()),
         *(F.last(value, ignorenulls=True).over(before).alias(name) for name, value in previous.items()),
     )
-    carried = _carried_into_slices(sliced, keys, order, totals, previous)
-    return join_on(within, F.broadcast(carried), group, "left", match_nulls=True).select(
-        *df.columns,
-        *((F.zeroifnull(name) + F.zeroifnull(f"_carried.{name}")).alias(name) for name in totals),
-        *(F.coalesce(name, f"_carried.{name}").alias(name) for name in previous),
-    )
+
+
+def _cuts(positions: DataFrame, n_rows: int, n_slices: int) -> Column:
+    """A sorted array of the positions at which the slices after the first begin, taken from a sample.
+
+    It enters the plan as a constant, so every stage and every retried task sees the same slices.
+    """
+    fraction = min(1.0, n_slices * _SAMPLED_PER_SLICE / n_rows)
+    sample = positions.sample(fraction, seed=0).agg(F.sort_array(F.collect_list("position")).alias("sample"))
+    shares = F.transform(F.sequence(F.lit(1), F.lit(n_slices - 1)), lambda cut: cut / n_slices)
+    chosen = F.transform(shares, lambda share: F.get("sample", (share * F.size("sample")).cast("int")))
+    as_json = sample.select(F.to_json(chosen)).first()[0]
+    return F.sort_array(F.from_json(F.lit(as_json), sample.schema["sample"].dataType))
+
+
+def _cuts_passed(position: Column, cuts: Column, n_slices: int) -> Column:
+    """The number of cuts at or before a position, by binary search."""
+    steps = F.lit([2**power for power in reversed(range((n_slices - 1).bit_length()))])
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def _carried_into_slices(
-    sliced: DataFrame,
+    unfinished: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     totals: Mapping[str, Column],
     previous: Mapping[str, Column],
 ) -> DataFrame:
-    """The state with which a group enters a slice. Only a slice's first group can have one."""
-    summaries = sliced.groupBy("_slice", *keys).agg(
+    """One row per slice: the group that may have begun before it, and the state with which that group enters."""
+    summaries = unfinished.groupBy("_slice", *keys).agg(
         *(F.sum(value).alias(name) for name, value in totals.items()),
         *(F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias(name) for name, value in previous.items()),
     )
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     state = F.struct(
-        *(F.sum(name).over(earlier).alias(name) for name in totals),
-        *(F.last(name, ignorenulls=True).over(earlier).alias(name) for name in previous),
+        *(F.sum(name).over(so_far).alias(name) for name in totals),
+        *(F.last(name, ignorenulls=True).over(so_far).alias(name) for name in previous),
     )
-    carried = F.when(F.count("*").over(earlier) > 0, state).alias("_carried")
-    return summaries.select("_slice", *keys, carried).where(F.col("_carried").isNotNull())
+    return summaries.select((F.col("_slice") + 1).alias("_slice"), *keys, state.alias("_carried"))
 
 
 def rank_descending(df: DataFrame, value: str, name: str) -> DataFrame:
@@ -100,21 +147,24 @@ def rank_descending(df: DataFrame, value: str, name: str) -> DataFrame:
 
     Only the distinct values are put in order; the rows themselves are never sorted.
     """
-    histogram = df.groupBy(value).agg(F.count("*").alias("_rows")).withColumn("_falling", F.bitwise_not(value))
-    ranks = in_sequence(histogram, [], ["_falling"], totals={"_reached": F.col("_rows")})
-    ranks = ranks.select(value, (F.col("_reached") - F.col("_rows") + 1).alias(name))
-    ranked = df.join(F.broadcast(ranks), value) if fits_broadcast(ranks) else balanced_join(df, ranks, [value])
-    return ranked.select(*df.columns, name)
+    histogram = materialize_as_table(df.groupBy(value).agg(F.count("*").alias("_rows")))
+    falling = histogram.withColumn("_falling", F.bitwise_not(value))
+    running = in_sequence(falling, [], ["_falling"], totals={"_reached": F.col("_rows")})
+    ranks = running.select(value, (F.col("_reached") - F.col("_rows") + 1).alias(name))
+    if joins.fits_broadcast(histogram):
+        return df.join(F.broadcast(ranks), value).select(*df.columns, name)
+    return joins.balanced_join(df, ranks, [value]).select(*df.columns, name)
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each group's count `n` of non-null values and their `median`, without gathering the group."""
-    histogram = materialize(df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_rows")))
+    known = df.where(F.col(value).isNotNull())
+    histogram = materialize_as_table(known.groupBy(*keys, value).agg(F.count("*").alias("_rows")))
+    running = in_sequence(histogram, keys, [value], totals={"_reached": F.col("_rows")})
     sizes = histogram.groupBy(*keys).agg(F.sum("_rows").alias("n"))
-    sized = balanced_join(histogram, sizes, keys, match_nulls=True)
-    running = in_sequence(sized, keys, [value], totals={"_reached": F.col("_rows")})
+    sized = joins.balanced_join(running, sizes, keys, match_nulls=True, hot_left=joins.hot_keys(histogram, keys))
     is_middle = F.col("n").between(2 * (F.col("_reached") - F.col("_rows")), 2 * F.col("_reached"))
-    return running.where(is_middle).groupBy(*keys, "n").agg(F.avg(value).alias("median"))
+    return sized.where(is_middle).groupBy(*keys, "n").agg(F.avg(value).alias("median"))
 
 
 def with_trailing(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, n: int, name: str) -> DataFrame:

@@ -6,39 +6,47 @@ exactly, and a field's value is the first non-empty cell under its name.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayframe.functions.cells import PARSERS
+from stayframe.functions.cells import PARSERS, empty_to_null
 
 
-def _with_filled_headers(records: DataFrame) -> DataFrame:
-    """Add `_filled`: the headers, with null wherever the cell isn't its field's value."""
-    named = records.withColumn("_named", F.zip_with("headers", "cells", lambda name, cell: F.when(cell != "", name)))
-    firsts = F.transform("_named", lambda name, at: F.when(F.array_position("_named", name) == at + 1, name))
+def _with_unique_headers(records: DataFrame) -> DataFrame:
+    """Add `_names`: the headers, with a repeated name kept only over its first non-empty cell."""
+    filled = F.zip_with("headers", "cells", lambda name, cell: F.when(cell != "", name))
+
+    def firsts(names: Column) -> Column:
+        return F.transform(names, lambda name, at: F.when(F.array_position(names, name) == at + 1, name))
+
     repeats_a_name = F.size(F.array_distinct("headers")) < F.size("headers")
-    return named.withColumn("_filled", F.when(repeats_a_name, firsts).otherwise(F.col("_named"))).drop("_named")
+    return records.withColumn("_names", F.when(repeats_a_name, _let(filled, firsts)).otherwise(F.col("headers")))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _value(name: str) -> Column:
-    return F.get("cells", F.array_position("_filled", name).cast("int") - 1)
+    return empty_to_null(F.get("cells", F.array_position("_names", name).cast("int") - 1))
 
 
 def _entries(except_for: Iterable[str] = ()) -> Column:
-    pairs = F.arrays_zip(F.col("_filled").alias("field"), F.col("cells").alias("cell"))
-    return F.filter(pairs, lambda pair: pair.field.isNotNull() & ~pair.field.isin(*except_for))
+    pairs = F.arrays_zip(F.col("_names").alias("field"), F.col("cells").alias("cell"))
+    return F.filter(pairs, lambda pair: ~pair.field.isin(*except_for) & pair.field.isNotNull() & (pair.cell != ""))
 
 
 def with_fields(records: DataFrame, names: Iterable[str]) -> DataFrame:
     """Add a text column for each named field, null where the record has no value for it."""
-    return _with_filled_headers(records).withColumns({name: _value(name) for name in names}).drop("_filled")
+    return _with_unique_headers(records).withColumns({name: _value(name) for name in names}).drop("_names")
 
 
 def with_entries(records: DataFrame) -> DataFrame:
     """Add `entries`: the (field, cell) pairs that have a value, in header order."""
-    return _with_filled_headers(records).withColumn("entries", _entries()).drop("_filled")
+    return _with_unique_headers(records).withColumn("entries", _entries()).drop("_names")
 
 
 def explode_cells(records: DataFrame) -> DataFrame:
@@ -50,7 +58,7 @@ def explode_cells(records: DataFrame) -> DataFrame:
 def type_records(records: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Replace headers and cells by the declared `fields`, typed, and a map `extra` of all others."""
     others = records.drop("headers", "cells").columns
-    text = _with_filled_headers(records).select(
+    text = _with_unique_headers(records).select(
         *others, *(_value(name).alias(name) for name in fields), F.map_from_entries(_entries(fields)).alias("extra")
     )
     return text.withColumns({name: PARSERS[kind](F.col(name)) for name, kind in fields.items() if kind != "string"})

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from stayframe.functions.cells import as_double
 from stayframe.functions.numbers import percentage
+from stayframe.operators import joins
 from stayframe.operators.groups import latest_per_key, most_frequent, top_rows
-from stayframe.operators.joins import balanced_join, hot_keys, prefilter
-from stayframe.operators.ordering import in_sequence, number_rows
+from stayframe.operators.ordering import in_sequence
 from stayframe.plans import views
 from stayframe.plans.views import read_listings, read_reviews
 from stayframe.registry import query
+from stayframe.workspace import materialize_as_table
 
 # Each budget's nightly price limit, and the minimum stay in nights that goes with it.
 BUDGETS = {20: 1, 100: 7, 700: 31}
@@ -96,8 +97,8 @@ def latest_reviews(
     homes = listings.where(
         (F.col("city") == city) & (F.col("property_type") == property_type) & (F.col("bedrooms") > bedrooms_above)
     ).select(F.col("id").alias("listing_id"), "row_id", "host_name")
-    candidates = prefilter(reviews.select("listing_id", *views.REVIEW_ORDER, *details), homes.select("listing_id"))
-    latest = latest_per_key(candidates, ["listing_id"], views.REVIEW_ORDER)
+    candidates = reviews.select("listing_id", *views.REVIEW_ORDER, *details)
+    latest = latest_per_key(joins.prefilter(candidates, homes.select("listing_id")), ["listing_id"], views.REVIEW_ORDER)
     hosts = latest_per_key(homes, ["listing_id"], ["row_id"])
     return hosts.join(latest, "listing_id").select(
         F.col("listing_id").alias("id"),
@@ -113,13 +114,15 @@ def top_traveller_stays(listings: DataFrame, reviews: DataFrame) -> DataFrame:
 
     The guest is chosen before the join, so reviews of unknown listings count but give no row.
     """
-    winner = most_frequent(reviews, "reviewer_id").first()
-    theirs = reviews.where(F.col("reviewer_id") == (winner.reviewer_id if winner else None))
-    theirs = theirs.select("listing_id", *views.REVIEW_ORDER, "reviewer_name")
+    winner, n_reviews = most_frequent(reviews, "reviewer_id").first() or (None, 0)
+    theirs = reviews.where(F.col("reviewer_id") == winner).select("listing_id", *views.REVIEW_ORDER, "reviewer_name")
     places = listings.select(F.col("id").alias("listing_id"), F.col("row_id").alias("listing_row_id"), views.location())
-    pairs = balanced_join(theirs, places, ["listing_id"], hot_right=hot_keys(places, ["listing_id"]))
+    if n_reviews <= joins.ROWS_FOR_ONE_TASK:
+        pairs = places.join(F.broadcast(theirs), "listing_id")
+    else:
+        pairs = joins.balanced_join(theirs, places, ["listing_id"], hot_right=joins.hot_keys(places, ["listing_id"]))
+    numbered = in_sequence(materialize_as_table(pairs), [], [*views.REVIEW_ORDER, "listing_row_id"], number="seq")
     traveller = theirs.agg(F.min("reviewer_name")).scalar()
-    numbered = number_rows(pairs, [*views.REVIEW_ORDER, "listing_row_id"], "seq")
     return numbered.select("seq", traveller.alias("traveller"), "reviewer_name", "date", "location")
 
 

@@ -108,7 +108,8 @@ def speedups(timings: DataFrame) -> DataFrame:
 
 def slowdowns(timings: DataFrame, runs_before: int = 5) -> DataFrame:
     """Each run's mean time against the median of the runs just before it."""
-    runs = with_trailing(run_means(timings), SERIES, ["started_at", "run_id"], "mean_ms", runs_before, "before")
+    means = materialize(run_means(timings))
+    runs = with_trailing(means, SERIES, ["started_at", "run_id"], "mean_ms", runs_before, "before")
     compared = runs.select("run_id", *SERIES, "mean_ms", array_median(F.col("before")).alias("baseline_ms"))
     return compared.withColumn("slowdown", F.try_divide("mean_ms", "baseline_ms"))
 

@@ -10,9 +10,14 @@ from stayframe.operators.joins import balanced_join, hot_keys
 from stayframe.operators.ordering import in_sequence, rank_descending
 from stayframe.plans.views import current_listings, current_reviews, location, read_listings, read_reviews, stays
 from stayframe.registry import query
-from stayframe.workspace import materialize
+from stayframe.workspace import materialize, materialize_as_table
 
-_GUEST, _STAY_ORDER = ["reviewer_id"], ["date", "id"]
+_GUEST = ["reviewer_id"]
+
+
+def _in_travel_order(visits: DataFrame, **columns) -> DataFrame:
+    """Add the `columns` of `in_sequence` over each guest's stays, by date and then review id."""
+    return in_sequence(materialize_as_table(visits), _GUEST, ["date", "id"], **columns)
 
 
 def rank_guests(reviews: DataFrame) -> DataFrame:
@@ -27,7 +32,7 @@ def itineraries(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every guest's stays in order, with their place and the days since the stay before."""
     places = current_listings(listings.withColumn("location", location()), "location")
     visits = stays(reviews, places, "left").where(F.col("reviewer_id").isNotNull()).drop("listing_id")
-    ordered = in_sequence(visits, _GUEST, _STAY_ORDER, number="seq", previous={"last_date": F.col("date")})
+    ordered = _in_travel_order(visits, number="seq", previous={"last_date": F.col("date")})
     days = F.datediff("date", "last_date").alias("days_since_previous")
     return ordered.select("reviewer_id", "seq", F.col("id").alias("review_id"), "date", "location", days)
 
@@ -36,7 +41,7 @@ def place_flows(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     """The moves between consecutive stays in different places, counted per pair of places."""
     places = current_listings(listings, "smart_location").withColumnRenamed("smart_location", "place")
     visits = stays(reviews, places).dropna().drop("listing_id")
-    ordered = in_sequence(visits, _GUEST, _STAY_ORDER, previous={"last": F.struct("place", "date")})
+    ordered = _in_travel_order(visits, previous={"last": F.struct("place", "date")})
     flows = materialize(
         ordered.where(F.col("last.place") != F.col("place"))
         .groupBy(F.col("last.place").alias("from_place"), F.col("place").alias("to_place"))
@@ -68,7 +73,7 @@ def shared_guest_groups(reviews: DataFrame) -> DataFrame:
 def rank_by_flow(reviews: DataFrame, iterations: int = 10) -> DataFrame:
     """The PageRank of each listing in the graph of guests' moves from one listing to the next."""
     visits = current_reviews(reviews, "listing_id", "reviewer_id", "date").dropna()
-    ordered = in_sequence(visits, _GUEST, _STAY_ORDER, previous={"last": F.col("listing_id")})
+    ordered = _in_travel_order(visits, previous={"last": F.col("listing_id")})
     here = F.col("listing_id")
     came_from = F.when(F.col("last") != here, F.col("last"))
     # Each stay gives a move, and a weightless loop that makes its listing a node even without moves.

@@ -35,17 +35,18 @@ def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_listings(listings: DataFrame, *columns: str) -> DataFrame:
     """Each listing's `id` and the given columns of its newest scrape, as last loaded."""
-    return _latest_by_id(listings, SCRAPE_ORDER, columns)
+    scrapes = listings.where(F.col("id").isNotNull()).select(*dict.fromkeys(["id", *SCRAPE_ORDER, *columns]))
+    return latest_per_key(scrapes, ["id"], SCRAPE_ORDER).select("id", *columns)
 
 
 def current_reviews(reviews: DataFrame, *columns: str) -> DataFrame:
-    """Each review's `id` and the given columns, as last loaded."""
-    return _latest_by_id(reviews, ("row_id",), columns)
+    """Each review's `id` and the given columns, as last loaded.
 
-
-def _latest_by_id(table: DataFrame, order: tuple[str, ...], columns: tuple[str, ...]) -> DataFrame:
-    needed = table.where(F.col("id").isNotNull()).select(*dict.fromkeys(["id", *order, *columns]))
-    return latest_per_key(needed, ["id"], order).select("id", *columns)
+    Row ids are unique and never null, so picking column by column gives one whole row. Unlike a
+    struct, numbers and dates can then be aggregated in a hash table, without sorting.
+    """
+    loads = reviews.where(F.col("id").isNotNull()).groupBy("id")
+    return loads.agg(*(F.max_by(name, "row_id").alias(name) for name in columns))
 
 
 def stays(reviews: DataFrame, homes: DataFrame, how: str = "inner") -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stayframe.sources.csv_files import TEXT_LIST, in_arrow_batches, parse_csv
-from stayframe.sources.folders import rows_of
+from stayframe.storage.files import rows_of
 
 _CHUNK_BYTES = 1 << 20
 

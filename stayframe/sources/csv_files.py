@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayframe.sources.folders import Files, rows_of
-from stayframe.storage.files import Folder
+from stayframe.sources.folders import Files
+from stayframe.storage.files import Folder, rows_of
 
 TEXT_LIST = pa.list_(pa.string())
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayframe.sources.folders import rows_of
+from stayframe.storage.files import rows_of
 
 WEB_SCHEMES = ("http", "https")
 

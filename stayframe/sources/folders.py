@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayframe.operators.documents import union_by_name
-from stayframe.storage.files import Folder
+from stayframe.storage.files import Folder, rows_of
 from stayframe.storage.folders import is_folder, qualify
 from stayframe.workspace import materialize_as_table
 
@@ -83,13 +83,6 @@ def read_texts(files: Files) -> DataFrame:
     return paths.mapInArrow(partial(_read_texts, files.root), "path string, content string")
 
 
-def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """The rows of a task's Arrow batches, one tuple at a time."""
-    for batch in batches:
-        for row in zip(*batch.columns):
-            yield tuple(value.as_py() for value in row)
-
-
 def _list_subfolders(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     folder = Folder(root)
     for (subfolder,) in rows_of(batches):

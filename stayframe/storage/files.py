@@ -6,11 +6,12 @@ import errno
 import io
 import posixpath
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayframe.storage.folders import make_folder, qualify
@@ -66,14 +67,23 @@ def write_files(files: DataFrame, folder: str) -> None:
     """
     safe = files.where(names_a_file_inside(F.col("path"))).select("path", F.col("body").cast("binary"))
     make_folder(files.sparkSession, folder)
-    safe.foreachPartition(partial(_write_partition, qualify(files.sparkSession, folder)))
+    saved = safe.mapInArrow(partial(_write_batches, qualify(files.sparkSession, folder)), "path string")
+    saved.write.save(format="noop", mode="overwrite")
 
 
-def _write_partition(location: str, files: Iterable[Row]) -> None:
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of a task's Arrow batches, one tuple at a time."""
+    for batch in batches:
+        for row in zip(*batch.columns):
+            yield tuple(value.as_py() for value in row)
+
+
+def _write_batches(location: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     folder = Folder(location)
-    for path, body in files:
+    for path, body in rows_of(batches):
         try:
             folder.write(path, body)
         except OSError as error:
             if error.errno not in _BAD_NAME:
                 raise
+    return iter(())

@@ -53,7 +53,7 @@ class Layouts:
         rows = self._source(rows)
         buckets = buckets or shuffle_partitions(rows.sparkSession)
         self.warehouse.drop(self._name(_OVERFLOW, key))
-        hot = joins.hot_keys(rows, [key], max(joins.ROWS_PER_PIECE, rows.count() // buckets))
+        hot = joins.hot_keys(rows, [key], max(joins.ROWS_FOR_ONE_TASK, rows.count() // buckets))
         if hot:
             rows, overflow = joins.split_hot(rows, [key], hot)
             self.warehouse.append(self._name(_OVERFLOW, key), overflow)

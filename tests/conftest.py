@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from stayframe.operators import joins
+from stayframe.operators import graphs, joins
 from stayframe.session import build_session, default_settings
 from stayframe.storage.folders import VersionedFolder
 from tests import awkward_tables
@@ -50,9 +50,10 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Make small tables take the paths of huge ones: hot keys, many slices and no broadcasts."""
-    monkeypatch.setattr(joins, "ROWS_PER_PIECE", 10)
+    monkeypatch.setattr(joins, "ROWS_FOR_ONE_TASK", 10)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
     monkeypatch.setattr(joins, "TINY_BYTES", 0)
+    monkeypatch.setattr(graphs, "EDGES_PER_CHUNK", 20)
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with default_settings(spark, settings):
         yield
