@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from stayframe.ingest.ledger import FileLedger
 from stayframe.operators.records import type_records
 from stayframe.schemas import FIELDS
-from stayframe.sources.folders import Files, list_files, read_texts
+from stayframe.sources.folders import Files, list_files
 from stayframe.sources.json_files import json_table_records
+from stayframe.sources.json_pieces import read_table_pieces
 from stayframe.storage.tables import StoredTable
 
 
@@ -27,8 +28,7 @@ def numbered_files(spark: SparkSession, folder: str, kind: str, numbers: Iterabl
 
 def read_json_tables(files: Files, kind: str) -> DataFrame:
     """All rows of the files, typed as 'listings' or 'reviews', each with its `file_name`."""
-    tasks = files.workload.tasks if files.workload.has_large_files else None
-    records = json_table_records(read_texts(files), FIELDS[kind], spread_over=tasks)
+    records = json_table_records(read_table_pieces(files), FIELDS[kind])
     return type_records(records.withColumnRenamed("path", "file_name"), FIELDS[kind])
 
 

@@ -10,17 +10,18 @@ from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import islice
-from typing import BinaryIO, NamedTuple
+from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayframe.sources.blocks import Block, cut_into_blocks, measure_blocks, open_blocks, read_bytes, sum_before
 from stayframe.sources.folders import Files
-from stayframe.storage.files import Folder, rows_of
+from stayframe.storage.files import Folder
 
 TEXT_LIST = pa.list_(pa.string())
 
@@ -28,34 +29,20 @@ _RECORDS_PER_BATCH = 2_048
 _LONGEST_CELL = 2**31 - 1
 
 
-class _Block(NamedTuple):
-    path: str
-    size: int
-    start: int
-    end: int
-    quotes_before: int
-    records_before: int
-
-
-_Measure = Callable[[BinaryIO, _Block], int]
-
-
 def read_csv_files(files: Files, *, numbered: bool = False, block_bytes: int | None = None) -> DataFrame:
     """The `path`, `headers` and `cells` of every record. A leading BOM and blank lines are ignored.
 
     With `numbered`, `record_no` counts each file's records from 1, which costs files larger than
-    a block one more pass. By default a block is one task's share of all the bytes.
+    a block one more pass. By default the size of a block follows from the size of all the files.
     """
-    step, zero = F.lit(block_bytes or files.workload.bytes_per_task), F.lit(0).cast("bigint")
-    starts = F.explode(F.sequence(zero, F.col("size") - 1, step)).alias("start")
-    blocks = files.listing.where(F.col("size") > 0).select("path", "size", starts)
-    blocks = blocks.withColumns(
-        {"end": F.least(F.col("start") + step, "size"), "quotes_before": zero, "records_before": zero}
-    )
-    if block_bytes or files.workload.has_large_files:
-        blocks = _sum_over_earlier_blocks(files, blocks, _count_quotes, "quotes_before")
+    block_bytes = block_bytes or files.workload.block_bytes
+    blocks = cut_into_blocks(files, block_bytes).withColumns({"quotes_before": F.lit(0), "records_before": F.lit(0)})
+    if files.workload.largest_file > block_bytes:
+        blocks = measure_blocks(files, blocks, _count_quotes, "quotes")
+        blocks = blocks.withColumn("quotes_before", sum_before(F.col("quotes")))
         if numbered:
-            blocks = _sum_over_earlier_blocks(files, blocks, _count_records, "records_before")
+            blocks = measure_blocks(files, blocks, _count_records, "records")
+            blocks = blocks.withColumn("records_before", sum_before(F.col("records")))
     records = blocks.repartition(files.workload.tasks).mapInArrow(
         partial(_read_blocks, files.root), "path string, record_no bigint, headers array<string>, cells array<string>"
     )
@@ -75,46 +62,21 @@ def in_arrow_batches(headers: list[str], records: Iterator[list[str]]) -> Iterat
         yield pa.repeat(pa.scalar(headers, TEXT_LIST), len(batch)), pa.array(batch, TEXT_LIST)
 
 
-def _sum_over_earlier_blocks(files: Files, blocks: DataFrame, measure: _Measure, name: str) -> DataFrame:
-    """Set the column `name` to the sum of a measure over the earlier blocks of the same file."""
-    measured = blocks.repartition(files.workload.tasks).mapInArrow(
-        partial(_measure_blocks, files.root, measure), f"{blocks.schema.toDDL()}, measure bigint"
-    )
-    so_far = F.sum("measure").over(Window.partitionBy("path").orderBy("start"))
-    return measured.withColumn(name, so_far - F.col("measure")).drop("measure")
-
-
-def _measure_blocks(root: str, measure: _Measure, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folder = Folder(root)
-
-    def unless_last(block: _Block) -> int:
-        if block.end == block.size:
-            return 0
-        with folder.open(block.path) as stream:
-            return measure(stream, block)
-
-    for batch in batches:
-        values = [unless_last(_Block(*row)) for row in rows_of([batch])]
-        yield batch.append_column("measure", pa.array(values, pa.int64()))
+# No block comes after a file's last, so that one isn't measured, and small files are read only once.
 
 
-def _count_quotes(stream: BinaryIO, block: _Block) -> int:
-    stream.seek(block.start)
-    return stream.read(block.end - block.start).count(b'"')
+def _count_quotes(stream: BinaryIO, block: Block) -> tuple[int]:
+    return (0 if block.end == block.size else read_bytes(stream, block.start, block.end).count(b'"'),)
 
 
-def _count_records(stream: BinaryIO, block: _Block) -> int:
-    _, records = _parse_block(stream, block)
-    return sum(1 for _ in records)
+def _count_records(stream: BinaryIO, block: Block) -> tuple[int]:
+    return (0 if block.end == block.size else sum(1 for _ in _parse_block(stream, block)[1]),)
 
 
 def _read_blocks(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folder = Folder(root)
-    for block in map(_Block._make, rows_of(batches)):
-        with folder.open(block.path) as stream:
-            header, records = _parse_block(stream, block)
+    for stream, block in open_blocks(Folder(root), batches):
         done = block.records_before
-        for headers, cells in in_arrow_batches(header, records):
+        for headers, cells in in_arrow_batches(*_parse_block(stream, block)):
             numbers = pa.array(range(done + 1, done + len(cells) + 1), pa.int64())
             done += len(cells)
             yield pa.record_batch(
@@ -122,10 +84,9 @@ def _read_blocks(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
             )
 
 
-def _parse_block(stream: BinaryIO, block: _Block) -> tuple[list[str], Iterator[list[str]]]:
+def _parse_block(stream: BinaryIO, block: Block) -> tuple[list[str], Iterator[list[str]]]:
     """The file's header and the block's records. The record at a cut belongs to the earlier block."""
-    stream.seek(block.start)
-    data = stream.read(block.end - block.start)
+    data = read_bytes(stream, block.start, block.end)
     text = io.BytesIO(data + _rest_of_record(stream, block.quotes_before + data.count(b'"')))
     if block.start == 0:
         records = parse_csv(text)

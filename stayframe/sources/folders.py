@@ -27,15 +27,17 @@ _MOST_BYTES_PER_TASK = 64 << 20
 _FEWEST_BYTES_PER_TASK = 1 << 20
 # Opening a file takes about as long as parsing this many bytes.
 _OPEN_COST_BYTES = 16 << 10
+# Once files have to be cut, several blocks for each task even out the short ones.
+_BLOCKS_PER_TASK = 4
 _BATCH_BYTES = 8 << 20
 
 
 class Workload(NamedTuple):
-    """A number of tasks, the bytes that each should read, and whether some file is larger than that."""
+    """A number of tasks, the size of the blocks that they share, and the size of the largest file."""
 
     tasks: int
-    bytes_per_task: int
-    has_large_files: bool
+    block_bytes: int
+    largest_file: int
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,8 @@ class Files:
         count, total, largest = self.listing.agg(F.count("*"), F.sum("size"), F.max("size")).fillna(0).first()
         cost, cores = total + count * _OPEN_COST_BYTES, self.listing.sparkSession.sparkContext.defaultParallelism
         share = min(_MOST_BYTES_PER_TASK, max(_FEWEST_BYTES_PER_TASK, math.ceil(cost / cores)))
-        return Workload(max(1, math.ceil(cost / share)), share, largest > share)
+        block_bytes = share if largest <= share else share // _BLOCKS_PER_TASK
+        return Workload(max(1, math.ceil(cost / share)), block_bytes, largest)
 
 
 def list_files(spark: SparkSession, folder: str, *, recursive: bool = False) -> Files:

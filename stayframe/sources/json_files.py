@@ -27,30 +27,46 @@ def json_documents(texts: DataFrame) -> DataFrame:
 
 def json_object_records(texts: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """One raw record for each file that is one valid object."""
-    objects = F.array_compact(F.array(_parsed(OBJECT)))
+    objects = F.array_compact(F.array(_parsed(F.col("content"), OBJECT)))
     return _as_records(texts.select("path", F.explode(objects).alias("object")), fields, read_timestamps=False)
 
 
-def json_table_records(texts: DataFrame, fields: Mapping[str, str], *, spread_over: int | None = None) -> DataFrame:
-    """One raw record for each row of each file that is a table; other files give none.
+def json_table_records(texts: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """One raw record for each row of each text that is a table; other texts give none.
 
     A table is an array of objects, `[{"id": 1}]`, or is keyed by column and then by row label,
-    `{"id": {"0": 1}}`. Declared dates may also be ISO timestamps or epoch milliseconds. One task
-    parses each text; if some are large, let all further work be `spread_over` a number of tasks.
+    `{"id": {"0": 1}}`. Texts with the same path are pieces of one table. Declared dates may also
+    be ISO timestamps or epoch milliseconds.
     """
-    is_array = F.col("content").rlike(r"^\s*+\[")
-    tables = F.filter(F.array(_parsed(f"array<{OBJECT}>")), _holds_only_objects)
-    objects = texts.where(is_array).select("path", F.explode(F.flatten(tables)).alias("object"))
-    if spread_over:
-        objects = objects.repartition(spread_over)
+    content = F.col("content")
+    objects = texts.where(_is_array(content)).select("path", F.explode(F.flatten(_by_row(content))).alias("object"))
     by_row = _as_records(objects, fields, read_timestamps=True)
-    return by_row.unionByName(_labelled_rows(texts.where(~is_array), fields))
+    return by_row.unionByName(_labelled_rows(texts.where(~_is_array(content)), fields))
+
+
+def is_table(content: Column) -> Column:
+    """Whether a text is a valid table of either shape."""
+    return F.when(_is_array(content), F.size(_by_row(content))).otherwise(F.size(_by_column(content))) > 0
+
+
+def _is_array(content: Column) -> Column:
+    return content.rlike(r"^\s*+\[")
+
+
+def _by_row(content: Column) -> Column:
+    """An array that holds the parsed text if that is an array of objects, and else nothing."""
+    return F.filter(F.array(_parsed(content, f"array<{OBJECT}>")), _holds_only_objects)
+
+
+def _by_column(content: Column) -> Column:
+    """An array that holds the parsed text if that is an object of objects, and else nothing."""
+    parsed = _parsed(content, f"map<string,{OBJECT}>")
+    return F.filter(F.array(parsed), lambda table: _holds_only_objects(F.map_values(table)))
 
 
 def _labelled_rows(texts: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    tables = F.filter(F.array(_parsed(f"map<string,{OBJECT}>")), lambda table: _holds_only_objects(F.map_values(table)))
     cells = (
-        texts.select("path", F.explode(tables).alias("table"))
+        texts.select("path", F.explode(_by_column(F.col("content"))).alias("table"))
         .select("path", F.inline(members(F.col("table"))).alias("field", "column"))
         .select("path", "field", F.inline(members(F.col("column"))).alias("label", "value"))
         .repartition("path", "label")
@@ -61,8 +77,8 @@ def _labelled_rows(texts: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     return rows.select("path", F.col("pairs.field").alias("headers"), F.col("pairs.cell").alias("cells"))
 
 
-def _parsed(data_type: str) -> Column:
-    return parse_strict(keep_number_spelling(F.col("content")), data_type)
+def _parsed(content: Column, data_type: str) -> Column:
+    return parse_strict(keep_number_spelling(content), data_type)
 
 
 def _holds_only_objects(values: Column) -> Column:

@@ -44,7 +44,8 @@ class FolderImport(StreamJob):
 
     def _import(self, listing: DataFrame, _batch: int) -> None:
         new = self.ledger.pending(Files(self.inbox, listing))
-        self.ledger.load(new, type_records(read_csv_files(new), self.fields))
+        if not (new.listing.isEmpty() and self.ledger.table.exists()):
+            self.ledger.load(new, type_records(read_csv_files(new), self.fields))
 
 
 class LinkQueue(StreamJob):

@@ -8,6 +8,7 @@ import json
 import re
 from collections import Counter
 from datetime import date
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -19,6 +20,8 @@ from stayframe.schemas import LISTING_FIELDS
 from stayframe.sources.csv_files import read_csv_files
 from stayframe.sources.downloads import download
 from stayframe.sources.folders import list_files
+from stayframe.sources.json_files import json_table_records
+from stayframe.sources.json_pieces import read_table_pieces
 from stayframe.sources.tables import read_table
 from stayframe.storage.tables import EmptyLoadError, StoredTable
 from tests import by_hand
@@ -67,6 +70,42 @@ def test_csv_records_survive_any_cut_into_blocks(spark, tmp_path_factory, record
     assert_rows(read, [("a.csv", number, header, cells) for number, cells in enumerate(records, 1)])
 
 
+def json_texts(random):
+    """Tables of both shapes with marks inside their strings, and copies damaged on purpose by one character."""
+
+    def text():
+        return "".join(random.choices('a é,"\\[]{}:\n', k=random.randrange(5)))
+
+    def value():
+        return random.choice([text(), text(), 7, None, [None, [text(), True]], {"x": text(), "y": {}}])
+
+    texts = ["[,{}]", "[{},]", "[{}, ,{}]", "[{}],[{},{}]", '{"a":{,"0":1}}', '{"a":{"0":1,}}', '{"a":{},}']
+    texts += ['{"a":[1,2]}', " " * 300 + json.dumps({"long" * 200: {"0": 1, "1": 2}})]
+    for _ in range(25):
+        rows = [{text(): value() for _ in range(3)} for _ in range(random.randrange(6))]
+        for table in (rows, {text(): row for row in rows}):
+            whole = json.dumps(table, indent=random.choice([None, 1]), ensure_ascii=False)
+            at = random.randrange(len(whole))
+            texts += [whole, whole[:at], whole[:at] + random.choice(',"[]{}') + whole[at:]]
+    return texts
+
+
+@pytest.mark.parametrize("block_bytes", [1, 7, 40])
+def test_json_tables_survive_any_cut_into_pieces(spark, tmp_path, block_bytes):
+    files = {f"{number}.json": text for number, text in enumerate(json_texts(Random(block_bytes)))}
+    pieces = read_table_pieces(list_files(spark, write_files(tmp_path, files)), block_bytes)
+
+    def cell(value):
+        return value if isinstance(value, str | None) else json.dumps(value, separators=",:", ensure_ascii=False)
+
+    def rows_of(text):
+        return [{name: cell(value) for name, value in row.items()} for row in by_hand.json_table(text)]
+
+    records = [(path, sorted(zip(*record))) for path, *record in json_table_records(pieces, {}).collect()]
+    assert_rows(records, [(path, sorted(row.items())) for path, text in files.items() for row in rows_of(text)])
+    assert pieces.count() > 1.5 * pieces.select("path").distinct().count()
+
+
 def test_a_broken_file_does_not_affect_the_others(spark, tmp_path):
     long_text = "x" * 300_000
     files = {"broken.csv": b'id\n"open\rno\x00\xff\n1\r2', "sub/good.csv": f"id,text\n1,{long_text}\n, \n"}
