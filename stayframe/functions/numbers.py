@@ -20,7 +20,8 @@ def at_least(column: str, limit: float) -> Column:
 
 def is_finite(column: Column | str) -> Column:
     """False for NaN and the infinities."""
-    return F.abs(column) < math.inf
+    value = F.col(column) if isinstance(column, str) else column
+    return (value > -math.inf) & (value < math.inf)
 
 
 def nan_to_null(column: str) -> Column:

@@ -36,13 +36,13 @@ _LARGEST_LOG = 700.0
 def _terms(*attributes: str) -> Column:
     """A home's attributes as terms such as 'room_type=own room' and 'bedrooms>=3'."""
 
-    def terms_of(name: str) -> Column:
+    def terms_of(name: str) -> list[Column]:
         if name not in STEPS:
-            return F.array(F.concat_ws("=", F.lit(name), F.lower(F.trim(F.col(name).cast("string")))))
-        reached = F.filter(F.lit(list(STEPS[name])), lambda step: is_finite(name) & (F.col(name) >= step))
-        return F.transform(reached, lambda step: F.concat(F.lit(f"{name}>="), step.cast("string")))
+            return [F.concat_ws("=", F.lit(name), F.lower(F.trim(F.col(name).cast("string"))))]
+        known = F.when(is_finite(name), F.col(name))
+        return [F.when(known >= step, f"{name}>={step}") for step in STEPS[name]]
 
-    return F.concat(*map(terms_of, attributes)).alias("terms")
+    return F.array_compact(F.array(*(term for name in attributes for term in terms_of(name)))).alias("terms")
 
 
 def _homes(listings: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from stayframe.operators import joins
 from stayframe.session import shuffle_partitions
@@ -64,17 +65,14 @@ def in_sequence(
     if n_slices <= 1:
         return _windowed(df, keys, order, totals, previous)
 
-    position = F.struct(*keys, *order)
-    cuts = _cuts(df.select(position.alias("position")), n_rows, n_slices)
-    sliced = df.withColumn("_slice", _cuts_passed(position, cuts, n_slices))
-    # One slice per task; hashing the slices would give some tasks several and others none.
-    within = _windowed(sliced.repartitionById(n_slices, "_slice"), ["_slice", *keys], order, totals, previous)
+    cuts, cut_groups = _sample_cuts(df, keys, order, n_rows, n_slices)
 
-    # Of a slice's groups, only the one that its closing cut falls into can go on in a later slice.
-    unfinished = sliced.where(F.col("_slice") < n_slices - 1)
-    for key in keys:
-        unfinished = unfinished.where(F.col(key).eqNullSafe(F.get(cuts, "_slice")[key]))
-    carried = _carried_into_slices(unfinished, keys, order, totals, previous)
+    # One slice per task; hashing the slices would give some tasks several and others none.
+    sliced = _with_slice(df, [*keys, *order], cuts).repartitionById(n_slices, "_slice")
+    within = _windowed(sliced, ["_slice", *keys], order, totals, previous)
+    # Only a group that a cut falls into can lie in more than one slice.
+    divided = _with_slice(df.where(_group_hash(*keys).isin(cut_groups)), [*keys, *order], cuts)
+    carried = _carried_into_slices(divided, keys, order, totals, previous)
     return joins.join_on(within, F.broadcast(carried), ["_slice", *keys], "left", match_nulls=True).select(
         *df.columns,
         *((F.col(name) + F.zeroifnull(f"_carried.{name}")).alias(name) for name in totals),
@@ -99,47 +97,61 @@ def _windowed(
     )
 
 
-def _cuts(positions: DataFrame, n_rows: int, n_slices: int) -> Column:
-    """A sorted array of the positions at which the slices after the first begin, taken from a sample.
+def _group_hash(*keys: Column | str) -> Column:
+    return F.xxhash64(F.lit(0), *keys)
 
-    It enters the plan as a constant, so every stage and every retried task sees the same slices.
-    """
-    fraction = min(1.0, n_slices * _SAMPLED_PER_SLICE / n_rows)
-    sample = positions.sample(fraction, seed=0).agg(F.sort_array(F.collect_list("position")).alias("sample"))
-    shares = F.transform(F.sequence(F.lit(1), F.lit(n_slices - 1)), lambda cut: cut / n_slices)
-    chosen = F.transform(shares, lambda share: F.get("sample", (share * F.size("sample")).cast("int")))
-    as_json = sample.select(F.to_json(chosen)).first()[0]
-    return F.sort_array(F.from_json(F.lit(as_json), sample.schema["sample"].dataType))
 
+def _sample_cuts(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int, n_slices: int
+) -> tuple[list[str], list[int]]:
+    """The rising positions, as JSON, at which the slices after the first begin, and the hashes of their groups."""
+    positions = df.select(*keys, *order)
+    sample = positions.sample(min(1.0, n_slices * _SAMPLED_PER_SLICE / n_rows), seed=0)
+    ordered = sample.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("sample"))
+
+    def cut(number: Column) -> Column:
+        return F.to_json(F.get("sample", (number / n_slices * F.size("sample")).cast("int")))
 
-def _cuts_passed(position: Column, cuts: Column, n_slices: int) -> Column:
-    """The number of cuts at or before a position, by binary search."""
-    steps = F.lit([2**power for power in reversed(range((n_slices - 1).bit_length()))])
+    def group_of(text: Column) -> Column:
+        return _group_hash(*(F.from_json(text, positions.schema)[key] for key in keys))
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
+    cuts = ordered.select(F.transform(F.sequence(F.lit(1), F.lit(n_slices - 1)), cut).alias("cuts"))
+    return tuple(cuts.select("cuts", F.array_distinct(F.transform("cuts", group_of))).first())
 
-    return F.aggregate(steps, F.lit(0), advance)
+
+def _with_slice(df: DataFrame, position: Sequence[str], cuts: list[str]) -> DataFrame:
+    """Add `_slice`, the number of cuts at or before each row, by a binary search in generated code.
+
+    The cuts enter the plan as constants, so every stage and every retried task sees the same slices.
+    """
+    cut_list = ArrayType(df.select(*position).schema)
+    searched = df.withColumns({"_position": F.struct(*position), "_slice": F.lit(0)})
+    for level in reversed(range(len(cuts).bit_length())):
+        step = 2**level
+        middles = F.from_json(F.lit("[" + ",".join(cuts[step - 1 :: 2 * step]) + "]"), cut_list)
+        upper_half = F.when(F.get(middles, "_slice") <= F.col("_position"), 1).otherwise(0)
+        searched = searched.withColumn("_slice", 2 * F.col("_slice") + upper_half)
+    return searched.drop("_position")
 
 
 def _carried_into_slices(
-    unfinished: DataFrame,
+    divided: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     totals: Mapping[str, Column],
     previous: Mapping[str, Column],
 ) -> DataFrame:
-    """One row per slice: the group that may have begun before it, and the state with which that group enters."""
-    summaries = unfinished.groupBy("_slice", *keys).agg(
+    """The state with which each divided group enters each of its slices: at most two rows per cut."""
+    summaries = divided.groupBy("_slice", *keys).agg(
         *(F.sum(value).alias(name) for name, value in totals.items()),
         *(F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias(name) for name, value in previous.items()),
     )
-    so_far = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     state = F.struct(
-        *(F.sum(name).over(so_far).alias(name) for name in totals),
-        *(F.last(name, ignorenulls=True).over(so_far).alias(name) for name in previous),
+        *(F.sum(name).over(earlier).alias(name) for name in totals),
+        *(F.last(name, ignorenulls=True).over(earlier).alias(name) for name in previous),
     )
-    return summaries.select((F.col("_slice") + 1).alias("_slice"), *keys, state.alias("_carried"))
+    return summaries.select("_slice", *keys, state.alias("_carried"))
 
 
 def rank_descending(df: DataFrame, value: str, name: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from collections import Counter
 from itertools import pairwise
 
-from stayframe.operators.graphs import connected_components
+import pytest
+
+from stayframe.operators import graphs
 from stayframe.plans import travellers
 from tests.helpers import assert_rows, current_reviews, grouped, rows_in
 
@@ -19,11 +21,13 @@ def test_components_through_shared_guests(spark, data_dir):
     assert_rows(travellers.traveller_components(spark, data_dir), expected)
 
 
-def test_long_chains_are_followed_to_their_ends(spark):
+@pytest.mark.parametrize("edges_per_chunk", [graphs.EDGES_PER_CHUNK, 100])
+def test_long_chains_are_followed_to_their_ends(spark, monkeypatch, edges_per_chunk):
+    monkeypatch.setattr(graphs, "EDGES_PER_CHUNK", edges_per_chunk)
     nodes = spark.range(2_001).toDF("node")
     edges = spark.range(1_999).where("id != 999").selectExpr("id", "id + 1")
     expected = [(node, node // 1_000 * 1_000, 1_000) for node in range(2_000)] + [(2_000, 2_000, 1)]
-    assert_rows(connected_components(nodes, edges), expected)
+    assert_rows(graphs.connected_components(nodes, edges), expected)
 
 
 def test_pagerank_of_moves(spark, data_dir):

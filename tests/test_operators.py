@@ -52,6 +52,24 @@ def test_a_single_huge_group_is_shared_by_the_tasks(spark):
     assert largest_share(numbered.where("n = id + 1")) < 0.2
 
 
+@pytest.mark.parametrize("n_slices", [2, 5, 37])
+@pytest.mark.parametrize(
+    "key",
+    [
+        "timestamp_micros(key)",
+        "CASE key % 5 WHEN 0 THEN double('NaN') WHEN 1 THEN -0.0D WHEN 2 THEN 0.0D WHEN 3 THEN double('inf') END",
+        "element_at(array('', 'a\"', '😀', 'Ａ'), int(key % 4 + 1))",
+    ],
+    ids=["microseconds", "doubles", "text"],
+)
+def test_sequences_hold_for_any_number_of_slices_and_type_of_key(spark, n_slices, key):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", n_slices)
+    rows = skewed(session, 900).withColumn("key", F.expr(key))
+    expected = rows.select("id", F.row_number().over(Window.partitionBy("key").orderBy("value", "id")))
+    assert_rows(ordering.in_sequence(rows, ["key"], ["value", "id"], number="n").select("id", "n"), expected.collect())
+
+
 def test_ranks_and_medians(spark):
     rows = skewed(spark, 900).dropna(subset="value").withColumn("value", F.col("value") - 2)
     ranks = rows.withColumn("rank", F.rank().over(Window.orderBy(F.desc("value"))))
@@ -83,6 +101,18 @@ def test_a_hot_join_key_is_shared_by_the_tasks(spark):
     assert largest_share(joins.balanced_join(left, right, ["key"])) < 0.25
 
 
+def test_hot_keys_match_across_integer_widths(spark):
+    left, right = skewed(spark, 300), spark.range(60).select(F.col("id").cast("int").alias("key"))
+    assert_rows(joins.balanced_join(left, right, ["key"]), left.join(right, "key").collect())
+
+
+def test_only_keys_that_outweigh_half_a_task_are_hot(spark):
+    rows = skewed(spark, 20_000)
+    ordinary, hot = joins.split_hot(rows, ["key"], joins.hot_keys(rows, ["key"]))
+    assert_rows(hot.select("key").distinct(), [(0,), (None,)])
+    assert ordinary.count() + hot.count() == 20_000
+
+
 def test_a_left_join_cannot_split_its_right_side(spark):
     rows = skewed(spark, 1)
     with pytest.raises(ValueError):
