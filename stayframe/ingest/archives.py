@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from stayframe.operators.records import type_records
 from stayframe.plans.questions import latest_reviews
 from stayframe.registry import query
 from stayframe.schemas import FIELDS
+from stayframe.session import local_frame
 from stayframe.sources.archives import unpack_archives
 from stayframe.sources.catalogue import page_links
 from stayframe.sources.downloads import download
@@ -45,7 +46,7 @@ def download_catalogue(spark: SparkSession, urls: Sequence[str], data_dir: str,
     """
     pages = stored_table(spark, data_dir, "catalogue_pages")
     archives = stored_table(spark, data_dir, "archive_files")
-    fetched = download(spark.createDataFrame([(url,) for url in urls], "url string"), **options)
+    fetched = download(local_frame(spark, [(url,) for url in urls], "url string"), **options)
     now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
     html = F.make_valid_utf8(F.col("body").cast("string"))
     pages.insert(fetched.select("url", now.alias("fetched_at"), html.alias("html")), id_column="page_id")
@@ -91,7 +92,8 @@ def load_archives(archives: DataFrame, data_dir: str, tables: Mapping[str, Mappi
         records = unpacked.where((F.col("kind") == kind) & F.col("cells").isNotNull()).drop("kind")
         stored_table(spark, data_dir, kind).insert(type_records(records, fields))
     corrupt = archives.join(unpacked.where(F.col("cells").isNull()), key, "left_semi")
-    stored_table(spark, data_dir, "corrupt_archives").append(corrupt)
+    quarantine = stored_table(spark, data_dir, "corrupt_archives")
+    quarantine.append(corrupt.join(quarantine.read(), key, "left_anti") if quarantine.exists() else corrupt)
 
     counts = unpacked.groupBy(*key).agg(F.count("cells").alias("n_records"))
     status = (
@@ -109,18 +111,28 @@ def load_catalogue(
 ) -> None:
     """Load every archive that the pages link to, once, into a data folder's tables.
 
+    Archives whose rows are there already are passed over, so the job can be stopped and run again.
     The folder also gets the `manifest` of links, and the `failed_links` that were missing or corrupt.
     """
     spark = pages.sparkSession
     stored_manifest = stored_table(spark, data_dir, "manifest")
     stored_manifest.replace(archive_links(pages).select("url", "kind", "path").distinct())
-    manifest = stored_manifest.read()
-    outcomes = load_archives(archives.join(manifest, "url").select("url", "kind", "body"), data_dir, tables)
-    links = manifest.join(outcomes, ["url", "kind"], "left").fillna({"status": "missing"})
+    pending = materialize_as_table(_not_loaded(stored_manifest.read(), data_dir, tables))
+    outcomes = load_archives(archives.join(pending, "url").select("url", "kind", "body"), data_dir, tables)
+    links = pending.join(outcomes, ["url", "kind"], "left").fillna({"status": "missing"})
     failed = links.where(F.col("status").isin("missing", "corrupt")).select("url", "kind", "status")
     stored_table(spark, data_dir, "failed_links").replace(failed)
 
 
+def _not_loaded(links: DataFrame, data_dir: str, kinds: Iterable[str]) -> DataFrame:
+    for kind in kinds:
+        table = stored_table(links.sparkSession, data_dir, kind)
+        if table.exists() and "url" in table.read().columns:
+            loaded = table.read().select("url", F.lit(kind).alias("kind")).distinct()
+            links = links.join(loaded, ["url", "kind"], "left_anti")
+    return links
+
+
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "catalogue_pages")
 

@@ -71,6 +71,12 @@ def raw_cells(spark: SparkSession, folder: str) -> DataFrame:
     return explode_cells(records).where(F.col("cell") != "").select("path", "record_no", "position", "field", "cell")
 
 
+def stage_records(folder: str, table: StoredTable, *, recursive: bool = False) -> None:
+    """Append the records of a folder's CSV files untyped, to be profiled and validated before they are loaded."""
+    records = read_csv_files(list_files(table.spark, folder, recursive=recursive).ending(".csv"))
+    table.insert(records.withColumnRenamed("path", "source_file"), id_column="record_id", require_rows=True)
+
+
 def import_documents(folder: str, table: StoredTable) -> None:
     """Store each JSON file of a folder tree whole, as a variant that is null for an invalid file."""
     table.append(json_documents(read_texts(list_files(table.spark, folder, recursive=True).ending(".json"))))

@@ -47,7 +47,7 @@ class ResumableLoad:
         self.table = table
         self.kind = kind
         self.files_per_step = files_per_step
-        self.ledger = FileLedger(table, f"{table.folder.root}/ledger")
+        self.ledger = FileLedger(table, f"{table.folder.root}.ledger")
 
     def run(self, folder: str, numbers: Iterable[int] | None = None) -> int:
         """Load the folder's unfinished files, and return their number."""

@@ -15,6 +15,7 @@ from stayframe.operators.ordering import rank_descending
 from stayframe.plans.questions import CITY
 from stayframe.plans.views import read_listings, read_reviews
 from stayframe.registry import query
+from stayframe.session import local_frame
 from stayframe.storage.layouts import Layouts
 from stayframe.storage.tables import StoredTable
 from stayframe.storage.warehouse import Warehouse
@@ -72,7 +73,7 @@ def exercise_table(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFram
     }
     steps = ["exists", "open", "create", "append", "create", "exists", "open", "drop", "drop"]
     observed = [(number, step, actions[step](), warehouse.count(name)) for number, step in enumerate(steps, 1)]
-    return warehouse.spark.createDataFrame(observed, "step_no int, action string, ok boolean, n_rows bigint")
+    return local_frame(warehouse.spark, observed, "step_no int, action string, ok boolean, n_rows bigint")
 
 
 def _scratch_warehouse(spark: SparkSession) -> Warehouse:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 import re
 import time
-from collections.abc import Callable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
+from functools import cache, partial
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +22,7 @@ from stayframe.operators.documents import union_by_name
 from stayframe.plans import questions
 from stayframe.plans.timings import INDEXED_SUFFIX, PLATFORMS, summarise_runs
 from stayframe.registry import query
-from stayframe.session import in_parallel
+from stayframe.session import in_parallel, local_frame
 from stayframe.sources.tables import has_table, read_table, stored_table
 from stayframe.storage.exports import Reports, export_csv
 from stayframe.storage.layouts import Layouts
@@ -38,13 +41,14 @@ class EmptyTargetError(RuntimeError):
 
 @dataclass(frozen=True)
 class Question:
-    """A query of some tables, the SQL aggregate that sums up its rows, and how a row is printed."""
+    """A query of some tables, the SQL aggregate that sums up its rows, and how the rows are printed."""
 
     name: str
     tables: Sequence[str]
     ask: Callable[..., DataFrame]
     answer: str
     template: str
+    order: Sequence[str] = ()
 
     def line(self) -> Column:
         """The template with each {column} filled in."""
@@ -68,6 +72,7 @@ QUESTIONS = (
         questions.most_reviewed,
         "max(number_of_reviews)",
         "{rank}. Listing #{id} ({property_type} in {city}, {state}) has {number_of_reviews} reviews.",
+        order=["rank"],
     ),
     Question(
         "Query 3",
@@ -89,49 +94,80 @@ QUESTIONS = (
         questions.latest_reviews,
         "count(*)",
         "Listing #{id} of {host_name}, by {reviewer_name} on {review_date}: {comments}",
+        order=["id"],
+    ),
+    Question(
+        "Query 7",
+        _BOTH,
+        questions.top_traveller_stays,
+        "count(*)",
+        "{seq}. {traveller} on {date} in {location}",
+        order=["seq"],
     ),
-    Question("Query 7", _BOTH, questions.top_traveller_stays, "count(*)", "{seq}. {traveller} on {date} in {location}"),
 )
 
 
 class Target:
-    """One platform's copy of the tables, in a catalog namespace at the platform's storage location."""
+    """One platform's copy of the tables: a data folder on its storage, filled by the suite or by any import."""
 
     def __init__(self, spark: SparkSession, name: str, location: str):
+        self.spark = spark
         self.name = name
-        if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-            # This catalog forgets its tables with the session, and refuses to take over their files later.
-            location = f"{location}/{spark.sparkContext.applicationId}"
-        digest = hashlib.sha256(str(location).encode()).hexdigest()[:12]
-        self.warehouse = Warehouse(spark, re.sub(r"\W", "_", f"stays_{name}_{digest}", flags=re.ASCII), location)
+        self.location = location
+        self._stored = cache(partial(stored_table, spark, location))
+
+    def has(self, table: str) -> bool:
+        """Whether the table is there."""
+        return has_table(self.spark, self.location, table)
+
+    def open(self, table: str) -> DataFrame:
+        """The table's rows."""
+        return read_table(self.spark, self.location, table)
 
     def store(self, table: str, rows: DataFrame) -> None:
-        """Store a table, unless the target has it already."""
-        if not self.warehouse.exists(table):
-            self.warehouse.append(table, rows)
+        """Store a table, in place of any earlier copy."""
+        self._stored(table).replace(rows)
 
     def check(self) -> None:
         """Fail if the listings table is there but empty."""
-        listings = self.warehouse.open("listings")
-        if listings is not None and listings.isEmpty():
+        if self.has("listings") and self.open("listings").isEmpty():
             raise EmptyTargetError(f"The target {self.name} has no listings.")
 
-    def arranged(self, table: str) -> DataFrame:
-        """The table as read from its join layout, which is created if need be."""
-        layouts = Layouts(self.warehouse, table)
-        layouts.create_for_join(JOIN_KEYS[table])
-        return union_by_name(layouts.read_for_join(JOIN_KEYS[table]))
+    @contextmanager
+    def arranged(self) -> Iterator[dict[str, DataFrame]]:
+        """Both tables as read from join layouts, which last for the length of the block."""
+        warehouse = Warehouse(self.spark, f"layouts_{uuid.uuid4().hex}", f"{self.location}/layouts")
+        layouts = {table: Layouts(warehouse, table) for table in JOIN_KEYS}
+        try:
+            for table, key in JOIN_KEYS.items():
+                layouts[table].create_for_join(key, self.open(table))
+            yield {table: union_by_name(layouts[table].read_for_join(key)) for table, key in JOIN_KEYS.items()}
+        finally:
+            for of_table in layouts.values():
+                of_table.drop_all()
 
     def drop_tables(self) -> None:
-        """Drop both tables and their layouts."""
+        """Drop both tables."""
         for table in JOIN_KEYS:
-            Layouts(self.warehouse, table).drop_all()
-            self.warehouse.drop(table)
+            self._stored(table).drop()
+
+
+class _Trial(NamedTuple):
+    """A question as asked of one target: its rows, and the start and end of each repetition."""
+
+    target: str
+    name: str
+    question: Question
+    rows: DataFrame
+    spans: list[tuple[datetime, datetime]]
 
 
 def suite_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Those of the listings and the reviews that a data folder has."""
-    return {name: read_table(spark, data_dir, name) for name in JOIN_KEYS if has_table(spark, data_dir, name)}
+    """Those of the listings and the reviews that a data folder has, which must be at least one."""
+    tables = {name: read_table(spark, data_dir, name) for name in JOIN_KEYS if has_table(spark, data_dir, name)}
+    if not tables:
+        raise FileNotFoundError(f"{data_dir} has neither listings nor reviews")
+    return tables
 
 
 def run_suite(
@@ -141,53 +177,69 @@ def run_suite(
     tables: Mapping[str, DataFrame] | None = None,
     *,
     repetitions: int = 1,
+    join_repetitions: int | None = None,
     with_layouts: bool = False,
     drop_tables: bool = False,
 ) -> DataFrame:
     """Run the questions on every target, and return each one's `answer` and `benchmark_milliseconds`.
 
-    `locations` maps target names to their storage, and `tables` are stored on each target that
-    lacks them. Questions whose table is absent are skipped. `with_layouts` also times the joins on
-    bucketed copies. Under `output` go `reports/` and the CSV `results/`, replacing the last run's,
-    and every repetition is added to the table `timing_samples`.
+    `locations` maps target names to their data folders. Any `tables` are first stored on each;
+    without them the targets are asked as they are, and questions whose table is absent are skipped.
+    The slower joins may get their own number of `join_repetitions`, and `with_layouts` also times
+    them on bucketed copies. Under `output` go `reports/` and the CSV `results/`, replacing the last
+    run's, and every repetition is added to the table `timing_samples`.
     """
+    times_to_ask = {_LISTINGS: repetitions, _BOTH: repetitions if join_repetitions is None else join_repetitions}
+    if min(times_to_ask.values()) < 1:
+        raise ValueError("A question has to be asked at least once.")
+
     targets = [Target(spark, name, location) for name, location in locations.items()]
     in_parallel(spark, Target.store, [(target, *table) for target, table in product(targets, (tables or {}).items())])
     for target in targets:
         target.check()
 
-    samples, reports = [], []
-    for target, question in product(targets, QUESTIONS):
-        if not all(map(target.warehouse.exists, question.tables)):
-            _log.warning("Skipping %s on %s: a table is absent.", question.name, target.name)
-            continue
-        variants = {question.name: target.warehouse.open}
-        if with_layouts and question.tables == _BOTH:
-            variants[question.name + INDEXED_SUFFIX] = target.arranged
-        for name, open_table in variants.items():
-            rows, times = _timed(question, [open_table(table) for table in question.tables], repetitions)
-            answer = rows.agg(F.expr(question.answer).cast("double")).first()[0]
-            samples += [(name, target.name, rep, *span, answer) for rep, span in enumerate(times, 1)]
-            reports.append((target.name, name, rows.select(question.line())))
-
-    in_parallel(spark, Reports(spark, f"{output}/reports").write, reports)
-    outcome = _record(spark.createDataFrame(samples, _SAMPLE).coalesce(1), output)
+    # One at a time, so that no question's time includes waiting for another.
+    trials = [trial for target in targets for trial in _trials(target, times_to_ask, with_layouts)]
+    answers = in_parallel(spark, _report, [(trial, Reports(spark, f"{output}/reports")) for trial in trials])
+    samples = [
+        (trial.name, trial.target, rep, *span, answer)
+        for trial, answer in zip(trials, answers)
+        for rep, span in enumerate(trial.spans, 1)
+    ]
+    outcome = _record(local_frame(spark, samples, _SAMPLE).coalesce(1), output)
     if drop_tables:
         for target in targets:
             target.drop_tables()
     return outcome
 
 
-def _timed(question: Question, tables: list[DataFrame], repetitions: int) -> tuple[DataFrame, list[tuple]]:
-    """The question's rows, and the start and end of each time that they were computed in full."""
-    if repetitions < 1:
-        raise ValueError("A question has to be asked at least once.")
-    times = []
-    for _ in range(repetitions):
-        started_at, clock = datetime.now(timezone.utc).replace(tzinfo=None), time.perf_counter()
-        rows = materialize(question.ask(*tables))
-        times.append((started_at, started_at + timedelta(seconds=time.perf_counter() - clock)))
-    return rows, times
+def _trials(target: Target, times_to_ask: Mapping[Sequence[str], int], with_layouts: bool) -> list[_Trial]:
+    def ask(question: Question, tables: Mapping[str, DataFrame], suffix: str = "") -> _Trial:
+        spans = []
+        for _ in range(times_to_ask[question.tables]):
+            started_at, clock = datetime.now(timezone.utc).replace(tzinfo=None), time.perf_counter()
+            rows = materialize(question.ask(*(tables[name] for name in question.tables)))
+            spans.append((started_at, started_at + timedelta(seconds=time.perf_counter() - clock)))
+        return _Trial(target.name, question.name + suffix, question, rows, spans)
+
+    trials, present = [], {table: target.open(table) for table in JOIN_KEYS if target.has(table)}
+    for question in QUESTIONS:
+        if present.keys() >= set(question.tables):
+            trials.append(ask(question, present))
+        else:
+            _log.warning("Skipping %s on %s: a table is absent.", question.name, target.name)
+    if with_layouts and present.keys() == JOIN_KEYS.keys():
+        with target.arranged() as arranged:
+            trials += [ask(question, arranged, INDEXED_SUFFIX) for question in QUESTIONS if question.tables == _BOTH]
+    return trials
+
+
+def _report(trial: _Trial, reports: Reports) -> float | None:
+    """Write the trial's rows as its report, and return its answer."""
+    question = trial.question
+    ordered = trial.rows.orderBy(*question.order) if question.order else trial.rows
+    reports.write(trial.target, trial.name, ordered.select(question.line()))
+    return trial.rows.agg(F.expr(question.answer).cast("double")).first()[0]
 
 
 def _record(measured: DataFrame, output: str) -> DataFrame:

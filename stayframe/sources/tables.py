@@ -7,7 +7,7 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stayframe.storage.folders import exists, file_version, is_folder
+from stayframe.storage.folders import exists, file_version, is_folder, is_versioned
 from stayframe.storage.tables import StoredTable
 
 
@@ -17,20 +17,23 @@ def _location(data_dir: str, name: str) -> str:
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether a data folder has such a table."""
-    return exists(spark, _location(data_dir, name))
+    location = _location(data_dir, name)
+    return StoredTable(spark, location).exists() if is_versioned(spark, location) else exists(spark, location)
 
 
 def stored_table(spark: SparkSession, data_dir: str, name: str) -> StoredTable:
-    """A table of a data folder, to write to."""
-    return StoredTable(spark, _location(data_dir, name))
+    """A table of a data folder, to write to. Plain Parquet is refused, because a write would hide its rows."""
+    location = _location(data_dir, name)
+    if exists(spark, location) and not is_versioned(spark, location):
+        raise FileExistsError(f"{location} is plain Parquet, which can be read but not written to")
+    return StoredTable(spark, location)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a data folder, whether it is plain Parquet or was stored by this library."""
     location = _location(data_dir, name)
     if is_folder(spark, location):
-        stored = StoredTable(spark, location)
-        return stored.read() if stored.exists() else spark.read.parquet(location)
+        return StoredTable(spark, location).read() if is_versioned(spark, location) else spark.read.parquet(location)
     if not exists(spark, location):
         raise FileNotFoundError(f"There is no table {name} in {data_dir}")
     return spark.read.schema(_file_schema(spark, location, file_version(spark, location))).parquet(location)

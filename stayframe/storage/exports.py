@@ -32,7 +32,12 @@ def latest_export(spark: SparkSession, location: str) -> str:
 
 
 def export_csv(rows: DataFrame, location: str) -> str:
-    """Write UTF-8 CSV with a header in every file, dates as yyyy-MM-dd and nulls as empty cells."""
+    """Write UTF-8 CSV with a header in every file, dates as yyyy-MM-dd and nulls as empty cells.
+
+    Arrays, maps and structs are written as JSON.
+    """
+    nested = [name for name, data_type in rows.dtypes if data_type.startswith(("array", "map", "struct"))]
+    rows = rows.withColumns({name: F.to_json(name) for name in nested})
     with VersionedFolder(rows.sparkSession, location).publish() as folder:
         rows.write.options(**_RFC_4180, **_MICROSECONDS).csv(folder, emptyValue="")
     return folder

@@ -8,14 +8,15 @@ load behind. Here each write goes to a new subfolder, and an empty marker file t
     reviews/_published/000001-full-5be1c0de
     reviews/_published/000002-more-0ddba115
 
-Any number of readers may work beside one writer.
+A marker of the kind 'gone' withdraws everything before it. Any number of readers may work beside one writer.
 """
 
 from __future__ import annotations
 
+import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 from typing import NamedTuple
 
@@ -23,11 +24,15 @@ from pyspark.sql import SparkSession
 
 _MARKERS = "_published"
 _LABEL = r"[\w-]*"
-_MARKER = re.compile(rf"/{_MARKERS}/((\d+)-(full|more)-[0-9a-f]{{8}}-?({_LABEL}))")
+_MARKER = re.compile(rf"/{_MARKERS}/((\d+)-(full|more|gone)-[0-9a-f]{{8}}-?({_LABEL}))")
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
 
 
 def _locate(spark: SparkSession, location: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
+    path = _java_class(spark, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -76,11 +81,40 @@ def read_note(spark: SparkSession, location: str) -> str:
         return stream.readAllBytes().decode()
 
 
+def total_bytes(spark: SparkSession, location: str) -> int:
+    """The size of all files under a location."""
+    file_system, path = _locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+class OwnFolders:
+    """Names new folders, and removes none but those. The library deletes no folder in any other way."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._made: set[str] = set()
+
+    def new(self, before: str, after: str = "") -> str:
+        """An unused location, with eight random hex digits between two texts."""
+        location = f"{before}{uuid.uuid4().hex[:8]}{after}"
+        if exists(self.spark, location):
+            raise FileExistsError(location)
+        self._made.add(location)
+        return location
+
+    def remove(self, locations: Iterable[str]) -> None:
+        """Delete those of the folders that this object named."""
+        for own in self._made.intersection(locations):
+            file_system, path = _locate(self.spark, own)
+            file_system.delete(path, True)
+            self._made.remove(own)
+
+
 class Part(NamedTuple):
     """One published write. Its `label` lets a job recognise work that it has already stored."""
 
     number: int
-    is_full: bool
+    kind: str
     label: str
     path: str
 
@@ -95,30 +129,22 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = qualify(spark, root)
-        self._own: set[str] = set()
+        self._own = OwnFolders(spark)
 
     def published(self) -> list[Part]:
-        """Every part that was ever published, oldest first."""
-        file_system, markers = _locate(self.spark, f"{self.root}/{_MARKERS}")
-        if not file_system.isDirectory(markers):
-            return []
-        # One string for the whole listing, instead of several calls into the JVM for each marker.
-        jvm = self.spark._jvm
-        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(markers))
-        return sorted(
-            Part(int(number), kind == "full", label, f"{self.root}/{name}")
-            for name, number, kind, label in _MARKER.findall(jvm.org.apache.commons.lang3.ArrayUtils.toString(paths))
-        )
+        """Every part that was published and not withdrawn, oldest first."""
+        parts = self._history()
+        return [part for part in parts[_last_of(parts, "gone") :] if part.kind != "gone"]
 
     def current(self) -> list[Part]:
         """The parts that make up the content now: the last full one and all after it."""
         parts = self.published()
-        return parts[_last_full(parts) :]
+        return parts[_last_of(parts, "full") :]
 
     def superseded(self) -> list[str]:
         """The folders that readers no longer need, for a retention job to remove."""
-        parts = self.published()
-        return [part.path for part in parts[: _last_full(parts)] if is_folder(self.spark, part.path)]
+        parts = self._history()
+        return [part.path for part in parts[: _last_of(parts, "full", "gone")] if is_folder(self.spark, part.path)]
 
     def latest(self) -> str:
         """The folder of the newest part."""
@@ -128,7 +154,7 @@ class VersionedFolder:
         return parts[-1].path
 
     def holds(self, label: str) -> bool:
-        """Whether a part with this label was ever published."""
+        """Whether a part with this label was published."""
         return any(part.label == label for part in self.published())
 
     @contextmanager
@@ -136,22 +162,45 @@ class VersionedFolder:
         """Yield a new folder to write to, and publish it if the block ends without an error."""
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"A label holds only letters, digits, '_' and '-': {label!r}")
-        parts = self.published()
-        number = parts[-1].number + 1 if parts else 1
-        name = f"{number:06d}-{'full' if full else 'more'}-{uuid.uuid4().hex[:8]}" + (f"-{label}" if label else "")
-        yield f"{self.root}/{name}"
-        write_note(self.spark, f"{self.root}/{_MARKERS}/{name}", "")
-        self._own.add(f"{self.root}/{name}")
+        parts = self._history()
+        path = self._next_part(parts, "full" if full else "more", label)
+        yield path
+        self._mark(path)
         if full:
             # The content that was current until now stays, for readers that are still on it.
-            self._clear_own(parts[: _last_full(parts)])
+            self._own.remove(part.path for part in parts[: _last_of(parts, "full")])
 
-    def _clear_own(self, parts: list[Part]) -> None:
-        for own in self._own & {part.path for part in parts}:
-            file_system, path = _locate(self.spark, own)
-            file_system.delete(path, True)
-            self._own.remove(own)
+    def withdraw(self) -> None:
+        """Make the folder read as if nothing had been published."""
+        parts = self._history()
+        self._mark(self._next_part(parts, "gone"))
+        self._own.remove(part.path for part in parts)
+
+    def _next_part(self, parts: list[Part], kind: str, label: str = "") -> str:
+        make_folder(self.spark, f"{self.root}/{_MARKERS}")
+        number = parts[-1].number + 1 if parts else 1
+        return self._own.new(f"{self.root}/{number:06d}-{kind}-", f"-{label}" if label else "")
+
+    def _mark(self, path: str) -> None:
+        write_note(self.spark, f"{self.root}/{_MARKERS}/{posixpath.basename(path)}", "")
+
+    def _history(self) -> list[Part]:
+        file_system, markers = _locate(self.spark, f"{self.root}/{_MARKERS}")
+        if not file_system.isDirectory(markers):
+            return []
+        # One string for the whole listing, instead of several calls into the JVM for each marker.
+        paths = _java_class(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(markers))
+        listing = _java_class(self.spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(
+            Part(int(number), kind, label, f"{self.root}/{name}")
+            for name, number, kind, label in _MARKER.findall(listing)
+        )
+
+
+def is_versioned(spark: SparkSession, location: str) -> bool:
+    """Whether a `VersionedFolder` has ever begun a write at the location."""
+    return is_folder(spark, f"{location}/{_MARKERS}")
 
 
-def _last_full(parts: list[Part]) -> int:
-    return max((index for index, part in enumerate(parts) if part.is_full), default=0)
+def _last_of(parts: list[Part], *kinds: str) -> int:
+    return max((index for index, part in enumerate(parts) if part.kind in kinds), default=0)

@@ -57,8 +57,8 @@ class Layouts:
         if hot:
             rows, overflow = joins.split_hot(rows, [key], hot)
             self.warehouse.append(self._name(_OVERFLOW, key), overflow)
-        writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
-        writer.saveAsTable(self.warehouse.full_name(self._name(JOIN, key)), format="parquet")
+        bucketed = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        self.warehouse.save(self._name(JOIN, key), bucketed)
         return True
 
     def create_for_ranking(self, column: str, rows: DataFrame | None = None, tie: str = "row_id") -> bool:

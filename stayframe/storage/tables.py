@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stayframe.storage.folders import VersionedFolder, read_note, write_note
+from stayframe.storage.folders import VersionedFolder, read_note, total_bytes, write_note
 
 _SCHEMA_FILE = "_schema.json"
+_SHARE_WORTH_COMPACTING = 0.25
+_MOST_PARTS = 512
 
 
 class EmptyLoadError(ValueError):
@@ -51,6 +54,13 @@ class StoredTable:
         new_id = F.monotonically_increasing_id() + self._last_id(id_column) + 1
         self._write(rows.select(new_id.alias(id_column), "*"), label, full=False, require_rows=require_rows)
 
+    def drop(self) -> bool:
+        """Make the table absent; false if it was. Files of earlier runs stay, and count as superseded."""
+        existed = self.exists()
+        if existed:
+            self.folder.withdraw()
+        return existed
+
     def _write(self, rows: DataFrame, label: str, *, full: bool, require_rows: bool = False) -> None:
         if label and self.folder.holds(label):
             return
@@ -89,7 +99,8 @@ class MergedTable:
 
     `combine` reduces any mix of old and new rows to the rows that count, whatever their order or
     grouping; keeping each key's latest row is the usual case. A merge stores only its own rows,
-    reads combine what is stored, and every `compact_every` merges the outcome is stored whole.
+    and reads combine what is stored. Every `compact_every` merges the outcome is stored whole, unless
+    the changes are still so small beside the table that rewriting it would dwarf them.
     """
 
     def __init__(
@@ -111,9 +122,16 @@ class MergedTable:
     def merge(self, changes: DataFrame, label: str = "") -> None:
         """Merge in new rows. A merge under a `label` already used is skipped."""
         self.stored.append(self.combine(changes), label)
-        if len(self.stored.folder.current()) > self.compact_every:
+        if self._is_due():
             self.compact()
 
     def compact(self) -> None:
         """Store the rows that count as the whole table."""
         self.stored.replace(self.read())
+
+    def _is_due(self) -> bool:
+        base, *changes = (part.path for part in self.stored.folder.current())
+        if not changes or len(changes) % self.compact_every:
+            return False
+        size = partial(total_bytes, self.stored.spark)
+        return len(changes) >= _MOST_PARTS or sum(map(size, changes)) >= size(base) * _SHARE_WORTH_COMPACTING

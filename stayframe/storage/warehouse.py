@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from stayframe.storage.folders import qualify
+from stayframe.storage.folders import OwnFolders, qualify
 
 _NAME = re.compile(r"\w+", re.ASCII)
 
@@ -19,7 +19,7 @@ def _is_valid(name: str) -> bool:
 
 
 class Warehouse:
-    """A catalog namespace of managed Parquet tables, created at `location` if it is new.
+    """A catalog namespace of external Parquet tables, whose files are kept under `location`.
 
     A name that no table can have, such as '', counts as absent. A name of None is an error.
     """
@@ -29,7 +29,10 @@ class Warehouse:
             raise ValueError(f"Not a valid namespace: {namespace!r}")
         self.spark = spark
         self.namespace = namespace
-        literal = qualify(spark, location).replace("\\", "\\\\").replace("'", "\\'")
+        self.location = qualify(spark, location)
+        self._own = OwnFolders(spark)
+        self._folder_of: dict[str, str] = {}
+        literal = self.location.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION '{literal}'")
 
     def full_name(self, name: str) -> str:
@@ -60,19 +63,34 @@ class Warehouse:
         """Create an empty table. False, with nothing changed, if the name is taken or invalid."""
         if not _is_valid(name) or self.exists(name):
             return False
-        self.spark.catalog.createTable(self.full_name(name), source="parquet", schema=schema)
+        self.spark.catalog.createTable(self.full_name(name), self._new_folder(name), "parquet", schema)
         return True
 
     def append(self, name: str, rows: DataFrame) -> bool:
         """Add rows, creating the table if needed. False if the name is invalid."""
         if not _is_valid(name):
             return False
-        rows.write.saveAsTable(self.full_name(name), format="parquet", mode="append")
+        if self.exists(name):
+            rows.write.saveAsTable(self.full_name(name), format="parquet", mode="append")
+        else:
+            self.save(name, rows.write)
         return True
 
+    def save(self, name: str, writer: DataFrameWriter) -> None:
+        """Create a table from a writer, which may ask for buckets. The name must be free."""
+        writer.saveAsTable(self.full_name(name), format="parquet", path=self._new_folder(name))
+
     def drop(self, name: str) -> bool:
-        """Have the catalog drop the table. False if it is absent."""
+        """Take the table out of the catalog; false if it is absent. Its files go only if this object made it."""
         if not self.exists(name):
             return False
+        if self.spark.catalog.getTable(self.full_name(name)).tableType != "EXTERNAL":
+            raise ValueError(f"Dropping {name} would delete files that another job wrote.")
         self.spark.sql(f"DROP TABLE {self.full_name(name)}")
+        if name.lower() in self._folder_of:
+            self._own.remove([self._folder_of.pop(name.lower())])
         return True
+
+    def _new_folder(self, name: str) -> str:
+        self._folder_of[name.lower()] = self._own.new(f"{self.location}/{name}-")
+        return self._folder_of[name.lower()]

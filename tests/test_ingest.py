@@ -264,7 +264,8 @@ def test_a_catalogue_is_downloaded_once_and_loaded_with_its_failures(spark, tmp_
     pages, files = (read_table(spark, str(tmp_path), name) for name in ("catalogue_pages", "archive_files"))
     assert (pages.select("page_id").distinct().count(), files.count()) == (2, 2)
 
-    archives.load_catalogue(pages, files, str(tmp_path))
+    for _ in range(2):
+        archives.load_catalogue(pages, files, str(tmp_path))
     assert_rows(read_table(spark, str(tmp_path), "listings").select("url", "id", "extra.permit"), [(good, 1, "P-7")])
     assert_rows(read_table(spark, str(tmp_path), "corrupt_archives").select("url", "body"), [(corrupt, b"not gzip")])
     failed = [(corrupt, "reviews", "corrupt"), (dead, "listings", "missing")]

@@ -13,6 +13,7 @@ from stayframe.plans import maintenance, timings
 from stayframe.plans.exports import write_stay_reports
 from stayframe.plans.history import CurrentListings
 from stayframe.plans.views import read_listings, read_reviews
+from stayframe.sources.tables import has_table, read_table, stored_table
 from stayframe.storage import exports
 from stayframe.storage.layouts import JOIN, RANKING, Layouts
 from stayframe.storage.tables import MergedTable, StoredTable
@@ -71,6 +72,34 @@ def test_only_a_writers_own_old_parts_are_cleared(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_dropped_table_is_absent_and_starts_afresh(spark, tmp_path):
+    stored_table(spark, str(tmp_path), "stays").append(spark.range(1), "monday")
+    table = stored_table(spark, str(tmp_path), "stays")
+    table.append(spark.range(2))
+    earlier, own = table.folder.published()
+    assert [table.drop(), table.drop(), has_table(spark, str(tmp_path), "stays")] == [True, False, False]
+    assert table.folder.superseded() == [earlier.path] and not local(own.path).exists()
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, str(tmp_path), "stays")
+
+    table.append(spark.range(1).select(F.lit("new").alias("id")), "monday")
+    assert_rows(read_table(spark, str(tmp_path), "stays"), [("new",)])
+
+
+def test_plain_parquet_is_read_but_never_written_over(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "stays.parquet"))
+    with pytest.raises(FileExistsError):
+        stored_table(spark, str(tmp_path), "stays")
+    assert read_table(spark, str(tmp_path), "stays").count() == 3
+
+
+def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), lambda rows: rows.distinct(), compact_every=2)
+    for size in (50_000, 1, 2):
+        table.merge(spark.range(size))
+    assert (len(table.stored.folder.current()), table.read().count()) == (3, 50_000)
+
+
 def test_compaction_keeps_the_rows_and_the_labels(spark, tmp_path):
     table = MergedTable(
         spark, str(tmp_path), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), compact_every=2
@@ -109,6 +138,19 @@ def test_an_empty_name_is_absent_and_none_is_an_error(spark, warehouse):
             action(None)
 
 
+def test_dropping_a_named_table_deletes_only_files_of_the_same_run(spark, warehouse):
+    earlier_run = Warehouse(spark, warehouse.namespace, warehouse.location)
+    earlier_run.append("theirs", spark.range(3))
+    warehouse.append("ours", spark.range(3))
+    spark.range(3).write.saveAsTable(warehouse.full_name("managed"))
+
+    assert warehouse.drop("theirs") and warehouse.drop("ours")
+    with pytest.raises(ValueError):
+        warehouse.drop("managed")
+    assert warehouse.names() == ["managed"]
+    assert sorted(path.name.split("-")[0] for path in local(warehouse.location).iterdir()) == ["managed", "theirs"]
+
+
 def test_a_table_in_use_is_not_exercised(spark, warehouse):
     warehouse.append("precious", spark.range(3))
     with pytest.raises(ValueError):

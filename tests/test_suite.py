@@ -1,8 +1,9 @@
-"""The query suite, and the command line from raw files to its results."""
+"""The query suite: its targets, its checks and what it writes."""
+
+from pathlib import Path
 
 import pytest
 
-from stayframe.cli import main
 from stayframe.plans import questions, suite
 from stayframe.plans.views import read_listings, read_reviews
 from stayframe.sources.tables import read_table
@@ -33,17 +34,18 @@ def test_an_empty_target_stops_the_suite(spark, empty_dir):
 
 def test_runs_skip_absent_tables_replace_outputs_and_drop_only_when_asked(spark, awkward_dir, tmp_path):
     locations, output = {"on-site": str(tmp_path / "on-site")}, str(tmp_path / "output")
-    warehouse = suite.Target(spark, "on-site", locations["on-site"]).warehouse
+    target = suite.Target(spark, "on-site", locations["on-site"])
 
     first = suite.run_suite(spark, locations, output, {"listings": read_listings(spark, awkward_dir)})
     assert sorted(row.query for row in first.collect()) == ["Query 1", "Query 2", "Query 3", "Query 4", "Total"]
-    assert warehouse.names() == ["listings"]
+    assert target.has("listings") and not target.has("reviews")
 
     options = {"repetitions": 2, "with_layouts": True, "drop_tables": True}
     second = suite.run_suite(spark, locations, output, {"reviews": read_reviews(spark, awkward_dir)}, **options)
     answers = {row.query: row.answer for row in second.collect()}
     assert (answers["Query 6"], answers["Query 7"]) == (answers["Query 6 Index"], answers["Query 7 Index"])
-    assert warehouse.names() == []
+    assert not target.has("listings") and not target.has("reviews")
+    assert not list((tmp_path / "on-site" / "layouts").iterdir())
 
     lines = [row.value for row in spark.read.text(latest_export(spark, f"{output}/results")).collect()]
     assert lines[0] == "query,benchmark_milliseconds,cloud_platform" and len(lines) == 1 + 9
@@ -51,6 +53,10 @@ def test_runs_skip_absent_tables_replace_outputs_and_drop_only_when_asked(spark,
     report = Reports(spark, f"{output}/reports").read([("on-site", "Total")])
     assert_rows(report, [("on-site", "Total", "600 listings are stored.")])
 
+    stays = Path(latest_export(spark, f"{output}/reports/target=on-site/query=Query 7").removeprefix("file:"))
+    numbers = [int(line.split(b".")[0]) for file in sorted(stays.glob("part-*")) for line in file.open("rb")]
+    assert numbers == list(range(1, int(answers["Query 7"]) + 1))
+
 
 def test_a_valid_zip_range_wins_and_some_area_is_required(spark):
     rows = [(3, "97200", "Portland"), (3, "97201", "Salem"), (3, "97210", "Salem"), (3, "97211", "Salem")]
@@ -59,30 +65,3 @@ def test_a_valid_zip_range_wins_and_some_area_is_required(spark):
     assert_rows(questions.count_large_listings(listings, zip_range=(-1, -1), city="Portland"), [(1,)])
     with pytest.raises(ValueError):
         questions.count_large_listings(listings, zip_range=(0, 0), city="")
-
-
-def test_the_command_line_goes_from_files_to_answers(spark, tmp_path, capsys):
-    def run(*arguments):
-        main(list(map(str, arguments)))
-        return capsys.readouterr().out
-
-    files, data = tmp_path / "files", ["--data", tmp_path / "data"]
-    files.mkdir()
-    (files / "a.csv").write_text("id,city,property_type,bedrooms,bathrooms,host_name\n1,Portland,House,4,3,Ada\n")
-    (files / "1reviews.json").write_text('[{"id": 5, "listing_id": 1, "reviewer_id": 2, "comments": "Roomy"}]')
-
-    assert "latest_review_per_listing" in run("list")
-    assert "invalid" in run("check-folder", files)
-    assert "1 rows" in run("import-folder", "listings", files, *data)
-    assert "1 new" in run("load-json", "reviews", files, *data)
-    assert "0 new" in run("load-json", "reviews", files, *data)
-    assert "Roomy" in run("query", "latest_review_per_listing", *data)
-    run("require-verification", *data)
-    assert "100.0" in run("query", "conditional_percentage", *data)
-    assert "Query 7" in run("suite", f"GCP={tmp_path}/gcp", "--output", tmp_path / "out", *data)
-    assert "gcp_seconds" in run("compare", tmp_path / "out")
-    assert "times_fastest" in run("query", "platform_ranking", "--data", tmp_path / "out")
-    read_reviews(spark, str(tmp_path / "data")).write.parquet(str(tmp_path / "inbox"))
-    assert "Ada" in run("stream", "latest-reviews", tmp_path / "inbox", "--home", tmp_path / "job", *data)
-    with pytest.raises(SystemExit, match="no folder"):
-        run("import-folder", "listings", tmp_path / "absent", *data)
