@@ -7,6 +7,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stayframe.functions.arrays import last_per_key
+
 OBJECT = "map<string,variant>"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -42,8 +44,7 @@ def keep_number_spelling(text: Column) -> Column:
 def members(parsed: Column) -> Column:
     """An object's (key, value) pairs. Of members with the same name, the last one counts."""
     names, pairs = F.map_keys(parsed), F.map_entries(parsed)
-    last_only = F.filter(pairs, lambda pair, at: F.array_position(F.reverse(names), pair.key) == F.size(names) - at)
-    return F.when(F.size(F.array_distinct(names)) == F.size(names), pairs).otherwise(last_only)
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), pairs).otherwise(last_per_key(pairs))
 
 
 def field_count(parsed: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stayframe.functions.text import parent_folder, url_path, without_query
 from stayframe.operators.documents import with_computed_once
 from stayframe.operators.groups import latest_per_key
+from stayframe.operators.joins import broadcast_if_small
 from stayframe.operators.records import type_records
 from stayframe.plans.questions import latest_reviews
 from stayframe.registry import query
@@ -67,7 +68,7 @@ def harvest(pages: DataFrame, archives: DataFrame, output_folder: str) -> DataFr
         links.join(archives.select("url", F.length("body").cast("bigint").alias("n_bytes")), "url", "left")
     )
     chosen = latest_per_key(report.dropna(subset=["path", "n_bytes"]).select("path", "url"), ["path"], ["url"])
-    write_files(archives.join(chosen, "url"), output_folder)
+    write_files(archives.join(broadcast_if_small(chosen), "url"), output_folder)
     status = F.when(F.col("n_bytes").isNull(), "missing").otherwise("found")
     return report.select(
         "url", "kind", "path", parent_folder(F.col("path")).alias("folder"), status.alias("status"), "n_bytes"
@@ -91,11 +92,12 @@ def load_archives(archives: DataFrame, data_dir: str, tables: Mapping[str, Mappi
     for kind, fields in tables.items():
         records = unpacked.where((F.col("kind") == kind) & F.col("cells").isNotNull()).drop("kind")
         stored_table(spark, data_dir, kind).insert(type_records(records, fields))
-    corrupt = archives.join(unpacked.where(F.col("cells").isNull()), key, "left_semi")
+    counts = materialize_as_table(unpacked.groupBy(*key).agg(F.count("cells").alias("n_records")))
+    unreadable = counts.where(F.col("n_records") == 0).select(*key)
+    corrupt = archives.join(broadcast_if_small(unreadable), key, "left_semi")
     quarantine = stored_table(spark, data_dir, "corrupt_archives")
     quarantine.append(corrupt.join(quarantine.read(), key, "left_anti") if quarantine.exists() else corrupt)
 
-    counts = unpacked.groupBy(*key).agg(F.count("cells").alias("n_records"))
     status = (
         F.when(F.col("kind").isNull(), "skipped")
         .when(F.col("n_records").isNull(), "empty")
@@ -118,7 +120,8 @@ def load_catalogue(
     stored_manifest = stored_table(spark, data_dir, "manifest")
     stored_manifest.replace(archive_links(pages).select("url", "kind", "path").distinct())
     pending = materialize_as_table(_not_loaded(stored_manifest.read(), data_dir, tables))
-    outcomes = load_archives(archives.join(pending, "url").select("url", "kind", "body"), data_dir, tables)
+    linked = archives.select("url", "body").join(broadcast_if_small(pending.select("url", "kind")), "url")
+    outcomes = load_archives(linked, data_dir, tables)
     links = pending.join(outcomes, ["url", "kind"], "left").fillna({"status": "missing"})
     failed = links.where(F.col("status").isin("missing", "corrupt")).select("url", "kind", "status")
     stored_table(spark, data_dir, "failed_links").replace(failed)

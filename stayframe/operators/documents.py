@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayframe.operators.joins import balanced_join, hot_keys, split_hot
+from stayframe.operators.joins import balanced_join, hot_keys, join_on, split_hot
 from stayframe.operators.ordering import in_sequence
 
 
@@ -87,10 +87,16 @@ def lookup_nested(
     With `page_size`, a left row is repeated for each `page` of its matches, so that no row grows
     with the data.
     """
-    nested = nest(right, key, name) if page_size is None else nest_in_pages(right, key, name, page_size)
-    joined = balanced_join(left, nested, [key], "left", match_nulls=match_nulls)
-    joined = joined.withColumn(name, F.coalesce(name, F.array()))
-    return joined if page_size is None else joined.fillna({"page": 1})
+    if page_size is None:
+        joined = balanced_join(left, nest(right, key, name), [key], "left", match_nulls=match_nulls)
+    else:
+        # Joining on the page too keeps a hot key's pages apart, in the tasks that packed them.
+        sizes = right.groupBy(key).agg(F.ceil(F.count("*") / page_size).alias("_pages"))
+        sized = balanced_join(left, sizes, [key], "left", match_nulls=match_nulls)
+        wanted = sized.withColumn("page", F.explode(F.sequence(F.lit(1), F.coalesce("_pages", F.lit(1)))))
+        pages = nest_in_pages(right, key, name, page_size)
+        joined = join_on(wanted.drop("_pages"), pages, [key, "page"], "left", match_nulls=match_nulls)
+    return joined.withColumn(name, F.coalesce(name, F.array()))
 
 
 def lookup_flat(left: DataFrame, right: DataFrame, key: str, name: str, *, match_nulls: bool = True) -> DataFrame:

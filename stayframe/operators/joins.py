@@ -21,6 +21,7 @@ HotKeys = dict[int, int]
 # Up to this many rows, one task is faster than dividing the work.
 ROWS_FOR_ONE_TASK = 25_000
 BROADCAST_ROWS = 2_000_000
+BROADCAST_TEXT_BYTES = 128 << 20
 TINY_BYTES = 1 << 20
 
 _SAMPLED_PER_HOT_KEY = 250
@@ -30,14 +31,31 @@ _PIECES_PER_HOT_KEY = 4
 _UNSTEADY_TYPE = re.compile(r"\b(map|variant|array|float|double)\b")
 
 
+def _estimated_bytes(df: DataFrame) -> int:
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _is_broadcast_anyway(df: DataFrame) -> bool:
+    return _estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def is_tiny(df: DataFrame) -> bool:
     """Whether file sizes already show that a job to count or sample the rows would be wasted."""
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < TINY_BYTES
+    return _estimated_bytes(df) < TINY_BYTES
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether every executor can hold a table of a few fixed-width columns. It is counted if in doubt."""
-    return is_tiny(df) or df.count() <= BROADCAST_ROWS
+    """Whether every executor can hold a table of a few flat columns. Its rows and text are measured if in doubt."""
+    if is_tiny(df):
+        return True
+    texts = [name for name, data_type in df.dtypes if data_type in ("string", "binary")]
+    n_rows, *text_bytes = df.agg(F.count("*"), *(F.zeroifnull(F.sum(F.octet_length(name))) for name in texts)).first()
+    return n_rows <= BROADCAST_ROWS and sum(text_bytes) <= BROADCAST_TEXT_BYTES
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """One side of a join, marked for broadcast if it fits, so that the other side stays where it is."""
+    return F.broadcast(df) if fits_broadcast(df) else df
 
 
 def prefilter(df: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -124,6 +142,9 @@ def balanced_join(
     """
     if how not in ("inner", "left") or (how == "left" and hot_right):
         raise ValueError("A balanced join is 'inner', or 'left' with hot keys on the left only.")
+    if _is_broadcast_anyway(right) or (how == "inner" and _is_broadcast_anyway(left)):
+        # Nothing is shuffled by key, and repeating partners would only inflate the broadcast.
+        return join_on(left, right, keys, how, match_nulls=match_nulls)
     if hot_left is None:
         hot_left = hot_keys(left, keys)
     if hot_left or hot_right:

@@ -6,11 +6,12 @@ exactly, and a field's value is the first non-empty cell under its name.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayframe.functions.arrays import let
 from stayframe.functions.cells import PARSERS, empty_to_null
 
 
@@ -22,12 +23,7 @@ def _with_unique_headers(records: DataFrame) -> DataFrame:
         return F.transform(names, lambda name, at: F.when(F.array_position(names, name) == at + 1, name))
 
     repeats_a_name = F.size(F.array_distinct("headers")) < F.size("headers")
-    return records.withColumn("_names", F.when(repeats_a_name, _let(filled, firsts)).otherwise(F.col("headers")))
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with the value computed once however often it is used."""
-    return F.transform(F.array(value), use)[0]
+    return records.withColumn("_names", F.when(repeats_a_name, let(filled, firsts)).otherwise(F.col("headers")))
 
 
 def _value(name: str) -> Column:

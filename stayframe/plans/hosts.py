@@ -6,21 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayframe.functions.numbers import at_least
-from stayframe.operators.documents import nest
+from stayframe.operators.documents import lookup_nested
 from stayframe.plans.views import current_listings, read_listings, read_reviews, stays
 from stayframe.registry import query
 from stayframe.storage.exports import export_json_lines
 from stayframe.workspace import materialize, scratch_folder
 
 HOME_FIELDS = ("city", "property_type", "bedrooms")
+HOMES_PER_PAGE = 100
 
 
-def hosts_with_homes(listings: DataFrame) -> DataFrame:
-    """One row per host, with their current listings embedded as `homes` in id order."""
+def hosts_with_homes(listings: DataFrame, page_size: int | None = None) -> DataFrame:
+    """Each host with their current listings embedded as `homes` in id order: whole, or one row per `page`."""
     current = current_listings(listings, "host_id", "host_name", *HOME_FIELDS)
     homes = materialize(current.where(F.col("host_id").isNotNull()))
     hosts = homes.groupBy("host_id").agg(F.min("host_name").alias("host_name"), F.count("*").alias("n_listings"))
-    return hosts.join(nest(homes.drop("host_name"), "host_id", "homes"), "host_id")
+    return lookup_nested(hosts, homes.drop("host_name"), "host_id", "homes", match_nulls=False, page_size=page_size)
 
 
 def score_hosts(listings: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -48,6 +49,12 @@ def host_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.json(export_json_lines(documents, scratch_folder(spark, "hosts")), schema=documents.schema)
 
 
+@query
+def host_documents_paged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each host's homes embedded a hundred at a time, for hosts too large for one document."""
+    return hosts_with_homes(read_listings(spark, data_dir), HOMES_PER_PAGE)
+
+
 @query
 def host_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of every host: homes, responsiveness, reviews and returning guests."""

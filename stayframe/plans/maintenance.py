@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stayframe.functions.numbers import above
 from stayframe.operators.documents import union_by_name, update_where
+from stayframe.operators.joins import broadcast_if_small
 from stayframe.operators.ordering import rank_descending
 from stayframe.plans.questions import CITY
 from stayframe.plans.views import read_listings, read_reviews
@@ -89,7 +90,7 @@ def require_phone_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     unverified = listings.where(is_large_home() & ~F.col(VERIFICATION).eqNullSafe(True))
     changed = unverified.select("row_id", F.lit(True).alias("changed"))
     stored = updated.read().select("row_id", "id", "city", "bedrooms", VERIFICATION)
-    return stored.join(changed, "row_id", "left").fillna({"changed": False})
+    return stored.join(broadcast_if_small(changed), "row_id", "left").fillna({"changed": False})
 
 
 @query

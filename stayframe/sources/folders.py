@@ -11,6 +11,7 @@ import posixpath
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
+from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -30,6 +31,7 @@ _OPEN_COST_BYTES = 16 << 10
 # Once files have to be cut, several blocks for each task even out the short ones.
 _BLOCKS_PER_TASK = 4
 _BATCH_BYTES = 8 << 20
+_ENTRIES_PER_BATCH = 10_000
 
 
 class Workload(NamedTuple):
@@ -89,13 +91,13 @@ def read_texts(files: Files) -> DataFrame:
 def _list_subfolders(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     folder = Folder(root)
     for (subfolder,) in rows_of(batches):
-        entries = [
+        entries = (
             {"path": posixpath.join(subfolder, entry.base_name), "size": entry.size or 0, "is_file": entry.is_file}
             for entry in folder.entries(subfolder)
             if entry.type in (fs.FileType.File, fs.FileType.Directory)
-        ]
-        if entries:
-            yield pa.RecordBatch.from_pylist(entries)
+        )
+        while batch := list(islice(entries, _ENTRIES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(batch)
 
 
 def _read_texts(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,12 +9,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayframe.functions.numbers import is_finite
 from stayframe.operators.documents import union_by_name
-from stayframe.operators.ordering import number_rows
+from stayframe.operators.ordering import in_sequence
 from stayframe.storage.files import write_files
 from stayframe.storage.folders import VersionedFolder
 
@@ -58,14 +58,14 @@ def export_text(lines: DataFrame, location: str) -> str:
 
 
 def export_numbered_json(
-    rows: DataFrame, location: str, kind: str, order: Sequence[Column | str], rows_per_file: int = 1_000
+    rows: DataFrame, location: str, kind: str, order: Sequence[str], rows_per_file: int = 1_000
 ) -> str:
     """Cut the rows, in `order`, into JSON arrays named 1<kind>.json, 2<kind>.json and so on."""
     values = [
         F.when(is_finite(name), F.col(name)).alias(name) if data_type in ("float", "double") else F.col(name)
         for name, data_type in rows.dtypes
     ]
-    documents = number_rows(rows, order, "_number").select(
+    documents = in_sequence(rows, [], order, number="_number").select(
         "_number", F.to_json(F.struct(*values), {"ignoreNullFields": "false"}).alias("json")
     )
     files = documents.groupBy(F.ceil(F.col("_number") / rows_per_file).alias("file_no")).agg(

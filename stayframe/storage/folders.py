@@ -13,6 +13,7 @@ A marker of the kind 'gone' withdraws everything before it. Any number of reader
 
 from __future__ import annotations
 
+import logging
 import posixpath
 import re
 import uuid
@@ -22,6 +23,8 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+_log = logging.getLogger(__name__)
+
 _MARKERS = "_published"
 _LABEL = r"[\w-]*"
 _MARKER = re.compile(rf"/{_MARKERS}/((\d+)-(full|more|gone)-[0-9a-f]{{8}}-?({_LABEL}))")
@@ -183,6 +186,7 @@ class VersionedFolder:
 
     def _mark(self, path: str) -> None:
         write_note(self.spark, f"{self.root}/{_MARKERS}/{posixpath.basename(path)}", "")
+        _log.info("Published %s", path)
 
     def _history(self) -> list[Part]:
         file_system, markers = _locate(self.spark, f"{self.root}/{_MARKERS}")

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayframe.storage.folders import qualify
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -16,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="stayframe-")
-    if context.getCheckpointDir() is None:
+    if not (context.getCheckpointDir() or "").startswith(qualify(spark, folder)):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

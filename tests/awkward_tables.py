@@ -28,27 +28,8 @@ COMMENTS = [
     " ",
 ]
 CELLS = [
-    *[
-        "",
-        "",
-        " ",
-        "1",
-        "1",
-        "1.0",
-        " 7 ",
-        "+5",
-        "$85",
-        "$ 85",
-        " $85",
-        "02134",
-        "-1",
-        "4",
-        "5.",
-        "2.5",
-        ".5",
-        "1e3",
-        "15e-1",
-    ],
+    *["", "", " ", "1", "1", "1.0", " 7 ", "+5", "$85", "$ 85", " $85", "02134", "-1", "4"],
+    *["5.", "2.5", ".5", "1e3", "15e-1"],
     *["$1,250.00", "1,200", "1,,2,", "3000000000", "9223372036854775807", "9223372036854775808", "1e999"],
     *["100000000300001043.0", "95%", "$$5", "$", "1d", "inf", "NaN", "N/A", "٣", "7\n", "t", "false", "T"],
     *["2019-09-14", "2019-02-30", "2019-9-4", "2019-09-14T10:00", "Portland", 'say "hi", twice', "a\r\nb", "back\\"],
@@ -196,12 +177,10 @@ def timing_samples(random):
         for query in queries:
             for target in random.sample(["GCP", "AWS", "Azure", "gcp"], 3):
                 for rep in range(1, random.choice([1, 2, 3, 6])):
-                    start = datetime(2019, 3, 9) + timedelta(
-                        hours=random.choice([6, 26, 600]), minutes=random.choice([0, 59])
-                    )
-                    micros = 0 if "instant" in query else random.choice(
-                        [-1, 0, 999, 1_000, 4_500, 9_000, 7_200_000_001]
-                    )
+                    delay = timedelta(hours=random.choice([6, 26, 600]), minutes=random.choice([0, 59]))
+                    start = datetime(2019, 3, 9) + delay
+                    durations = [-1, 0, 999, 1_000, 4_500, 9_000, 7_200_000_001]
+                    micros = 0 if "instant" in query else random.choice(durations)
                     end = None if random.random() < 0.1 else start + timedelta(microseconds=micros)
                     row = (run_id, query, target, rep, start, end, random.choice([None, -1, -4, 3]))
                     rows += [row] * random.choice([1, 2])

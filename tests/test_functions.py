@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayframe.functions import cells, numbers, text
-from stayframe.functions.json_values import keep_number_spelling
+from stayframe.functions.json_values import keep_number_spelling, members, parse_strict
 from tests import awkward_tables, by_hand
 
 
@@ -64,6 +64,13 @@ def test_only_numbers_that_parsing_would_respell_are_quoted(spark):
     assert_maps(spark, keep_number_spelling, expected)
 
 
+def test_the_last_of_equally_named_members_counts_even_among_very_many(spark):
+    many = "".join(f'"{label}": 0, ' for label in range(200_000))
+    document = F.lit('{"a": 1, ' + many + '"a": 2, "7": 3}')
+    pairs = spark.range(1).select(F.inline(members(parse_strict(document, "map<string,int>"))))
+    assert_rows(pairs.groupBy("value").count(), [(0, 199_999), (2, 1), (3, 1)])
+
+
 def test_paths_and_links_are_taken_apart(spark):
     assert_maps(spark, text.file_extension, {"a/b.csv": ".csv", "b.csv.BAK": ".BAK", "b.7z": "", "a.b/c": ""})
     paths = {

@@ -50,6 +50,7 @@ def test_a_single_huge_group_is_shared_by_the_tasks(spark):
     rows = spark.range(20_000).withColumn("key", F.col("id") - F.col("id"))
     numbered = ordering.in_sequence(rows, ["key"], ["id"], number="n")
     assert largest_share(numbered.where("n = id + 1")) < 0.2
+    assert numbered.where("n != id + 1").isEmpty()
 
 
 @pytest.mark.parametrize("n_slices", [2, 5, 37])
@@ -101,6 +102,17 @@ def test_a_hot_join_key_is_shared_by_the_tasks(spark):
     assert largest_share(joins.balanced_join(left, right, ["key"])) < 0.25
 
 
+def test_rows_are_dealt_alike_when_a_lost_task_is_run_again(spark):
+    rows = skewed(spark, 900)
+    hot = joins.hot_keys(rows, ["key"])
+
+    def pieces(again):
+        return joins.deal(again, ["key"], hot, "piece").select("id", "piece").collect()
+
+    reordered = rows.repartition(3).withColumn("sum", F.lit(0.1 + 0.2 + 0.3))
+    assert_rows(pieces(reordered), pieces(rows.withColumn("sum", F.lit(0.3 + 0.2 + 0.1))))
+
+
 def test_hot_keys_match_across_integer_widths(spark):
     left, right = skewed(spark, 300), spark.range(60).select(F.col("id").cast("int").alias("key"))
     assert_rows(joins.balanced_join(left, right, ["key"]), left.join(right, "key").collect())
@@ -113,6 +125,14 @@ def test_only_keys_that_outweigh_half_a_task_are_hot(spark):
     assert ordinary.count() + hot.count() == 20_000
 
 
+def test_neither_many_rows_nor_long_texts_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    monkeypatch.setattr(joins, "BROADCAST_TEXT_BYTES", 100)
+    shapes = [(0, 1), (10, 5), (11, 1), (2, 26)]
+    tables = [spark.range(rows).withColumn("text", F.lit("é" * length)) for rows, length in shapes]
+    assert list(map(joins.fits_broadcast, tables)) == [True, True, False, False]
+
+
 def test_a_left_join_cannot_split_its_right_side(spark):
     rows = skewed(spark, 1)
     with pytest.raises(ValueError):
@@ -128,6 +148,11 @@ def test_nesting_and_unwinding_equals_the_flat_lookup(spark, match_nulls, page_s
     assert_rows(documents.unwind(nested, "all", "one").select("id", "one"), flat.select("id", "one").collect())
 
 
+def test_the_pages_of_a_hot_key_stay_apart(spark):
+    pages = documents.lookup_nested(spark.range(60).toDF("key"), skewed(spark, 20_000), "key", "all", page_size=10)
+    assert largest_share(pages.where("size(all) > 0")) < 0.25
+
+
 def test_projection_falls_back_on_extra_fields(spark):
     rows = spark.createDataFrame([(1, {"permit no.": "7"})], "id int, extra map<string,string>")
     assert_rows(documents.project(rows, ["id", "permit no.", "absent"]), [(1, "7", None)])

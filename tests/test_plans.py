@@ -4,8 +4,9 @@ import re
 
 import pytest
 
+from stayframe.operators.joins import balanced_join
 from stayframe.plans import markets, questions, reviews
-from stayframe.workspace import scratch_folder
+from stayframe.workspace import materialize, scratch_folder
 from tests.helpers import physical_plan
 
 
@@ -48,3 +49,17 @@ def test_searched_text_is_not_shuffled(plan_of):
 
 def test_scratch_space_is_in_the_shared_folder(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_checkpoints_follow_the_setting(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    assert materialize(session.range(3)).count() == 3
+    assert list(tmp_path.rglob("part-*"))
+
+
+def test_a_side_that_is_broadcast_is_not_repeated_for_hot_keys(spark):
+    stays, homes = spark.range(10**9).selectExpr("id % 2 AS key"), spark.range(2).toDF("key")
+    plan = physical_plan(balanced_join(stays, homes, ["key"]))
+    assert "BroadcastHashJoin" in plan and "Generate" not in plan

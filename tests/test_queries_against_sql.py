@@ -1,13 +1,17 @@
-"""Every named query that SQL can state returns what DuckDB returns for that SQL."""
+"""Every named query that SQL can state returns what DuckDB returns for that SQL, without pairing all rows."""
+
+import re
 
 import pytest
 
 from stayframe.registry import named_queries, plain_sql
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, physical_plan
 
 STATED = {name: query for name, query in named_queries().items() if plain_sql(query)}
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(STATED[name](spark, data_dir), plain_sql(STATED[name]), data_dir)
+    result = STATED[name](spark, data_dir)
+    assert_matches_sql(result, plain_sql(STATED[name]), data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))

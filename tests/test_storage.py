@@ -200,9 +200,9 @@ def test_numbered_json_is_valid_and_loads_back(spark, awkward_dir, tmp_path):
     assert [file.name for file in files] == ["1listings.json", "2listings.json", "3listings.json"]
 
     def as_json(value):
-        return None if isinstance(value, float) and not math.isfinite(value) else json.loads(
-            json.dumps(value, default=str)
-        )
+        if isinstance(value, float) and not math.isfinite(value):
+            return None
+        return json.loads(json.dumps(value, default=str))
 
     expected = sorted(rows_in(awkward_dir, "listings"), key=lambda row: row["row_id"])
     written = [row for file in files for row in json.loads(file.read_bytes())]
