@@ -96,6 +96,7 @@ def lookup_nested(
         wanted = sized.withColumn("page", F.explode(F.sequence(F.lit(1), F.coalesce("_pages", F.lit(1)))))
         pages = nest_in_pages(right, key, name, page_size)
         joined = join_on(wanted.drop("_pages"), pages, [key, "page"], "left", match_nulls=match_nulls)
+        joined = joined.select(*left.columns, "page", name)
     return joined.withColumn(name, F.coalesce(name, F.array()))
 
 

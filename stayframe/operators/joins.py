@@ -78,7 +78,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str], rows_above: int | None = None)
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / rows_above)
     half_shares = 2 * shuffle_partitions(df.sparkSession)
 
-    sample = df.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
+    sample = df.select(F.xxhash64(*keys).alias("key")).sample(fraction=fraction, seed=0)
     frequent = sample.rollup("key").count().where(F.col("count") > rows_above * fraction)
     counts = dict(frequent.orderBy(F.desc("count")).take(half_shares + 1))
     limit = max(rows_above * fraction, counts.pop(None, 0) / half_shares)

@@ -106,7 +106,7 @@ def _sample_cuts(
 ) -> tuple[list[str], list[int]]:
     """The rising positions, as JSON, at which the slices after the first begin, and the hashes of their groups."""
     positions = df.select(*keys, *order)
-    sample = positions.sample(min(1.0, n_slices * _SAMPLED_PER_SLICE / n_rows), seed=0)
+    sample = positions.sample(fraction=min(1.0, n_slices * _SAMPLED_PER_SLICE / n_rows), seed=0)
     ordered = sample.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("sample"))
 
     def cut(number: Column) -> Column:

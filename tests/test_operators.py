@@ -59,7 +59,7 @@ def test_a_single_huge_group_is_shared_by_the_tasks(spark):
     [
         "timestamp_micros(key)",
         "CASE key % 5 WHEN 0 THEN double('NaN') WHEN 1 THEN -0.0D WHEN 2 THEN 0.0D WHEN 3 THEN double('inf') END",
-        "element_at(array('', 'a\"', '😀', 'Ａ'), int(key % 4 + 1))",
+        "CASE key % 4 WHEN 0 THEN '' WHEN 1 THEN 'a\"' WHEN 2 THEN '😀' WHEN 3 THEN 'Ａ' END",
     ],
     ids=["microseconds", "doubles", "text"],
 )
