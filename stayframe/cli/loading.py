@@ -44,8 +44,8 @@ def stage(args: Namespace) -> None:
 
 @command("validate", DATA)
 def validate(args: Namespace) -> None:
-    """Append the staged records to the listings, or with their problems to the table quarantine."""
-    raw_records.validate_listings(table(args, "csv_records"), writable(args, "listings"), writable(args, "quarantine"))
+    """Append the newly staged records to the listings, or with their problems to the table quarantine."""
+    raw_records.validate_staged(*(writable(args, name) for name in ("csv_records", "listings", "quarantine")))
     show(table(args, "quarantine").select(F.inline("problems")).groupBy("problem").count().orderBy("problem"))
 
 

@@ -92,11 +92,20 @@ def with_problems(
     return found.select(*records.columns, "problems")
 
 
-def validate_listings(records: DataFrame, clean: StoredTable, quarantine: StoredTable) -> None:
-    """Store each record once: typed in `clean`, or raw and with its problems in `quarantine`."""
+def validate_listings(records: DataFrame, clean: StoredTable, quarantine: StoredTable, label: str = "") -> None:
+    """Store each record once: typed in `clean`, or raw and with its problems in `quarantine`.
+
+    A table that has already taken a load under the `label` doesn't take it again.
+    """
     checked = with_problems(records, LISTING_FIELDS, CHECKED_FIELDS)
-    quarantine.append(checked.where(F.size("problems") > 0))
-    clean.insert(type_records(checked.where(F.size("problems") == 0).drop("problems"), LISTING_FIELDS))
+    quarantine.append(checked.where(F.size("problems") > 0), label)
+    clean.insert(type_records(checked.where(F.size("problems") == 0).drop("problems"), LISTING_FIELDS), label)
+
+
+def validate_staged(staged: StoredTable, clean: StoredTable, quarantine: StoredTable) -> None:
+    """Validate each load of a staging table exactly once, however often the job is stopped and rerun."""
+    for name, records in staged.loads().items():
+        validate_listings(records, clean, quarantine, label=name)
 
 
 def append_records(records: DataFrame, table: StoredTable) -> None:

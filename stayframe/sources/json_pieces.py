@@ -6,7 +6,8 @@ per block, between two rows or two values of a column, and every piece gets the
 
     {"id": {"0": 7, "1": 8}}      becomes      {"id": {"0": 7}}      and      {"id": {"1": 8}}
 
-A file is a valid table exactly if all its pieces are. Parsing them is left to Spark.
+A file is a valid table exactly if all its pieces are. Parsing them is left to Spark. JSON doesn't say
+what a name repeated within one object means; if the repeats fall into different pieces, either may count.
 """
 
 from __future__ import annotations

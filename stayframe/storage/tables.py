@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import posixpath
 from collections.abc import Callable
 from functools import partial
 
@@ -39,6 +40,11 @@ class StoredTable:
             raise FileNotFoundError(f"There is no table at {self.folder.root}")
         return self.spark.read.schema(self._schema(paths[-1])).parquet(*paths)
 
+    def loads(self) -> dict[str, DataFrame]:
+        """The rows of each write that the table now consists of, under a unique name that can serve as a label."""
+        reader = self.spark.read.schema(self._schema(self.folder.latest()))
+        return {posixpath.basename(part.path): reader.parquet(part.path) for part in self.folder.current()}
+
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows, aligned by column name. A write under a `label` already used is skipped."""
         self._write(rows, label, full=False)

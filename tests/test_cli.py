@@ -86,12 +86,18 @@ def test_tables_are_exported_copied_compared_and_dropped(spark, run, data, tmp_p
     assert spark.read.parquet(run("superseded", "listings", *data).strip()).count() == 1
 
 
-def test_staged_records_are_profiled_and_validated(spark, run, files, tmp_path):
+def test_staged_records_are_profiled_and_validated_once(spark, run, files, tmp_path):
     (files / "b.csv").write_text("price,id\nN/A,2\n")
     assert "bigint" in run("stage", files, "--data", tmp_path)
     assert "price" in run("validate", "--data", tmp_path)
     assert_rows(read_listings(spark, str(tmp_path)).select("id", "source_file"), [(1, "a.csv")])
 
+    (tmp_path / "later").mkdir()
+    (tmp_path / "later" / "c.csv").write_text("id\n3\n")
+    run("stage", tmp_path / "later", "--data", tmp_path)
+    assert "|  price|    1|" in run("validate", "--data", tmp_path)
+    assert_rows(read_listings(spark, str(tmp_path)).select("id"), [(1,), (3,)])
+
 
 def test_bad_input_ends_with_a_message(run, files, awkward_dir, tmp_path):
     with pytest.raises(SystemExit, match="no folder"):

@@ -65,3 +65,15 @@ def test_a_valid_zip_range_wins_and_some_area_is_required(spark):
     assert_rows(questions.count_large_listings(listings, zip_range=(-1, -1), city="Portland"), [(1,)])
     with pytest.raises(ValueError):
         questions.count_large_listings(listings, zip_range=(0, 0), city="")
+
+
+def test_joins_can_be_repeated_less_often_than_the_other_questions(spark, awkward_dir, tmp_path):
+    suite.run_suite(spark, {"as is": awkward_dir}, str(tmp_path), repetitions=2, join_repetitions=1)
+    once = read_table(spark, str(tmp_path), "timing_samples").groupBy("query").count().where("count != 2")
+    assert_rows(once, [("Query 6", 1), ("Query 7", 1)])
+    with pytest.raises(ValueError, match="at least once"):
+        suite.run_suite(spark, {"as is": awkward_dir}, str(tmp_path), join_repetitions=0)
+
+
+def test_a_target_without_tables_is_skipped(spark, tmp_path):
+    assert suite.run_suite(spark, {"bare": str(tmp_path / "bare")}, str(tmp_path / "output")).isEmpty()
