@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -20,7 +21,14 @@ EDGES_PER_CHUNK = 1_000_000
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """For each bigint `node`, the smallest node that edges connect it to (`component`) and their number (`size`).
+    """For each bigint `node`, the smallest node that edges connect it to (`component`) and their number (`size`)."""
+    labelled = _follow([nodes.select("node", F.col("node").alias("leader")), component_leaders(edges)])
+    components = labelled.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return balanced_join(labelled, components, ["leader"]).drop("leader")
+
+
+def component_leaders(edges: DataFrame) -> DataFrame:
+    """For each bigint `node` with an edge to another, a `leader`: one node of its component, the same for all.
 
     The graph is contracted until no edge is left. If each node joins the one with the lowest hash
     among itself and its neighbours, a constant share of the nodes goes whatever the graph's shape
@@ -29,9 +37,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     contractions = []
     links = _distinct_links(edges.toDF("node", "other"))
-    while not links.isEmpty():
+    while True:
+        n_chunks = max(1, math.ceil(links.count() / EDGES_PER_CHUNK))
         propose = partial(_propose_leaders, len(contractions), EDGES_PER_CHUNK)
-        proposals = links.mapInArrow(propose, "node bigint, leader bigint, hash bigint")
+        proposals = links.coalesce(n_chunks).mapInArrow(propose, "node bigint, leader bigint, hash bigint")
+        if n_chunks == 1:
+            return _follow([*contractions, materialize_as_table(proposals.drop("hash"))])
         leaders = materialize_as_table(proposals.groupBy("node").agg(F.min_by("leader", "hash").alias("leader")))
         contractions.append(leaders)
         one_end = balanced_join(links, leaders, ["node"]).select("other", F.col("leader").alias("node"))
@@ -39,10 +50,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         both_ends = balanced_join(one_end, leaders.toDF("other", "leader"), ["other"], hot_left=hot)
         links = _distinct_links(both_ends.select("node", F.col("leader").alias("other")))
 
-    labelled = _follow([nodes.select("node", F.col("node").alias("leader")), *contractions])
-    components = labelled.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return balanced_join(labelled, components, ["leader"]).drop("leader")
-
 
 def _distinct_links(edges: DataFrame) -> DataFrame:
     ends = [F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")]

@@ -31,17 +31,18 @@ _PIECES_PER_HOT_KEY = 4
 _UNSTEADY_TYPE = re.compile(r"\b(map|variant|array|float|double)\b")
 
 
-def _estimated_bytes(df: DataFrame) -> int:
+def estimated_bytes(df: DataFrame) -> int:
+    """The planner's guess at a table's size: good for a scan of files, and blind to steps that multiply rows."""
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def _is_broadcast_anyway(df: DataFrame) -> bool:
-    return _estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def is_tiny(df: DataFrame) -> bool:
     """Whether file sizes already show that a job to count or sample the rows would be wasted."""
-    return _estimated_bytes(df) < TINY_BYTES
+    return estimated_bytes(df) < TINY_BYTES
 
 
 def fits_broadcast(df: DataFrame) -> bool:

@@ -40,6 +40,10 @@ class Folder:
         """A file for reading and seeking."""
         return io.BufferedReader(self.file_system.open_input_file(f"{self.base}/{path}"), 1 << 16)
 
+    def create(self, path: str) -> pa.NativeFile:
+        """A new file in an existing folder, for writing from start to end."""
+        return self.file_system.open_output_stream(f"{self.base}/{path}", compression=None)
+
     def write(self, path: str, body: bytes) -> None:
         """Create or replace a file, and any missing folders. Nobody sees it half written."""
         final = posixpath.normpath(f"{self.base}/{path}")
