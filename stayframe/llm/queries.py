@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 
 from stayframe.llm.decontamination import find_leaks
 from stayframe.llm.documents import IDENTITY
+from stayframe.llm.licenses import scan_licenses
 from stayframe.llm.mixing import plan_mix
+from stayframe.llm.passages import find_repeats, remove_spans
+from stayframe.llm.pseudo_likelihood import fit_language_model, score_documents
 from stayframe.llm.simhash import near_duplicate_groups
 from stayframe.llm.token_files import read_documents, write_token_files
 from stayframe.llm.toxicity import ToxicityModel, fit_toxicity
+from stayframe.llm.url_filter import LISTED, judge_urls, mine_rules, path_of
 from stayframe.llm.vector_search import quantize, top_inner_products
 from stayframe.operators.joins import join_on
+from stayframe.session import local_frame
 from stayframe.sources.tables import read_table, spread
 from stayframe.workspace import scratch_folder
 
@@ -22,6 +27,14 @@ SIMHASH = {"shingle_words": 3, "max_distance": 3}
 MIX = {"weights": (3, 1, 2), "budget": 1.5, "max_epochs": 2}
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
+# Hosts and paths that are allowed or blocked outright.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +95,39 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_targets.select("doc_id", "size", "source_size", "target", "taken", "source", "shards")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by the listed rules or else by rules mined from the labelled pages.
+
+    A page is labelled if its path ends in the id of a labelled document, and unwanted if that is toxic or poor.
+    """
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    doc_id = F.regexp_extract(path_of(F.col("url")), r"/([0-9]+)(/|\.html)?$", 1).try_cast("bigint")
+    labelled = pages.select("url", doc_id.alias("doc_id")).join(read_table(spark, data_dir, "labels"), "doc_id")
+    mined = mine_rules(labelled.withColumn("unwanted", (F.col("toxic") == 1) | (F.col("quality") == 0)))
+    judged = judge_urls(pages, local_frame(spark, URL_RULES, LISTED), mined)
+    return judged.select("page.page_id", *judged.drop("page").columns)
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the long passages that repeat earlier ones, and the spans that went."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    cleaned = remove_spans(docs, find_repeats(docs))
+    removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span["end"] - span["start"])
+    return cleaned.select("row.*", removed.alias("removed_chars"), F.col("spans").alias("removed_spans"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pseudo-log-likelihood and perplexity under a model trained on all the documents."""
+    docs = _documents(spark, data_dir)
+    scored = score_documents(docs, fit_language_model(docs))
+    return scored.select("row.doc_id", "n_tokens", "log_likelihood", "perplexity")
+
+
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document states, with the span and coverage of every statement."""
+    return scan_licenses(_documents(spark, data_dir)).select("row.doc_id", "licenses", "matches")
+
+
 def export_tokens(docs: DataFrame, *order: Column, tokenizer_dir: str | None = None) -> DataFrame:
     """Write token files to the shared folder, and give each document's place and checksum as read back from them."""
     spark = docs.sparkSession
