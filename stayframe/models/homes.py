@@ -29,6 +29,7 @@ STEPS = {
     "minimum_nights_avg_ntm": (1, 2, 7, 28),
     "price": (1, 40, 60, 90, 135, 200, 300, 450, 1000),
 }
+_FEATURES = 1 << 16
 # e to this power is still a finite, positive double.
 _LARGEST_LOG = 700.0
 
@@ -52,7 +53,7 @@ def _homes(listings: DataFrame) -> DataFrame:
 def predict_prices(listings: DataFrame, model_location: str) -> DataFrame:
     """Fit log prices to the homes that aren't held out, store the model, and price every home."""
     homes = _homes(listings).select("id", is_held_out(), "price", _terms(*ATTRIBUTES, "cancellation_policy"))
-    model = TermRegressor(listings.sparkSession, model_location, penalty=1.0)
+    model = TermRegressor(listings.sparkSession, model_location, penalty=1.0, n_features=_FEATURES)
     priced = homes.where(~F.col("is_held_out") & (F.col("price") > 0) & is_finite("price"))
     model.train(priced.withColumn("label", F.log("price")))
     log_price = F.when(F.abs("score") > _LARGEST_LOG, F.signum("score") * _LARGEST_LOG).otherwise(F.col("score"))
@@ -62,7 +63,7 @@ def predict_prices(listings: DataFrame, model_location: str) -> DataFrame:
 def predict_strictness(listings: DataFrame, model_location: str) -> DataFrame:
     """Learn strictness from the homes that aren't held out, store the model, and score every home."""
     homes = _homes(listings).select("id", is_held_out(), is_strict().alias("label"), _terms(*ATTRIBUTES, "price"))
-    model = TermClassifier(listings.sparkSession, model_location, penalty=20.0)
+    model = TermClassifier(listings.sparkSession, model_location, penalty=20.0, n_features=_FEATURES)
     model.train(homes.where(~F.col("is_held_out") & F.col("label").isNotNull()))
     return model.score(homes).select("id", "is_held_out", "score")
 

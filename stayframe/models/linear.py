@@ -20,37 +20,30 @@ from stayframe.workspace import materialize
 
 HOLD_OUT_EVERY = 5
 
-# Spare slots keep collisions rare, but every training step sends a number per slot from each task.
-_SLOTS_PER_TERM = 64
-_MOST_SLOTS = 1 << 18
-
 
 def is_held_out(id_column: str = "id") -> Column:
     """Whether a row is kept from training, so that the model can be judged on it."""
     return (F.col(id_column) % HOLD_OUT_EVERY == 0).alias("is_held_out")
 
 
-def _slots(examples: DataFrame) -> int:
-    """A power of two that gives the examples' distinct terms enough room."""
-    n_terms = examples.select(F.explode("terms").alias("term")).agg(F.approx_count_distinct("term")).first()[0]
-    return min(_MOST_SLOTS, 1 << (n_terms * _SLOTS_PER_TERM).bit_length())
-
-
 class TermModel(ABC):
     """A model stored at `location` that scores an array of strings, `terms`.
 
     `penalty` is the weight of the L2 term against the summed loss, so it fades as examples add up.
+    Terms are hashed into `n_features` slots. More make collisions rarer, but each training step sends
+    a number per slot from every task.
     """
 
-    def __init__(self, spark: SparkSession, location: str, *, penalty: float):
+    def __init__(self, spark: SparkSession, location: str, *, penalty: float, n_features: int):
         self.folder = VersionedFolder(spark, location)
         self.penalty = penalty
+        self.n_features = n_features
 
     def train(self, examples: DataFrame) -> None:
         """Learn from `terms` and a numeric `label`, and replace the stored model."""
         examples = materialize(examples.select("terms", F.col("label").cast("double")))
         count, lowest, highest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
-        stages = [HashingTF(inputCol="terms", outputCol="features", numFeatures=_slots(examples), binary=True)]
+        stages = [HashingTF(inputCol="terms", outputCol="features", numFeatures=self.n_features, binary=True)]
         if count and self._can_learn(lowest, highest):
             stages.append(self._estimator(regParam=self.penalty / count, standardization=False, maxIter=40, tol=1e-4))
         with self.folder.publish() as path:

@@ -34,7 +34,7 @@ def train_sentiment(reviews: DataFrame, judgements: DataFrame, location: str) ->
     """Learn from the labelled reviews that aren't held out, and store the model."""
     labels = majority_labels(judgements).where(~is_held_out())
     texts = current_reviews(prefilter(reviews, labels.select("id")), "comments").where(F.col("comments") != "")
-    model = TermClassifier(reviews.sparkSession, location, penalty=8.0)
+    model = TermClassifier(reviews.sparkSession, location, penalty=8.0, n_features=1 << 18)
     model.train(_with_terms(texts.join(labels, "id")))
     return model
 

@@ -1,11 +1,20 @@
-"""The themes that guests write about, found by latent Dirichlet allocation."""
+"""The themes that guests write about, found by latent Dirichlet allocation.
+
+It is fitted by expectation-maximisation: tasks share each review's words out among the topics, and
+Spark sums those shares into the next topics. MLlib's online learner sees only samples of the reviews,
+and its EM learner needs several times as many passes to tell themes apart.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayframe.plans.views import current_reviews, read_reviews
@@ -13,52 +22,86 @@ from stayframe.registry import query
 from stayframe.sources.tables import spread
 from stayframe.workspace import materialize
 
-MIX_SCHEMA = "listing_id bigint, topic int, top_words string, n_reviews bigint, share double"
 # Words that guests use whatever they write about, on top of the usual English stop words.
 FILLER_WORDS = ("absolutely", "also", "came", "definitely", "felt", "honestly", "quite", "rather", "really", "stayed")
 
-_WORD = r"\p{L}{3,}"
-_VOCABULARY = 50_000
+_WORD = r"\p{L}+"
 _TOP_WORDS = 8
-_ITERATIONS = 30
-_REVIEWS_PER_ITERATION = 4_000
+_REFINEMENTS = 15
+# Every review counts as having this much of each topic, and every topic this much of each word.
+_MIX_PRIOR, _WORD_PRIOR = 0.05, 0.001
 
 
-def topic_mix(reviews: DataFrame, k: int = 8) -> DataFrame:
-    """For each listing and each of `k` topics: its `top_words` and its mean `share` of the reviews.
+def topic_mix(reviews: DataFrame, k: int = 8, *, n_features: int = 1 << 17, iterations: int = 12) -> DataFrame:
+    """For each listing with review text and each of `k` topics: its `top_words` and mean `share` of the reviews.
 
-    A listing's shares sum to 1, and `n_reviews` counts its reviews that hold a telling word. Each
-    review is a document of its own, so a listing with very many is never gathered in one place.
+    A listing's shares sum to 1 over its `n_reviews`, and a review without a telling word has all topics alike.
+    Every word is hashed into one of `n_features` slots, and every iteration of the fit sees every review.
+    Each review is a document of its own, so a listing with very many is never gathered in one place.
     """
-    texts = current_reviews(reviews, "listing_id", "comments").dropna()
-    words = texts.select("listing_id", F.regexp_extract_all(F.lower("comments"), F.lit(_WORD), 0).alias("all_words"))
+
+    def slot(word: Column) -> Column:
+        return F.pmod(F.hash(word), F.lit(n_features))
+
     ignored = [*StopWordsRemover.loadDefaultStopWords("english"), *FILLER_WORDS]
-    remover = StopWordsRemover(inputCol="all_words", outputCol="words", stopWords=ignored, caseSensitive=True)
-    documents = spread(materialize(remover.transform(words).drop("all_words")))
-    n_documents = documents.count()
-    nothing = reviews.sparkSession.createDataFrame([], MIX_SCHEMA)
-    if not n_documents:
-        return nothing
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY).fit(documents)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        return nothing
-
-    counts = counter.transform(documents)
-    step = min(1.0, max(1 / _ITERATIONS, _REVIEWS_PER_ITERATION / n_documents))
-    model = LDA(k=k, seed=0, maxIter=_ITERATIONS, subsamplingRate=step, learningOffset=1.0).fit(counts)
-    topics = model.describeTopics(_TOP_WORDS).orderBy("topic").take(k)
-    top_words = F.lit([" ".join(vocabulary[index] for index in topic.termIndices) for topic in topics])
-
-    shares = model.transform(counts).select(
-        "listing_id", F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
-    )
-    per_listing = shares.where(F.col("share") > 0).groupBy("listing_id", "topic")
-    return per_listing.agg(
+    words = F.filter(F.regexp_extract_all(F.lower("comments"), F.lit(_WORD), 0), lambda word: ~word.isin(ignored))
+    texts = current_reviews(reviews, "listing_id", "comments").dropna().where(F.col("comments") != "")
+    documents = spread(materialize(texts.select("listing_id", words.alias("words"))))
+    hashed = documents.select("listing_id", F.transform("words", slot).alias("slots"))
+
+    topics = _fit(hashed, k, n_features, iterations)
+    heaviest = np.argsort(-topics, kind="stable")[:, :_TOP_WORDS]
+    uses = documents.select(F.explode("words").alias("word")).withColumn("slot", slot(F.col("word")))
+    counted = uses.where(F.col("slot").isin(heaviest.ravel().tolist())).groupBy("slot", "word").count()
+    names = dict(counted.groupBy("slot").agg(F.max_by("word", F.struct("count", "word"))).collect())
+    top_words = F.lit([" ".join(filter(None, map(names.get, topic))) for topic in heaviest.tolist()])
+
+    shares = hashed.mapInArrow(partial(_review_shares, topics), "listing_id bigint, topic int, share double")
+    return shares.groupBy("listing_id", "topic").agg(
         top_words[F.col("topic")].alias("top_words"), F.count("*").alias("n_reviews"), F.avg("share").alias("share")
     )
 
 
+def _fit(hashed: DataFrame, k: int, n_features: int, iterations: int) -> np.ndarray:
+    """Each topic's probability for each slot."""
+    topics = np.random.default_rng(0).gamma(2, size=(k, n_features)).astype(np.float32)
+    for _ in range(iterations):
+        shares = hashed.mapInArrow(partial(_slot_shares, topics), "slot int, topic int, share double")
+        slot, topic, total = (column.to_numpy() for column in shares.groupBy("slot", "topic").sum("share").toArrow())
+        topics = np.full_like(topics, _WORD_PRIOR)
+        topics[topic, slot] += total
+        topics /= topics.sum(axis=1, keepdims=True)
+    return topics
+
+
+def _infer(topics: np.ndarray, slots: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Each topic's share of each review, and of each of their words."""
+    review, likelihood = pc.list_parent_indices(slots).to_numpy(), topics.take(slots.flatten().to_numpy(), axis=1)
+    of_reviews = np.ones((len(topics), len(slots)))
+    for _ in range(_REFINEMENTS):
+        of_words = likelihood * of_reviews.take(review, axis=1)
+        of_words /= of_words.sum(axis=0)
+        of_reviews = _MIX_PRIOR + np.array([np.bincount(review, shares, len(slots)) for shares in of_words])
+    return of_reviews / of_reviews.sum(axis=0), of_words
+
+
+def _slot_shares(topics: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        slots, word = np.unique(batch["slots"].flatten().to_numpy(), return_inverse=True)
+        totals = (np.bincount(word, shares).astype(float) for shares in _infer(topics, batch["slots"])[1])
+        yield from _by_topic("slot", slots, totals)
+
+
+def _review_shares(topics: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from _by_topic("listing_id", batch["listing_id"].cast(pa.int64()), _infer(topics, batch["slots"])[0])
+
+
+def _by_topic(name: str, keys: pa.Array | np.ndarray, shares: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for topic, share in enumerate(shares):
+        yield pa.record_batch({name: keys, "topic": np.full(len(keys), topic, np.int32), "share": share})
+
+
 @query
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The themes of the reviews, and each listing's mix of them."""

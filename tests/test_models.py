@@ -3,7 +3,9 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from itertools import islice, product
 from statistics import fmean, median
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -157,10 +159,20 @@ def test_a_guest_who_has_seen_nearly_everything_gets_the_rest(spark):
 def test_every_listing_has_a_whole_mix_of_topics(spark, data_dir):
     reviewed = Counter(row["listing_id"] for row in commented(data_dir).values() if row["listing_id"] is not None)
     mixes = grouped(topics.review_topics(spark, data_dir).collect(), lambda row: row.listing_id)
-    assert len(mixes) >= 0.8 * len(reviewed)
+    assert set(mixes) == set(reviewed)
     for listing, mix in mixes.items():
         assert sum(row.share for row in mix) == pytest.approx(1)
-        assert all(row.top_words and 0 < row.n_reviews <= reviewed[listing] for row in mix)
+        assert all(row.top_words and row.n_reviews == reviewed[listing] for row in mix)
+
+
+def test_no_listing_is_lost_to_a_huge_vocabulary_or_to_short_words(spark):
+    # Made-up comments: 60,000 words that each occur once, and three comments with next to none.
+    words = ["".join(letters) for letters in islice(product(ascii_lowercase, repeat=4), 60_000)]
+    comments = [*(" ".join(words[number::600]) for number in range(600)), "ok", "the", "🙂"]
+    rows = [(number, number, number, text) for number, text in enumerate(comments)]
+    reviews = spark.createDataFrame(rows, "row_id bigint, id bigint, listing_id bigint, comments string")
+    totals = topics.topic_mix(reviews, k=2, iterations=2).groupBy("listing_id").sum("share")
+    assert_rows(totals, [(number, 1.0) for number in range(603)])
 
 
 def test_planted_themes_are_told_apart(spark):
