@@ -26,38 +26,48 @@ _UNITS_PER_METRE = 10_000_000
 _CROWDED_ABOVE = 64
 _SUBCELL_BITS = 2
 _PROBES_PER_SHARE = 1_000
+_BITS_PER_ORDER = 16
 _AXES = ("x", "y", "z")
 _CELL = [f"cell_{axis}" for axis in _AXES]
 
 
 def totals_within(points: DataFrame, group: str, value: str, metres: float) -> DataFrame:
-    """Add `n_within` and `sum_within` over the points of the same `group` that are at most `metres` away.
+    """Add `n_others` and `sum_others` over the other points of the same `group` that are at most `metres` away.
 
-    Points have a `latitude` and `longitude`, and each is within any distance of itself.
+    Points have a `latitude`, a `longitude` and a finite `value`. Values are summed by order of magnitude, and a
+    point's own is taken out of its order alone, so that a huge one can't swallow those of its neighbours.
     """
     reach = 2 * EARTH_RADIUS_METRES * math.sin(metres / (2 * EARTH_RADIUS_METRES)) * _UNITS_PER_METRE
     bits = math.ceil(math.log2(2 * reach + 1))
-    spot = [group, *_AXES]
-    placed = materialize_as_table(points.withColumns(_position()))
-    members = materialize_as_table(placed.groupBy(*spot).agg(F.count("*").alias("n"), F.sum(value).alias("total")))
+    spot, count, total = [group, *_AXES], F.sum("n").alias("n"), F.sum("total").alias("total")
+    order = F.zeroifnull(F.floor(F.log2(F.abs(value)) / _BITS_PER_ORDER))
+    placed = materialize_as_table(points.withColumns({**_position(), "order": order}))
+    members = placed.groupBy(*spot, "order").agg(F.count("*").alias("n"), F.sum(value).alias("total"))
+    members = materialize_as_table(members)
 
-    probes = members.select(*spot)
+    probes = members.select(*spot).distinct()
     for axis, cell in zip(_AXES, _CELL):
         ends = [F.shiftright(F.col(axis) + sign * math.ceil(reach), bits) for sign in (-1, 1)]
         probes = probes.withColumn(cell, F.explode(F.sequence(*ends)))
 
     settled = []
     while True:
-        boxes, members = _boxes(members, group, bits)
+        boxes, members = _boxes(members, [group, "order"], bits)
         met = materialize_as_table(_meet(probes, boxes, group, reach))
         settled.append(met.where(F.col("rim").isNull()))
-        probes = met.where(F.col("rim").isNotNull()).select(*spot, "rim.*")
+        probes = met.where(F.col("rim").isNotNull()).select(*spot, "order", "rim.*")
         if probes.isEmpty():
             break
         members, bits = materialize_as_table(members), max(0, bits - _SUBCELL_BITS)
 
-    sums = union_by_name(settled).groupBy(*spot).agg(F.sum("n").alias("n_within"), F.sum("total").alias("sum_within"))
-    return balanced_join(placed, sums, spot).select(*points.columns, "n_within", "sum_within")
+    by_order = union_by_name(settled).groupBy(*spot, "order").agg(count, total).groupBy(*spot)
+    sums = by_order.agg(count, F.sort_array(F.collect_list(F.struct("order", "total"))).alias("totals"))
+
+    def add_others(so_far: Column, part: Column) -> Column:
+        return so_far + (part.total - F.when(part.order == F.col("order"), F.col(value)).otherwise(0))
+
+    others = [(F.col("n") - 1).alias("n_others"), F.aggregate("totals", F.lit(0.0), add_others).alias("sum_others")]
+    return balanced_join(placed, sums, spot).select(*points.columns, *others)
 
 
 def _position() -> dict[str, Column]:
@@ -71,14 +81,14 @@ def _cell(bits: int) -> list[Column]:
     return [F.shiftright(axis, bits).alias(name) for axis, name in zip(_AXES, _CELL)]
 
 
-def _boxes(members: DataFrame, group: str, bits: int) -> tuple[DataFrame, DataFrame]:
+def _boxes(members: DataFrame, kind: list[str], bits: int) -> tuple[DataFrame, DataFrame]:
     """Each cell as at most 64 boxes with their totals, and the members of the crowded cells."""
     placed = members.select("*", *_cell(bits))
-    crowded = placed.groupBy(group, *_CELL).count().where(F.col("count") > _CROWDED_ABOVE)
-    marked = balanced_join(placed, crowded, [group, *_CELL], "left")
+    crowded = placed.groupBy(*kind, *_CELL).count().where(F.col("count") > _CROWDED_ABOVE)
+    marked = balanced_join(placed, crowded, [*kind, *_CELL], "left")
     is_crowded = F.col("count").isNotNull()
     box = F.when(is_crowded, F.struct(*_cell(max(0, bits - _SUBCELL_BITS)))).otherwise(F.struct(*_cell(0)))
-    boxes = marked.groupBy(group, *_CELL, box.alias("box")).agg(
+    boxes = marked.groupBy(*kind, *_CELL, box.alias("box")).agg(
         F.sum("n").alias("n"),
         F.sum("total").alias("total"),
         *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
@@ -88,7 +98,7 @@ def _boxes(members: DataFrame, group: str, bits: int) -> tuple[DataFrame, DataFr
 
 
 def _meet(probes: DataFrame, boxes: DataFrame, group: str, reach: float) -> DataFrame:
-    """Per probe, one row with the totals of the boxes inside its ball, and one per box on its `rim`."""
+    """Per probe and order, one row with the totals of the boxes inside its ball, and one per box on its `rim`."""
 
     def in_reach(gap: Callable[[Column, Column], Column]) -> Column:
         gaps = [gap(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")) for axis in _AXES]
@@ -97,10 +107,11 @@ def _meet(probes: DataFrame, boxes: DataFrame, group: str, reach: float) -> Data
     touches = in_reach(lambda before, beyond: F.greatest(before, beyond, F.lit(0)))
     is_inside = in_reach(F.least)
     # A probe is few bytes but much work, so cells count as hot early and partitions aren't merged.
-    cell, share = [group, *_CELL], [group, *_CELL, "share"]
+    cell = probes.drop(*_AXES).columns
+    share = [*cell, "share"]
     hot = hot_keys(probes, cell, _PROBES_PER_SHARE)
     dealt = deal(probes, cell, hot, "share").repartition(shuffle_partitions(probes.sparkSession), *share)
-    near = dealt.join(repeat_per_piece(boxes, cell, hot, "share"), share).where(touches)
-    return near.groupBy(group, *_AXES, F.when(~is_inside, F.col("box")).alias("rim")).agg(
+    near = dealt.join(repeat_per_piece(boxes, cell, hot, "share").hint("merge"), share).where(touches)
+    return near.groupBy(group, *_AXES, "order", F.when(~is_inside, F.col("box")).alias("rim")).agg(
         F.sum("n").alias("n"), F.sum("total").alias("total")
     )

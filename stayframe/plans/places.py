@@ -25,10 +25,9 @@ def compare_with_neighbours(listings: DataFrame, metres: float = 100) -> DataFra
     homes = current_listings(listings, "price", "room_type", "latitude", "longitude").where(
         (F.col("price") > 0) & is_finite("price") & F.col("room_type").isNotNull() & has_position()
     )
-    others = F.col("n_within") - 1
-    mean_price = F.try_divide(F.col("sum_within") - F.col("price"), others)
+    mean_price = F.try_divide("sum_others", "n_others")
     return totals_within(homes, "room_type", "price", metres).select(
-        "id", "price", others.alias("n_neighbours"), mean_price.alias("mean_neighbour_price")
+        "id", "price", F.col("n_others").alias("n_neighbours"), mean_price.alias("mean_neighbour_price")
     )
 
 

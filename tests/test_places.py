@@ -54,12 +54,21 @@ def test_a_dense_crowd_is_counted_exactly(spark):
             "kind": "room",
             "latitude": 45.5 + scatter * random.random(n),
             "longitude": -122.6 + scatter * random.random(n),
-            "price": random.integers(1, 500, n).astype(float),
+            "price": random.integers(1, 500, n) * random.choice([1.0, 1e5], n),
         }
     )
     lat, lon = np.radians(points[["latitude", "longitude"]].to_numpy().T)
     north, east = lat - lat[:, None], lon - lon[:, None]
     haversine = np.sin(north / 2) ** 2 + np.cos(lat) * np.cos(lat[:, None]) * np.sin(east / 2) ** 2
     near = 2 * EARTH_RADIUS_METRES * np.arcsin(np.sqrt(haversine)) <= 100
-    totals = totals_within(spark.createDataFrame(points), "kind", "price", 100).select("id", "n_within", "sum_within")
+    np.fill_diagonal(near, False)
+    totals = totals_within(spark.createDataFrame(points), "kind", "price", 100).select("id", "n_others", "sum_others")
     assert_rows(totals, zip(range(n), near.sum(axis=1).tolist(), (near @ points["price"]).tolist()))
+
+
+def test_an_extreme_price_does_not_cancel_those_of_its_neighbours(spark):
+    rows = [(1, 10.0, 1e15), (2, 10.0, 99.99), (3, 20.0, 1e20), (4, 20.0001, 100.0), (5, 30.0, 1e300)]
+    columns = ["id", "latitude", "price", "longitude", "kind"]
+    points = spark.createDataFrame([(*row, 5.0, "room") for row in rows], columns)
+    totals = dict(totals_within(points, "kind", "price", 100).select("id", "sum_others").collect())
+    assert totals == {1: 99.99, 2: 1e15, 3: 100.0, 4: 1e20, 5: 0.0}
