@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import json
+import uuid
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from stayframe.functions.arrays import last_per_key
 
 OBJECT = "map<string,variant>"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+# No variant can be larger than this.
+_LARGEST_VALUE = 128 << 20
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _RESPELT_NUMBER = r"-?(?:0|[1-9]\d*+)(?:(?:\.\d++)?[eE][+-]?\d++|\.\d++(?<=0))"
 _DAY_MS = 86_400_000
@@ -27,11 +31,31 @@ _READABLE_AS = {
 }
 
 
+def allow_repeated_names(spark: SparkSession) -> None:
+    """Let the last of a nested object's members with one name count, where Spark would reject the whole text.
+
+    Spark reads this setting only when a plan runs, so it has to stay set on the session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_strict(text: Column, data_type: str) -> Column:
-    """The text as `data_type`, or null unless all of it is one valid JSON value of that shape."""
-    # Spark stops reading after the first value. Inside an array, whatever follows must parse too.
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STRICT)
-    return F.get(F.flatten(F.filter(F.array(pair), lambda values: F.size(values) == 2)), 0)
+    """The text as `data_type`, a map or an array of maps; null unless all of it is one valid JSON value of that shape.
+
+    A text too large for a variant that doesn't parse is an error, since it may well be valid.
+    """
+    # Spark stops reading after the first value. Inside an array, whatever follows must parse too,
+    # and the array counts only if it ends with a name that the text can't know.
+    secret, is_array = uuid.uuid4().hex, data_type.startswith("array")
+    seal = json.dumps([{secret: None}] if is_array else {secret: None})
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f",{seal}]")), f"array<{data_type}>", _STRICT)
+
+    def is_sealed(values: Column) -> Column:
+        last = F.get(F.get(values, 1), 0) if is_array else F.get(values, 1)
+        too_large = F.raise_error(f"A JSON text of over {_LARGEST_VALUE} bytes is invalid or holds too large a value.")
+        return F.when(F.map_contains_key(last, secret), True).when(F.octet_length(text) > _LARGEST_VALUE, too_large)
+
+    return F.get(F.flatten(F.filter(F.array(pair), is_sealed)), 0)
 
 
 def keep_number_spelling(text: Column) -> Column:

@@ -9,6 +9,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def regex(pattern: str, *, ignore_case: bool = False) -> str:
+    """A pattern for Spark in which only LF ends a line, and case is ignored beyond ASCII too if at all."""
+    return ("(?diu)" if ignore_case else "(?d)") + pattern
+
+
+def matches(column: str, pattern: str, *, ignore_case: bool = False) -> Column:
+    """Whether a regular expression matches anywhere in the text."""
+    return F.col(column).rlike(regex(pattern, ignore_case=ignore_case))
+
+
 def contains_any(column: str, words: Iterable[str]) -> Column:
     """Whether the text holds one of the words in any ASCII case, also inside a longer word."""
     return F.col(column).rlike("(?i)" + ("|".join(map(re.escape, words)) or "(?!)"))

@@ -7,21 +7,21 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayframe.functions.csv_text import records_in
 from stayframe.functions.text import parent_folder, url_path, without_query
 from stayframe.operators.documents import with_computed_once
-from stayframe.operators.groups import latest_per_key
 from stayframe.operators.joins import broadcast_if_small
-from stayframe.operators.records import type_records
 from stayframe.plans.questions import latest_reviews
 from stayframe.registry import query
 from stayframe.schemas import FIELDS
 from stayframe.session import local_frame
 from stayframe.sources.archives import unpack_archives
 from stayframe.sources.catalogue import page_links
+from stayframe.sources.csv_files import split_runs
 from stayframe.sources.downloads import download
 from stayframe.sources.tables import read_table, spread, stored_table
-from stayframe.storage.files import write_files
-from stayframe.workspace import materialize_as_table, scratch_folder
+from stayframe.storage.files import NOT_INSIDE, file_inside, save_files
+from stayframe.workspace import materialize_as_table, scratch_folder, temporary_folder
 
 DOWNLOAD_FOLDER = "./csv_files"
 
@@ -42,39 +42,64 @@ def archive_links(pages: DataFrame) -> DataFrame:
 def download_catalogue(spark: SparkSession, urls: Sequence[str], data_dir: str, **options) -> None:
     """Fetch catalogue pages, and the archives that they link to, into a data folder.
 
-    Pages are added to `catalogue_pages`. Only links that `archive_files` lacks are downloaded, so
-    a second run retries the dead ones and repeats nothing. `options` are those of `download`.
+    Pages are added to `catalogue_pages`. Only links that `archive_files` lacks are downloaded, so a second
+    run repeats nothing but the `failed_downloads`, which are kept with their errors. `options` go to `download`.
     """
     pages = stored_table(spark, data_dir, "catalogue_pages")
     archives = stored_table(spark, data_dir, "archive_files")
-    fetched = download(local_frame(spark, [(url,) for url in urls], "url string"), **options)
-    now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-    html = F.make_valid_utf8(F.col("body").cast("string"))
-    pages.insert(fetched.select("url", now.alias("fetched_at"), html.alias("html")), id_column="page_id")
-    links = archive_links(pages.read()).select("url").distinct()
-    if archives.exists():
-        links = links.join(archives.read(), "url", "left_anti")
-    archives.append(download(links, **options))
+    with temporary_folder(spark, "downloads") as folder:
+        wanted = local_frame(spark, [(url,) for url in urls], "url string")
+        fetched = materialize_as_table(download(wanted, **options), f"{folder}/pages")
+        now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).alias("fetched_at")
+        html = F.make_valid_utf8(F.col("body").cast("string")).alias("html")
+        pages.insert(fetched.where("error IS NULL").select("url", now, html), id_column="page_id")
+        links = archive_links(pages.read()).select("url").distinct()
+        if archives.exists():
+            links = links.join(archives.read(), "url", "left_anti")
+        files = materialize_as_table(download(links, **options), f"{folder}/files")
+        archives.append(files.where("error IS NULL").drop("error"))
+        stored_table(spark, data_dir, "failed_downloads").replace(fetched.union(files).drop("body").dropna())
 
 
 def harvest(pages: DataFrame, archives: DataFrame, output_folder: str) -> DataFrame:
     """Save each linked archive unchanged under a folder, and report every distinct link.
 
-    `archives` has the `url` and `body` of what could be downloaded; other links are 'missing'.
-    Of links that share a path the greatest is saved, so a second run leaves the same files.
+    `archives` has the `url` and `body` of what could be downloaded; other links are 'missing'. A link that
+    was 'found' has its file, or else a `problem` that says why not. Of links that name one file the greatest
+    is saved, and a name that others need as a folder is given to them, so a second run leaves the same files.
     """
     links = archive_links(pages).groupBy("url", "path").agg(F.min("kind").alias("kind"))
-    report = materialize_as_table(
-        links.join(archives.select("url", F.length("body").cast("bigint").alias("n_bytes")), "url", "left")
+    sized = links.join(archives.select("url", F.length("body").cast("bigint").alias("n_bytes")), "url", "left")
+    is_found = F.col("n_bytes").isNotNull()
+    report = materialize_as_table(sized.withColumn("file", F.when(is_found, file_inside(F.col("path")))))
+
+    owners = report.dropna(subset=["file"]).groupBy("file").agg(F.max("url").alias("owner"))
+    steps = F.split("file", "/")
+    above = F.transform(steps, lambda _, depth: F.array_join(F.slice(steps, 1, depth), "/"))
+    owners = materialize_as_table(owners.join(owners.select(F.explode(above).alias("file")).distinct(), "file", "anti"))
+    bodies = archives.select("url", "body").join(broadcast_if_small(owners.toDF("path", "url")), "url")
+    refused = materialize_as_table(save_files(bodies, output_folder)).toDF("file", "refusal")
+
+    problem = (
+        F.when(~is_found, None)
+        .when(F.col("file").isNull(), NOT_INSIDE)
+        .when(F.col("owner").isNull(), "Other links need its name for a folder")
+        .when(F.col("owner") != F.col("url"), F.concat(F.lit("Its file holds "), "owner"))
+        .otherwise(F.col("refusal"))
     )
-    chosen = latest_per_key(report.dropna(subset=["path", "n_bytes"]).select("path", "url"), ["path"], ["url"])
-    write_files(archives.join(broadcast_if_small(chosen), "url"), output_folder)
-    status = F.when(F.col("n_bytes").isNull(), "missing").otherwise("found")
-    return report.select(
-        "url", "kind", "path", parent_folder(F.col("path")).alias("folder"), status.alias("status"), "n_bytes"
+    status, folder = F.when(is_found, "found").otherwise("missing"), parent_folder(F.col("path"))
+    outcomes = report.join(owners.join(refused, "file", "left"), "file", "left")
+    return outcomes.select(
+        "url", "kind", "path", folder.alias("folder"), status.alias("status"), "n_bytes", problem.alias("problem")
     )
 
 
+def note_unsaved(links: DataFrame, data_dir: str) -> None:
+    """Keep the links of a `harvest` that were found but got no file, with the reasons, as the table `unsaved_links`."""
+    unsaved = links.where(F.col("problem").isNotNull()).select("url", "path", "problem")
+    stored_table(links.sparkSession, data_dir, "unsaved_links").replace(unsaved)
+
+
 def archive_kind(url: Column) -> Column:
     """'listings' or 'reviews' by the file that a link names, else null."""
     name = without_query(url)
@@ -89,20 +114,24 @@ def load_archives(archives: DataFrame, data_dir: str, tables: Mapping[str, Mappi
     """
     spark, key = archives.sparkSession, ["url", "kind"]
     unpacked = materialize_as_table(unpack_archives(archives.where(F.col("kind").isNotNull())))
+    broken = broadcast_if_small(materialize_as_table(unpacked.where(F.col("run").isNull()).select(*key)))
+    runs = unpacked.join(broken, key, "left_anti")
     for kind, fields in tables.items():
-        records = unpacked.where((F.col("kind") == kind) & F.col("cells").isNotNull()).drop("kind")
-        stored_table(spark, data_dir, kind).insert(type_records(records, fields))
-    counts = materialize_as_table(unpacked.groupBy(*key).agg(F.count("cells").alias("n_records")))
-    unreadable = counts.where(F.col("n_records") == 0).select(*key)
-    corrupt = archives.join(broadcast_if_small(unreadable), key, "left_semi")
+        records = split_runs(runs.where(F.col("kind") == kind), fields)
+        stored_table(spark, data_dir, kind).insert(records.drop("kind", "_place"))
+    corrupt = archives.join(broken, key, "left_semi")
     quarantine = stored_table(spark, data_dir, "corrupt_archives")
     quarantine.append(corrupt.join(quarantine.read(), key, "left_anti") if quarantine.exists() else corrupt)
 
+    counts = unpacked.groupBy(*key).agg(
+        F.bool_or(F.col("run").isNull()).alias("is_corrupt"), F.sum(F.array_size(records_in(F.col("run")))).alias("n")
+    )
+    counts = counts.withColumn("n_records", F.when(~F.col("is_corrupt"), F.col("n")))
     status = (
         F.when(F.col("kind").isNull(), "skipped")
-        .when(F.col("n_records").isNull(), "empty")
-        .when(F.col("n_records") == 0, "corrupt")
-        .otherwise("imported")
+        .when(F.col("is_corrupt"), "corrupt")
+        .when(F.col("n_records") > 0, "imported")
+        .otherwise("empty")
     )
     outcomes = archives.select(*key).join(counts, key, "left")
     return outcomes.select(*key, status.alias("status"), F.zeroifnull("n_records").alias("n_records"))
@@ -152,8 +181,11 @@ def extract_archive_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def harvest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the archives that the catalogue links to, and tell which links were dead."""
-    return harvest(_pages(spark, data_dir), _archives(spark, data_dir), scratch_folder(spark, "harvest"))
+    """Save the archives that the catalogue links to, note any that can't be, and tell which links were dead."""
+    folder = scratch_folder(spark, "harvest")
+    links = harvest(_pages(spark, data_dir), _archives(spark, data_dir), f"{folder}/files")
+    note_unsaved(links, folder)
+    return links.drop("problem")
 
 
 @query

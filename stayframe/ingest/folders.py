@@ -9,18 +9,31 @@ from pyspark.sql import functions as F
 
 from stayframe.functions.json_values import value_at
 from stayframe.functions.text import file_extension
+from stayframe.operators.documents import union_by_name
+from stayframe.operators.joins import broadcast_if_small
 from stayframe.operators.records import explode_cells, type_records
 from stayframe.sources.csv_files import read_csv_files
+from stayframe.sources.encodings import as_plain_utf8
 from stayframe.sources.folders import Files, list_files, read_texts
 from stayframe.sources.json_files import json_documents, json_object_records
 from stayframe.storage.tables import StoredTable
-from stayframe.workspace import materialize
+from stayframe.workspace import materialize, temporary_folder
 
 
-def folder_records(files: Files, fields: Mapping[str, str]) -> DataFrame:
-    """The raw records of the '.csv' files, and one for each '.json' file that is a valid object."""
-    from_json = json_object_records(read_texts(files.ending(".json")), fields)
-    return read_csv_files(files.ending(".csv")).unionByName(from_json)
+def folder_records(files: Files, fields: Mapping[str, str], *, numbered: bool = False) -> DataFrame:
+    """The typed records of the '.csv' files, and one for each '.json' file that is a valid object.
+
+    Each has its file's `path`, the declared `fields`, all others in a map `extra`, and if `numbered` a `record_no`.
+    """
+    from_json = type_records(json_object_records(read_texts(files.ending(".json")), fields), fields)
+    from_csv = read_csv_files(files.ending(".csv"), fields, numbered=numbered)
+    return from_csv.unionByName(from_json.withColumn("record_no", F.lit(1)) if numbered else from_json)
+
+
+def read_folder(spark: SparkSession, folder: str, *, recursive: bool = False) -> DataFrame:
+    """Each record of a folder's CSV and JSON files: its `path`, `record_no`, and a map of its filled `fields`."""
+    records = folder_records(list_files(spark, folder, recursive=recursive), {}, numbered=True)
+    return records.withColumnRenamed("extra", "fields")
 
 
 def import_folder(folder: str, table: StoredTable, fields: Mapping[str, str], *, recursive: bool = False) -> None:
@@ -29,8 +42,21 @@ def import_folder(folder: str, table: StoredTable, fields: Mapping[str, str], *,
     Nothing is deduplicated, so importing a folder twice stores it twice. A missing folder, or one
     without a single record, is an error and leaves the table as it was. No record is shuffled.
     """
-    files = list_files(table.spark, folder, recursive=recursive)
-    table.insert(type_records(folder_records(files, fields), fields), require_rows=True)
+    table.insert(folder_records(list_files(table.spark, folder, recursive=recursive), fields), require_rows=True)
+
+
+def import_any_encoding(folder: str, table: StoredTable, fields: Mapping[str, str], *, recursive: bool = False) -> None:
+    """Append the records, if any, of files that may begin with the byte order mark of UTF-8 or UTF-16.
+
+    They are stored as `import_folder` stores them, each with its `record_no` and its file's `encoding` too.
+    """
+    files = list_files(table.spark, folder, recursive=recursive).where(F.col("path").rlike(r"\.(csv|json)\z"))
+    with temporary_folder(table.spark, "utf8") as copies:
+        records = (
+            folder_records(part, fields, numbered=True).join(broadcast_if_small(part.listing.drop("size")), "path")
+            for part in as_plain_utf8(files, copies)
+        )
+        table.insert(union_by_name(records))
 
 
 def folder_report(spark: SparkSession, folder: str, *, recursive: bool = False) -> DataFrame:
@@ -58,13 +84,6 @@ def folder_report(spark: SparkSession, folder: str, *, recursive: bool = False)
     return per_file.unionByName(verdict, allowMissingColumns=True)
 
 
-def file_volumes(spark: SparkSession, folder: str) -> DataFrame:
-    """The number of records and of filled cells in each CSV and JSON file of a folder tree that has any record."""
-    records = folder_records(list_files(spark, folder, recursive=True), {})
-    filled = F.size(F.filter("cells", lambda cell: cell != ""))
-    return records.groupBy("path").agg(F.count("*").alias("n_records"), F.sum(filled).alias("n_cells"))
-
-
 def raw_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-empty cell of the CSV files in a folder tree, with its file, record and header."""
     records = read_csv_files(list_files(spark, folder, recursive=True).ending(".csv"), numbered=True)

@@ -20,8 +20,6 @@ from stayframe.workspace import scratch_folder
 # A listing record is quarantined if one of these fields is there but doesn't parse.
 CHECKED_FIELDS = ("id", "price", "bedrooms", "number_of_reviews", "last_scraped", "require_guest_phone_verification")
 
-_MOST_COLUMNS = 500
-
 
 def typed_cells(records: DataFrame) -> DataFrame:
     """Every cell that has a header, typed on its own."""
@@ -108,20 +106,14 @@ def validate_staged(staged: StoredTable, clean: StoredTable, quarantine: StoredT
         validate_listings(records, clean, quarantine, label=name)
 
 
-def append_records(records: DataFrame, table: StoredTable) -> None:
-    """Append untyped records with a text column per field, so the table grows as new fields appear.
+def append_records(records: DataFrame, table: StoredTable, columns: Sequence[str] = tuple(LISTING_FIELDS)) -> None:
+    """Append untyped records: the fields named in `columns` as text columns, and all others in the map `extra`.
 
-    Parquet column names ignore case and a table can't be endlessly wide. So only the commonest
-    lower-case names become columns, and all other fields are kept in the map `extra`.
+    A field that the table already has a column for goes there too, and a later load may name new columns.
     """
-    own = records.drop("headers", "cells").columns
-    reserved = [*own, "row_id", "extra"]
-    names = table.read().drop(*reserved).columns if table.exists() else []
-    headers = records.groupBy("headers").count().select(F.explode("headers").alias("name"), "count")
-    new = headers.where(F.col("name").rlike(r"^[a-z][a-z0-9_]*\z") & ~F.col("name").isin(*reserved, *names))
-    commonest = new.groupBy("name").agg(F.sum("count").alias("uses")).orderBy(F.desc("uses"), "name")
-    names += [row.name for row in commonest.take(max(0, _MOST_COLUMNS - len(names)))]
-    table.insert(type_records(records, dict.fromkeys(names, "string")))
+    own = [*records.drop("headers", "cells").columns, "row_id", "extra"]
+    stored = table.read().drop(*own).columns if table.exists() else []
+    table.insert(type_records(records, dict.fromkeys([*stored, *columns], "string")))
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,13 +36,18 @@ def estimated_bytes(df: DataFrame) -> int:
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def _is_broadcast_anyway(df: DataFrame) -> bool:
+def _multiplies_rows(df: DataFrame) -> bool:
+    generate = getattr(df.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern").GENERATE()
+    return df._jdf.queryExecution().optimizedPlan().containsPattern(generate)
+
+
+def _looks_broadcastable(df: DataFrame) -> bool:
     return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def is_tiny(df: DataFrame) -> bool:
     """Whether file sizes already show that a job to count or sample the rows would be wasted."""
-    return estimated_bytes(df) < TINY_BYTES
+    return estimated_bytes(df) < TINY_BYTES and not _multiplies_rows(df)
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -117,7 +122,7 @@ def split_hot(df: DataFrame, keys: Sequence[str], hot: HotKeys) -> tuple[DataFra
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, match_nulls: bool) -> DataFrame:
-    """Inner or left join on like-named keys, which appear once. Nulls match each other if asked."""
+    """Inner, left or anti join on like-named keys, which appear once. Nulls match each other if asked."""
     if not match_nulls:
         return left.join(right, list(keys), how)
     twins = {key: f"_other_{key}" for key in keys}
@@ -143,9 +148,13 @@ def balanced_join(
     """
     if how not in ("inner", "left") or (how == "left" and hot_right):
         raise ValueError("A balanced join is 'inner', or 'left' with hot keys on the left only.")
-    if _is_broadcast_anyway(right) or (how == "inner" and _is_broadcast_anyway(left)):
-        # Nothing is shuffled by key, and repeating partners would only inflate the broadcast.
-        return join_on(left, right, keys, how, match_nulls=match_nulls)
+    # With a broadcast nothing is shuffled by key, and repeating partners would only inflate it.
+    if _looks_broadcastable(right) and not _multiplies_rows(right):
+        return join_on(left, F.broadcast(right), keys, how, match_nulls=match_nulls)
+    if how == "inner" and _looks_broadcastable(left) and not _multiplies_rows(left):
+        return join_on(F.broadcast(left), right, keys, how, match_nulls=match_nulls)
+    # An exploded side is estimated by the rows that it came from, and the planner would broadcast it at any size.
+    is_underestimated = any(_looks_broadcastable(side) and _multiplies_rows(side) for side in (left, right))
     if hot_left is None:
         hot_left = hot_keys(left, keys)
     if hot_left or hot_right:
@@ -158,6 +167,7 @@ def balanced_join(
     if hot_right:
         salts.append("_right_piece")
         left, right = repeat_per_piece(left, keys, hot_right, salts[-1]), deal(right, keys, hot_right, salts[-1])
+    right = right.hint("merge") if is_underestimated else right
     return join_on(left, right, [*keys, *salts], how, match_nulls=match_nulls).drop(*salts)
 
 

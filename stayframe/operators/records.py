@@ -6,7 +6,7 @@ exactly, and a field's value is the first non-empty cell under its name.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +15,18 @@ from stayframe.functions.arrays import let
 from stayframe.functions.cells import PARSERS, empty_to_null
 
 
-def _with_unique_headers(records: DataFrame) -> DataFrame:
+def _repeats_a_name() -> Column:
+    return F.size(F.array_distinct("headers")) < F.size("headers")
+
+
+def _with_unique_headers(records: DataFrame, repeats_a_name: Column | None = None) -> DataFrame:
     """Add `_names`: the headers, with a repeated name kept only over its first non-empty cell."""
     filled = F.zip_with("headers", "cells", lambda name, cell: F.when(cell != "", name))
 
     def firsts(names: Column) -> Column:
         return F.transform(names, lambda name, at: F.when(F.array_position(names, name) == at + 1, name))
 
-    repeats_a_name = F.size(F.array_distinct("headers")) < F.size("headers")
+    repeats_a_name = _repeats_a_name() if repeats_a_name is None else repeats_a_name
     return records.withColumn("_names", F.when(repeats_a_name, let(filled, firsts)).otherwise(F.col("headers")))
 
 
@@ -51,10 +55,26 @@ def explode_cells(records: DataFrame) -> DataFrame:
     return headers.withColumns({"cell": F.get("cells", "position"), "position": F.col("position") + 1})
 
 
-def type_records(records: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    """Replace headers and cells by the declared `fields`, typed, and a map `extra` of all others."""
-    others = records.drop("headers", "cells").columns
-    text = _with_unique_headers(records).select(
-        *others, *(_value(name).alias(name) for name in fields), F.map_from_entries(_entries(fields)).alias("extra")
+def type_records(
+    records: DataFrame, fields: Mapping[str, str], unpack: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Replace headers and cells by the declared `fields`, typed, and a map `extra` of all others.
+
+    Where a row holds many records under its `headers`, `unpack` turns it into one row with `cells` for each.
+    The header is then searched once for all of them.
+    """
+
+    def places(names: str) -> Column:
+        return F.array(*(F.array_position(names, name).cast("int") - 1 for name in fields))
+
+    has_others = F.exists("headers", lambda name: ~name.isin(*fields))
+    layout = {"_places": places("headers"), "_repeats": _repeats_a_name(), "_has_others": has_others}
+    resolved = records.withColumns(layout)
+    rows = _with_unique_headers(unpack(resolved) if unpack else resolved, F.col("_repeats"))
+    rows = rows.withColumn("_places", F.when(F.col("_repeats"), places("_names")).otherwise(F.col("_places")))
+    text = rows.select(
+        *rows.drop("headers", "cells", "_names", *layout).columns,
+        *(empty_to_null(F.get("cells", F.col("_places")[number])).alias(name) for number, name in enumerate(fields)),
+        F.map_from_entries(F.when(F.col("_has_others"), _entries(fields)).otherwise(F.array())).alias("extra"),
     )
     return text.withColumns({name: PARSERS[kind](F.col(name)) for name, kind in fields.items() if kind != "string"})

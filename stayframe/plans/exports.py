@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayframe.functions.text import format_line
-from stayframe.operators.records import type_records
 from stayframe.plans.questions import BUDGETS, stays_within
 from stayframe.plans.timings import PLATFORMS
 from stayframe.plans.views import read_listings, read_reviews
@@ -47,7 +46,7 @@ def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the reviews, free text included, as CSV, and read them back as the importer does."""
     fields = {"row_id": "bigint", **REVIEW_FIELDS}
     folder = export_csv(spread(read_reviews(spark, data_dir)), scratch_folder(spark, "csv"))
-    return type_records(read_csv_files(list_files(spark, folder).ending(".csv")), fields).select(*fields)
+    return read_csv_files(list_files(spark, folder).ending(".csv"), fields).select(*fields)
 
 
 @query

@@ -22,12 +22,17 @@ def _scrapes(listings: DataFrame) -> DataFrame:
     return dated.select("id", "last_scraped", "row_id", *TERMS)
 
 
+def daily_terms(listings: DataFrame) -> DataFrame:
+    """Each listing's terms on each day that it was scraped, as last loaded."""
+    return latest_per_key(_scrapes(listings), ["id", "last_scraped"], ["row_id"])
+
+
 def term_versions(listings: DataFrame) -> DataFrame:
     """Each listing's successive prices and cancellation policies, with their validity periods.
 
     Scrapes are first reduced to one per listing and day, so the calendar bounds every window.
     """
-    scrapes = latest_per_key(_scrapes(listings), ["id", "last_scraped"], ["row_id"])
+    scrapes = daily_terms(listings)
     by_day = Window.partitionBy("id").orderBy("last_scraped")
     terms = F.struct(*TERMS)
     versions = (

@@ -10,40 +10,31 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stayframe.sources.csv_files import TEXT_LIST, in_arrow_batches, parse_csv
+from stayframe.sources.csv_files import runs_of_records
 from stayframe.storage.files import rows_of
 
-_CHUNK_BYTES = 1 << 20
+_COLUMNS = ("url", "kind", "header", "run")
 
 
 def unpack_archives(archives: DataFrame) -> DataFrame:
-    """The raw records in each row's `body`, with the row's `url` and `kind`.
+    """The `header` and each `run` of CSV records in every row's `body`, with the row's `url` and `kind`.
 
-    An archive that isn't a complete gzip stream gives none of its records, and instead one row
-    with null `headers` and `cells`. Archives are streamed, so their unpacked size doesn't matter.
+    Archives are streamed, once, so their unpacked size doesn't matter. That one isn't a complete gzip
+    stream shows only at its end: it then gets a last row with a null `run`, and its other rows are void.
     """
-    schema = "url string, kind string, headers array<string>, cells array<string>"
-    return archives.select("url", "kind", "body").mapInArrow(_unpack, schema)
+    return archives.select("url", "kind", "body").mapInArrow(_unpack, ", ".join(f"{name} string" for name in _COLUMNS))
 
 
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for url, kind, body in rows_of(batches):
-        if _is_complete(body):
-            records = parse_csv(gzip.open(io.BytesIO(body)))
-            columns = in_arrow_batches(next(records, []), records)
-        else:
-            columns = [(pa.nulls(1, TEXT_LIST), pa.nulls(1, TEXT_LIST))]
-        for headers, cells in columns:
-            origin = {"url": pa.repeat(url, len(cells)), "kind": pa.repeat(kind, len(cells))}
-            yield pa.record_batch({**origin, "headers": headers, "cells": cells})
-
-
-def _is_complete(body: bytes) -> bool:
-    """Unpack to the end, where the checksum is, and keep nothing."""
+        for header, run in _runs_or_null(body):
+            yield pa.record_batch([pa.array([text], pa.string()) for text in (url, kind, header, run)], _COLUMNS)
+
+
+def _runs_or_null(body: bytes | None) -> Iterator[tuple[str | None, str | None]]:
     try:
-        with gzip.open(io.BytesIO(body)) as stream:
-            while stream.read(_CHUNK_BYTES):
-                pass
+        if not body:
+            raise EOFError
+        yield from runs_of_records(gzip.open(io.BytesIO(body)))
     except (gzip.BadGzipFile, EOFError, zlib.error):
-        return False
-    return bool(body)
+        yield None, None

@@ -6,14 +6,17 @@ tasks first measure their blocks, and running sums over those few numbers give e
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import chain
 from types import SimpleNamespace as Block
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from stayframe.sources.folders import Files
 from stayframe.storage.files import Folder
@@ -36,20 +39,28 @@ def sum_before(value: Column) -> Column:
     return F.sum(value).over(in_file_order()) - value
 
 
+def read_blocks(
+    files: Files,
+    blocks: DataFrame,
+    read: Callable[[BinaryIO, Block], Iterable[tuple]],
+    schema: str,
+    keep: Sequence[str],
+) -> DataFrame:
+    """The rows of a `schema` that `read` finds for each block in its open file, after the block's columns to `keep`.
+
+    `read` gets the block's columns as attributes. Its rows should be few and large, as each is sent on at once.
+    """
+    columns = StructType([*blocks.select(*keep).schema.toNullable(), *StructType.fromDDL(schema)])
+    run = partial(_read_blocks, files.root, read, list(keep), to_arrow_schema(columns))
+    return blocks.repartition(files.workload.tasks).mapInArrow(run, columns)
+
+
 def measure_blocks(
     files: Files, blocks: DataFrame, measure: Callable[[BinaryIO, Block], tuple], *names: str
 ) -> DataFrame:
     """Add, under `names`, the whole numbers that `measure` finds for each block in its open file."""
-    schema = ", ".join([blocks.schema.toNullable().toDDL(), *(f"{name} bigint" for name in names)])
-    return blocks.repartition(files.workload.tasks).mapInArrow(partial(_measure, files.root, measure, names), schema)
-
-
-def open_blocks(folder: Folder, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[BinaryIO, Block]]:
-    """Each of a task's blocks, with the columns of its row as attributes, beside its open file."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            with folder.open(row["path"]) as stream:
-                yield stream, Block(**row)
+    schema = ", ".join(f"{name} bigint" for name in names)
+    return read_blocks(files, blocks, lambda stream, block: [measure(stream, block)], schema, blocks.columns)
 
 
 def read_bytes(stream: BinaryIO, start: int, end: int) -> bytes:
@@ -58,11 +69,11 @@ def read_bytes(stream: BinaryIO, start: int, end: int) -> bytes:
     return stream.read(end - start)
 
 
-def _measure(
-    root: str, measure: Callable[[BinaryIO, Block], tuple], names: tuple[str, ...], batches: Iterable[pa.RecordBatch]
+def _read_blocks(
+    root: str, read: Callable, keep: list[str], schema: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     folder = Folder(root)
-    for batch in batches:
-        found = [measure(*opened) for opened in open_blocks(folder, [batch])]
-        columns = [pa.array([values[index] for values in found], pa.int64()) for index in range(len(names))]
-        yield pa.record_batch([*batch.columns, *columns], names=[*batch.schema.names, *names])
+    for block in chain.from_iterable(batch.to_pylist() for batch in batches):
+        with folder.open(block["path"]) as stream:
+            for found in read(stream, Block(**block)):
+                yield pa.record_batch([[value] for value in (*map(block.get, keep), *found)], schema=schema)

@@ -1,107 +1,156 @@
-"""Read RFC 4180 CSV files, each with a header of its own, into raw records.
+"""Read RFC 4180 CSV files, each with a header of its own.
 
 Spark's CSV source lines up the columns of different files by position, rewrites line breaks inside
-cells, and reads a file with such cells in one task however large it is. Here a large file is cut
-into blocks. A block starts inside a quoted cell exactly if an odd number of quotes come before it,
-so a running sum of quote counts tells each task where its first record begins.
+cells, and reads a file with such cells in one task however large it is. Here tasks only fetch runs
+of whole records, each with its file's header, and Spark splits those into records and cells.
+
+A large file is shared out in blocks. A line begins either a record or in the middle of a quoted
+cell, so each block is tried both ways, and a window over the outcomes tells which way is real.
+The records are therefore the same wherever the file is cut, stray quotes included.
 """
 
 from __future__ import annotations
 
-import csv
+import codecs
 import io
-from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import islice
+import math
+import re
+from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayframe.sources.blocks import Block, cut_into_blocks, measure_blocks, open_blocks, read_bytes, sum_before
+from stayframe.functions.csv_text import cells_in, records_in
+from stayframe.operators.records import type_records
+from stayframe.sources.blocks import Block, cut_into_blocks, in_file_order, measure_blocks, read_blocks, sum_before
 from stayframe.sources.folders import Files
-from stayframe.storage.files import Folder
-
-TEXT_LIST = pa.list_(pa.string())
 
-_RECORDS_PER_BATCH = 2_048
-_LONGEST_CELL = 2**31 - 1
+_RUN_BYTES = 1 << 20
+_QUOTED_CELL = rb'"(?<![^,\r\n]")[^"]*(?:""[^"]*)*("?)'
 
 
-def read_csv_files(files: Files, *, numbered: bool = False, block_bytes: int | None = None) -> DataFrame:
-    """The `path`, `headers` and `cells` of every record. A leading BOM and blank lines are ignored.
+def read_csv_files(
+    files: Files, fields: Mapping[str, str] | None = None, *, numbered: bool = False, block_bytes: int | None = None
+) -> DataFrame:
+    """The `path`, `headers` and `cells` of every record, or with `fields` what `type_records` makes of them.
 
-    With `numbered`, `record_no` counts each file's records from 1, which costs files larger than
-    a block one more pass. By default the size of a block follows from the size of all the files.
+    A leading BOM and blank lines are ignored. With `numbered`, `record_no` counts each file's records from 1,
+    which costs files larger than a block one more pass. By default the size of all files sets that of a block.
     """
     block_bytes = block_bytes or files.workload.block_bytes
-    blocks = cut_into_blocks(files, block_bytes).withColumns({"quotes_before": F.lit(0), "records_before": F.lit(0)})
+    blocks = cut_into_blocks(files, block_bytes).withColumns({"in_quotes": F.lit(False), "records_before": F.lit(0)})
     if files.workload.largest_file > block_bytes:
-        blocks = measure_blocks(files, blocks, _count_quotes, "quotes")
-        blocks = blocks.withColumn("quotes_before", sum_before(F.col("quotes")))
+        blocks = _with_real_start(measure_blocks(files, blocks, _try_both_ways, "if_outside", "if_inside"))
         if numbered:
             blocks = measure_blocks(files, blocks, _count_records, "records")
             blocks = blocks.withColumn("records_before", sum_before(F.col("records")))
-    records = blocks.repartition(files.workload.tasks).mapInArrow(
-        partial(_read_blocks, files.root), "path string, record_no bigint, headers array<string>, cells array<string>"
-    )
-    return records if numbered else records.drop("record_no")
+    read = _numbered_runs if numbered else _runs_of_block
+    runs = read_blocks(files, blocks, read, "header string, run string" + ", first_no bigint" * numbered, keep=["path"])
+    records = split_runs(runs, fields)
+    if numbered:
+        records = records.select("path", (F.col("first_no") + F.col("_place")).alias("record_no"), *records.columns[1:])
+    return records.drop("first_no", "_place")
+
+
+def split_runs(runs: DataFrame, fields: Mapping[str, str] | None = None) -> DataFrame:
+    """A row for each record in a `run` of text under a `header`, with its `_place` there; typed by any `fields`."""
+
+    def one_by_one(rows: DataFrame) -> DataFrame:
+        records = rows.select(F.posexplode(records_in(F.col("run"))).alias("_place", "_record"), "*")
+        return records.select(*rows.drop("run").columns, "_place", cells_in(F.col("_record")).alias("cells"))
+
+    headed = runs.withColumn("headers", cells_in(F.col("header"))).drop("header")
+    return one_by_one(headed) if fields is None else type_records(headed, fields, one_by_one)
+
 
+def runs_of_records(stream: BinaryIO) -> Iterator[tuple[str, str]]:
+    """The header of a whole UTF-8 stream beside each run of its records."""
+    header = _read_header(stream)
+    return ((_text(header), _text(run)) for run in _runs(stream, math.inf))
 
-def parse_csv(stream: BinaryIO, *, from_start: bool = True) -> Iterator[list[str]]:
-    """The records of a UTF-8 stream as lists of cells, without blank lines."""
-    csv.field_size_limit(_LONGEST_CELL)
-    text = io.TextIOWrapper(stream, encoding="utf-8-sig" if from_start else "utf-8", errors="replace", newline="")
-    return filter(None, csv.reader(text))
 
+def _with_real_start(blocks: DataFrame) -> DataFrame:
+    """Each block either settles the state, whatever it was, or keeps it, or flips it."""
 
-def in_arrow_batches(headers: list[str], records: Iterator[list[str]]) -> Iterator[tuple[pa.Array, pa.Array]]:
-    """The `headers` and `cells` columns of the records, a bounded number at a time."""
-    while batch := list(islice(records, _RECORDS_PER_BATCH)):
-        yield pa.repeat(pa.scalar(headers, TEXT_LIST), len(batch)), pa.array(batch, TEXT_LIST)
+    def earlier(aggregate: Column) -> Column:
+        return F.zeroifnull(aggregate.over(in_file_order().rowsBetween(Window.unboundedPreceding, -1)))
+
+    if_outside, if_inside = F.col("if_outside"), F.col("if_inside")
+    flipped = blocks.withColumn("flips", earlier(F.count_if(if_outside > if_inside)))
+    settled = earlier(F.last(F.when(if_outside == if_inside, if_outside + F.col("flips")), ignorenulls=True))
+    return flipped.withColumn("in_quotes", (settled + F.col("flips")) % 2 == 1)
 
 
 # No block comes after a file's last, so that one isn't measured, and small files are read only once.
 
 
-def _count_quotes(stream: BinaryIO, block: Block) -> tuple[int]:
-    return (0 if block.end == block.size else read_bytes(stream, block.start, block.end).count(b'"'),)
+def _try_both_ways(stream: BinaryIO, block: Block) -> tuple[int, int]:
+    """Whether the block's lines end in a quoted cell if they begin outside one, and if inside."""
+    has_lines = block.end < block.size and _read_header(stream) and _seek_first_line(stream, block)
+    lines = stream.read(block.end - stream.tell()) + stream.readline() if has_lines else b""
+    return int(_ends_in_quotes(lines)), int(_ends_in_quotes(b'"' + lines))
 
 
 def _count_records(stream: BinaryIO, block: Block) -> tuple[int]:
-    return (0 if block.end == block.size else sum(1 for _ in _parse_block(stream, block)[1]),)
-
-
-def _read_blocks(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for stream, block in open_blocks(Folder(root), batches):
-        done = block.records_before
-        for headers, cells in in_arrow_batches(*_parse_block(stream, block)):
-            numbers = pa.array(range(done + 1, done + len(cells) + 1), pa.int64())
-            done += len(cells)
-            yield pa.record_batch(
-                {"path": pa.repeat(block.path, len(cells)), "record_no": numbers, "headers": headers, "cells": cells}
-            )
-
-
-def _parse_block(stream: BinaryIO, block: Block) -> tuple[list[str], Iterator[list[str]]]:
-    """The file's header and the block's records. The record at a cut belongs to the earlier block."""
-    data = read_bytes(stream, block.start, block.end)
-    text = io.BytesIO(data + _rest_of_record(stream, block.quotes_before + data.count(b'"')))
-    if block.start == 0:
-        records = parse_csv(text)
-        return next(records, []), records
-    _rest_of_record(text, block.quotes_before)
-    stream.seek(0)
-    return next(parse_csv(stream), []), parse_csv(text, from_start=False)
-
-
-def _rest_of_record(stream: BinaryIO, quotes: int) -> bytes:
-    """Read through the next line break outside quotes, given the number of quotes up to here."""
-    lines = []
-    for line in stream:
-        lines.append(line)
-        quotes += line.count(b'"')
-        if quotes % 2 == 0:
-            break
-    return b"".join(lines)
+    return (0 if block.end == block.size else sum(_n_records(run) for _, run in _runs_of_block(stream, block)),)
+
+
+def _numbered_runs(stream: BinaryIO, block: Block) -> Iterator[tuple[str, str, int]]:
+    done = block.records_before
+    for header, run in _runs_of_block(stream, block):
+        yield header, run, done + 1
+        done += _n_records(run)
+
+
+def _runs_of_block(stream: BinaryIO, block: Block) -> Iterator[tuple[str, str]]:
+    """The records that begin on the block's lines. Nothing is read beyond the end of the last."""
+    header, in_quotes = _read_header(stream), block.in_quotes
+    if _seek_first_line(stream, block):
+        while in_quotes and stream.tell() <= block.end and (line := stream.readline()):
+            in_quotes = _ends_in_quotes(b'"' + line)
+        yield from ((_text(header), _text(run)) for run in _runs(stream, block.end))
+
+
+def _seek_first_line(stream: BinaryIO, block: Block) -> bool:
+    """Go from the header's end to the block's first line, if it has one. The line at a cut is the earlier block's."""
+    if block.start <= stream.tell():
+        return stream.tell() < block.end
+    stream.seek(block.start)
+    return stream.readline(block.end - block.start).endswith(b"\n")
+
+
+def _read_header(stream: BinaryIO) -> bytes:
+    """The first record. The stream is left right behind it."""
+    if stream.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
+        stream.seek(0)
+    text = _completed(stream, next(filter(None, (line.lstrip(b"\r\n") for line in stream)), b""))
+    header = re.match(rb"(?:%s|[^\r\n])*" % _QUOTED_CELL, text)[0]
+    stream.seek(len(header) - len(text), io.SEEK_CUR)
+    return header
+
+
+def _runs(stream: BinaryIO, end: float) -> Iterator[bytes]:
+    while (left := end - stream.tell()) >= 0 and (lines := stream.read(min(left, _RUN_BYTES)) + stream.readline()):
+        yield _completed(stream, lines)
+
+
+def _completed(stream: BinaryIO, lines: bytes) -> bytes:
+    """Lines that begin a record, and as many more as it takes to end the last."""
+    parts, in_quotes = [lines], _ends_in_quotes(lines)
+    while in_quotes and (line := stream.readline()):
+        parts.append(line)
+        in_quotes = _ends_in_quotes(b'"' + line)
+    return b"".join(parts)
+
+
+def _ends_in_quotes(lines: bytes) -> bool:
+    return re.findall(_QUOTED_CELL, lines)[-1:] == [b""]
+
+
+def _n_records(run: str) -> int:
+    return sum(map(bool, re.sub(_QUOTED_CELL, b"_", run.encode()).splitlines()))
+
+
+def _text(data: bytes) -> str:
+    return data.decode("utf-8", errors="replace")

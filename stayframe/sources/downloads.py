@@ -7,10 +7,10 @@ import string
 import urllib.parse
 import urllib.request
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stayframe.storage.files import rows_of
 
@@ -20,21 +20,27 @@ _TIMEOUT_SECONDS = 60
 
 
 def download(links: DataFrame, connections: int = 8, schemes: Sequence[str] = WEB_SCHEMES) -> DataFrame:
-    """The `url` and `body` of each link that answers, fetched over at most `connections` at a time.
+    """The `url` of each link with its `body`, or else the `error`, over at most `connections` at a time.
 
-    Dead links give no row. Links come from pages that others wrote, so those with another scheme,
-    such as file:, are never opened.
+    The error tells a dead link from a timeout or a failing server. Links come from pages that others
+    wrote, so those with another scheme, such as file:, are never opened.
     """
-    allowed = links.select("url").where(F.lower(F.substring_index("url", ":", 1)).isin(*schemes))
-    return allowed.repartition(connections).mapInArrow(_download, "url string, body binary")
+    fetch = partial(_download, schemes)
+    return links.select("url").repartition(connections).mapInArrow(fetch, "url string, body binary, error string")
 
 
-def _download(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _download(schemes: Sequence[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for (url,) in rows_of(batches):
-        address = urllib.parse.quote(url, safe=string.punctuation)
         try:
-            with urllib.request.urlopen(address, timeout=_TIMEOUT_SECONDS) as response:
-                body = response.read()
-        except (OSError, ValueError, http.client.HTTPException):
-            continue
-        yield pa.record_batch({"url": [url], "body": [body]})
+            body, problem = _fetch(url, schemes), None
+        except (OSError, ValueError, http.client.HTTPException) as error:
+            body, problem = None, f"{type(error).__name__}: {error}"
+        outcome = {"body": pa.array([body], pa.binary()), "error": pa.array([problem], pa.string())}
+        yield pa.record_batch({"url": [url], **outcome})
+
+
+def _fetch(url: str, schemes: Sequence[str]) -> bytes:
+    if url.partition(":")[0].lower() not in schemes:
+        raise ValueError(f"only {' and '.join(schemes)} links are followed")
+    with urllib.request.urlopen(urllib.parse.quote(url, safe=string.punctuation), timeout=_TIMEOUT_SECONDS) as response:
+        return response.read()

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from stayframe.operators.documents import union_by_name
 from stayframe.storage.files import Folder, rows_of
-from stayframe.storage.folders import is_folder, qualify
+from stayframe.storage.folders import current_location, is_folder
 from stayframe.workspace import materialize_as_table
 
 _MOST_BYTES_PER_TASK = 64 << 20
@@ -68,8 +68,8 @@ class Files:
 
 
 def list_files(spark: SparkSession, folder: str, *, recursive: bool = False) -> Files:
-    """The files in a folder as they are now. Tasks do the listing, one level of subfolders at a time."""
-    root = qualify(spark, folder)
+    """The files in a folder, or in the last export to it. Tasks do the listing, one level of subfolders at a time."""
+    root = current_location(spark, folder)
     if not is_folder(spark, root):
         raise FileNotFoundError(f"There is no folder {folder}")
     levels, subfolders = [], spark.range(1, numPartitions=1).select(F.lit("").alias("path"))

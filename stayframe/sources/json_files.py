@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stayframe.functions.json_values import (
     OBJECT,
+    allow_repeated_names,
     day_text,
     field_count,
     is_nested,
@@ -20,6 +21,7 @@ from stayframe.functions.json_values import (
 
 def json_documents(texts: DataFrame) -> DataFrame:
     """Each file as a variant `document` with `n_fields` names; both null unless it is one object."""
+    allow_repeated_names(texts.sparkSession)
     parsed = texts.select("path", parse_strict(F.col("content"), OBJECT).alias("object"))
     document = F.to_variant_object(F.map_from_entries(members(F.col("object"))))
     return parsed.select("path", field_count(F.col("object")).alias("n_fields"), document.alias("document"))
@@ -27,6 +29,7 @@ def json_documents(texts: DataFrame) -> DataFrame:
 
 def json_object_records(texts: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """One raw record for each file that is one valid object."""
+    allow_repeated_names(texts.sparkSession)
     objects = F.array_compact(F.array(_parsed(F.col("content"), OBJECT)))
     return _as_records(texts.select("path", F.explode(objects).alias("object")), fields, read_timestamps=False)
 
@@ -35,18 +38,25 @@ def json_table_records(texts: DataFrame, fields: Mapping[str, str]) -> DataFrame
     """One raw record for each row of each text that is a table; other texts give none.
 
     A table is an array of objects, `[{"id": 1}]`, or is keyed by column and then by row label,
-    `{"id": {"0": 1}}`. Texts with the same path are pieces of one table. Declared dates may also
-    be ISO timestamps or epoch milliseconds.
+    `{"id": {"0": 1}}`. Of a repeated name or label the last counts. Declared dates may also be ISO
+    timestamps or epoch milliseconds. Texts with the same path are pieces of one table; each then has
+    its `start`, and the names of its columns that a later one has `superseded`.
     """
+    allow_repeated_names(texts.sparkSession)
+    if "start" not in texts.columns:
+        texts = texts.withColumns({"start": F.lit(0), "superseded": F.lit(None).cast("array<string>")})
     content = F.col("content")
     objects = texts.where(_is_array(content)).select("path", F.explode(F.flatten(_by_row(content))).alias("object"))
     by_row = _as_records(objects, fields, read_timestamps=True)
     return by_row.unionByName(_labelled_rows(texts.where(~_is_array(content)), fields))
 
 
-def is_table(content: Column) -> Column:
-    """Whether a text is a valid table of either shape."""
-    return F.when(_is_array(content), F.size(_by_row(content))).otherwise(F.size(_by_column(content))) > 0
+def with_column_names(texts: DataFrame) -> DataFrame:
+    """Replace `content` by `names`: those of a table keyed by column, none for an array, and null for no table."""
+    allow_repeated_names(texts.sparkSession)
+    content = F.col("content")
+    names = F.when(~_is_array(content), F.map_keys(F.get(_by_column(content), 0)))
+    return texts.withColumn("names", names.when(F.size(_by_row(content)) > 0, F.array())).drop("content")
 
 
 def _is_array(content: Column) -> Column:
@@ -66,15 +76,19 @@ def _by_column(content: Column) -> Column:
 
 def _labelled_rows(texts: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     cells = (
-        texts.select("path", F.explode(_by_column(F.col("content"))).alias("table"))
-        .select("path", F.inline(members(F.col("table"))).alias("field", "column"))
-        .select("path", "field", F.inline(members(F.col("column"))).alias("label", "value"))
+        texts.withColumn("table", F.explode(_by_column(F.col("content"))))
+        .select("path", "start", "superseded", F.inline(members(F.col("table"))).alias("field", "column"))
+        .where(~F.array_contains("superseded", F.col("field")).eqNullSafe(True))
+        .select("path", "start", "field", F.inline(members(F.col("column"))).alias("label", "value"))
         .repartition("path", "label")
         .withColumn("text", F.col("value").try_cast("string"))
         .withColumn("cell", _cell(F.col("field"), F.col("value"), F.col("text"), fields, read_timestamps=True))
     )
-    rows = cells.groupBy("path", "label").agg(F.collect_list(F.struct("field", "cell")).alias("pairs"))
-    return rows.select("path", F.col("pairs.field").alias("headers"), F.col("pairs.cell").alias("cells"))
+    in_order = F.sort_array(F.collect_list(F.struct("field", "start", "cell")))
+    rows = cells.groupBy("path", "label").agg(in_order.alias("all"))
+    last = F.filter("all", lambda pair, at: ~pair.field.eqNullSafe(F.get("all", at + 1).field))
+    pairs = rows.select("path", last.alias("pairs"))
+    return pairs.select("path", F.col("pairs.field").alias("headers"), F.col("pairs.cell").alias("cells"))
 
 
 def _parsed(content: Column, data_type: str) -> Column:

@@ -6,19 +6,18 @@ per block, between two rows or two values of a column, and every piece gets the
 
     {"id": {"0": 7, "1": 8}}      becomes      {"id": {"0": 7}}      and      {"id": {"1": 8}}
 
-A file is a valid table exactly if all its pieces are. Parsing them is left to Spark. JSON doesn't say
-what a name repeated within one object means; if the repeats fall into different pieces, either may count.
+A file is a valid table exactly if all its pieces are. Parsing them is left to Spark. Of a repeated name
+or label the last one counts, as it does in a file that is read whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayframe.sources.blocks import (
@@ -26,13 +25,12 @@ from stayframe.sources.blocks import (
     cut_into_blocks,
     in_file_order,
     measure_blocks,
-    open_blocks,
+    read_blocks,
     read_bytes,
     sum_before,
 )
 from stayframe.sources.folders import Files, read_texts
-from stayframe.sources.json_files import is_table
-from stayframe.storage.files import Folder
+from stayframe.sources.json_files import with_column_names
 from stayframe.workspace import materialize
 
 _PEEK_BYTES = 256
@@ -54,13 +52,21 @@ def read_table_pieces(files: Files, block_bytes: int | None = None) -> DataFrame
         return read_texts(files)
     small, large = files.where(F.col("size") <= block_bytes), files.where(F.col("size") > block_bytes)
 
-    def texts_of(pieces: DataFrame) -> DataFrame:
-        read = partial(_read_pieces, files.root)
-        return pieces.repartition(large.workload.tasks).mapInArrow(read, "path string, content string")
-
     pieces = materialize(_find_pieces(large, block_bytes))
-    broken = texts_of(pieces).where(~is_table(F.col("content"))).select("path").distinct()
-    return read_texts(small).unionByName(texts_of(materialize(pieces.join(broken, "path", "left_anti"))))
+    outlines = materialize(with_column_names(read_blocks(large, pieces, _read_piece, "content string", pieces.columns)))
+    valid = outlines.join(outlines.where(F.col("names").isNull()).select("path").distinct(), "path", "left_anti")
+    wanted = valid.drop("names").join(_superseded(outlines), ["path", "start"], "left")
+    texts = read_blocks(large, materialize(wanted), _read_piece, "content string", ["path", "start", "superseded"])
+    return texts.unionByName(read_texts(small), allowMissingColumns=True)
+
+
+def _superseded(outlines: DataFrame) -> DataFrame:
+    """For each piece, the names of those of its columns that a later piece begins anew."""
+    columns = outlines.select("path", "start", "column_start", F.posexplode("names").alias("place", "name"))
+    begins_here = (F.col("place") > 0) | (F.col("column_start") >= F.col("start"))
+    last_beginning = F.max(F.when(begins_here, F.col("start"))).over(Window.partitionBy("path", "name"))
+    earlier = columns.withColumn("last_beginning", last_beginning).where("start < last_beginning")
+    return earlier.groupBy("path", "start").agg(F.collect_set("name").alias("superseded"))
 
 
 def _find_pieces(files: Files, block_bytes: int) -> DataFrame:
@@ -129,10 +135,8 @@ def _is_array(stream: BinaryIO) -> bool:
     return next(starts, b"").startswith(b"[")
 
 
-def _read_pieces(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for stream, piece in open_blocks(Folder(root), batches):
-        content = _piece_text(stream, piece).decode("utf-8", errors="replace")
-        yield pa.record_batch({"path": [piece.path], "content": [content]})
+def _read_piece(stream: BinaryIO, piece: Block) -> Iterator[tuple[str]]:
+    yield (_piece_text(stream, piece).decode("utf-8", errors="replace"),)
 
 
 def _piece_text(stream: BinaryIO, piece: Block) -> bytes:

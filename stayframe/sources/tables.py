@@ -39,6 +39,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(_file_schema(spark, location, file_version(spark, location))).parquet(location)
 
 
+def count_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The `n_rows` of a data folder's table, 0 if it is absent."""
+    rows = read_table(spark, data_dir, name) if has_table(spark, data_dir, name) else spark.range(0)
+    return rows.groupBy().count().toDF("n_rows")
+
+
 @lru_cache(maxsize=128)
 def _file_schema(spark: SparkSession, location: str, _version: tuple[int, int]) -> StructType:
     """Spark runs a job to learn a schema, which takes as long as a small query. Once per file is enough."""

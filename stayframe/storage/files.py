@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import errno
 import io
+import os
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from stayframe.storage.folders import make_folder, qualify
 
+NOT_INSIDE = "Names no file inside the folder"
+
 # Errors that come from a file's name, which no retry can cure.
 _BAD_NAME = {errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST}
 
@@ -44,35 +47,49 @@ class Folder:
         """A new file in an existing folder, for writing from start to end."""
         return self.file_system.open_output_stream(f"{self.base}/{path}", compression=None)
 
-    def write(self, path: str, body: bytes) -> None:
-        """Create or replace a file, and any missing folders. Nobody sees it half written."""
-        final = posixpath.normpath(f"{self.base}/{path}")
+    def write(self, path: str, chunks: Iterable[bytes]) -> int:
+        """Create or replace a file, and any missing folders, and return its size. Nobody sees it half written."""
+        final = f"{self.base}/{path}"
         folder = posixpath.dirname(final)
         draft = f"{folder}/.{uuid.uuid4().hex}.draft"
         self.file_system.create_dir(folder)
         with self.file_system.open_output_stream(draft, compression=None) as stream:
-            stream.write(body)
+            size = sum(map(stream.write, chunks))
         try:
             self.file_system.move(draft, final)
         except OSError:
             self.file_system.delete_file(draft)
             raise
+        return size
 
 
-def names_a_file_inside(path: Column) -> Column:
-    """Whether a relative path ends in a file name and never steps up to a parent folder."""
-    return ~path.rlike(r"(^|/)\.\.(/|\z)|(^|/)\.?\z|\x00")
+def file_inside(path: Column) -> Column:
+    """A relative path without its '.', '..' and empty steps. Null if it leaves its folder or names no file."""
 
+    def follow(steps: Column, step: Column) -> Column:
+        up = F.when(F.size(steps) > 0, F.slice(steps, 1, F.size(steps) - 1))
+        return F.when(step.isin("", "."), steps).when(step == "..", up).otherwise(F.array_append(steps, step))
+
+    steps = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), follow)
+    return F.when(~path.rlike(r"(^|/)\.{0,2}\z|\x00"), F.array_join(steps, "/"))
 
-def write_files(files: DataFrame, folder: str) -> None:
-    """Save each row's `body` at its relative `path` under `folder`, straight from the executors.
 
-    Paths come from data, so those that would leave the folder or can't name a file are skipped.
+def save_files(files: DataFrame, folder: str) -> DataFrame:
+    """A table whose computing saves each row's `body` at its relative `path` under `folder`, from the executors.
+
+    Its rows are the `path` and `problem` of each file whose name can't be used. Other errors fail the task.
     """
-    safe = files.where(names_a_file_inside(F.col("path"))).select("path", F.col("body").cast("binary"))
     make_folder(files.sparkSession, folder)
-    saved = safe.mapInArrow(partial(_write_batches, qualify(files.sparkSession, folder)), "path string")
-    saved.write.save(format="noop", mode="overwrite")
+    named = files.select("path", file_inside(F.col("path")).alias("file"), F.col("body").cast("binary"))
+    return named.mapInArrow(partial(_save, qualify(files.sparkSession, folder)), "path string, problem string")
+
+
+def write_files(files: DataFrame, folder: str) -> None:
+    """Save the files as `save_files` does, and then fail if any could not be saved."""
+    unsaved = save_files(files, folder)
+    n_unsaved, example = unsaved.agg(F.count("*"), F.min(F.concat_ws(": ", "path", "problem"))).first()
+    if n_unsaved:
+        raise OSError(f"{n_unsaved} files could not be saved under {folder}, such as {example}")
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -82,12 +99,20 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield tuple(value.as_py() for value in row)
 
 
-def _write_batches(location: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _save(location: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     folder = Folder(location)
-    for path, body in rows_of(batches):
-        try:
-            folder.write(path, body)
-        except OSError as error:
-            if error.errno not in _BAD_NAME:
-                raise
-    return iter(())
+    for path, file, body in rows_of(batches):
+        if problem := _try_to_write(folder, file, body):
+            yield pa.record_batch({"path": pa.array([path], pa.string()), "problem": [problem]})
+
+
+def _try_to_write(folder: Folder, file: str | None, body: bytes) -> str | None:
+    if file is None:
+        return NOT_INSIDE
+    try:
+        folder.write(file, [body])
+    except OSError as error:
+        if error.errno not in _BAD_NAME:
+            raise
+        return os.strerror(error.errno)
+    return None

@@ -105,12 +105,18 @@ class OwnFolders:
         self._made.add(location)
         return location
 
-    def remove(self, locations: Iterable[str]) -> None:
-        """Delete those of the folders that this object named."""
-        for own in self._made.intersection(locations):
+    def remove(self, locations: Iterable[str]) -> set[str]:
+        """Delete those of the folders that this object named, and return them."""
+        removed = self._made.intersection(locations)
+        for own in removed:
             file_system, path = _locate(self.spark, own)
             file_system.delete(path, True)
-            self._made.remove(own)
+        self._made -= removed
+        return removed
+
+    def remove_all(self) -> None:
+        """Delete every folder that this object named."""
+        self.remove(self._made)
 
 
 class Part(NamedTuple):
@@ -126,12 +132,14 @@ class VersionedFolder:
     """Publishes and lists the parts under `root`.
 
     It clears away only parts that this very object wrote. Those of earlier runs stay until their
-    owner removes them; `superseded` names them.
+    owner removes them; `superseded` names them. A `forgetful` folder clears such a part's marker away
+    with it, so that a job can write for ever, but then no longer knows that part's label.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, *, forgetful: bool = False):
         self.spark = spark
         self.root = qualify(spark, root)
+        self.forgetful = forgetful
         self._own = OwnFolders(spark)
 
     def published(self) -> list[Part]:
@@ -171,7 +179,10 @@ class VersionedFolder:
         self._mark(path)
         if full:
             # The content that was current until now stays, for readers that are still on it.
-            self._own.remove(part.path for part in parts[: _last_of(parts, "full")])
+            removed = self._own.remove(part.path for part in parts[: _last_of(parts, "full")])
+            for own in removed if self.forgetful else ():
+                file_system, marker = _locate(self.spark, self._marker(own))
+                file_system.delete(marker, False)
 
     def withdraw(self) -> None:
         """Make the folder read as if nothing had been published."""
@@ -184,8 +195,11 @@ class VersionedFolder:
         number = parts[-1].number + 1 if parts else 1
         return self._own.new(f"{self.root}/{number:06d}-{kind}-", f"-{label}" if label else "")
 
+    def _marker(self, path: str) -> str:
+        return f"{self.root}/{_MARKERS}/{posixpath.basename(path)}"
+
     def _mark(self, path: str) -> None:
-        write_note(self.spark, f"{self.root}/{_MARKERS}/{posixpath.basename(path)}", "")
+        write_note(self.spark, self._marker(path), "")
         _log.info("Published %s", path)
 
     def _history(self) -> list[Part]:
@@ -206,5 +220,10 @@ def is_versioned(spark: SparkSession, location: str) -> bool:
     return is_folder(spark, f"{location}/{_MARKERS}")
 
 
+def current_location(spark: SparkSession, location: str) -> str:
+    """Where the files of a place are now: in its newest part if it is versioned, as exports are, else right there."""
+    return VersionedFolder(spark, location).latest() if is_versioned(spark, location) else qualify(spark, location)
+
+
 def _last_of(parts: list[Part], *kinds: str) -> int:
     return max((index for index, part in enumerate(parts) if part.kind in kinds), default=0)

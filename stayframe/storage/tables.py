@@ -7,15 +7,17 @@ import posixpath
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stayframe.operators.joins import broadcast_if_small
 from stayframe.storage.folders import VersionedFolder, read_note, total_bytes, write_note
 
 _SCHEMA_FILE = "_schema.json"
 _SHARE_WORTH_COMPACTING = 0.25
 _MOST_PARTS = 512
+_KEY_BUCKETS = 1 << 14
 
 
 class EmptyLoadError(ValueError):
@@ -23,11 +25,14 @@ class EmptyLoadError(ValueError):
 
 
 class StoredTable:
-    """A table at a location. It comes into being with its first write."""
+    """A table at a location. It comes into being with its first write.
 
-    def __init__(self, spark: SparkSession, location: str):
+    A `forgetful` one knows the labels of its recent writes only, which is all that a replayed batch needs.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, *, forgetful: bool = False):
         self.spark = spark
-        self.folder = VersionedFolder(spark, location)
+        self.folder = VersionedFolder(spark, location, forgetful=forgetful)
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
@@ -112,7 +117,7 @@ class MergedTable:
     def __init__(
         self, spark: SparkSession, location: str, combine: Callable[[DataFrame], DataFrame], compact_every: int = 16
     ):
-        self.stored = StoredTable(spark, location)
+        self.stored = StoredTable(spark, location, forgetful=True)
         self.combine = combine
         self.compact_every = compact_every
 
@@ -123,17 +128,23 @@ class MergedTable:
     def read(self) -> DataFrame:
         """The rows that count now. Right after a compaction this is a plain scan."""
         needs_combining = len(self.stored.folder.current()) > 1
-        return self.combine(self.stored.read()) if needs_combining else self.stored.read()
+        return self.combine(self._uncombined()) if needs_combining else self._uncombined()
 
     def merge(self, changes: DataFrame, label: str = "") -> None:
-        """Merge in new rows. A merge under a `label` already used is skipped."""
-        self.stored.append(self.combine(changes), label)
+        """Merge in new rows. A merge under a recently used `label` is skipped."""
+        self.stored.append(self._arranged(self.combine(changes)), label)
         if self._is_due():
             self.compact()
 
     def compact(self) -> None:
         """Store the rows that count as the whole table."""
-        self.stored.replace(self.read())
+        self.stored.replace(self._arranged(self.read()))
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _uncombined(self) -> DataFrame:
+        return self.stored.read()
 
     def _is_due(self) -> bool:
         base, *changes = (part.path for part in self.stored.folder.current())
@@ -141,3 +152,29 @@ class MergedTable:
             return False
         size = partial(total_bytes, self.stored.spark)
         return len(changes) >= _MOST_PARTS or sum(map(size, changes)) >= size(base) * _SHARE_WORTH_COMPACTING
+
+
+class KeyedTable(MergedTable):
+    """A merged table whose files are arranged by a hash of `key`, so that the rows of a few keys are cheap to fetch."""
+
+    def __init__(self, spark: SparkSession, location: str, combine: Callable[[DataFrame], DataFrame], key: str):
+        super().__init__(spark, location, combine)
+        self.key = key
+
+    def rows_of(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows, not yet combined, of the keys in `wanted`. Row groups without their buckets are skipped."""
+        keys = wanted.select(self.key)
+        buckets = ", ".join(str(bucket) for (bucket,) in keys.select(self._bucket()).distinct().collect())
+        nearby = self.stored.read().where(f"_bucket IN ({buckets or 'NULL'})").drop("_bucket")
+        return nearby.join(broadcast_if_small(keys), self.key, "left_semi")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self.key), F.lit(_KEY_BUCKETS))
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        # Unlike a repartition, this shares out a bucket that a hot key overfills.
+        bucketed = rows.withColumn("_bucket", self._bucket()).hint("rebalance", F.col("_bucket"))
+        return bucketed.sortWithinPartitions("_bucket")
+
+    def _uncombined(self) -> DataFrame:
+        return self.stored.read().drop("_bucket")

@@ -2,50 +2,71 @@
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stayframe.ingest.archives import storage_path
 from stayframe.ingest.ledger import FileLedger
-from stayframe.operators.records import type_records
 from stayframe.sources.catalogue import page_links
 from stayframe.sources.csv_files import read_csv_files
-from stayframe.sources.folder_stream import watch_folder
-from stayframe.sources.folders import Files
+from stayframe.sources.folders import Files, list_files
 from stayframe.storage.folders import qualify
 from stayframe.storage.tables import StoredTable
-from stayframe.streaming.job import LiveAggregate, StreamJob
+from stayframe.streaming.job import LiveAggregate, StreamJob, each_batch
+from stayframe.workspace import materialize_as_table, temporary_folder
+
+# Spark's file stream passes over files that are much older than the newest, unless told that none is.
+_FILE_STREAM = {"pathGlobFilter": "*.csv", "maxFileAge": "36500d", "recursiveFileLookup": "true"}
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class FolderImport(StreamJob):
     """Appends the records of each CSV file that arrives directly in `inbox` to a table, exactly once.
 
     `fields` gives the columns and their types. A file must be complete when it gets its '.csv' name.
+    Spark's file stream finds the new files, so a batch holds only those. It hides names that start with
+    '_' or '.'; such files are swept up whenever the job starts, and a ledger remembers them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, inbox: str, fields: Mapping[str, str], table: StoredTable):
         super().__init__(spark, folder)
         self.inbox = qualify(spark, inbox)
         self.fields = fields
-        self.ledger = FileLedger(table, f"{folder}/ledger")
+        self.table = table
+        self._hidden = FileLedger(table, f"{folder}/ledger")
 
     def arrivals(self) -> DataFrame:
-        """The stream to start this job on."""
-        return watch_folder(self.spark, self.inbox, ".csv")
+        """The stream to start this job on: the `path` and `size` of each new file, whose content isn't read."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.inbox)
+        files = self.spark.readStream.load(literal, "binaryFile", _BINARY_FILE, **_FILE_STREAM)
+        name = F.substring_index("path", "/", -1)
+        directly_inside = F.col("path") == F.concat(F.lit(f"{self.inbox}/"), name)
+        return files.where(directly_inside).select(name.alias("path"), F.col("length").alias("size"))
+
+    def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
+        hidden = list_files(self.spark, self.inbox).ending(".csv").where(F.col("path").rlike("^[_.]"))
+        new = self._hidden.pending(hidden)
+        if not (new.listing.isEmpty() and self.table.exists()):
+            self._hidden.load(new, read_csv_files(new, self.fields))
+        return super().start(stream, **trigger)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"import": stream.writeStream.foreachBatch(self._import)}
+        return {"import": each_batch(stream, self._import)}
 
     def result(self) -> DataFrame:
-        return self.ledger.table.read()
-
-    def _import(self, listing: DataFrame, _batch: int) -> None:
-        new = self.ledger.pending(Files(self.inbox, listing))
-        if not (new.listing.isEmpty() and self.ledger.table.exists()):
-            self.ledger.load(new, type_records(read_csv_files(new), self.fields))
+        return self.table.read()
+
+    def _import(self, listing: DataFrame, batch: str) -> None:
+        # Other jobs may fill the same table, and number their batches alike.
+        label = f"{uuid.uuid5(uuid.NAMESPACE_URL, qualify(self.spark, self.folder)).hex}-{batch}"
+        with temporary_folder(self.spark, "batch") as folder:
+            new = Files(self.inbox, materialize_as_table(listing, folder))
+            self.table.insert(read_csv_files(new, self.fields), label)
 
 
 class LinkQueue(StreamJob):

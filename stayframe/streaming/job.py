@@ -44,7 +44,7 @@ class StreamJob(ABC):
         """Start or resume the job. `trigger` takes the arguments of `DataStreamWriter.trigger`."""
         with default_settings(self.spark, _STATE_SETTINGS):
             return [
-                writer.trigger(**trigger or {"processingTime": "0 seconds"})
+                writer.trigger(**trigger or {"processingTime": "500 milliseconds"})
                 .option("checkpointLocation", f"{self.folder}/progress/{name}")
                 .start()
                 for name, writer in self.writers(stream).items()

@@ -8,12 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stayframe.functions.numbers import percentage
 from stayframe.operators.groups import latest_per_key
-from stayframe.operators.joins import prefilter
 from stayframe.plans.timings import REPETITION, SERIES, duration_micros
 from stayframe.plans.views import SCRAPE_ORDER, is_recent_house, is_strict
-from stayframe.storage.tables import MergedTable, StoredTable
+from stayframe.storage.tables import KeyedTable, StoredTable
 from stayframe.streaming.job import LiveAggregate, StreamJob, each_batch
-from stayframe.workspace import materialize
+from stayframe.workspace import materialize_as_table, temporary_folder
 
 _COUNTS = ("n_recent", "n_strict")
 
@@ -22,13 +21,13 @@ class PolicyShares(StreamJob):
     """Publishes, after each batch, each city's share of recently updated houses that are strict.
 
     When a scrape replaces a listing's current row, what the old row added to its city is taken
-    back. So only the batch's listings are shuffled, however many the table holds.
+    back. So only the batch's listings are fetched and shuffled, however many the table holds.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._current = MergedTable(spark, f"{folder}/current", _current_rows)
-        self.table = StoredTable(spark, f"{folder}/table")
+        self._current = KeyedTable(spark, f"{folder}/current", _current_rows, "id")
+        self.table = StoredTable(spark, f"{folder}/table", forgetful=True)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         scrapes = stream.where(F.col("id").isNotNull()).select(
@@ -44,11 +43,13 @@ class PolicyShares(StreamJob):
         return self.table.read()
 
     def _update(self, scrapes: DataFrame, batch: str) -> None:
-        arrived = materialize(_current_rows(scrapes))
+        with temporary_folder(self.spark, "batch") as folder:
+            self._apply(materialize_as_table(_current_rows(scrapes), folder), batch)
+
+    def _apply(self, arrived: DataFrame, batch: str) -> None:
         terms = arrived.select("city", *_COUNTS)
         if self._current.exists():
-            ids = arrived.select("id")
-            before = _current_rows(prefilter(self._current.stored.read(), ids)).join(ids, "id", "left_semi")
+            before = _current_rows(self._current.rows_of(arrived))
             taken_back = before.select("city", *((-F.col(name)).alias(name) for name in _COUNTS))
             after = _current_rows(before.unionByName(arrived)).select("city", *_COUNTS)
             terms = after.unionByName(taken_back).unionByName(self.table.read().drop("pct_strict"))

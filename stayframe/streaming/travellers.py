@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stayframe.operators.groups import top_rows
-from stayframe.operators.joins import balanced_join, prefilter
-from stayframe.storage.tables import MergedTable, StoredTable
+from stayframe.operators.joins import balanced_join
+from stayframe.storage.tables import KeyedTable, StoredTable
 from stayframe.streaming.job import StreamJob, each_batch
-from stayframe.workspace import materialize
+from stayframe.workspace import materialize_as_table, temporary_folder
 
 TRIP_GAP_DAYS = 14
 
@@ -21,7 +21,7 @@ class Leaderboard(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, size: int = 10):
         super().__init__(spark, folder)
         self.size = size
-        self.table = StoredTable(spark, f"{folder}/table")
+        self.table = StoredTable(spark, f"{folder}/table", forgetful=True)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         signed = stream.dropna(subset=["id", "reviewer_id"])
@@ -50,13 +50,14 @@ class Trips(StreamJob):
     """Keeps each guest's trips: runs of reviews whose dates are at most 14 days apart.
 
     A review of any age may extend a trip or bridge two, which session windows under a watermark
-    can't allow. Each batch works out which trips its days touch, and recounts only those.
+    can't allow. Each batch fetches its own guests' history, works out which trips its days touch, and
+    recounts only those.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._stays = MergedTable(spark, f"{folder}/stays", lambda rows: rows.distinct().sortWithinPartitions("date"))
-        self._trips = MergedTable(spark, f"{folder}/trips", _outermost_trips)
+        self._stays = KeyedTable(spark, f"{folder}/stays", lambda rows: rows.distinct(), "reviewer_id")
+        self._trips = KeyedTable(spark, f"{folder}/trips", _outermost_trips, "reviewer_id")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         stays = stream.dropna(subset=["id", "reviewer_id", "date"]).select("reviewer_id", "date", "id", "listing_id")
@@ -66,18 +67,20 @@ class Trips(StreamJob):
         return self._trips.read().drop("batch")
 
     def _update(self, stays: DataFrame, batch: str) -> None:
-        stays = materialize(stays)
-        self._stays.merge(stays, batch)
-        guests = stays.select("reviewer_id").distinct()
+        with temporary_folder(self.spark, "batch") as folder:
+            stays = materialize_as_table(stays, f"{folder}/stays")
+            self._stays.merge(stays, batch)
+            touched = materialize_as_table(self._touched_trips(stays), f"{folder}/trips")
+            counted = _count_stays(touched, self._stays.rows_of(touched))
+            self._trips.merge(counted.withColumn("batch", F.lit(batch)), batch)
+
+    def _touched_trips(self, stays: DataFrame) -> DataFrame:
         spans = stays.select("reviewer_id", F.col("date").alias("first_date"), F.col("date").alias("last_date"))
         spans = spans.distinct().withColumn("is_new", F.lit(True))
         if self._trips.exists():
-            known = prefilter(self._trips.stored.read(), guests).select("reviewer_id", "first_date", "last_date")
+            known = self._trips.rows_of(stays).select("reviewer_id", "first_date", "last_date")
             spans = spans.unionByName(known.withColumn("is_new", F.lit(False)))
-        touched = materialize(_join_spans(spans).where("is_new").drop("is_new"))
-        since = touched.agg(F.min("first_date")).first()[0]
-        history = prefilter(self._stays.stored.read().where(F.col("date") >= since), guests)
-        self._trips.merge(_count_stays(touched, history).withColumn("batch", F.lit(batch)), batch)
+        return _join_spans(spans).where("is_new").drop("is_new")
 
 
 def _reached_before(*order: Column | str) -> Column:

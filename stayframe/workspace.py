@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayframe.storage.folders import qualify
+from stayframe.storage.folders import OwnFolders, qualify
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,19 +30,29 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new location in the shared folder, which is removed with all that it holds when the block ends."""
+    own = OwnFolders(spark)
+    try:
+        yield own.new(scratch_folder(spark, purpose))
+    finally:
+        own.remove_all()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder and cut its lineage."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
-def materialize_as_table(df: DataFrame) -> DataFrame:
+def materialize_as_table(df: DataFrame, location: str | None = None) -> DataFrame:
     """Like `materialize`, but through Parquet, so that the planner learns the real size.
 
     A checkpoint inherits the estimate of its plan. In a loop of joins that number gains digits
     exponentially, until planning takes minutes; after a step that multiplies rows it is too small,
     and invites a broadcast.
     """
-    location = scratch_folder(df.sparkSession, "step")
+    location = location or scratch_folder(df.sparkSession, "step")
     df.write.parquet(location)
     return df.sparkSession.read.schema(df.schema).parquet(location)

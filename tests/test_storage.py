@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from stayframe.ingest.folders import import_folder
 from stayframe.ingest.json_tables import load_json_tables
 from stayframe.plans import maintenance, timings
 from stayframe.plans.exports import write_stay_reports
@@ -16,7 +17,7 @@ from stayframe.plans.views import read_listings, read_reviews
 from stayframe.sources.tables import has_table, read_table, stored_table
 from stayframe.storage import exports
 from stayframe.storage.layouts import JOIN, RANKING, Layouts
-from stayframe.storage.tables import MergedTable, StoredTable
+from stayframe.storage.tables import KeyedTable, MergedTable, StoredTable
 from stayframe.storage.warehouse import Warehouse
 from tests import by_hand
 from tests.helpers import assert_rows, current_listings, physical_plan, rows_in
@@ -191,11 +192,15 @@ def test_a_csv_export_is_exact_and_replaces_the_last(spark, awkward_dir, tmp_pat
     written = [record for file in files for record in by_hand.csv_dicts(file.read_bytes().decode())]
     assert_rows(written, [["" if value is None else str(value) for value in row] for row in reviews.collect()])
 
+    table = StoredTable(spark, str(tmp_path / "table"))
+    import_folder(str(tmp_path), table, {"id": "bigint"}, recursive=True)
+    assert table.read().count() == len(written)
+
 
 def test_numbered_json_is_valid_and_loads_back(spark, awkward_dir, tmp_path):
     listings, location = read_listings(spark, awkward_dir), str(tmp_path / "export")
     exports.export_numbered_json(listings, location, "listings", ["row_id"], rows_per_file=100)
-    folder = exports.export_numbered_json(listings, location, "listings", ["row_id"], rows_per_file=250)
+    exports.export_numbered_json(listings, location, "listings", ["row_id"], rows_per_file=250)
     files = sorted(local(exports.latest_export(spark, location)).iterdir())
     assert [file.name for file in files] == ["1listings.json", "2listings.json", "3listings.json"]
 
@@ -209,7 +214,7 @@ def test_numbered_json_is_valid_and_loads_back(spark, awkward_dir, tmp_path):
     assert written == [{name: as_json(value) for name, value in row.items()} for row in expected]
 
     table, kept = StoredTable(spark, str(tmp_path / "table")), ["id", "last_scraped", "city", "bedrooms", "amenities"]
-    load_json_tables(folder, table, "listings")
+    load_json_tables(location, table, "listings")
     assert_rows(table.read().select(kept), listings.select(kept).collect())
 
 
@@ -237,3 +242,24 @@ def test_a_result_file_may_start_with_a_bom(spark, tmp_path):
     file.write_bytes("\r\n".join(lines).encode())
     table = timings.compare_platforms(timings.read_result_file(spark, str(file)))
     assert_rows(table, [("Query 1", 1.5, None, None), ("Query 2", None, None, None)])
+
+
+def test_a_table_that_is_merged_into_for_ever_keeps_few_files_and_markers(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), lambda rows: rows.distinct(), compact_every=2)
+    for number in range(12):
+        table.merge(spark.range(number, number + 1), f"batch{number}")
+    assert table.read().count() == 12
+    assert len(list(tmp_path.glob("_published/0*"))) == len(list(tmp_path.glob("0*"))) <= 6
+
+
+def test_the_rows_of_a_few_keys_are_fetched_without_reading_the_others(spark, as_if_large, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), lambda rows: rows, "id")
+    table.merge(spark.range(400_000))
+    found = table.rows_of(spark.range(7, 8))
+    assert found.collect() == [(7,)] and table.read().columns == ["id"]
+
+    # Asked for on its own, the scan shows how many rows Parquet had to decode.
+    scan = table.stored.read().where(f"_bucket IN ({table.stored.read().where('id = 7').first()._bucket})")
+    scan.collect()
+    decoded = scan._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+    assert "PushedFilters: [IsNotNull(_bucket), EqualTo(_bucket" in physical_plan(found) and decoded <= 400_000 / 6

@@ -1,6 +1,8 @@
 """Streaming jobs end with the right answer whatever the batches, and wherever they are stopped."""
 
+import os
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from stayframe.schemas import REVIEW_FIELDS
 from stayframe.sources.tables import read_table
 from stayframe.storage.tables import StoredTable
 from stayframe.streaming.imports import FolderImport, LinkQueue
+from stayframe.streaming.listings import ListingHistory
 from stayframe.streaming.monitors import LatencyWindows, PolicyShares
 from stayframe.streaming.reviews import CurrentReviews, DailyReviews, LatestReviews
 from stayframe.streaming.travellers import Leaderboard, Trips
@@ -56,6 +59,7 @@ def feed(spark, empty_dir, tmp_path):
         (Trips, "reviews", 2),
         (PolicyShares, "listings", 1),
         (PolicyShares, "listings", 2),
+        (ListingHistory, "listings", 2),
         (LatencyWindows, "timing_samples", 1),
         (LinkQueue, "catalogue_pages", 1),
     ],
@@ -127,6 +131,19 @@ def test_a_listing_that_moves_stops_counting_in_its_old_city(feed):
     assert_rows(inbox.step(scrape(3, 7, "Bend", "strict"), PolicyShares).result(), [(None, 1, 0, 0.0)])
 
 
+def test_late_scrapes_split_and_merge_versions_and_batches_leave_nothing_behind(spark, feed):
+    def scrapes(*rows):
+        return [{"row_id": row_id, "id": 1, "last_scraped": day(at), "price": price} for row_id, at, price in rows]
+
+    inbox, shared = feed("listings"), Path(spark.conf.get("spark.checkpoint.dir"))
+    files_before = set(shared.rglob("part-*"))
+    inbox.step(scrapes((1, 0, 80.0), (2, 9, 80.0)), ListingHistory)
+    split = [(1, day(0), day(5), 1, 80.0), (2, day(5), day(9), 1, 95.0), (3, day(9), None, 1, 80.0)]
+    assert_rows(inbox.step(scrapes((3, 5, 95.0)), ListingHistory).result(), [(1, *row, None) for row in split])
+    assert_rows(inbox.step(scrapes((4, 5, 80.0)), ListingHistory).result(), [(1, 1, day(0), None, 3, 80.0, None)])
+    assert set(shared.rglob("part-*")) == files_before
+
+
 def test_a_timing_falls_into_four_windows_and_its_copy_into_none(feed):
     timing = {"run_id": 1, "query": "q", "target": "t", "rep": 1, "started_at": NEW_YEAR}
     succeeded = {**timing, "ended_at": NEW_YEAR + timedelta(microseconds=1_500)}
@@ -147,7 +164,7 @@ def test_a_link_is_queued_once(feed):
 
 
 def test_arriving_files_are_imported_once_across_a_crash(spark, tmp_path, crash_before_publishing):
-    inbox, table = tmp_path / "inbox", StoredTable(spark, str(tmp_path / "table"))
+    inbox, table = tmp_path / "my [inbox]", StoredTable(spark, str(tmp_path / "table"))
     inbox.mkdir()
 
     def catch_up():
@@ -158,8 +175,14 @@ def test_arriving_files_are_imported_once_across_a_crash(spark, tmp_path, crash_
     catch_up()
     (inbox / "_b.csv").write_text("mood,id\ncalm,1\n")
     (inbox / "c.csv.part").write_text("id\n3\n")
-    with crash_before_publishing(2):
-        catch_up()
+    (inbox / "old 100% [é].csv").write_text("id\n4\n")
+    os.utime(inbox / "old 100% [é].csv", (1, 1))
+    (inbox / "day=1").mkdir()
+    (inbox / "day=1" / "e.csv").write_text("id\n5\n")
+    for fatal_write in (2, 3):
+        with crash_before_publishing(fatal_write):
+            catch_up()
     catch_up()
     stored = table.read().select("path", "id", "date", F.col("extra.mood"))
-    assert_rows(stored, [("a.csv", 1, date(2019, 1, 1), None), ("_b.csv", 1, None, "calm")])
+    expected = [("a.csv", 1, date(2019, 1, 1), None), ("_b.csv", 1, None, "calm"), ("old 100% [é].csv", 4, None, None)]
+    assert_rows(stored, expected)
