@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from argparse import ArgumentTypeError, Namespace
 
-from stayframe.cli.common import DATA, OUTPUT, argument, command, deliver, session, show, table
+from stayframe.cli.common import DATA, OUTPUT, argument, command, deliver, session, show, table, writable
 from stayframe.models import homes, sentiment
 from stayframe.plans import questions, reviews, timings
+from stayframe.plans.search import Rule, match_patterns, search_amenities
 from stayframe.plans.suite import run_suite, suite_tables
 from stayframe.registry import named_queries
-from stayframe.storage.exports import latest_export
+from stayframe.storage.element_index import ElementIndex
 from stayframe.storage.folders import is_folder
 
 
@@ -71,6 +72,21 @@ def search(args: Namespace) -> None:
     deliver(args, reviews.search_comments(table(args, "reviews"), args.words))
 
 
+@command("match", argument("column"), argument("pattern"), argument("--ignore-case", action="store_true"), DATA, OUTPUT)
+def match(args: Namespace) -> None:
+    """Show what a regular expression matches in a text column of the listings."""
+    rule = Rule(args.pattern, args.column, args.pattern, args.ignore_case)
+    deliver(args, match_patterns(table(args, "listings"), [rule]))
+
+
+@command("amenities", argument("names", nargs="+"), DATA, OUTPUT)
+def amenities(args: Namespace) -> None:
+    """Find the imported listings with any of some amenities, after adding new loads to their index."""
+    index = ElementIndex(writable(args, "listings"), "amenities")
+    index.refresh()
+    deliver(args, search_amenities(index, {", ".join(args.names): args.names}))
+
+
 @command(
     "learn",
     argument("subject", choices=["prices", "strictness", "sentiment"]),
@@ -102,7 +118,7 @@ def _target(text: str) -> tuple[str, str]:
     argument("--data", help="first copy this folder's tables to every target"),
     argument("--repetitions", type=int, default=1),
     argument("--join-repetitions", type=int, help="for the two joins, if it is to differ"),
-    argument("--with-layouts", action="store_true", help="also time the joins on bucketed copies"),
+    argument("--no-layouts", dest="with_layouts", action="store_false", help="don't time the joins on bucketed copies"),
     argument("--drop-tables", action="store_true", help="drop the targets' tables afterwards"),
 )
 def suite(args: Namespace) -> None:
@@ -120,5 +136,5 @@ def suite(args: Namespace) -> None:
 def compare(args: Namespace) -> None:
     """Show a result file as mean seconds per query and platform."""
     spark = session()
-    files = latest_export(spark, f"{args.results}/results") if is_folder(spark, args.results) else args.results
+    files = f"{args.results}/results" if is_folder(spark, args.results) else args.results
     show(timings.compare_platforms(timings.read_result_file(spark, files), args.platforms).orderBy("query"))

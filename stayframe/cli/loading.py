@@ -21,10 +21,17 @@ def check_folder(args: Namespace) -> None:
     show(report.orderBy(report.path.isNotNull(), "n_records", "path"))
 
 
-@command("import-folder", KIND, *_FOLDER, DATA)
+@command(
+    "import-folder",
+    KIND,
+    *_FOLDER,
+    argument("--any-encoding", action="store_true", help="tell UTF-8 and UTF-16 files by their byte order marks"),
+    DATA,
+)
 def import_folder(args: Namespace) -> None:
     """Append a folder of CSV and JSON files to the listings or the reviews."""
-    folders.import_folder(args.folder, writable(args, args.kind), FIELDS[args.kind], recursive=args.recursive)
+    run = folders.import_any_encoding if args.any_encoding else folders.import_folder
+    run(args.folder, writable(args, args.kind), FIELDS[args.kind], recursive=args.recursive)
     print(f"{args.kind}: {table(args, args.kind).count()} rows stored")
 
 
@@ -62,9 +69,10 @@ def download(args: Namespace) -> None:
 
 @command("harvest", argument("output"), DATA)
 def harvest(args: Namespace) -> None:
-    """Save the downloaded archives as a folder tree, and count the links found and missing."""
+    """Save the downloaded archives as a folder tree, and count the links found, missing and not saved."""
     links = archives.harvest(table(args, "catalogue_pages"), table(args, "archive_files"), args.output)
-    show(links.groupBy("kind", "status").count())
+    archives.note_unsaved(links, args.data)
+    show(links.groupBy("kind", "status").agg(F.count("*").alias("n_links"), F.count("problem").alias("n_unsaved")))
 
 
 @command("load-archives", DATA)

@@ -10,6 +10,7 @@ from stayframe.cli.common import DATA, KIND, argument, command, session, show, t
 from stayframe.schemas import FIELDS
 from stayframe.streaming.imports import FolderImport, LinkQueue
 from stayframe.streaming.job import StreamJob
+from stayframe.streaming.listings import ListingHistory
 from stayframe.streaming.monitors import LatencyWindows, PolicyShares
 from stayframe.streaming.reviews import CurrentReviews, DailyReviews, LatestReviews
 from stayframe.streaming.travellers import Leaderboard, Trips
@@ -20,6 +21,7 @@ JOBS = {
     "daily-reviews": DailyReviews,
     "leaderboard": Leaderboard,
     "trips": Trips,
+    "listing-history": ListingHistory,
     "policy-shares": PolicyShares,
     "latency-windows": LatencyWindows,
     "link-queue": LinkQueue,

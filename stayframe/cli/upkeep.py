@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from argparse import Namespace
 
-from stayframe.cli.common import DATA, KIND, OUTPUT, argument, command, deliver, session, table, writable
+from stayframe.cli.common import DATA, KIND, OUTPUT, argument, command, deliver, session, show, table, writable
 from stayframe.plans import estimates, maintenance, reviews
 from stayframe.plans.history import CurrentListings
 from stayframe.plans.questions import CITY
-from stayframe.sources.tables import read_table
+from stayframe.plans.replicas import Replica
+from stayframe.sources.tables import read_table, stored_table
 from stayframe.storage import exports
 
 
@@ -44,6 +45,14 @@ def reconcile(args: Namespace) -> None:
     deliver(args, reviews.reconcile_reviews(table(args, "reviews"), read_table(session(), args.other, "reviews")))
 
 
+@command("sync", argument("replica", help="the data folder whose stored reviews are to follow"), DATA)
+def sync(args: Namespace) -> None:
+    """Bring another data folder's reviews in step with this one's, and count the rows shipped and keys deleted."""
+    replica = Replica(stored_table(session(), args.replica, "reviews"))
+    replica.sync(table(args, "reviews"))
+    show(replica.changes.read().groupBy("action").count())
+
+
 @command("export", KIND, argument("format", choices=["csv", "json"]), argument("output"), DATA)
 def export(args: Namespace) -> None:
     """Write a table as files that import-folder or load-json reads back, replacing the last export."""

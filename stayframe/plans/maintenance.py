@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from stayframe.functions.numbers import above
 from stayframe.operators.documents import union_by_name, update_where
-from stayframe.operators.joins import broadcast_if_small
 from stayframe.operators.ordering import rank_descending
 from stayframe.plans.questions import CITY
 from stayframe.plans.views import read_listings, read_reviews
@@ -84,13 +83,10 @@ def _scratch_warehouse(spark: SparkSession) -> Warehouse:
 @query
 def require_phone_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the listings with phone verification required for large Portland homes, and mark what changed."""
-    listings = read_listings(spark, data_dir)
+    changes = (is_large_home() & ~F.col(VERIFICATION).eqNullSafe(True)).eqNullSafe(True)
     updated = StoredTable(spark, scratch_folder(spark, "listings"))
-    updated.replace(with_verification(listings))
-    unverified = listings.where(is_large_home() & ~F.col(VERIFICATION).eqNullSafe(True))
-    changed = unverified.select("row_id", F.lit(True).alias("changed"))
-    stored = updated.read().select("row_id", "id", "city", "bedrooms", VERIFICATION)
-    return stored.join(broadcast_if_small(changed), "row_id", "left").fillna({"changed": False})
+    updated.replace(with_verification(read_listings(spark, data_dir).withColumn("changed", changes)))
+    return updated.read().select("row_id", "id", "city", "bedrooms", VERIFICATION, "changed")
 
 
 @query

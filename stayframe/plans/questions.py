@@ -116,6 +116,7 @@ def top_traveller_stays(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     """
     winner, n_reviews = most_frequent(reviews, "reviewer_id").first() or (None, 0)
     theirs = reviews.where(F.col("reviewer_id") == winner).select("listing_id", *views.REVIEW_ORDER, "reviewer_name")
+    theirs = materialize_as_table(theirs)
     places = listings.select(F.col("id").alias("listing_id"), F.col("row_id").alias("listing_row_id"), views.location())
     if n_reviews <= joins.ROWS_FOR_ONE_TASK:
         pairs = places.join(F.broadcast(theirs), "listing_id")

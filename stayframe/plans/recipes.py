@@ -14,14 +14,14 @@ from stayframe.functions.numbers import above, at_least, percentage
 from stayframe.ingest.archives import storage_path
 from stayframe.operators import documents, groups
 from stayframe.operators.ordering import in_sequence
-from stayframe.operators.records import explode_cells, type_records, with_fields
-from stayframe.plans import timings, views
-from stayframe.plans.questions import CITY
+from stayframe.operators.records import type_records, with_fields
+from stayframe.plans import suite, timings, views
+from stayframe.plans.questions import CITY, count_large_listings
 from stayframe.plans.views import read_listings, read_reviews
 from stayframe.registry import query
 from stayframe.schemas import LISTING_FIELDS
 from stayframe.sources.json_files import json_documents, json_table_records
-from stayframe.sources.tables import read_table, spread
+from stayframe.sources.tables import count_rows, read_table, spread
 from stayframe.storage.tables import StoredTable
 from stayframe.workspace import scratch_folder
 
@@ -49,9 +49,9 @@ def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def read_json_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many values each JSON table, of either shape, holds under each of its fields."""
-    values = explode_cells(json_table_records(_json_tables(spark, data_dir), {}))
-    return values.groupBy(F.col("path").alias("file_name"), "field").agg(F.count("cell").alias("n_values"))
+    """Every row of every JSON table, of either shape, as a map of the fields that it fills."""
+    rows = type_records(json_table_records(_json_tables(spark, data_dir), {}), {})
+    return rows.select(F.col("path").alias("file_name"), F.col("extra").alias("fields"))
 
 
 @query
@@ -105,7 +105,7 @@ def filter_all(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def filter_regex(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings whose calendar was updated today, yesterday or some days ago."""
-    recent = text.contains_any("calendar_updated", views.RECENT_WORDS)
+    recent = text.matches("calendar_updated", "today|yesterday|days", ignore_case=True)
     return read_listings(spark, data_dir).where(recent).select("row_id", "id", "calendar_updated")
 
 
@@ -137,8 +137,8 @@ def rows_of_top_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def count_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many listings rows are stored."""
-    return read_listings(spark, data_dir).agg(F.count("*").alias("n_rows"))
+    """How many listings rows are stored: 0 if there is no such table."""
+    return count_rows(spark, data_dir, "listings")
 
 
 @query
@@ -229,14 +229,10 @@ def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def union_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One question put to each platform's own timings, with the answers tagged: how often did each query fail?"""
-    recorded = timings.read_timings(spark, data_dir)
-
-    def failures(platform: str) -> DataFrame:
-        own = recorded.where(F.col("target") == platform).dropDuplicates(timings.REPETITION)
-        return own.groupBy("query").agg(F.count_if(timings.duration_micros().isNull()).alias("n_failed"))
-
-    return documents.union_tagged({platform: failures(platform) for platform in timings.PLATFORMS}, "target")
+    """How many large Portland listings each platform's own stored copy has, tagged by platform."""
+    locations = {name: scratch_folder(spark, "target") for name in timings.PLATFORMS}
+    targets = suite.load_targets(spark, locations, {"listings": read_listings(spark, data_dir)})
+    return suite.ask_every_target(targets, lambda listings: count_large_listings(listings, city=CITY), "listings")
 
 
 @query

@@ -1,2 +1 @@
-SELECT target, query, count(*) FILTER ((ended_at >= started_at) IS NOT TRUE) AS n_failed
-FROM (SELECT DISTINCT * FROM timing_samples) WHERE target IN ('GCP', 'AWS', 'Azure') GROUP BY ALL
+SELECT unnest(['GCP', 'AWS', 'Azure']) AS target, count(*) AS n_listings FROM listings WHERE city = 'Portland' AND bedrooms > 2

@@ -14,11 +14,11 @@ from functools import cache, partial
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayframe.functions.text import format_line
-from stayframe.operators.documents import union_by_name
+from stayframe.operators.documents import union_by_name, union_tagged
 from stayframe.plans import questions
 from stayframe.plans.timings import INDEXED_SUFFIX, PLATFORMS, summarise_runs
 from stayframe.registry import query
@@ -41,7 +41,10 @@ class EmptyTargetError(RuntimeError):
 
 @dataclass(frozen=True)
 class Question:
-    """A query of some tables, the SQL aggregate that sums up its rows, and how the rows are printed."""
+    """A query of some tables, the SQL aggregate that sums up its rows, and how the rows are printed.
+
+    The report of a question also gives the rows of any `aside`, which isn't timed.
+    """
 
     name: str
     tables: Sequence[str]
@@ -49,11 +52,24 @@ class Question:
     answer: str
     template: str
     order: Sequence[str] = ()
+    aside: Question | None = None
+    is_per_listing: bool = False
+
+    def ask_layouts(self, listings: Sequence[DataFrame], reviews: Sequence[DataFrame]) -> DataFrame:
+        """Ask of the parts of two join layouts.
 
-    def line(self) -> Column:
-        """The template with each {column} filled in."""
+        A union of a layout's parts is no longer bucketed. No listing is in two parts, though, so a
+        question that `is_per_listing` is asked of each pair of parts on its own.
+        """
+        if self.is_per_listing:
+            return union_by_name(self.ask(*parts) for parts in product(listings, reviews))
+        return self.ask(union_by_name(listings), union_by_name(reviews))
+
+    def lines(self, rows: DataFrame) -> DataFrame:
+        """The template for each of the rows in order, with each {column} filled in."""
         field = re.compile(r"\{(\w+)\}")
-        return format_line(field.sub("%s", self.template.replace("%", "%%")), *field.findall(self.template))
+        line = format_line(field.sub("%s", self.template.replace("%", "%%")), *field.findall(self.template))
+        return (rows.orderBy(*self.order) if self.order else rows).select(line)
 
 
 _LISTINGS, _BOTH = ("listings",), ("listings", "reviews")
@@ -65,6 +81,13 @@ QUESTIONS = (
         lambda rows: questions.count_large_listings(rows, city=questions.CITY),
         "max(n_listings)",
         f"{questions.CITY} has {{n_listings}} listings with more than 2 bedrooms.",
+        aside=Question(
+            "Query 1 by zip code",
+            _LISTINGS,
+            lambda rows: questions.count_large_listings(rows, zip_range=questions.CITY_ZIP_RANGE),
+            "max(n_listings)",
+            "Zip codes %d to %d have {n_listings} listings with more than 2 bedrooms." % questions.CITY_ZIP_RANGE,
+        ),
     ),
     Question(
         "Query 2",
@@ -95,6 +118,7 @@ QUESTIONS = (
         "count(*)",
         "Listing #{id} of {host_name}, by {reviewer_name} on {review_date}: {comments}",
         order=["id"],
+        is_per_listing=True,
     ),
     Question(
         "Query 7",
@@ -134,14 +158,14 @@ class Target:
             raise EmptyTargetError(f"The target {self.name} has no listings.")
 
     @contextmanager
-    def arranged(self) -> Iterator[dict[str, DataFrame]]:
-        """Both tables as read from join layouts, which last for the length of the block."""
+    def arranged(self) -> Iterator[list[list[DataFrame]]]:
+        """The parts of both tables' join layouts, which last for the length of the block."""
         warehouse = Warehouse(self.spark, f"layouts_{uuid.uuid4().hex}", f"{self.location}/layouts")
         layouts = {table: Layouts(warehouse, table) for table in JOIN_KEYS}
         try:
             for table, key in JOIN_KEYS.items():
                 layouts[table].create_for_join(key, self.open(table))
-            yield {table: union_by_name(layouts[table].read_for_join(key)) for table, key in JOIN_KEYS.items()}
+            yield [layouts[table].read_for_join(key) for table, key in JOIN_KEYS.items()]
         finally:
             for of_table in layouts.values():
                 of_table.drop_all()
@@ -155,7 +179,7 @@ class Target:
 class _Trial(NamedTuple):
     """A question as asked of one target: its rows, and the start and end of each repetition."""
 
-    target: str
+    target: Target
     name: str
     question: Question
     rows: DataFrame
@@ -170,6 +194,18 @@ def suite_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return tables
 
 
+def load_targets(spark: SparkSession, locations: Mapping[str, str], tables: Mapping[str, DataFrame]) -> list[Target]:
+    """The targets with these names and data folders, after storing the tables on each."""
+    targets = [Target(spark, name, location) for name, location in locations.items()]
+    in_parallel(spark, Target.store, [(target, *table) for target, table in product(targets, tables.items())])
+    return targets
+
+
+def ask_every_target(targets: Sequence[Target], ask: Callable[..., DataFrame], *tables: str) -> DataFrame:
+    """The rows that one question gives on each target's own tables, each led by the name of its `target`."""
+    return union_tagged({target.name: ask(*map(target.open, tables)) for target in targets}, "target")
+
+
 def run_suite(
     spark: SparkSession,
     locations: Mapping[str, str],
@@ -178,23 +214,22 @@ def run_suite(
     *,
     repetitions: int = 1,
     join_repetitions: int | None = None,
-    with_layouts: bool = False,
+    with_layouts: bool = True,
     drop_tables: bool = False,
 ) -> DataFrame:
     """Run the questions on every target, and return each one's `answer` and `benchmark_milliseconds`.
 
     `locations` maps target names to their data folders. Any `tables` are first stored on each;
     without them the targets are asked as they are, and questions whose table is absent are skipped.
-    The slower joins may get their own number of `join_repetitions`, and `with_layouts` also times
-    them on bucketed copies. Under `output` go `reports/` and the CSV `results/`, replacing the last
-    run's, and every repetition is added to the table `timing_samples`.
+    The slower joins may get their own number of `join_repetitions`, and `with_layouts` they are timed
+    again on bucketed copies, which are dropped afterwards. Under `output` go `reports/` and the CSV
+    `results/`, replacing the last run's, and every repetition is added to the table `timing_samples`.
     """
     times_to_ask = {_LISTINGS: repetitions, _BOTH: repetitions if join_repetitions is None else join_repetitions}
     if min(times_to_ask.values()) < 1:
         raise ValueError("A question has to be asked at least once.")
 
-    targets = [Target(spark, name, location) for name, location in locations.items()]
-    in_parallel(spark, Target.store, [(target, *table) for target, table in product(targets, (tables or {}).items())])
+    targets = load_targets(spark, locations, tables or {})
     for target in targets:
         target.check()
 
@@ -202,7 +237,7 @@ def run_suite(
     trials = [trial for target in targets for trial in _trials(target, times_to_ask, with_layouts)]
     answers = in_parallel(spark, _report, [(trial, Reports(spark, f"{output}/reports")) for trial in trials])
     samples = [
-        (trial.name, trial.target, rep, *span, answer)
+        (trial.name, trial.target.name, rep, *span, answer)
         for trial, answer in zip(trials, answers)
         for rep, span in enumerate(trial.spans, 1)
     ]
@@ -214,31 +249,33 @@ def run_suite(
 
 
 def _trials(target: Target, times_to_ask: Mapping[Sequence[str], int], with_layouts: bool) -> list[_Trial]:
-    def ask(question: Question, tables: Mapping[str, DataFrame], suffix: str = "") -> _Trial:
+    def timed(question: Question, ask: Callable[..., DataFrame], tables: Sequence, suffix: str = "") -> _Trial:
         spans = []
         for _ in range(times_to_ask[question.tables]):
             started_at, clock = datetime.now(timezone.utc).replace(tzinfo=None), time.perf_counter()
-            rows = materialize(question.ask(*(tables[name] for name in question.tables)))
+            rows = materialize(ask(*tables))
             spans.append((started_at, started_at + timedelta(seconds=time.perf_counter() - clock)))
-        return _Trial(target.name, question.name + suffix, question, rows, spans)
+        return _Trial(target, question.name + suffix, question, rows, spans)
 
     trials, present = [], {table: target.open(table) for table in JOIN_KEYS if target.has(table)}
     for question in QUESTIONS:
         if present.keys() >= set(question.tables):
-            trials.append(ask(question, present))
+            trials.append(timed(question, question.ask, [present[table] for table in question.tables]))
         else:
             _log.warning("Skipping %s on %s: a table is absent.", question.name, target.name)
     if with_layouts and present.keys() == JOIN_KEYS.keys():
-        with target.arranged() as arranged:
-            trials += [ask(question, arranged, INDEXED_SUFFIX) for question in QUESTIONS if question.tables == _BOTH]
+        with target.arranged() as layouts:
+            joins = [question for question in QUESTIONS if question.tables == _BOTH]
+            trials += [timed(question, question.ask_layouts, layouts, INDEXED_SUFFIX) for question in joins]
     return trials
 
 
 def _report(trial: _Trial, reports: Reports) -> float | None:
     """Write the trial's rows as its report, and return its answer."""
-    question = trial.question
-    ordered = trial.rows.orderBy(*question.order) if question.order else trial.rows
-    reports.write(trial.target, trial.name, ordered.select(question.line()))
+    question, lines = trial.question, trial.question.lines(trial.rows)
+    if aside := question.aside:
+        lines = lines.union(aside.lines(aside.ask(*map(trial.target.open, aside.tables))))
+    reports.write(trial.target.name, trial.name, lines)
     return trial.rows.agg(F.expr(question.answer).cast("double")).first()[0]
 
 
@@ -256,7 +293,7 @@ def _record(measured: DataFrame, output: str) -> DataFrame:
 
 @query
 def run_query_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy both tables to three targets, ask each the standard questions, and time the answers."""
+    """Copy both tables to three targets, time the standard questions on each, and the joins on layouts too."""
     folder = scratch_folder(spark, "suite")
     locations = {name: f"{folder}/{name}" for name in PLATFORMS}
     return run_suite(spark, locations, f"{folder}/output", suite_tables(spark, data_dir))

@@ -18,6 +18,7 @@ from stayframe.plans.estimates import approx_quantiles
 from stayframe.registry import query
 from stayframe.sources.tables import read_table
 from stayframe.storage.exports import export_csv
+from stayframe.storage.folders import current_location
 from stayframe.workspace import materialize, scratch_folder
 
 PLATFORMS = ("GCP", "AWS", "Azure")
@@ -41,36 +42,42 @@ def duration_micros() -> Column:
 
 
 def samples(timings: DataFrame) -> DataFrame:
-    """Each successful repetition once, with its duration as `micros` and `ms`."""
+    """Each successful repetition once, with its duration as `micros` and `ms`.
+
+    A run has a few dozen repetitions of a query on a target. They are brought together, so that
+    this one shuffle also serves whatever groups them next.
+    """
     succeeded = timings.withColumn("micros", duration_micros()).where(F.col("micros").isNotNull())
-    return succeeded.dropDuplicates(REPETITION).withColumn("ms", F.col("micros") / 1000)
+    together = succeeded.repartition("run_id", *SERIES)
+    return together.dropDuplicates(REPETITION).withColumn("ms", F.col("micros") / 1000)
 
 
 def _mean_ms() -> Column:
     return F.sum("micros") / F.count("*") / 1000
 
 
+def _mean_result_count() -> Column:
+    whole_mean = F.expr("sum(cast(result_count AS decimal(20, 0))) div nullif(count(result_count), 0)")
+    return whole_mean.alias("mean_result_count")
+
+
 def run_means(timings: DataFrame) -> DataFrame:
-    """The plain `mean_ms` of each run, query and target, and when its first sample started."""
+    """The plain `mean_ms` and whole `mean_result_count` of each run, query and target, and when it first started."""
     per_run = samples(timings).groupBy("run_id", *SERIES)
-    return per_run.agg(_mean_ms().alias("mean_ms"), F.min("started_at").alias("started_at"))
+    return per_run.agg(_mean_ms().alias("mean_ms"), _mean_result_count(), F.min("started_at").alias("started_at"))
 
 
 def summarise_runs(timings: DataFrame, trimmed: Sequence[str] = TRIMMED_QUERIES) -> DataFrame:
     """The result file's lines: mean time and mean result count per run, query and platform."""
     milliseconds = F.when(F.col("query").isin(*trimmed), trimmed_mean(F.floor("ms"))).otherwise(_mean_ms())
-    whole_mean = F.expr("sum(cast(result_count AS decimal(20, 0))) div nullif(count(result_count), 0)")
     per_run = samples(timings).groupBy("run_id", "query", F.col("target").alias("cloud_platform"))
-    return per_run.agg(
-        F.count("*").alias("n_samples"),
-        milliseconds.alias("benchmark_milliseconds"),
-        whole_mean.alias("mean_result_count"),
-    )
+    n_samples = F.count("*").alias("n_samples")
+    return per_run.agg(n_samples, milliseconds.alias("benchmark_milliseconds"), _mean_result_count())
 
 
 def read_result_file(spark: SparkSession, path: str) -> DataFrame:
-    """The `query`, `benchmark_milliseconds` and `cloud_platform` of a CSV file or folder, with or without a BOM."""
-    lines = spark.read.csv(path, header=True, multiLine=True, escape='"')
+    """The `query`, `benchmark_milliseconds` and `cloud_platform` of a CSV file, folder or export. It may have a BOM."""
+    lines = spark.read.csv(current_location(spark, path), header=True, multiLine=True, escape='"')
     lines = lines.toDF(*(name.lstrip("\ufeff") for name in lines.columns)).fillna("", ["query", "cloud_platform"])
     return lines.select("query", F.col("benchmark_milliseconds").try_cast("double"), "cloud_platform")
 
@@ -108,7 +115,7 @@ def speedups(timings: DataFrame) -> DataFrame:
 
 def slowdowns(timings: DataFrame, runs_before: int = 5) -> DataFrame:
     """Each run's mean time against the median of the runs just before it."""
-    means = materialize(run_means(timings))
+    means = materialize(run_means(timings).drop("mean_result_count"))
     runs = with_trailing(means, SERIES, ["started_at", "run_id"], "mean_ms", runs_before, "before")
     compared = runs.select("run_id", *SERIES, "mean_ms", array_median(F.col("before")).alias("baseline_ms"))
     return compared.withColumn("slowdown", F.try_divide("mean_ms", "baseline_ms"))
@@ -116,7 +123,8 @@ def slowdowns(timings: DataFrame, runs_before: int = 5) -> DataFrame:
 
 def error_bars(timings: DataFrame) -> DataFrame:
     """A 95% bootstrap interval for the mean of each query's run means on each target."""
-    intervals = bootstrap_mean(materialize(run_means(timings).drop("started_at")), SERIES, "run_id", "mean_ms")
+    means = materialize(run_means(timings).select("run_id", *SERIES, "mean_ms"))
+    intervals = bootstrap_mean(means, SERIES, "run_id", "mean_ms")
     return intervals.toDF(*SERIES, "n_runs", "mean_ms", "low_ms", "high_ms")
 
 

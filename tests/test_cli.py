@@ -52,6 +52,8 @@ def test_from_files_to_answers(spark, run, files, data, tmp_path):
     assert " 1|" in run("count", "--city", "Salem", "--zip-range", 97201, 97210, *data)
     assert "80.0" in run("stays", 90, 2, *data)
     assert "100.0" in run("search", "roomy", *data)
+    assert "|Port" in run("match", "city", "^port", "--ignore-case", *data).replace(" ", "")
+    assert "false" in run("amenities", "Wifi", "Pool", *data)
     run("require-verification", *data)
     assert "100.0" in run("query", "conditional_percentage", *data)
 
@@ -63,8 +65,8 @@ def test_from_files_to_answers(spark, run, files, data, tmp_path):
 
 def test_targets_are_timed_again_without_being_loaded_again(run, data, tmp_path):
     target, output = f"GCP={tmp_path}/gcp", tmp_path / "out"
-    assert "Query 7" in run("suite", target, "--output", output, *data)
-    assert "Query 7" in run("suite", target, "--output", output)
+    assert "Query 7 Index" in run("suite", target, "--output", output, *data)
+    assert "Query 7" in run("suite", target, "--output", output, "--no-layouts")
     assert "gcp_seconds" in run("compare", output)
     assert "times_fastest" in run("query", "platform_ranking", "--data", output)
 
@@ -82,6 +84,7 @@ def test_tables_are_exported_copied_compared_and_dropped(spark, run, data, tmp_p
     assert [run("upsert", tmp_path / "current", *data) for _ in range(2)] == ["1 current listings\n"] * 2
     run("sample", tmp_path / "none", "--fraction", 0, *data)
     assert "only_a" in run("reconcile", tmp_path / "none", *data)
+    assert "insert" in run("sync", tmp_path / "none", *data)
     assert [run("drop", "listings", *data) for _ in range(2)] == ["listings: dropped\n", "listings: absent\n"]
     assert spark.read.parquet(run("superseded", "listings", *data).strip()).count() == 1
 
@@ -105,6 +108,6 @@ def test_bad_input_ends_with_a_message(run, files, awkward_dir, tmp_path):
     with pytest.raises(SystemExit, match="plain Parquet"):
         run("import-folder", "listings", files, "--data", awkward_dir)
     with pytest.raises(SystemExit, match="no table"):
-        run("query", "count_all", "--data", tmp_path)
+        run("query", "count_by_city", "--data", tmp_path)
     with pytest.raises(SystemExit, match="neither"):
         run("suite", f"GCP={tmp_path}/gcp", "--output", tmp_path / "out", "--data", tmp_path)

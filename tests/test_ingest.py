@@ -6,9 +6,9 @@ import gzip
 import io
 import json
 import re
-from collections import Counter
 from datetime import date
 from random import Random
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings
@@ -17,10 +17,11 @@ from hypothesis import strategies as st
 from stayframe.ingest import archives, folders, json_tables, raw_records
 from stayframe.plans import recipes
 from stayframe.schemas import LISTING_FIELDS
+from stayframe.sources import csv_files
 from stayframe.sources.csv_files import read_csv_files
 from stayframe.sources.downloads import download
 from stayframe.sources.folders import list_files
-from stayframe.sources.json_files import json_table_records
+from stayframe.sources.json_files import json_documents, json_table_records
 from stayframe.sources.json_pieces import read_table_pieces
 from stayframe.sources.tables import read_table
 from stayframe.storage.tables import EmptyLoadError, StoredTable
@@ -70,6 +71,56 @@ def test_csv_records_survive_any_cut_into_blocks(spark, tmp_path_factory, record
     assert_rows(read, [("a.csv", number, header, cells) for number, cells in enumerate(records, 1)])
 
 
+@pytest.mark.parametrize("block_bytes", [1, 7, 1000])
+def test_stray_quotes_give_the_same_records_wherever_a_file_is_cut(spark, tmp_path, block_bytes):
+    random = Random(block_bytes)
+    texts = ["".join(random.choices('aé ,,""\r\n\n', k=random.randrange(70))) for _ in range(80)]
+    files = {f"{number}.csv": text for number, text in enumerate([*texts, 'id,tv\n1,a 5" screen\n2,"x\ny"\n3,z\n'])}
+    read = read_csv_files(list_files(spark, write_files(tmp_path, files)), numbered=True, block_bytes=block_bytes)
+    parsed = {path: list(filter(None, csv.reader(io.StringIO(text, newline="")))) for path, text in files.items()}
+    expected = [(path, at, rows[0], cells) for path, rows in parsed.items() for at, cells in enumerate(rows[1:], 1)]
+    assert_rows(read, expected)
+
+
+def test_a_task_stops_reading_at_its_last_record_despite_a_stray_quote():
+    stream = io.BytesIO(b'id,tv\n1,a 5" screen\n' + b"2,none\n" * 1000)
+    runs = csv_files._runs_of_block(stream, SimpleNamespace(start=0, end=21, in_quotes=False))
+    assert (list(runs), stream.tell()) == ([("id,tv", '\n1,a 5" screen\n2,none\n')], 27)
+
+
+def test_marked_files_are_read_in_their_own_encodings(table, tmp_path):
+    text, document = '\ufeffid,name\r\n1,"Zoë 🙂\r\n"\r\n2,東京', '\ufeff{"id": 3, "name": "é", "mood": "calm"}'
+    files = {"a.csv": text.encode("utf-16le"), "in/b.csv": text.encode("utf-16be")}
+    files |= {"c.csv": text[1:], "d.json": document}
+    folders.import_any_encoding(write_files(tmp_path / "in", files), table, {"name": "string"}, recursive=True)
+    encodings = {"a.csv": "utf-16le", "in/b.csv": "utf-16be", "c.csv": "utf-8"}
+    records = [(1, "Zoë 🙂\r\n", {"id": "1"}), (2, "東京", {"id": "2"})]
+    expected = [(*file, *record) for file in encodings.items() for record in records]
+    expected.append(("d.json", "utf-8-bom", 1, "é", {"id": "3", "mood": "calm"}))
+    assert sorted(table.read().select("path", "encoding", "record_no", "name", "extra").collect()) == sorted(expected)
+
+
+@pytest.mark.parametrize("block_bytes", [1, 17, 1000])
+def test_the_last_of_a_repeated_json_name_counts_wherever_a_file_is_cut(spark, tmp_path, block_bytes):
+    files = {
+        "columns.json": '{"id": {"0": 1, "1": 2, "2": 3}, "x": {"0": 5}, "id": {"0": 7, "9": 8}, "x": {}}',
+        "labels.json": '{"id": {"0": 1, "1": 2, "0": 3, "2": 4, "0": 5}}',
+        "nested.json": '[{"id": 1}, {"id": 2, "meta": {"a": 1, "a": 2}}, {"id": 3}]',
+    }
+    pieces = read_table_pieces(list_files(spark, write_files(tmp_path, files)), block_bytes)
+    ids = {"columns.json": "78", "labels.json": "524", "nested.json": "13"}
+    expected = [(path, ["id"], [digit]) for path, digits in ids.items() for digit in digits]
+    assert_rows(json_table_records(pieces, {}), [*expected, ("nested.json", ["id", "meta"], ["2", '{"a":2}'])])
+
+
+def test_only_a_text_that_is_one_json_value_is_valid_however_long_its_strings(spark):
+    forged = ['{"id":1},null] junk', '{"id":1},{}]', '[{"id":1}],null] cut', '[{"id":1}],[{}]]', '{"id":1},{}', ""]
+    texts = spark.createDataFrame([("forged", text) for text in forged], "path string, content string")
+    long = spark.sql("""SELECT 'long', concat('{"text": "', repeat('x', 20000001), '"}')""")
+    assert_rows(json_documents(texts.union(long)).select("path", "n_fields"), [("forged", None)] * 6 + [("long", 1)])
+    assert json_table_records(texts, {}).collect() == []
+
+
 def json_texts(random):
     """Tables of both shapes with marks inside their strings, and copies damaged on purpose by one character."""
 
@@ -192,12 +243,20 @@ def test_a_stopped_load_resumes_without_loss_or_repeats(table, tmp_path, crash_b
     assert table.read().count() == 15
 
 
-def test_json_table_values_are_counted(spark, data_dir):
-    counts = Counter()
-    for file in rows_in(data_dir, "json_exports"):
-        for row in by_hand.json_table(file["content"]):
-            counts.update({(file["file_name"], field): int(value is not None) for field, value in row.items()})
-    assert_rows(recipes.read_json_table(spark, data_dir), [(*key, count) for key, count in counts.items()])
+def test_every_row_of_a_json_table_is_read_with_its_filled_fields(spark, data_dir):
+    expected = [
+        (file["file_name"], sorted(field for field, value in row.items() if value not in (None, "")))
+        for file in rows_in(data_dir, "json_exports")
+        for row in by_hand.json_table(file["content"])
+    ]
+    rows = recipes.read_json_table(spark, data_dir).collect()
+    assert_rows([(name, sorted(fields)) for name, fields in rows], expected)
+
+
+def test_a_folder_is_read_untyped_and_without_its_subfolders(spark, listings_folder):
+    records = folders.read_folder(spark, listings_folder).select("path", "record_no", "fields.id", "fields.price")
+    expected = [("a.csv", 1, "100000000300001043", "$1,250.00"), ("a.csv", 2, "2", "N/A")]
+    assert_rows(records, [*expected, ("_b c.csv", 1, "3.0", None), ("d.json", 1, "4", None)])
 
 
 def test_every_archive_is_reported(spark, data_dir):
@@ -250,6 +309,21 @@ def test_harvest_saves_bodies_unchanged_and_only_inside_its_folder(spark, awkwar
     assert harvested()[1] == saved
 
 
+def test_every_found_link_has_its_file_or_a_reason(spark, tmp_path):
+    paths = ["/b/../c/l.gz", "/a", "/a/l.gz", "/../../l.gz", "/d/./l.gz", "/d/l.gz", "/" + "x" * 300]
+    urls = [f"https://example.com{path}" for path in paths]
+    cities = "".join(f'<h2></h2><tr class="archived"><a href="{url}"></a></tr>' for url in urls)
+    pages = spark.createDataFrame([(1, f'<div class="contentContainer">{cities}')], "page_id long, html string")
+    bodies = spark.createDataFrame([(url, url.encode()) for url in urls], "url string, body binary")
+    archives.note_unsaved(archives.harvest(pages, bodies, str(tmp_path / "out")), str(tmp_path))
+
+    tree = tmp_path / "out" / "csv_files"
+    saved = {str(file.relative_to(tree)): file.read_text() for file in tree.rglob("*") if file.is_file()}
+    assert saved == {"c/l.gz": urls[0], "a/l.gz": urls[2], "d/l.gz": urls[5]}
+    reasons = dict(read_table(spark, str(tmp_path), "unsaved_links").select("url", "problem").collect())
+    assert set(reasons) == set(urls) - set(saved.values()) and len(set(reasons.values())) == 4
+
+
 def test_a_catalogue_is_downloaded_once_and_loaded_with_its_failures(spark, tmp_path):
     def link(body):
         return "data:;base64," + base64.b64encode(body).decode()
@@ -263,6 +337,8 @@ def test_a_catalogue_is_downloaded_once_and_loaded_with_its_failures(spark, tmp_
         archives.download_catalogue(spark, [page], str(tmp_path), schemes=["data"])
     pages, files = (read_table(spark, str(tmp_path), name) for name in ("catalogue_pages", "archive_files"))
     assert (pages.select("page_id").distinct().count(), files.count()) == (2, 2)
+    (failure,) = read_table(spark, str(tmp_path), "failed_downloads").collect()
+    assert failure.url == dead and failure.error.startswith("ValueError")
 
     for _ in range(2):
         archives.load_catalogue(pages, files, str(tmp_path))
@@ -274,7 +350,8 @@ def test_a_catalogue_is_downloaded_once_and_loaded_with_its_failures(spark, tmp_
 
 def test_links_to_local_files_are_not_opened(spark, tmp_path):
     write_files(tmp_path, {"private.txt": "made up"})
-    assert download(spark.createDataFrame([((tmp_path / "private.txt").as_uri(),)], "url string")).isEmpty()
+    refused = download(spark.createDataFrame([((tmp_path / "private.txt").as_uri(),)], "url string"))
+    assert_rows(refused.drop("url"), [(None, "ValueError: only http and https links are followed")])
 
 
 def test_clean_and_quarantined_records_add_up(spark, awkward_dir, table, tmp_path):
@@ -289,9 +366,9 @@ def test_clean_and_quarantined_records_add_up(spark, awkward_dir, table, tmp_pat
 
 def test_appended_records_bring_new_columns_and_lose_no_field(spark, table):
     schema = "headers array<string>, cells array<string>"
-    raw_records.append_records(spark.createDataFrame([(["id"], ["1"])], schema), table)
+    raw_records.append_records(spark.createDataFrame([(["id"], ["1"])], schema), table, ["id"])
     raw_records.append_records(
-        spark.createDataFrame([(["city", "City", "row_id", "id"], ["a", "b", "c", "2"])], schema), table
+        spark.createDataFrame([(["city", "City", "row_id", "id"], ["a", "b", "c", "2"])], schema), table, ["city"]
     )
     stored = [tuple(row) for row in table.read().orderBy("row_id").select("id", "city", "extra").collect()]
     assert stored == [("1", None, {}), ("2", "a", {"City": "b", "row_id": "c"})]

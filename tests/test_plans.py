@@ -4,8 +4,9 @@ import re
 
 import pytest
 
+from stayframe.models import recommendations
 from stayframe.operators.joins import balanced_join
-from stayframe.plans import markets, questions, reviews
+from stayframe.plans import maintenance, markets, questions, reviews, timings
 from stayframe.workspace import materialize, scratch_folder
 from tests.helpers import physical_plan
 
@@ -63,3 +64,24 @@ def test_a_side_that_is_broadcast_is_not_repeated_for_hot_keys(spark):
     stays, homes = spark.range(10**9).selectExpr("id % 2 AS key"), spark.range(2).toDF("key")
     plan = physical_plan(balanced_join(stays, homes, ["key"]))
     assert "BroadcastHashJoin" in plan and "Generate" not in plan
+
+
+def test_an_exploded_side_is_not_broadcast_for_the_few_rows_that_it_came_from(spark):
+    guests = spark.range(1_000).selectExpr("id AS reviewer_id", "id AS circle", "IF(id = 0, 50000000, 3) AS n_stays")
+    charts = spark.range(10**9).selectExpr("id % 7 AS circle", "id AS place")
+    places = recommendations._places_to_try(guests, 5)
+    assert "Broadcast" not in physical_plan(balanced_join(places, charts, ["circle", "place"], hot_left={}))
+    assert "Broadcast" not in physical_plan(balanced_join(charts, places, ["circle", "place"], "left", hot_left={}))
+
+
+def test_copies_are_dropped_and_runs_summed_up_in_one_shuffle(plan_of):
+    assert plan_of(lambda *place: timings.summarise_runs(timings.read_timings(*place))).count("Exchange") == 1
+
+
+def test_an_update_marks_its_changes_without_a_join(plan_of):
+    plan = plan_of(maintenance.require_phone_verification)
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_the_top_travellers_name_takes_no_further_scan_of_the_reviews(plan_of):
+    assert "reviews.parquet" not in plan_of(questions.frequent_traveller)

@@ -4,11 +4,11 @@ from pathlib import Path
 
 import pytest
 
-from stayframe.plans import questions, suite
+from stayframe.plans import questions, recipes, suite
 from stayframe.plans.views import read_listings, read_reviews
 from stayframe.sources.tables import read_table
 from stayframe.storage.exports import Reports, latest_export
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, physical_plan
 
 
 def test_every_target_gives_the_answers_of_the_single_questions(spark, awkward_dir):
@@ -21,6 +21,7 @@ def test_every_target_gives_the_answers_of_the_single_questions(spark, awkward_d
         "Query 6": questions.latest_review_per_listing(spark, awkward_dir).count(),
         "Query 7": questions.frequent_traveller(spark, awkward_dir).count(),
     }
+    answers |= {f"{name} Index": answers[name] for name in ("Query 6", "Query 7")}
     rows = suite.run_query_suite(spark, awkward_dir).collect()
     expected = [(target, name, float(answer)) for target in ("GCP", "AWS", "Azure") for name, answer in answers.items()]
     assert_rows([row[:3] for row in rows], expected)
@@ -40,7 +41,7 @@ def test_runs_skip_absent_tables_replace_outputs_and_drop_only_when_asked(spark,
     assert sorted(row.query for row in first.collect()) == ["Query 1", "Query 2", "Query 3", "Query 4", "Total"]
     assert target.has("listings") and not target.has("reviews")
 
-    options = {"repetitions": 2, "with_layouts": True, "drop_tables": True}
+    options = {"repetitions": 2, "drop_tables": True}
     second = suite.run_suite(spark, locations, output, {"reviews": read_reviews(spark, awkward_dir)}, **options)
     answers = {row.query: row.answer for row in second.collect()}
     assert (answers["Query 6"], answers["Query 7"]) == (answers["Query 6 Index"], answers["Query 7 Index"])
@@ -52,6 +53,9 @@ def test_runs_skip_absent_tables_replace_outputs_and_drop_only_when_asked(spark,
     assert_rows(read_table(spark, output, "timing_samples").groupBy("run_id").count(), [(1, 5), (2, 18)])
     report = Reports(spark, f"{output}/reports").read([("on-site", "Total")])
     assert_rows(report, [("on-site", "Total", "600 listings are stored.")])
+    by_zip = questions.count_by_zip_range(spark, awkward_dir).first().n_listings
+    lines = [row.line for row in Reports(spark, f"{output}/reports").read([("on-site", "Query 1")]).collect()]
+    assert len(lines) == 2 and f"Zip codes 97201 to 97210 have {by_zip} listings with more than 2 bedrooms." in lines
 
     stays = Path(latest_export(spark, f"{output}/reports/target=on-site/query=Query 7").removeprefix("file:"))
     numbers = [int(line.split(b".")[0]) for file in sorted(stays.glob("part-*")) for line in file.open("rb")]
@@ -68,7 +72,7 @@ def test_a_valid_zip_range_wins_and_some_area_is_required(spark):
 
 
 def test_joins_can_be_repeated_less_often_than_the_other_questions(spark, awkward_dir, tmp_path):
-    suite.run_suite(spark, {"as is": awkward_dir}, str(tmp_path), repetitions=2, join_repetitions=1)
+    suite.run_suite(spark, {"as is": awkward_dir}, str(tmp_path), repetitions=2, join_repetitions=1, with_layouts=False)
     once = read_table(spark, str(tmp_path), "timing_samples").groupBy("query").count().where("count != 2")
     assert_rows(once, [("Query 6", 1), ("Query 7", 1)])
     with pytest.raises(ValueError, match="at least once"):
@@ -77,3 +81,23 @@ def test_joins_can_be_repeated_less_often_than_the_other_questions(spark, awkwar
 
 def test_a_target_without_tables_is_skipped(spark, tmp_path):
     assert suite.run_suite(spark, {"bare": str(tmp_path / "bare")}, str(tmp_path / "output")).isEmpty()
+
+
+def test_each_target_answers_from_its_own_copy(spark, tmp_path):
+    targets = suite.load_targets(spark, {name: str(tmp_path / name) for name in ("GCP", "local")}, {})
+    assert_rows(recipes.count_all(spark, targets[0].location), [(0,)])
+    for size, target in enumerate(targets, 2):
+        target.store("listings", spark.range(size))
+    counts = suite.ask_every_target(targets, lambda rows: rows.groupBy().count(), "listings")
+    assert_rows(counts, [("GCP", 2), ("local", 3)])
+
+
+def test_the_buckets_are_joined_without_a_shuffle_even_beside_a_hot_listing(spark, awkward_dir, as_if_large, tmp_path):
+    (target,) = suite.load_targets(spark, {"GCP": str(tmp_path)}, suite.suite_tables(spark, awkward_dir))
+    (latest,) = [question for question in suite.QUESTIONS if question.name == "Query 6"]
+    with target.arranged() as (listings, reviews):
+        answer = latest.ask_layouts(listings, reviews)
+        assert len(reviews) == 2
+        bucket_join = physical_plan(answer).split("\n   :- ")[1].split("\n   +- ")[0]
+        assert bucket_join.count("Bucketed: true") >= 2 and "Exchange hashpartitioning" not in bucket_join
+        assert_rows(answer, questions.latest_review_per_listing(spark, awkward_dir).collect())
