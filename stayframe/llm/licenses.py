@@ -98,7 +98,7 @@ class _TemplateIndex:
             best = align(template, words.hashes[low:high].tolist(), range(diagonals.start - low, diagonals.stop - low))
             if (coverage := best.matched / len(template)) >= self.min_coverage:
                 span = {"start": words.start(low + best.first), "end": words.end(low + best.stop - 1)}
-                found[text].append({**span, "license": self.licenses[number], "coverage": coverage, "score": best.score})
+                found[text].append(dict(span, license=self.licenses[number], coverage=coverage, score=best.score))
         return found
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, range]]:

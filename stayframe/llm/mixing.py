@@ -193,7 +193,7 @@ def _children(nodes: DataFrame, seed: int) -> DataFrame:
 
     def child(shard: Column, shards: Column, blocks: Column, narrow) -> Column:
         shares = F.filter(F.zip_with("shares", "drawn", narrow), lambda share: share["count"] > 0)
-        return F.struct(shard.alias("shard"), shards.alias("n_shards"), blocks.alias("n_blocks"), shares.alias("shares"))
+        return F.struct(*(value.alias(name) for name, value in zip(nodes.columns, (shard, shards, blocks, shares))))
 
     def drawn_slots(share: Column, drawn: Column) -> Column:
         return share.withField("count", drawn)
@@ -203,7 +203,8 @@ def _children(nodes: DataFrame, seed: int) -> DataFrame:
 
     # Drawing each source's count in turn, given those before it, is one multivariate draw.
     no_counts = F.array().cast("array<bigint>").alias("counts")
-    drawn = F.aggregate("shares", F.struct(n_blocks.alias("population"), left_blocks.alias("room"), no_counts), draw_next)
+    start = F.struct(n_blocks.alias("population"), left_blocks.alias("room"), no_counts)
+    drawn = F.aggregate("shares", start, draw_next)
     left = child(F.col("shard"), left_shards, left_blocks, drawn_slots)
     right = child(F.col("shard") + left_shards, n_shards - left_shards, n_blocks - left_blocks, other_slots)
     return nodes.withColumn("drawn", drawn["counts"]).select(F.inline(F.array(left, right))).where("n_shards > 0")

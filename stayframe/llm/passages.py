@@ -24,16 +24,7 @@ from pyspark.sql import functions as F
 from stayframe.llm.documents import IDENTITY, corpus_order, identity, with_decisions
 from stayframe.llm.groups import merge_linked, with_first
 from stayframe.llm.jaccard import shared_buckets, similar_links
-from stayframe.llm.words import (
-    Words,
-    for_each_text,
-    hash_ranges,
-    lowest_in_windows,
-    offsets_of,
-    positions_in,
-    readable,
-    scramble,
-)
+from stayframe.llm.words import Words, for_each_text, hash_ranges, lowest_in_windows, offsets_of, positions_in, scramble
 from stayframe.operators.joins import balanced_join, fits_broadcast
 from stayframe.workspace import materialize_as_table
 

@@ -83,8 +83,8 @@ def _one_bit_apart(values: DataFrame, segments: list[range]) -> DataFrame:
     # The planner overlooks that a value has many variants, and would broadcast far more than it thinks.
     zeros = variants.where("value != variant").drop("value").hint("merge")
     ones = variants.where("value = variant").drop("value")
-    pairs = zeros.join(ones, ["variant", "wildcard", "segment"])
-    return pairs.select("segment", F.col("variant").bitwiseXOR(bit).alias("value"), F.col("variant").alias("other_value"))
+    pairs = zeros.join(ones, ["variant", "wildcard", "segment"]).withColumnRenamed("variant", "other_value")
+    return pairs.select("segment", F.col("other_value").bitwiseXOR(bit).alias("value"), "other_value")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:

@@ -30,7 +30,7 @@ _MIN_GAIN = 0.75
 _PRIOR_PRECISION = 0.25
 
 _EVIDENCE = pa.struct(
-    {"density": pa.float64(), "strongest": pa.float64(), "n_clauses": pa.int32(), "start": pa.int32(), "end": pa.int32()}
+    dict.fromkeys(["density", "strongest"], pa.float64()) | dict.fromkeys(["n_clauses", "start", "end"], pa.int32())
 )
 
 

@@ -41,9 +41,10 @@ def test_the_most_edited_copies_are_found_at_the_target_recall_and_none_further_
     chance = random.Random(0)
     items = [invented_words(number, chance.randint(5, 63)) for number in range(50)]
     planted = [(i % 50, len(items[i % 50]) // 5 + 2 * (i >= 300)) for i in range(350)]
-    texts = [f"{prose(-i - 1, i % 9)} {' '.join(edited(items[item], n, chance))}" for i, (item, n) in enumerate(planted)]
+    copies = [" ".join(edited(items[item], n_edits, chance)) for item, n_edits in planted]
+    texts = [f"{prose(1000 + i, i % 9)} {copy}" for i, copy in enumerate(copies)]
     benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), BENCHMARK)
-    found = {(row.doc_id, row.item_id, row.edits) for row in find_leaks(corpus(spark, enumerate(texts)), benchmark).collect()}
+    found = set(find_leaks(corpus(spark, enumerate(texts)), benchmark).select("doc_id", "item_id", "edits").collect())
 
     distances = [edit_distance(items[i % 50], plain_words(text), anywhere=True) for i, text in enumerate(texts)]
     expected = {(i, i % 50, edits) for i, edits in enumerate(distances) if edits <= len(items[i % 50]) // 5}
@@ -52,7 +53,7 @@ def test_the_most_edited_copies_are_found_at_the_target_recall_and_none_further_
 
 def test_the_filters_only_save_work(spark, monkeypatch):
     chance, items = random.Random(1), [invented_words(number, 10 + 7 * number) for number in range(4)]
-    texts = [f"{prose(-i - 1, 40)} {' '.join(edited(items[i % 4], i % 5, chance))} the end" for i in range(20)]
+    texts = [f"{prose(1000 + i, 40)} {' '.join(edited(items[i % 4], i % 5, chance))} the end" for i in range(20)]
     docs = corpus(spark, enumerate(texts))
     benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), BENCHMARK)
     filtered = find_leaks(docs, benchmark).collect()

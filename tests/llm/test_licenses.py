@@ -42,10 +42,12 @@ def test_coverage_counts_the_words_that_survive_edits(spark):
 
 
 def test_the_sample_states_the_licenses_that_a_plain_search_finds(spark, sample_dir):
-    phrases = {"Apache-2.0": "Apache License", "CC-BY-NC-4.0": "CC BY-NC", "GPL-3.0": "GNU General", "MIT": "MIT License"}
-    phrases["Proprietary"] = "All rights reserved"
-    documents = rows_in(sample_dir, "documents")
-    expected = [(row["doc_id"], [name for name, phrase in phrases.items() if phrase in row["text"]]) for row in documents]
+    phrases = {"Apache-2.0": "Apache License", "CC-BY-NC-4.0": "CC BY-NC", "GPL-3.0": "GNU General"}
+    phrases |= {"MIT": "MIT License", "Proprietary": "All rights reserved"}
+    expected = [
+        (row["doc_id"], [name for name, phrase in phrases.items() if phrase in row["text"]])
+        for row in rows_in(sample_dir, "documents")
+    ]
     assert_rows(license_matches(spark, sample_dir).select("doc_id", "licenses"), expected)
 
 

@@ -51,7 +51,8 @@ def test_both_sides_of_a_token_count(model):
 def test_held_out_prose_beats_the_same_words_shuffled_and_junk(spark, model):
     words = sentences("held out", 40)
     texts = [words, random.Random(0).sample(words, len(words)), ["#$%"] * 80]
-    found = dict(score_documents(corpus(spark, enumerate(map(" ".join, texts))), model).select("row.doc_id", "perplexity").collect())
+    scored = score_documents(corpus(spark, enumerate(map(" ".join, texts))), model)
+    found = dict(scored.select("row.doc_id", "perplexity").collect())
     assert found[0] < 3 and 5 * found[0] < found[1] < found[2]
 
 

@@ -33,7 +33,8 @@ def encoded(texts, name="byte_bpe_50k.json", end=(2,)):
 
 def as_stored(doc_ids, id_lists):
     starts = accumulate(map(len, id_lists), initial=0)
-    return [(i, start, len(ids), struct.pack(f"<{len(ids)}I", *ids)) for i, start, ids in zip(doc_ids, starts, id_lists)]
+    packed = (struct.pack(f"<{len(ids)}I", *ids) for ids in id_lists)
+    return list(zip(doc_ids, starts, map(len, id_lists), packed))
 
 
 @pytest.fixture(scope="module")

@@ -51,7 +51,7 @@ def test_odd_urls_repeated_rows_and_clashing_columns(spark, as_if_large):
 
 def test_mined_rules_are_those_of_counting_every_combination_and_judge_unseen_urls(spark):
     examples = dict(made_up_examples(1, 400))
-    mined = mine_rules(spark.createDataFrame([*examples.items(), *examples.items(), (None, True), ("x", None)], EXAMPLES))
+    mined = mine_rules(spark.createDataFrame([*examples.items()] * 2 + [(None, True), ("x", None)], EXAMPLES))
 
     labels = {}
     for url, unwanted in examples.items():
