@@ -82,8 +82,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count and train on the whole `text` of every row, repeats included. Null counts as empty.
 
-    The `vocabulary_size` most frequent tokens get a probability of their own, and all rarer ones share their
-    total evenly. Only that many counts and one set of weights ever leave the cluster. Without rows the model
+    The most frequent tokens, `vocabulary_size` at most, get a probability of their own, and all rarer ones share
+    their total evenly. Only those counts and one set of weights ever leave the cluster. Without rows the model
     finds every token certain.
     """
     texts = docs.select(readable("text").alias("text"))
@@ -115,9 +115,12 @@ def _counted_model(texts: DataFrame, network: WindowNetwork, vocabulary_size: in
     """The model before training, which gives each token its frequency."""
     partial_counts = texts.mapInArrow(_count_tokens, "token bigint, n bigint")
     counts = materialize_as_table(partial_counts.groupBy("token").agg(F.sum("n").alias("n")))
-    n_distinct, n_tokens = counts.agg(F.count("*"), F.zeroifnull(F.sum("n"))).first()
-    known = counts.orderBy(F.desc("n"), "token").limit(vocabulary_size).toArrow()
-    known = known.sort_by([("n", "descending"), ("token", "ascending")])
+    # N tokens have fewer than the square root of 2N different counts, so this finds the cut without sorting them.
+    histogram = counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    levels, n_words = (column.to_numpy() for column in histogram.columns)
+    n_distinct, n_tokens = n_words.sum(), levels @ n_words
+    too_rare = levels[np.cumsum(n_words) > vocabulary_size].max(initial=0)
+    known = counts.where(F.col("n") > int(too_rare)).toArrow().sort_by([("n", "descending"), ("token", "ascending")])
 
     # The rare tokens count as one, together with a single token that the corpus lacks.
     uses = known["n"].to_numpy()
