@@ -32,6 +32,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables of a few thousand rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.01 and sf0.1.", returncode=4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
