@@ -102,8 +102,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     doc_id = F.regexp_extract(path_of(F.col("url")), r"/([0-9]+)(/|\.html)?$", 1).try_cast("bigint")
-    labelled = pages.select("url", doc_id.alias("doc_id")).join(read_table(spark, data_dir, "labels"), "doc_id")
-    mined = mine_rules(labelled.withColumn("unwanted", (F.col("toxic") == 1) | (F.col("quality") == 0)))
+    labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "toxic = 1 OR quality = 0 AS unwanted")
+    mined = mine_rules(pages.select("url", doc_id.alias("doc_id")).join(labels, "doc_id"))
     judged = judge_urls(pages, local_frame(spark, URL_RULES, LISTED), mined)
     return judged.select("page.page_id", *judged.drop("page").columns)
 
