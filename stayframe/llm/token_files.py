@@ -32,14 +32,14 @@ from stayframe.llm.tokenizing import Encoder
 from stayframe.llm.words import in_chunks, readable
 from stayframe.operators.joins import estimated_bytes
 from stayframe.operators.ordering import in_sequence
-from stayframe.session import shuffle_partitions
+from stayframe.session import default_settings, shuffle_partitions
 from stayframe.storage.files import Folder, rows_of
 from stayframe.storage.folders import VersionedFolder, make_folder
 
 TOKENS_PER_BATCH = 1 << 20
 
-_INPUT_BYTES_PER_FILE = 256 << 20
-_ENCODED_BYTES = 8 << 20
+_INPUT_BYTES_PER_FILE = 32 << 20
+_ENCODED_BYTES = 4 << 20
 _MANIFEST = "file_no int, file string, n_documents bigint, n_sequences bigint, n_tokens bigint"
 
 # Token ids end to end, the ids of the documents that begin among them, and where those begin.
@@ -69,7 +69,8 @@ def write_token_files(
         docs = docs.repartitionByRange(min(wanted, shuffle_partitions(spark)), *order).sortWithinPartitions(*order)
     texts = docs.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    with VersionedFolder(spark, folder).publish() as export:
+    small_batches = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_ENCODED_BYTES)}
+    with VersionedFolder(spark, folder).publish() as export, default_settings(spark, small_batches):
         make_folder(spark, export)
         write = partial(_write_file, export, definition, end_id, sequence_length, TOKENS_PER_BATCH)
         texts.mapInArrow(write, _MANIFEST).write.parquet(f"{export}/manifest")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from itertools import chain
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -13,18 +14,20 @@ from tokenizers import Tokenizer
 from stayframe.llm.words import offsets_of
 
 # A task remembers the ids of words of this many bytes in all, and then starts afresh.
-CACHE_BYTES = 24 << 20
+CACHE_BYTES = 16 << 20
 
 _WORDS_PER_CALL = 256
 # The UTF-8 bytes that can't begin a white space character.
 _BEGINS_VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 
 
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, without padding or truncation.
 
-    A plain byte-level tokenizer always starts a new token at a space before a visible character. With
-    one of those, texts are cut there and repeated words come from a cache. Others get whole texts.
+    A plain byte-level tokenizer always starts a new token at a space before a visible character, and at a
+    comma or full stop after a letter. With one of those, texts are cut there and repeated words come from
+    a cache. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -47,25 +50,24 @@ class Encoder:
         if self._words.nbytes > CACHE_BYTES:
             self._forget()
         data, text_offsets = _bytes_of(texts)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[_BEGINS_VISIBLE[data[spaces + 1]]]] = is_cut[text_offsets] = True
+        is_cut = _opens_word(data, text_offsets)
+        marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+        is_cut[marks[_IS_LETTER[data[marks - 1]]]] = is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        first_words = np.searchsorted(cuts, text_offsets)
 
         n_known = len(self._words)
         numbered = pa.concat_arrays([self._words, _strings(data, cuts)]).dictionary_encode()
-        numbers = numbered.indices.to_numpy()[n_known:]
-        self._learn(numbered.dictionary[n_known:], numbers[first_words[first_words < len(numbers)]] - n_known)
+        self._learn(numbered.dictionary[n_known:])
         self._words = numbered.dictionary
-        ids = self._ids.take(numbers)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[first_words]
+        ids = self._ids.take(numbered.indices[n_known:])
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
 
-    def _learn(self, words: pa.Array, openers: np.ndarray) -> None:
-        """Encode new words, many to a call. One that opened a text may lack the space, so it opens a call too."""
+    def _learn(self, words: pa.Array) -> None:
+        """Encode new words, many to a call. One without a leading space might fuse with the last, so it opens one."""
         data, offsets = _bytes_of(words)
-        calls = np.union1d(openers[openers >= 0], [*range(0, len(words), _WORDS_PER_CALL), len(words)])
-        ids, _ = self._ask(_strings(data, offsets[calls]))
+        opens_call = ~_opens_word(data, offsets)[offsets]
+        opens_call[::_WORDS_PER_CALL] = True
+        ids, _ = self._ask(_strings(data, offsets[opens_call]))
         ends = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
         self._ids = pa.concat_arrays([self._ids, pa.LargeListArray.from_arrays(ends, ids)])
 
@@ -87,10 +89,19 @@ def _cuts_at_spaces(definition: dict) -> bool:
     extras = [model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
     for token in definition["added_tokens"]:
         extras += [token["lstrip"], token["rstrip"], token["single_word"]]
-        extras += [not "!" <= character <= "~" for character in token["content"]]
+        extras += [character in ",." or not "!" <= character <= "~" for character in token["content"]]
     return not any(extras) and sum(len(token) == 1 for token in model["vocab"]) == 256
 
 
+def _opens_word(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each byte of some texts, and their end: whether it is a space before a visible character of its own text."""
+    opens = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    opens[spaces[_BEGINS_VISIBLE[data[spaces + 1]]]] = True
+    opens[offsets - 1] = False
+    return opens
+
+
 def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of texts end to end, and their offsets in these."""
     texts = texts.cast(pa.large_string())
