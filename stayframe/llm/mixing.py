@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from stayframe.llm.documents import IDENTITY, SPACED_WORD, identity, with_decisions
 from stayframe.operators.ordering import in_sequence
+from stayframe.session import shuffle_partitions
 from stayframe.workspace import materialize_as_table
 
 # The table of sources is broadcast, and a node of the tree holds a count for each. More are refused.
@@ -95,7 +96,7 @@ def plan_mix(
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """A row of `docs` for each placement, with a shard to a partition and its rows shuffled.
+    """A row of `docs` for each placement, with every shard in one partition and its rows shuffled.
 
     A text that the mix takes only in part is cut after that many words. Other columns are unchanged.
     """
@@ -106,7 +107,8 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     word_by_word = F.split("row.text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
     cut = F.col("row").withField("text", F.array_join(F.slice(word_by_word, 1, F.col("words").cast("int")), ""))
     rows = copies.withColumn("row", F.when(F.col("words") < F.col("size"), cut).otherwise(F.col("row")))
-    return rows.repartitionById(mix.n_shards, F.col("shard")).sortWithinPartitions("shard", "rank").select("row.*")
+    n_tasks = min(mix.n_shards, shuffle_partitions(docs.sparkSession))
+    return rows.repartitionById(n_tasks, F.col("shard")).sortWithinPartitions("shard", "rank").select("row.*")
 
 
 def _targets(
