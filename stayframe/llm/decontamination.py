@@ -51,13 +51,11 @@ def signatures(windows: np.ndarray, n_walks: int) -> np.ndarray:
 
     padded = np.pad(windows, ((0, 0), (0, size))).ravel()
     place = np.repeat(n_steps * np.arange(n_windows, dtype=np.uint64)[:, None], n_walks, axis=1)
-    sums = np.zeros_like(place)
-    for step in range(n_steps):
-        tossed = padded.take(place.view(np.int64)) * coins[step]
-        sampling = np.flatnonzero((sampled == step).any(axis=0))
-        sums[:, sampling] += tossed[:, sampling]
-        place += tossed >> np.uint64(63)
-    return scramble(sums + coins[0]).view(np.int64)
+    embedded = np.empty((n_steps, n_windows, n_walks), np.uint64)
+    for tossed, coin in zip(embedded, coins):
+        np.multiply(padded[place.view(np.int64)], coin, out=tossed)
+        place += tossed >> 63
+    return scramble(embedded[sampled, :, walks].sum(axis=0).T + coins[0]).view(np.int64)
 
 
 def walks_for_recall(max_edit_rate: float, recall: float) -> int:
@@ -121,6 +119,7 @@ def find_leaks(
     windows = _Windows(
         max_edit_rate,
         n_walks,
+        fewest_pairs=dict(passages.groupBy(F.size("words")).agg(F.min(F.size(F.array_distinct("pairs")))).collect()),
         sizes_by_pair=_filter(passages.select(F.explode("pairs").alias("hash"), "words"), F.size("words")),
         indexed=_filter(passages.select(F.explode("signatures").alias("hash")), in_filter),
     )
@@ -150,7 +149,8 @@ def _passages(n_walks: int, min_words: int, texts: list[str]) -> list[list[dict]
     def passages(positions: np.ndarray) -> Iterator[dict]:
         for part in np.array_split(positions, math.ceil(len(positions) / PASSAGE_WORDS)):
             hashes = words.hashes[part]
-            yield dict(words=hashes.view(np.int64), pairs=pairs[part[:-1]], signatures=signatures(hashes[None], n_walks)[0])
+            (own,) = signatures(hashes[None], n_walks)
+            yield {"words": hashes.view(np.int64), "pairs": pairs[part[:-1]], "signatures": own}
 
     items = np.split(np.arange(len(words.hashes)), words.bounds[1:-1])
     return [list(passages(item)) if len(item) >= min_words else [] for item in items]
@@ -181,6 +181,7 @@ class _Windows(NamedTuple):
 
     max_edit_rate: float
     n_walks: int
+    fewest_pairs: dict[int, int]
     sizes_by_pair: Broadcast
     indexed: Broadcast
 
@@ -202,19 +203,24 @@ class _Windows(NamedTuple):
 
     def _runs(self, words: Words) -> Iterator[tuple[int, np.ndarray]]:
         """Sizes, each with the first words of neighbouring windows of one text that hold enough known pairs."""
-        sizes = self.sizes_by_pair.value.take(words.shingles(2).view(np.int64) & (_FILTER_SLOTS - 1))
+        pairs = words.shingles(2).view(np.int64)
+        sizes = self.sizes_by_pair.value.take(pairs & (_FILTER_SLOTS - 1))
         known = np.flatnonzero(sizes)
         sizes = sizes[known]
-        for size in range(2, PASSAGE_WORDS + 1):
+        for size, fewest_pairs in self.fewest_pairs.items():
             edits = _allowed_edits(size, self.max_edit_rate)
-            pairs = known[sizes >> size & 1 == 1]
-            last = pairs[size - 2 - 2 * edits :] + 1
-            first = pairs[: len(last)]
+            of_size = known[sizes >> size & 1 == 1]
+            last = of_size[size - 2 - 2 * edits :] + 1
+            first = of_size[: len(last)]
             earliest = np.maximum(last - (size + edits) + 1, words.bounds[words.text_of[last]])
-            if (fits := earliest <= first).any():
-                starts = np.unique(positions_in(earliest[fits], first[fits] + 1))
-                for run in np.split(starts, np.flatnonzero(np.diff(starts + words.text_of[starts]) > 1) + 1):
-                    yield from ((size, part) for part in np.array_split(run, math.ceil(len(run) / _WINDOWS_PER_STRETCH)))
+            if not (fits := earliest <= first).any():
+                continue
+            starts = np.unique(positions_in(earliest[fits], first[fits] + 1))
+            for run in np.split(starts, np.flatnonzero(np.diff(starts + words.text_of[starts]) > 1) + 1):
+                # One known pair over and over is no evidence, unless some passage is that repetitive too.
+                if len(np.unique(pairs[run[0] : run[-1] + size + edits])) >= fewest_pairs - 2 * edits:
+                    parts = np.array_split(run, math.ceil(len(run) / _WINDOWS_PER_STRETCH))
+                    yield from ((size, part) for part in parts)
 
 
 def _verified(candidates: DataFrame, max_edit_rate: float) -> DataFrame:
