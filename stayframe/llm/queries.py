@@ -57,15 +57,16 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
-    """The model that the folder's labels teach on these documents, leaving out those held back."""
-    return fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model that the folder's labelled documents teach, leaving out those held back."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score and verdict, and where its most abusive clause stands."""
     docs = _documents(spark, data_dir)
-    judged = docs.select("doc_id", toxicity_model(spark, docs, data_dir).judge("text").alias("found"))
+    judged = docs.select("doc_id", toxicity_model(spark, data_dir).judge("text").alias("found"))
     return judged.select(
         "doc_id",
         is_held_out().alias("held_out"),
