@@ -15,7 +15,7 @@ from stayframe.workspace import materialize_as_table
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The rows that the toxicity model accepts. Null and empty texts, null ids and repeats all stay."""
-    return drop_toxic(docs, toxicity_model(spark, docs, sf_dir))
+    return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
