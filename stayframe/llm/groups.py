@@ -35,4 +35,6 @@ def with_first(items: DataFrame, order: Column) -> DataFrame:
     """Give each item the lowest `order` among the items of its `node` (`first`), and their number (`n_items`)."""
     items = materialize_as_table(items)
     firsts = items.groupBy("node").agg(F.min(order).alias("first"), F.count("*").alias("n_items"))
-    return balanced_join(items, firsts, ["node"])
+    # Stored, this side comes straight from a shuffle, so Spark can also split a group too small to be salted.
+    joined = balanced_join(items, materialize_as_table(firsts.where("n_items > 1")), ["node"], "left")
+    return joined.withColumn("first", F.coalesce("first", order)).fillna({"n_items": 1})
