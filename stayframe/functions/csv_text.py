@@ -28,7 +28,10 @@ def cells_in(record: Column) -> Column:
         def joined(inside: Column) -> Column:
             return F.concat(F.replace(inside, F.lit('""'), F.lit('"')), F.substr(cell, F.length(inside) + 3))
 
-        return let(F.regexp_extract(cell, f'"({_INSIDE_QUOTES})', 1), joined)
+        bare = F.replace(cell, F.lit('"'))
+        has_just_two_quotes = F.octet_length(cell) - F.octet_length(bare) == 2
+        in_general = let(F.regexp_extract(cell, f'"({_INSIDE_QUOTES})', 1), joined)
+        return F.when(has_just_two_quotes & cell.endswith('"'), bare).otherwise(in_general)
 
     written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
     quoted = F.transform(written, lambda cell: F.when(cell.startswith('"'), unquoted(cell)).otherwise(cell))

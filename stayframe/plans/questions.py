@@ -6,7 +6,7 @@ import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayframe.functions.cells import as_double
@@ -116,15 +116,16 @@ def top_traveller_stays(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     """
     winner, n_reviews = most_frequent(reviews, "reviewer_id").first() or (None, 0)
     theirs = reviews.where(F.col("reviewer_id") == winner).select("listing_id", *views.REVIEW_ORDER, "reviewer_name")
-    theirs = materialize_as_table(theirs)
     places = listings.select(F.col("id").alias("listing_id"), F.col("row_id").alias("listing_row_id"), views.location())
     if n_reviews <= joins.ROWS_FOR_ONE_TASK:
-        pairs = places.join(F.broadcast(theirs), "listing_id")
+        named = theirs.withColumn("traveller", F.min("reviewer_name").over(Window.partitionBy()))
+        pairs = places.join(F.broadcast(named), "listing_id")
     else:
-        pairs = joins.balanced_join(theirs, places, ["listing_id"], hot_right=joins.hot_keys(places, ["listing_id"]))
+        theirs = materialize_as_table(theirs)
+        named = theirs.withColumn("traveller", theirs.agg(F.min("reviewer_name")).scalar())
+        pairs = joins.balanced_join(named, places, ["listing_id"], hot_right=joins.hot_keys(places, ["listing_id"]))
     numbered = in_sequence(materialize_as_table(pairs), [], [*views.REVIEW_ORDER, "listing_row_id"], number="seq")
-    traveller = theirs.agg(F.min("reviewer_name")).scalar()
-    return numbered.select("seq", traveller.alias("traveller"), "reviewer_name", "date", "location")
+    return numbered.select("seq", "traveller", "reviewer_name", "date", "location")
 
 
 @query
