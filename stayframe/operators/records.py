@@ -6,6 +6,7 @@ exactly, and a field's value is the first non-empty cell under its name.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -63,11 +64,12 @@ def type_records(
     Where a row holds many records under its `headers`, `unpack` turns it into one row with `cells` for each.
     The header is then searched once for all of them.
     """
+    declared = F.from_json(F.lit(json.dumps(list(fields))), "array<string>")
 
     def places(names: str) -> Column:
-        return F.array(*(F.array_position(names, name).cast("int") - 1 for name in fields))
+        return F.transform(declared, lambda name: F.array_position(names, name).cast("int") - 1)
 
-    has_others = F.exists("headers", lambda name: ~name.isin(*fields))
+    has_others = F.size(F.array_except("headers", declared)) > 0
     layout = {"_places": places("headers"), "_repeats": _repeats_a_name(), "_has_others": has_others}
     resolved = records.withColumns(layout)
     rows = _with_unique_headers(unpack(resolved) if unpack else resolved, F.col("_repeats"))
@@ -77,4 +79,9 @@ def type_records(
         *(empty_to_null(F.get("cells", F.col("_places")[number])).alias(name) for number, name in enumerate(fields)),
         F.map_from_entries(F.when(F.col("_has_others"), _entries(fields)).otherwise(F.array())).alias("extra"),
     )
+    return parse_fields(text, fields)
+
+
+def parse_fields(text: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """Give the text columns of the declared `fields` their types."""
     return text.withColumns({name: PARSERS[kind](F.col(name)) for name, kind in fields.items() if kind != "string"})
