@@ -2,7 +2,7 @@
 
 It is fitted by expectation-maximisation: tasks share each review's words out among the topics, and
 Spark sums those shares into the next topics. MLlib's online learner sees only samples of the reviews,
-and its EM learner needs several times as many passes to tell themes apart.
+and its EM learner needs many more passes to tell themes apart.
 """
 
 from __future__ import annotations
