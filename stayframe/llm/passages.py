@@ -5,8 +5,8 @@ collides, and are linked if the exact Jaccard similarity of their shingles is hi
 connected component the first paragraph stays and the others go.
 
 A passage pasted into the middle of a paragraph leaves that paragraph unlike any other. So each text
-also yields pieces that ignore line breaks and begin at places chosen by the words alone. Pieces join
-the same components as paragraphs do, but only by being equal.
+also yields pieces that ignore line breaks and begin at places chosen by the words alone. Of equal pieces
+the first stays, and the others go together with the words around them that it has too.
 """
 
 from __future__ import annotations
@@ -18,19 +18,20 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayframe.llm.documents import IDENTITY, corpus_order, identity, with_decisions
 from stayframe.llm.groups import merge_linked, with_first
 from stayframe.llm.jaccard import shared_buckets, similar_links
 from stayframe.llm.words import Words, for_each_text, hash_ranges, lowest_in_windows, offsets_of, positions_in, scramble
-from stayframe.operators.joins import balanced_join, fits_broadcast
+from stayframe.operators.documents import union_by_name
+from stayframe.operators.joins import balanced_join, fits_broadcast, hot_keys
 from stayframe.workspace import materialize_as_table
 
 _SPAN = {"start": pa.int32(), "end": pa.int32()}
 _UNITS = pa.list_(pa.struct({**_SPAN, "node": pa.int64(), "bands": pa.list_(pa.int64())}))
-_SETS = pa.list_(pa.struct({"node": pa.int64(), "shingles": pa.list_(pa.int64())}))
+_EXCERPTS = pa.list_(pa.struct({"node": pa.int64(), "hashes": pa.list_(pa.int64()), "reach": pa.list_(pa.int32())}))
 
 
 def tune_bands(similarity: float, recall: float, n_hashes: int = 40) -> tuple[int, int]:
@@ -51,8 +52,9 @@ def find_repeats(
 
     A paragraph is a line of at least `min_words` words; case and punctuation are ignored. A pair at the
     `similarity` is found with probability `recall`, and a closer one more surely. An exact repeat of
-    `min_words` words is found wherever it stands, though up to a third of that many words may be left at
-    either end. Repeats of less than two thirds of `min_words` are never touched.
+    `min_words` words is found wherever it stands, and goes from its first word to its last. Only where an end
+    also repeats a still earlier text may up to a third of `min_words` be left there. Repeats of less than two
+    thirds of `min_words` are never touched.
 
     The first occurrence, by doc_id and then position, stays; `first_doc_id` is the smallest document whose
     text the span repeats. Spans don't overlap. Null and empty texts have none. Rows that repeat an id and
@@ -65,13 +67,19 @@ def find_repeats(
     units = materialize_as_table(units.select(*IDENTITY, F.inline("units")))
     paragraphs, pieces = units.where("size(bands) > 0"), units.where("size(bands) = 0")
 
-    links = _similar_paragraphs(docs, paragraphs, shingle_words, similarity)
+    colliding, candidates = _colliding_paragraphs(paragraphs)
     # Most pieces occur once. Counting their bare hashes first keeps them out of the sorting.
     shared = pieces.groupBy("node").count().where("count > 1").select("node")
-    repeated = balanced_join(pieces, materialize_as_table(shared), ["node"])
-    classes = with_first(merge_linked(paragraphs, links).unionByName(repeated).drop("bands"), corpus_order("start"))
-    later = classes.where(F.col("first") != corpus_order("start")).withColumn("first_doc_id", F.col("first.doc_id"))
-    return materialize_as_table(_united(later.select(*IDENTITY, "start", "end", "first_doc_id").distinct()))
+    runs = _runs(_later(balanced_join(pieces.drop("bands"), materialize_as_table(shared), ["node"])))
+    edges = materialize_as_table(runs.select(F.inline("edges")))
+
+    # One more pass over the texts serves both the paragraphs' shingles and the words beyond the runs.
+    wanted = edges.select(F.inline(F.array("own", "first"))).distinct().unionByName(candidates)
+    excerpts = _fetch(docs, materialize_as_table(wanted), shingle_words, min_words // 3)
+    sets = excerpts.where("reach IS NULL").selectExpr("node", "hashes AS shingles")
+    similar = _later(merge_linked(paragraphs.drop("bands"), similar_links(colliding, sets, similarity)))
+    found = (similar, runs, _continuations(edges, excerpts.where("reach IS NOT NULL")))
+    return materialize_as_table(_united(union_by_name(df.select(*IDENTITY, *_SPAN, "first_doc_id") for df in found)))
 
 
 def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -102,14 +110,45 @@ def _with_spans(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     return with_decisions(docs, F.broadcast(by_document) if fits_broadcast(spans) else by_document, how)
 
 
-def _united(spans: DataFrame) -> DataFrame:
-    """Overlapping spans of a document as one."""
+def _later(units: DataFrame) -> DataFrame:
+    """All but the `first` of the units of each node."""
+    place = corpus_order(*_SPAN)
+    return with_first(units, place).where(F.col("first") != place).withColumn("first_doc_id", F.col("first.doc_id"))
+
+
+def _runs(pieces: DataFrame) -> DataFrame:
+    """Overlapping later pieces as one span. Each of its two `edges` pairs its `own` place with that in the `first`."""
+
+    def edge(piece: Column, end: str, side: int) -> Column:
+        place = [*(piece[name].alias(name) for name in IDENTITY), piece[end].alias("start"), piece[end].alias("end")]
+        return F.struct(*place, F.xxhash64(*place, F.lit(side)).alias("node"), F.lit(side).alias("side"))
+
+    def paired(end: str, side: int) -> Column:
+        own, first = (edge(piece, end, side) for piece in (corpus_order(*_SPAN), F.col("first")))
+        return F.max_by(F.struct(own.alias("own"), first.alias("first")), side * F.col(end))
+
+    return materialize_as_table(_united(pieces, F.array(paired("start", -1), paired("end", 1)).alias("edges")))
+
+
+def _continuations(edges: DataFrame, margins: DataFrame) -> DataFrame:
+    """The span beyond each edge in which the words go on as they do at the first occurrence."""
+    own = edges.select("own.*", F.col("first.node").alias("first"), F.col("first.doc_id").alias("first_doc_id"))
+    firsts = margins.selectExpr("node AS first", "hashes AS first_hashes")
+    both = balanced_join(own.join(margins, "node"), firsts, ["first"], hot_left=hot_keys(own, ["first"]))
+    is_same = F.zip_with("hashes", "first_hashes", lambda ours, theirs: ours.eqNullSafe(theirs))
+    n_same = F.array_position(F.array_append(is_same, False), False).cast("int") - 1
+    reached = F.get("reach", n_same - 1)
+    return both.withColumns({"start": F.least("start", reached), "end": F.greatest("end", reached)})
+
+
+def _united(spans: DataFrame, *more: Column) -> DataFrame:
+    """Overlapping spans of a document as one, with any `more` aggregates of them."""
     in_text = Window.partitionBy(*IDENTITY).orderBy("start", "end")
     reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     marked = spans.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
     runs = marked.withColumn("run", F.count_if("opens").over(in_text)).groupBy(*IDENTITY, "run")
     extent = [F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_doc_id").alias("first_doc_id")]
-    return runs.agg(*extent).drop("run")
+    return runs.agg(*extent, *more).drop("run")
 
 
 def _units(min_words: int, shingle_words: int, n_bands: int, band_rows: int, texts: list[str]) -> pa.Array:
@@ -165,22 +204,39 @@ def _pieces(shingles: np.ndarray, text_of: np.ndarray, min_words: int, shingle_w
     return anchors, anchors + 2 * stride + shingle_words
 
 
-def _shingle_sets(shingle_words: int, texts: list[str], spans: list[list[dict]]) -> list[list[dict]]:
-    words = Words([text[span["start"] : span["end"]] for text, own in zip(texts, spans) for span in own])
-    shingles = words.shingles(shingle_words).view(np.int64)
-    sets = (np.unique(shingles[first : stop - shingle_words + 1]) for first, stop in pairwise(words.bounds))
-    return [[{"node": span["node"], "shingles": next(sets)} for span in own] for own in spans]
-
-
-def _similar_paragraphs(docs: DataFrame, paragraphs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
-    """Links between similar distinct paragraphs. Shingles are fetched only for those whose bands collide."""
+def _colliding_paragraphs(paragraphs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `shared_buckets` of the distinct paragraphs' bands, and one place at which each of their nodes stands."""
     earliest = paragraphs.groupBy("node").agg(F.min(corpus_order("start", "end", "bands")).alias("earliest"))
     distinct = materialize_as_table(earliest.select("node", "earliest.*"))
     members = distinct.select("node", F.col("doc_id").alias("age"), F.explode("bands").alias("bucket"))
     colliding = shared_buckets(members)
+    places = distinct.join(colliding, "node", "left_semi").select(*IDENTITY, *_SPAN, "node")
+    return colliding, places.withColumn("side", F.lit(0))
 
-    wanted = materialize_as_table(distinct.join(colliding, "node", "left_semi").select(*IDENTITY, *_SPAN, "node"))
-    found = for_each_text(partial(_shingle_sets, shingle_words), _SETS, "row.text", F.col("spans"))
-    sets = _with_spans(docs.select("doc_id", "text"), wanted, "inner").select(found.alias("found"))
-    sets = materialize_as_table(sets.select(F.inline("found")).dropDuplicates(["node"]))
-    return similar_links(colliding, sets, similarity)
+
+def _fetch(docs: DataFrame, wanted: DataFrame, shingle_words: int, margin_words: int) -> DataFrame:
+    """The `hashes` of each wanted `node`: its span's distinct shingles, or the words to one `side` of it.
+
+    Those words come nearest first, each with the offset that a span would `reach` by including it.
+    """
+    found = for_each_text(partial(_excerpts, shingle_words, margin_words), _EXCERPTS, "row.text", F.col("spans"))
+    excerpts = _with_spans(docs.select("doc_id", "text"), wanted, "inner").select(found.alias("found"))
+    return materialize_as_table(excerpts.select(F.inline("found")).dropDuplicates(["node"]))
+
+
+def _excerpts(shingle_words: int, margin_words: int, texts: list[str], spans: list[list[dict]]) -> list[list[dict]]:
+    words = Words(texts)
+    hashes, shingles = words.hashes.view(np.int64), words.shingles(shingle_words).view(np.int64)
+    starts, ends = (offsets(np.arange(len(hashes))).astype(np.int32) for offsets in (words.start, words.end))
+
+    def excerpt(span: dict, low: int, high: int) -> dict:
+        first, stop = low + starts[low:high].searchsorted(np.array([span["start"], span["end"]], np.int32))
+        if span["side"] == 0:
+            return {"node": span["node"], "hashes": np.unique(shingles[first : stop - shingle_words + 1])}
+        if span["side"] < 0:
+            margin, reach = np.arange(max(low, first - margin_words), first)[::-1], starts
+        else:
+            margin, reach = np.arange(stop, min(high, stop + margin_words)), ends
+        return {"node": span["node"], "hashes": hashes[margin], "reach": reach[margin]}
+
+    return [[excerpt(span, *bounds) for span in own] for own, bounds in zip(spans, pairwise(words.bounds))]

@@ -20,8 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayframe.llm.documents import IDENTITY, identity, with_decisions
 from stayframe.llm.window_network import WindowNetwork
 from stayframe.llm.words import Words, for_each_text, in_chunks, readable
+from stayframe.operators.joins import balanced_join
 from stayframe.workspace import materialize_as_table
 
 _MARKS = punctuation + "\n"
@@ -29,17 +31,22 @@ _TOKENS_PER_UPDATE = 2_048
 _TOKENS_PER_COUNT = 1 << 22
 # How far through the corpus each averaging falls. Early steps are short, so that tasks agree on what the units mean.
 _STEPS = (0, 1 / 16, 1 / 4, 1)
-_SCORE = pa.struct({"n_tokens": pa.int64(), "log_likelihood": pa.float64()})
+_SCORE = pa.struct({"n_tokens": pa.int64(), "log_likelihood": pa.float64(), "rare": pa.list_(pa.int64())})
 
 
 class LanguageModel(NamedTuple):
-    """A trained network, and the known `tokens` by falling frequency. The arrays by token end with the unknown one."""
+    """A trained network, and the frequent `tokens` by falling frequency.
+
+    The arrays by token end with an entry for any other token, taken as used once. Those used more often
+    stay on the cluster, in the table `rare` of each `token` and its count `n`.
+    """
 
     network: WindowNetwork
     weights: np.ndarray
     tokens: pd.Index
     token_class: np.ndarray
     log_share: np.ndarray
+    rare: DataFrame | None = None
 
     def sequences(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Consecutive stretches of the texts, padded apart: embedding rows, classes, and shares in those classes.
@@ -59,7 +66,7 @@ class LanguageModel(NamedTuple):
             yield rows[start - radius : stop + radius], classes[start:stop], log_share[start:stop]
 
     def token_scores(self, words: Words) -> np.ndarray:
-        """The log-probability of every token given its neighbours."""
+        """The log-probability of every token given its neighbours, with a rare one taken as used once."""
         scores = []
         for rows, classes, log_share in self.sequences(words):
             real = np.flatnonzero(classes >= 0)
@@ -82,12 +89,12 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count and train on the whole `text` of every row, repeats included. Null counts as empty.
 
-    The most frequent tokens, `vocabulary_size` at most, get a probability of their own, and all rarer ones share
-    their total evenly. Only those counts and one set of weights ever leave the cluster. Without rows the model
-    finds every token certain.
+    Every token gets a probability by its own count. Only the counts of the most frequent, `vocabulary_size` at
+    most, and one set of weights ever leave the cluster; the other counts are joined in when texts are scored. A
+    token that the corpus lacks counts as used once. Without rows the model finds every token certain.
     """
     texts = docs.select(readable("text").alias("text"))
-    model = _counted_model(texts, network, vocabulary_size)
+    model, rare = _counted_model(texts, network, vocabulary_size)
     for epoch in range(epochs):
         turn = F.pmod(F.xxhash64(F.lit(epoch), "text"), F.lit(1 << 20)) / (1 << 20)
         for low, high in pairwise(_STEPS):
@@ -97,40 +104,46 @@ def fit_language_model(
             index, move = (column.to_numpy() for column in mean.toArrow().columns)
             moved = model.weights + np.bincount(index, move, len(model.weights))
             model = model._replace(weights=moved.astype(np.float32))
-    return model
+    return model._replace(rare=rare)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each row as a struct `row`, with its `n_tokens`, their summed `log_likelihood`, and its `perplexity`.
 
     Lower perplexity means more ordinary text. A null or empty text is one token, its end. Every row is
-    scored by its own whole `text`, repeated or not, and no rows give no rows.
+    scored by its own whole `text`, repeated or not and whatever its `doc_id`, and no rows give no rows.
     """
-    score = for_each_text(partial(_score, model), _SCORE, "text")
-    scored = docs.select(F.struct("*").alias("row"), score.alias("score")).select("row", "score.*")
+    score = for_each_text(partial(_score, model._replace(rare=None)), _SCORE, "text")
+    scores = docs.select(*identity(), score.alias("score")).select(*IDENTITY, "score.*")
+    scores = materialize_as_table(scores.dropDuplicates(list(IDENTITY)))
+    counted = balanced_join(scores.select(*IDENTITY, F.explode("rare").alias("token")), model.rare, ["token"])
+    terms = scores.drop("rare").union(counted.select(*IDENTITY, F.lit(0), F.log("n")))
+    # Decimals add up the same in any order.
+    total = F.sum(F.col("log_likelihood").cast("decimal(28,12)")).cast("double").alias("log_likelihood")
+    totals = materialize_as_table(terms.groupBy(*IDENTITY).agg(F.sum("n_tokens").alias("n_tokens"), total))
+    scored = with_decisions(docs, totals).drop("document")
     return scored.withColumn("perplexity", F.exp(-F.col("log_likelihood") / F.col("n_tokens")))
 
 
-def _counted_model(texts: DataFrame, network: WindowNetwork, vocabulary_size: int) -> LanguageModel:
-    """The model before training, which gives each token its frequency."""
+def _counted_model(texts: DataFrame, network: WindowNetwork, vocabulary_size: int) -> tuple[LanguageModel, DataFrame]:
+    """The model before training, which gives each token its frequency, and apart from it its table `rare`."""
     partial_counts = texts.mapInArrow(_count_tokens, "token bigint, n bigint")
     counts = materialize_as_table(partial_counts.groupBy("token").agg(F.sum("n").alias("n")))
     # N tokens have fewer than the square root of 2N different counts, so this finds the cut without sorting them.
     histogram = counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
     levels, n_words = (column.to_numpy() for column in histogram.columns)
-    n_distinct, n_tokens = n_words.sum(), levels @ n_words
     too_rare = levels[np.cumsum(n_words) > vocabulary_size].max(initial=0)
     known = counts.where(F.col("n") > int(too_rare)).toArrow().sort_by([("n", "descending"), ("token", "ascending")])
 
-    # The rare tokens count as one, together with a single token that the corpus lacks.
+    # The rare tokens share a class, together with a single token that the corpus lacks.
     uses = known["n"].to_numpy()
-    uses = np.append(uses, n_tokens - uses.sum() + 1)
+    uses = np.append(uses, levels @ n_words - uses.sum() + 1)
     token_class = _frequency_classes(uses, network.n_classes)
     class_uses = np.bincount(token_class, uses, network.n_classes)
-    log_share = np.log(uses / class_uses[token_class])
-    log_share[-1] -= np.log(n_distinct - len(known) + 1)
+    log_share = np.log(np.append(uses[:-1], 1) / class_uses[token_class])
     weights = network.initial_weights(class_uses / class_uses.sum())
-    return LanguageModel(network, weights, pd.Index(known["token"].to_numpy()), token_class, log_share)
+    model = LanguageModel(network, weights, pd.Index(known["token"].to_numpy()), token_class, log_share)
+    return model, counts.where(F.col("n").between(2, int(too_rare)))
 
 
 def _frequency_classes(uses: np.ndarray, n_classes: int) -> np.ndarray:
@@ -175,4 +188,7 @@ def _descend(model: LanguageModel, learning_rate: float, batches: Iterable[pa.Re
 def _score(model: LanguageModel, texts: list[str]) -> pa.Array:
     words = tokens_of(texts)
     totals = np.add.reduceat(model.token_scores(words), words.bounds[:-1])
-    return pa.StructArray.from_arrays([np.diff(words.bounds), totals], fields=_SCORE.fields)
+    tokens = words.hashes.view(np.int64)
+    places = np.flatnonzero(model.tokens.get_indexer(tokens) < 0)
+    rare = pa.ListArray.from_arrays(np.searchsorted(places, words.bounds).astype(np.int32), tokens[places])
+    return pa.StructArray.from_arrays([np.diff(words.bounds), totals, rare], fields=_SCORE.fields)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayframe.operators.documents import union_by_name
 from stayframe.operators.joins import balanced_join
 from stayframe.session import local_frame, shuffle_partitions
 from stayframe.workspace import materialize_as_table
@@ -50,15 +52,15 @@ def mine_rules(
     min_urls: int = 8,
     min_confidence: float = 0.8,
     rule_tokens: int = 3,
-    basket_tokens: int = 12,
+    tree_depth: int = 12,
 ) -> DataFrame:
     """Rules "a URL with all these `tokens` is unwanted", from examples with a `url` and a boolean `unwanted`.
 
     A rule has up to `rule_tokens` tokens. Its `support`, the number of unwanted URLs that it matches, is at
     least `min_urls` and the share `min_support` of them; its `confidence` is their share among all it matches.
-    FP-growth proposes the combinations. It would list every subset of what a group of URLs has in common, so
-    it is shown the `basket_tokens` most telling frequent tokens of each unwanted URL. Support and confidence
-    are then counted on all tokens of all examples. A rule is indexed under `key`, its rarest token.
+    Every such rule is returned, indexed under `key`, its rarest token. FP-growth would list every subset of what
+    a group of URLs has in common, so its trees hold the `tree_depth` most telling frequent tokens of each URL, and
+    combinations with any further token are counted one length after another. The rules are the same at any depth.
 
     Examples with a null are ignored. A repeated URL counts once, as unwanted if most of its labels say so.
     With too few unwanted URLs there are no rules.
@@ -77,21 +79,45 @@ def mine_rules(
     frequent = materialize_as_table(uses.groupBy("token").agg(*quality).where(F.col("support") >= least))
     ranked = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)["token"]
     baskets = balanced_join(uses.where("unwanted"), frequent, ["token"]).groupBy("url")
-    baskets = materialize_as_table(baskets.agg(F.slice(ranked, 1, basket_tokens).alias("items")))
+    baskets = materialize_as_table(baskets.agg(ranked.alias("ranked")))
     if (n_baskets := baskets.count()) == 0:
         return local_frame(spark, [], MINED)
 
     n_trees = min(shuffle_partitions(spark), frequent.count())
-    itemsets = FPGrowth(minSupport=(least - 0.5) / n_baskets, numPartitions=n_trees).fit(baskets).freqItemsets
-    members = itemsets.where(F.size("items") <= rule_tokens).select(
-        F.sort_array("items").alias("tokens"), F.explode("items").alias("token")
-    )
+    heads = baskets.select(F.slice("ranked", 1, tree_depth).alias("items"))
+    in_trees = FPGrowth(minSupport=(least - 0.5) / n_baskets, numPartitions=n_trees).fit(heads).freqItemsets
+    short = in_trees.where(F.size("items") <= rule_tokens).select("items")
+    itemsets = union_by_name([short, *_beyond_trees(baskets, tree_depth, rule_tokens, least)])
+    members = itemsets.select(F.sort_array("items").alias("tokens"), F.explode("items").alias("token"))
     rarest = F.min_by("token", F.struct(F.col("support") / F.col("confidence"), "token")).alias("key")
     proposed = materialize_as_table(members.join(frequent, "token").groupBy("tokens").agg(rarest))
     counted = _matching(urls, proposed).groupBy("tokens", "key").agg(*quality)
     return materialize_as_table(counted.where(F.col("confidence") >= min_confidence))
 
 
+def _beyond_trees(baskets: DataFrame, tree_depth: int, rule_tokens: int, least: int) -> Iterator[DataFrame]:
+    """The frequent `items` that the trees may miss: those whose last `ranked` token lies too deep in some basket.
+
+    A combination grows by the tokens ranked before its own, and only for as long as it is frequent.
+    """
+
+    def with_one_more(combinations: DataFrame) -> DataFrame:
+        more = combinations.select("*", F.posexplode("ranked").alias("place", "token"))
+        grown = {"items": F.array_append("items", F.col("token")), "ranked": F.slice("ranked", 1, F.col("place"))}
+        return more.withColumns(grown)
+
+    no_items = F.array().cast("array<string>").alias("items")
+    uses = with_one_more(baskets.select(F.xxhash64("url").alias("basket"), no_items, "ranked"))
+    frequent = uses.where(F.col("place") >= tree_depth).select("items").distinct()
+    for _ in range(rule_tokens):
+        frequent = materialize_as_table(frequent)
+        if frequent.isEmpty():
+            return
+        yield frequent
+        uses = with_one_more(balanced_join(uses.drop("place", "token"), frequent, ["items"]))
+        frequent = uses.groupBy("items").count().where(F.col("count") >= least).select("items")
+
+
 def _matching(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Each URL with each rule that it matches. Only the rules indexed under one of its tokens are tried."""
     tried = balanced_join(urls.withColumn("key", F.explode("url_tokens")), rules, ["key"])

@@ -87,7 +87,18 @@ def test_odd_rows_stay_and_pasted_passages_go_wherever_they_stand(spark, as_if_l
     assert plain_words(changed.pop(30).row.text) == invented_words("own", 50)
     for doc_id, row in changed.items():
         gone = set(plain_words(dict(pasted)[doc_id])) - set(plain_words(row.row.text))
-        assert len(gone) >= 25 and gone <= set(plain_words(passage)) and [s.first_doc_id for s in row.spans] == [1]
+        assert gone == set(plain_words(passage)) and [s.first_doc_id for s in row.spans] == [1]
+
+
+def test_a_repeat_goes_from_its_first_word_to_its_last(spark):
+    passages = [prose(f"passage {length}", length) for length in range(50, 90)]
+    originals = [f"{prose(f'a{i}', i % 5)} {passage} {prose(f'b{i}', i % 3)}" for i, passage in enumerate(passages)]
+    around = [(prose(f"c{i}", 40) + " «", "» " + prose(f"d{i}", i % 4)) for i in range(len(passages))]
+    short_lines = "\n".join(prose(f"line {number}", 7) for number in range(12))
+    texts = [*originals, short_lines, *(passage.join(ends) for passage, ends in zip(passages, around)), short_lines]
+    docs = corpus(spark, enumerate(texts))
+    kept = [*originals, short_lines, *map("".join, around), ""]
+    assert_rows(remove_spans(docs, find_repeats(docs)).select("row.doc_id", "row.text"), list(enumerate(kept)))
 
 
 def test_no_documents_give_no_rows(spark):

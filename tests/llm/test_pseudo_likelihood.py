@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from stayframe.llm.pseudo_likelihood import fit_language_model, score_documents, tokens_of
 from stayframe.llm.window_network import WindowNetwork
 from tests.helpers import assert_rows
-from tests.llm.corpora import corpus, odd_rows
+from tests.llm.corpora import corpus, invented_words, odd_rows
 
 PARTS = [["the", "a"], ["cat", "dog", "bird"], ["sees", "hears"], ["my", "your"], ["tree", "house", "boat"], ["."]]
 
@@ -67,6 +68,21 @@ def test_a_score_is_the_sum_over_single_windows_whatever_else_is_in_the_batch(sp
     assert (found.n_tokens, found.log_likelihood) == (2401, pytest.approx(expected, rel=1e-5))
 
 
+@pytest.mark.parametrize("vocabulary_size", [5, 1_000])
+def test_every_token_has_its_own_frequency_however_few_counts_the_tasks_hold(spark, as_if_large, vocabulary_size):
+    chance, words = random.Random(4), invented_words(4, 150)
+    texts = [chance.choices(words, [1 / rank for rank in range(1, 151)], k=50) for _ in range(20)]
+    rows = [*enumerate(texts), (0, texts[0]), (0, texts[1]), (None, texts[2])]
+    counts = Counter(token for _, text in rows for token in [*text, "\n"])
+    docs = corpus(spark, [(doc_id, " ".join(text)) for doc_id, text in rows])
+    found = score_documents(docs, fit_language_model(docs, vocabulary_size=vocabulary_size, epochs=0)).collect()
+    assert_rows([row.row for row in found], docs.collect())
+    for row in found:
+        expected = sum(math.log(counts[token] / counts.total()) for token in [*row.row.text.split(), "\n"])
+        unseen_share = row.n_tokens * math.log1p(1 / counts.total())
+        assert row.log_likelihood == pytest.approx(expected - unseen_share, rel=1e-5)
+
+
 def test_every_odd_row_is_trained_on_and_scored(spark):
     docs = corpus(spark, odd_rows())
     found = score_documents(docs, fit_language_model(docs, vocabulary_size=100)).collect()

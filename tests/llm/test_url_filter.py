@@ -4,6 +4,7 @@ import random
 import re
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from stayframe.llm.queries import URL_RULES, url_verdicts
@@ -28,6 +29,17 @@ def made_up_examples(seed, count):
         yield f"http://{host}.test/{topic}/{seed}x{number}", (host, topic) == ("cheap", "pills")
 
 
+def by_counting_every_combination(examples):
+    labels = {}
+    for url, unwanted in examples:
+        _, _, host, *path = url.split("/")
+        tokens = sorted([*(f"host:{word}" for word in host.split(".")), *(f"path:{word}" for word in path)])
+        for combination in (c for length in (1, 2, 3) for c in combinations(tokens, length)):
+            labels.setdefault(combination, []).append(unwanted)
+    counted = [(tokens, sum(own), sum(own) / len(own)) for tokens, own in labels.items()]
+    return [rule for rule in counted if rule[1] >= 8 and rule[2] >= 0.8]
+
+
 def test_the_longest_listed_rule_decides_for_the_sample(spark, sample_dir):
     expected = {row["page_id"]: by_listed_rules(row["url"]) for row in rows_in(sample_dir, "pages")}
     found = url_verdicts(spark, sample_dir).collect()
@@ -52,15 +64,7 @@ def test_odd_urls_repeated_rows_and_clashing_columns(spark, as_if_large):
 def test_mined_rules_are_those_of_counting_every_combination_and_judge_unseen_urls(spark):
     examples = dict(made_up_examples(1, 400))
     mined = mine_rules(spark.createDataFrame([*examples.items()] * 2 + [(None, True), ("x", None)], EXAMPLES))
-
-    labels = {}
-    for url, unwanted in examples.items():
-        _, _, host, *path = url.split("/")
-        tokens = sorted([*(f"host:{word}" for word in host.split(".")), *(f"path:{word}" for word in path)])
-        for combination in (c for length in (1, 2, 3) for c in combinations(tokens, length)):
-            labels.setdefault(combination, []).append(unwanted)
-    counted = [(tokens, sum(own), sum(own) / len(own)) for tokens, own in labels.items()]
-    assert_rows(mined.drop("key"), [rule for rule in counted if rule[1] >= 8 and rule[2] >= 0.8])
+    assert_rows(mined.drop("key"), by_counting_every_combination(examples.items()))
 
     unseen = [*made_up_examples(2, 100), ("http://cheap.test/pills/leaflet", False), ("http://pills.test/cheap", False)]
     listed = spark.createDataFrame([("cheap.test", "/pills/leaflet", "allow"), (None, "/", "block")], LISTED)
@@ -68,6 +72,16 @@ def test_mined_rules_are_those_of_counting_every_combination_and_judge_unseen_ur
     assert_rows(kept, [example for example in unseen if not example[1]])
 
 
+@pytest.mark.parametrize("tree_depth", [1, 12])
+def test_no_rule_is_lost_for_urls_with_more_tokens_than_the_trees_hold(spark, as_if_large, tree_depth):
+    chance, examples = random.Random(3), []
+    for number in range(40):
+        parts = chance.sample([f"part{part}" for part in range(20)], 14)
+        examples.append((f"http://shop.test/{'/'.join(parts)}/{number}", {"part0", "part1"} <= set(parts)))
+    mined = mine_rules(spark.createDataFrame(examples, EXAMPLES), tree_depth=tree_depth)
+    assert_rows(mined.drop("key"), by_counting_every_combination(examples))
+
+
 def test_urls_with_very_many_tokens_in_common_are_mined_in_bounded_time(spark):
     shared = "/".join(f"part{number}" for number in range(60))
     examples = [(f"http://{'bad' if i % 2 else 'good'}.test/{shared}/{i}", bool(i % 2)) for i in range(40)]
