@@ -33,7 +33,9 @@ def stays_within(listings: DataFrame, budgets: Mapping[int, int] = BUDGETS) -> D
         limit: (F.col("price") <= limit) & (F.col("minimum_nights_avg_ntm") == nights)
         for limit, nights in budgets.items()
     }
-    limits = F.explode(F.array(*(F.when(condition, limit) for limit, condition in fits.items())))
+    fitting = [F.when(condition, limit) for limit, condition in fits.items()]
+    # Only budgets with the same minimum stay can share a row.
+    limits = F.coalesce(*fitting) if len(set(budgets.values())) == len(budgets) else F.explode(F.array(*fitting))
     matches = listings.where(reduce(operator.or_, fits.values())).withColumn("price_limit", limits)
     return matches.where(F.col("price_limit").isNotNull()).select("price_limit", "row_id", *STAY_COLUMNS)
 
