@@ -12,6 +12,7 @@ from stayframe.functions.text import file_extension
 from stayframe.operators.documents import union_by_name
 from stayframe.operators.joins import broadcast_if_small
 from stayframe.operators.records import explode_cells, parse_fields, type_records
+from stayframe.session import in_parallel
 from stayframe.sources.csv_files import read_csv_files
 from stayframe.sources.encodings import as_plain_utf8
 from stayframe.sources.folders import Files, list_files, read_texts
@@ -26,9 +27,16 @@ def folder_records(files: Files, fields: Mapping[str, str], *, numbered: bool =
     Each has its file's `path`, the declared `fields`, all others in a map `extra`, and if `numbered` a `record_no`.
     """
     as_text = dict.fromkeys(fields, "string")
-    from_json = type_records(json_object_records(read_texts(files.ending(".json")), fields), as_text)
-    from_json = from_json.withColumn("record_no", F.lit(1)) if numbered else from_json
-    return parse_fields(read_csv_files(files.ending(".csv"), as_text, numbered=numbered).unionByName(from_json), fields)
+
+    def records_of(suffix: str) -> DataFrame:
+        if suffix == ".csv":
+            return read_csv_files(files.ending(suffix), as_text, numbered=numbered)
+        records = type_records(json_object_records(read_texts(files.ending(suffix)), fields), as_text)
+        return records.withColumn("record_no", F.lit(1)) if numbered else records
+
+    # Each kind first waits for a job that measures its files.
+    from_csv, from_json = in_parallel(files.listing.sparkSession, records_of, [(".csv",), (".json",)])
+    return parse_fields(from_csv.unionByName(from_json), fields)
 
 
 def read_folder(spark: SparkSession, folder: str, *, recursive: bool = False) -> DataFrame:

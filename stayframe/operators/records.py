@@ -76,7 +76,7 @@ def type_records(
     rows = rows.withColumn("_places", F.when(F.col("_repeats"), places("_names")).otherwise(F.col("_places")))
     text = rows.select(
         *rows.drop("headers", "cells", "_names", *layout).columns,
-        *(empty_to_null(F.get("cells", F.col("_places")[number])).alias(name) for number, name in enumerate(fields)),
+        *(F.expr(f"nullif(get(cells, _places[{number}]), '')").alias(name) for number, name in enumerate(fields)),
         F.map_from_entries(F.when(F.col("_has_others"), _entries(fields)).otherwise(F.array())).alias("extra"),
     )
     return parse_fields(text, fields)
